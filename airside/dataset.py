@@ -8,7 +8,9 @@ from airside.operators.cleaning import clean
 from airside.operators.enrichment import enrich
 from airside.operators.events import live_events
 from airside.operators.timeline import TIMELINE_INPUTS, with_utc_minutes
-from airside.schema import INT, LONG, NUMBER, RAW_FLIGHT, REVISION_STAMP, TEXT, TOPIC_RECORD, columns
+from airside.plans.warehouse import Warehouse
+from airside.schema import INT, LONG, NUMBER, POSITION, RAW_FLIGHT, REVISION_STAMP, TEXT, TOPIC_RECORD, columns
+from airside.sources import files
 from airside.sources.tables import Table
 
 SOURCE_SCHEMAS = {
@@ -16,30 +18,54 @@ SOURCE_SCHEMAS = {
     "flight_revisions": columns(REVISION_STAMP, RAW_FLIGHT),
     "flight_csv_lines": columns(file_name=TEXT, line_no=LONG, line_text=TEXT),
     "flight_events": TOPIC_RECORD,
-    "airports": columns(airport_code=TEXT, airport_name=TEXT, latitude=NUMBER, longitude=NUMBER, utc_offset_minutes=INT),
+    "airports": columns(
+        airport_code=TEXT, airport_name=TEXT, latitude=NUMBER, longitude=NUMBER, utc_offset_minutes=INT
+    ),
     "airlines": columns(airline_code=TEXT, airline_name=TEXT),
 }
 
+# Parsing this much of the stored topic is worth a task, but Spark makes no split smaller than the second size.
+_RECORD_BYTES_PER_TASK, _MIN_SPLIT_BYTES = 256 * 1024, 4 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Dataset:
-    """The tables of `SOURCE_SCHEMAS`, each a Parquet file or folder called ``<name>.parquet``."""
+    """The tables of `SOURCE_SCHEMAS`, each a Parquet file or folder called ``<name>.parquet``.
+
+    Only the tables that a query reads need to be there. The folder may also be the base of a `Warehouse`.
+    """
 
     spark: SparkSession
     folder: str
 
     def table(self, name: str) -> DataFrame:
         """One source table as it was delivered."""
-        return Table(f"{self.folder}/{name}.parquet", SOURCE_SCHEMAS[name]).read(self.spark)
+        return Table(self._path(name), SOURCE_SCHEMAS[name]).read(self.spark)
 
     def flights(self, *needed: str) -> DataFrame:
-        """Enriched flights: the flight key, the ``needed`` flight columns and all that can be derived from those."""
+        """Enriched flights: at least the flight key, the ``needed`` flight columns and what derives from those.
+
+        They come from the enriched table if a load has stored one in the folder, which saves cleaning's shuffle.
+        """
+        stored = Warehouse(self.folder).enriched
+        if files.exists(self.spark, stored.path):
+            return stored.read(self.spark)
         return enrich(clean(self.table("flights_raw"), needed))
 
     def timed_flights(self, *needed: str) -> DataFrame:
         """Like `flights`, with departures and arrivals in UTC minutes."""
         return with_utc_minutes(self.flights(*TIMELINE_INPUTS, *needed), self.table("airports"))
 
+    def records(self) -> DataFrame:
+        """The status topic, dealt out over the cores if it is too small to give each of them a split to parse."""
+        records, cores = self.table("flight_events"), self.spark.sparkContext.defaultParallelism
+        size = files.size_in_bytes(self.spark, self._path("flight_events"))
+        tasks = min(cores, size // _RECORD_BYTES_PER_TASK)
+        return records.repartition(tasks, *POSITION) if tasks > 1 + size // _MIN_SPLIT_BYTES else records
+
     def live_events(self) -> DataFrame:
         """The rows that the live table holds once the whole topic is ingested."""
-        return live_events(self.table("flight_events"))
+        return live_events(self.records())
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"

@@ -14,6 +14,9 @@ _ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _ISO_DATE_TIME = _ISO_DATE + r"[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
+# The first second of the year 1 and the last of the year 9999, counted from 1970. Databases refuse any beyond.
+_CALENDAR_SECONDS = (-62_135_596_800, 253_402_300_799)
+
 
 def flight_date(text: Column) -> Column:
     """The date, if the text is exactly ``yyyy-MM-dd`` and that day exists."""
@@ -23,7 +26,9 @@ def flight_date(text: Column) -> Column:
 def event_instant(text: Column) -> Column:
     """The instant that ISO 8601 text names, taken as UTC unless the text has a zone of its own."""
     without_zone, with_zone = text.rlike(rf"^{_ISO_DATE_TIME}\z"), text.rlike(rf"^{_ISO_DATE_TIME}{_ZONE}\z")
-    return F.when(without_zone, F.concat(text, F.lit("Z"))).when(with_zone, text).try_cast("timestamp")
+    in_utc, in_own_zone = F.concat(text, F.lit("Z")).try_cast("timestamp"), text.try_cast("timestamp")
+    within_calendar = F.unix_seconds(in_own_zone).between(*_CALENDAR_SECONDS)
+    return F.when(without_zone, in_utc).when(with_zone & within_calendar, in_own_zone)
 
 
 def is_weekend(date: Column) -> Column:

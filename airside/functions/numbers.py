@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 # A cast also reads the JVM's literals "1d", "1f" and "0x1p3", which are not decimal text.
 _NOT_DECIMAL = "[dDfFxX]"
 
+# None of those literals ends like this, and nearly every reported number does, which spares it the pattern.
+_USUAL_ENDING = ".00"
+
 
 def read_decimal(text: Column) -> Column:
     """The value of decimal text, or null. Pass the result through `finite` to rule out NaN and overflow."""
-    return F.when(~text.rlike(_NOT_DECIMAL), text.try_cast("double"))
+    return F.when(text.endswith(_USUAL_ENDING) | ~text.rlike(_NOT_DECIMAL), text.try_cast("double"))
 
 
 def finite(number: Column) -> Column:

@@ -3,13 +3,12 @@
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airside.functions.numbers import clamp
-from airside.models.features import HASHED_FEATURES
+from airside.models.features import category_hasher
 from airside.sources.scratch import materialize
 
 _FEATURES = ("reporting_airline", "origin", "dest", "slack_band", "depdelay_band")
@@ -41,10 +40,9 @@ class ArrivalDelayModel:
         # Two featureless cases around "no change" keep the model defined for an empty history.
         smoothing = flights.sparkSession.range(2, numPartitions=1).selectExpr("id - 0.5D AS label", "1L AS count")
         cases = materialize(cases.unionByName(smoothing, allowMissingColumns=True))
-        hasher = FeatureHasher(inputCols=_FEATURES, categoricalCols=_FEATURES, numFeatures=HASHED_FEATURES, outputCol="features")
         penalty = _PRIOR_FLIGHTS / cases.agg(F.sum("count")).first()[0]
         regression = LinearRegression(weightCol="count", regParam=penalty, standardization=False, maxIter=20, tol=1e-4)
-        pipeline = Pipeline(stages=[hasher, regression]).fit(cases)
+        pipeline = Pipeline(stages=[category_hasher(_FEATURES), regression]).fit(cases)
         pipeline.save(path)
         return cls(pipeline)
 
@@ -69,5 +67,8 @@ def mean_absolute_errors(predicted: DataFrame) -> dict[str, float | None]:
 def _with_bands(flights: DataFrame) -> DataFrame:
     slack = F.col("crselapsedtime") - F.col("distance") / _CRUISE_MILES_PER_MINUTE
     return flights.withColumns(
-        {"slack_band": F.floor(clamp(slack, 0, 120) / 3), "depdelay_band": F.floor(clamp(F.col("depdelay"), -10, 120) / 10)}
+        {
+            "slack_band": F.floor(clamp(slack, 0, 120) / 3),
+            "depdelay_band": F.floor(clamp(F.col("depdelay"), -10, 120) / 10),
+        }
     )

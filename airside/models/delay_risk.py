@@ -6,12 +6,11 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airside.models.features import HASHED_FEATURES
+from airside.models.features import category_hasher
 from airside.sources.scratch import materialize
 
 # The strength of the prior that a category has no effect. Its pull fades as the category's flights add up.
@@ -30,14 +29,16 @@ class DelayRiskModel:
 
         Flights that look alike become one weighted case, so the optimizer's passes don't grow with the traffic.
         """
-        cases = flights.dropna(subset="arrdelayminutes").groupBy(*features, F.col("isdelayed").cast("long").alias("label"))
+        label = F.col("isdelayed").cast("long").alias("label")
+        cases = flights.dropna(subset="arrdelayminutes").groupBy(*features, label)
         # One featureless case of either outcome keeps the model defined for a history that is empty or one-sided.
         smoothing = flights.sparkSession.range(2, numPartitions=1).selectExpr("id AS label", "1L AS count")
         cases = materialize(cases.count().unionByName(smoothing, allowMissingColumns=True))
-        hasher = FeatureHasher(inputCols=features, categoricalCols=features, numFeatures=HASHED_FEATURES, outputCol="features")
         penalty = _PRIOR_PRECISION / cases.agg(F.sum("count")).first()[0]
-        regression = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, maxIter=25, tol=1e-4)
-        Pipeline(stages=[hasher, regression]).fit(cases).save(path)
+        regression = LogisticRegression(
+            weightCol="count", regParam=penalty, standardization=False, maxIter=25, tol=1e-4
+        )
+        Pipeline(stages=[category_hasher(features), regression]).fit(cases).save(path)
         return cls.load(path)
 
     @classmethod
@@ -47,7 +48,8 @@ class DelayRiskModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``delay_probability``. A null feature simply has no effect."""
-        return self.pipeline.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias("delay_probability"))
+        probability = vector_to_array("probability")[1].alias("delay_probability")
+        return self.pipeline.transform(rows).select(*rows.columns, probability)
 
 
 def area_under_roc(scored: DataFrame, outcome: str) -> float:

@@ -1,5 +1,8 @@
 """What the delay models may know about a flight beforehand, and how they are held to account."""
 
+from collections.abc import Sequence
+
+from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,8 +13,14 @@ from airside.sources.scratch import materialize
 # Categories known from the timetable alone.
 SCHEDULE_FEATURES = ("reporting_airline", "origin", "dest", "dep_hour", "dayofweek", "month")
 
-# Categories are hashed, so there is no vocabulary to collect, and values never seen before need no special case.
-HASHED_FEATURES = 2**14
+_HASHED_FEATURES = 2**14
+
+
+def category_hasher(categories: Sequence[str]) -> FeatureHasher:
+    """Turns categories into ``features``, with no vocabulary to collect and no special case for unseen values."""
+    return FeatureHasher(
+        inputCols=categories, categoricalCols=categories, numFeatures=_HASHED_FEATURES, outputCol="features"
+    )
 
 
 def with_departure_hour(flights: DataFrame) -> DataFrame:

@@ -38,6 +38,6 @@ def airport_peer_groups(flights: DataFrame, groups: int = 4, min_flights: int =
     vectors = VectorAssembler(inputCols=list(features), outputCol="profile").transform(profiles)
     scaled = StandardScaler(inputCol="profile", outputCol="features", withMean=True).fit(vectors).transform(vectors)
     k_means = partial(KMeans, k=groups, tol=0.0, maxIter=500, predictionCol="cluster_id")
-    fits = run_together(flights.sparkSession, {f"seed {seed}": partial(k_means(seed=seed).fit, scaled) for seed in range(restarts)})
-    best = min(fits.values(), key=lambda model: model.summary.trainingCost)
+    fits = {f"seed {seed}": partial(k_means(seed=seed).fit, scaled) for seed in range(restarts)}
+    best = min(run_together(flights.sparkSession, fits).values(), key=lambda model: model.summary.trainingCost)
     return best.transform(scaled).drop("profile", "features")

@@ -21,7 +21,7 @@ log = logging.getLogger(__name__)
 def delay_risk_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The latest year's flights with their probability of arriving late, learned from the years before."""
     earlier, latest = split_at_latest_year(with_departure_hour(Dataset(spark, data_dir).flights("arrdelayminutes")))
-    model = DelayRiskModel.train(earlier, SCHEDULE_FEATURES, model_path or f"{scratch_folder(spark, 'model')}/delay_risk")
+    model = DelayRiskModel.train(earlier, SCHEDULE_FEATURES, model_path or _scratch_path(spark))
     was_delayed = F.when(F.col("arrdelayminutes").isNotNull(), F.col("isdelayed")).alias("was_delayed")
     scored = model.score(latest).select(*FLIGHT_KEY, was_delayed, "delay_probability")
     log.info("Area under the ROC curve on the latest year: %.4f", area_under_roc(scored, "was_delayed"))
@@ -33,7 +33,7 @@ def arrival_delay_model(spark: SparkSession, data_dir: str, model_path: str | No
     delays = ("depdelay", "arrdelay")
     flights = Dataset(spark, data_dir).flights(*delays, "crselapsedtime", "distance")
     earlier, latest = split_at_latest_year(flights.dropna(subset=delays))
-    model = ArrivalDelayModel.train(earlier, model_path or f"{scratch_folder(spark, 'model')}/arrival_delay")
+    model = ArrivalDelayModel.train(earlier, model_path or _scratch_path(spark))
     predicted = model.predict(latest).select(*FLIGHT_KEY, *delays, "predicted_arrdelay")
     log.info("Mean absolute errors on the latest year: %s", mean_absolute_errors(predicted))
     return predicted
@@ -52,3 +52,7 @@ def daily_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def aircraft_rotation_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scheduled leg with its most likely aircraft, where the reported one is missing or breaks a rotation."""
     return repair_rotations(Dataset(spark, data_dir).timed_flights("tail_number"))
+
+
+def _scratch_path(spark: SparkSession) -> str:
+    return f"{scratch_folder(spark, 'model')}/fitted"

@@ -53,11 +53,12 @@ def repair_rotations(timed: DataFrame, max_stray_legs: int = 3) -> DataFrame:
 
 def _with_stretch(legs: DataFrame) -> DataFrame:
     """Add ``stretch``, the position of its first leg. A leg without a tail number is a stretch of its own."""
-    follows_on = has_text(F.col("tail_number")) & (F.col("previous.dest") == F.col("origin")) & (planned_ground_minutes() >= 0)
+    meets = (F.col("previous.dest") == F.col("origin")) & (planned_ground_minutes() >= 0)
+    follows_on, start = has_text(F.col("tail_number")) & meets, F.col("start")
     marked = with_previous_leg(legs).withColumn("start", F.when(follows_on, None).otherwise(F.col("position")))
     marked = materialize(marked.drop("previous"))
-    marked = with_preceding(marked, ["tail_number"], ["position"], piece_of_position(), F.max, last_start=F.col("start"))
-    return marked.select(*legs.columns, F.coalesce("start", "last_start").alias("stretch"))
+    marked = with_preceding(marked, ["tail_number"], ["position"], piece_of_position(), F.max, last_start=start)
+    return marked.select(*legs.columns, F.coalesce(start, "last_start").alias("stretch"))
 
 
 def _moves(stretches: DataFrame, max_stray_legs: int) -> DataFrame:
@@ -67,15 +68,17 @@ def _moves(stretches: DataFrame, max_stray_legs: int) -> DataFrame:
     are never paired all with all. Of several that fit one gap, the earliest is taken.
     """
     has_tail, short = has_text(F.col("tail_number")), F.col("legs") <= max_stray_legs
+    gaps = _gaps(stretches.where(has_tail), for_strays=False)
     # Two aircraft that traded stretches only show a gap once the traded stretches are left out.
-    gaps = _gaps(stretches.where(has_tail), for_strays=False).union(_gaps(stretches.where(has_tail & ~short), for_strays=True))
+    gaps = gaps.union(_gaps(stretches.where(has_tail & ~short), for_strays=True))
     loose = stretches.where(~has_tail | short).withColumn("stray", has_tail)
     both = materialize(loose.unionByName(gaps, allowMissingColumns=True).dropna(subset="reporting_airline"))
 
     leaves, gap = F.col("sched_dep"), F.col("gap")
     wait_before, wait_after = leaves - gap["opens"], gap["closes"] - F.col("sched_arr")
+    service, day = ["stray", "reporting_airline", *ROUTE], F.floor(leaves / MINUTES_PER_DAY)
     return (
-        with_preceding(both, ["stray", "reporting_airline", *ROUTE], ["sched_dep", "position"], F.floor(leaves / MINUTES_PER_DAY), F.max, gap=gap)
+        with_preceding(both, service, ["sched_dep", "position"], day, F.max, gap=gap)
         .where(F.col("position").isNotNull() & ~gap["tail_number"].eqNullSafe(F.col("tail_number")))
         .where(F.least(wait_before, wait_after).between(0, MAX_TURNAROUND_MINUTES))
         .groupBy(gap["tail_number"].alias("moved_to"), gap["opens"])
@@ -87,6 +90,7 @@ def _moves(stretches: DataFrame, max_stray_legs: int) -> DataFrame:
 def _gaps(stretches: DataFrame, for_strays: bool) -> DataFrame:
     """The unreported trip before each stretch, in the columns of a leg that would make it."""
     before = F.col("previous")
+    gap = F.struct(before["sched_arr"].alias("opens"), F.col("sched_dep").alias("closes"), "tail_number")
     return (
         with_previous_leg(stretches)
         .where((before["dest"] != F.col("origin")) & (planned_ground_minutes() > 0))
@@ -96,6 +100,6 @@ def _gaps(stretches: DataFrame, for_strays: bool) -> DataFrame:
             before["dest"].alias("origin"),
             F.col("origin").alias("dest"),
             before["sched_arr"].alias("sched_dep"),
-            F.struct(before["sched_arr"].alias("opens"), F.col("sched_dep").alias("closes"), "tail_number").alias("gap"),
+            gap.alias("gap"),
         )
     )

@@ -53,7 +53,8 @@ def forecast(daily: DataFrame, last_known: date, days: int) -> DataFrame:
     )
     ahead, usual = F.col("ahead"), F.col("usual")
     day = F.date_add(F.lit(last_known), ahead)
-    share = (F.col("by_weekday")[F.weekday(day)] + _PRIOR_FLIGHTS * network_shares[F.weekday(day)]) / (flights + _PRIOR_FLIGHTS)
+    on_that_weekday = F.col("by_weekday")[F.weekday(day)] + _PRIOR_FLIGHTS * network_shares[F.weekday(day)]
+    share = on_that_weekday / (flights + _PRIOR_FLIGHTS)
     expected = (usual + (F.col("recent") - usual) * F.pow(_DAMPING, ahead)) * share * _DAYS_PER_WEEK
     horizon = airports.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(days))))
     return horizon.select("origin", day.alias("flight_date"), expected.alias("forecast_flights"))

@@ -34,7 +34,10 @@ def connected_components(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
     for step in count():
         if not remaining:
             return labels
-        drawn = [F.struct(F.xxhash64(F.lit(step), end).alias("lot"), F.col(end).alias("name")) for end in ("label", "neighbour")]
+        drawn = [
+            F.struct(F.xxhash64(F.lit(step), end).alias("lot"), F.col(end).alias("name"))
+            for end in ("label", "neighbour")
+        ]
         merges = materialize(links.groupBy(*graph, "label").agg(F.min(F.least(*drawn))["name"].alias("merged")))
         labels = _renamed(labels, graph, "label", merges)
         contracted = _renamed(_renamed(links, graph, "label", merges), graph, "neighbour", merges)
@@ -91,7 +94,8 @@ def pagerank(
     scores = _pagerank_within_tasks(edges.join(large, list(graph), "left_anti"), graph, damping, tolerance)
     if not large_count:
         return scores
-    return scores.unionByName(_pagerank_by_joins(edges.join(large, list(graph), "left_semi"), graph, damping, tolerance))
+    large_edges = edges.join(large, list(graph), "left_semi")
+    return scores.unionByName(_pagerank_by_joins(large_edges, graph, damping, tolerance))
 
 
 def _pagerank_within_tasks(edges: DataFrame, graph: Sequence[str], damping: float, tolerance: float) -> DataFrame:

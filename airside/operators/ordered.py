@@ -14,17 +14,23 @@ from airside.sources.scratch import materialize
 _PIECE_BITS = 18
 
 
-def numbered(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Store the rows with a unique ``position`` that grows along ``order``, which must tell all rows apart.
+def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add a unique ``position`` that grows, with gaps, along ``order``, which must tell all rows apart.
 
-    Range partitioning spreads the rows evenly whatever their values are. Positions have gaps between ranges.
+    Range partitioning spreads the rows evenly whatever their values are. Each use of the result draws ranges of
+    its own, so cache or store it before reading it twice.
     """
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(in_order.withColumn("position", F.monotonically_increasing_id()))
+    return in_order.withColumn("position", F.monotonically_increasing_id())
+
+
+def numbered(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows `with_position`, from a scratch table."""
+    return materialize(with_position(rows, order))
 
 
 def piece_of_position() -> Column:
-    """Cuts `numbered` rows into pieces of at most 262,144 neighbours."""
+    """Cuts rows `with_position` into pieces of at most 262,144 neighbours."""
     return F.shiftright("position", _PIECE_BITS)
 
 

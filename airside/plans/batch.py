@@ -73,7 +73,8 @@ def store_summaries(spark: SparkSession, warehouse: Warehouse) -> dict[str, int]
 
 def publish_summaries(spark: SparkSession, warehouse: Warehouse, database: Database) -> dict[str, int]:
     """Replace the content of the five relational tables with the stored summaries."""
-    return {table: database.replace(warehouse.summary(name).read(spark), table) for name, table in PUBLISHED_NAMES.items()}
+    summaries = {table: warehouse.summary(name).read(spark) for name, table in PUBLISHED_NAMES.items()}
+    return {table: database.replace(rows, table) for table, rows in summaries.items()}
 
 
 def load_stages(

@@ -103,7 +103,7 @@ def latest_year_airline_report(spark: SparkSession, data_dir: str, year: int | N
 
 def merge_flight_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned table after all revisions are merged into it, each flight with the revision that it came from."""
-    warehouse = cleaned_warehouse(spark, data_dir)
+    warehouse = _cleaned_warehouse(spark, data_dir)
     revisions.merge_revisions(Dataset(spark, data_dir).table("flight_revisions"), warehouse)
     return warehouse.cleaned.read(spark).select(*FLIGHT_COLUMNS, *REVISION_STAMP.names)
 
@@ -133,15 +133,14 @@ def reload_changed_months(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cleaned_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A scratch warehouse that holds the cleaned table of a dataset."""
+def _cleaned_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = _new_warehouse(spark)
     batch.store_valid(_raw(spark, data_dir), warehouse)
     return warehouse
 
 
 def _enriched_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = cleaned_warehouse(spark, data_dir)
+    warehouse = _cleaned_warehouse(spark, data_dir)
     log.info("Enriched: %s", batch.store_enriched(spark, warehouse))
     return warehouse
 

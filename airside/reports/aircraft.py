@@ -127,7 +127,8 @@ def root_causes(timed: DataFrame) -> DataFrame:
         totals = rows.groupBy("reporting_airline").agg(*[F.sum(cause).alias(cause) for cause in _ROOT_CAUSES])
         return totals.unpivot("reporting_airline", list(_ROOT_CAUSES), "root_cause", name)
 
-    own = legs.withColumns({**{cause: F.col(column) for cause, column in _DIRECT_CAUSES.items()}, _UNTRACED: F.lit(0.0)})
+    direct = {cause: F.col(column) for cause, column in _DIRECT_CAUSES.items()}
+    own = legs.withColumns(direct | {_UNTRACED: F.lit(0.0)})
     inherited = per_airline_and_cause(resolve_chains(first_step, _ROOT_CAUSES), "inherited_minutes")
     return (
         per_airline_and_cause(own, "direct_minutes")

@@ -32,7 +32,7 @@ def overview(flights: DataFrame, airports: DataFrame) -> DataFrame:
     # Sets of airports are bitmaps of 64-bit words, and each set includes its own airport. Reach is the union of
     # the neighbours' sets, which spares pairing every route into a hub with every route out of it.
     links = services.select(*ROUTE).union(traffic.select("airport_code", "airport_code")).distinct()
-    bits = traffic.selectExpr("airport_code AS dest", "number DIV 64 AS word", "shiftleft(1L, int(number % 64)) AS bits")
+    bits = traffic.selectExpr("airport_code AS dest", "number DIV 64 AS word", "1L << int(number % 64) AS bits")
 
     def one_flight_before(sets: DataFrame) -> DataFrame:
         united = links.join(sets, "dest").groupBy("origin", "word").agg(F.bit_or("bits").alias("bits"))
@@ -73,8 +73,9 @@ def components(flights: DataFrame) -> DataFrame:
     graph = ["reporting_airline", *MONTH]
     flown = dated(flights).dropna(subset="reporting_airline").where(~is_cancelled(F.col("cancelled")))
     members = materialize(graphs.connected_components(flown, graph))
-    groups = members.groupBy(*graph, "label").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
-    return members.join(groups, [*graph, "label"]).selectExpr(*graph, "node AS airport_code", "component", "component_size")
+    group = [*graph, "label"]
+    named = members.groupBy(*group).agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
+    return members.join(named, group).selectExpr(*graph, "node AS airport_code", "component", "component_size")
 
 
 def earliest_arrivals(timed: DataFrame, start: str | None = None) -> DataFrame:
@@ -107,7 +108,7 @@ def earliest_arrivals(timed: DataFrame, start: str | None = None) -> DataFrame:
         )
         if not reached.append(improved.withColumn("legs", F.lit(legs)))["rows"]:
             break
-        frontier = reached.read_partitions(spark, [(legs,)]).selectExpr("flight_date", "airport_code AS origin", "arrival")
+        frontier = reached.read_partitions(spark, [(legs,)]).withColumnRenamed("airport_code", "origin")
         boardable = schedule.join(frontier, ["flight_date", "origin"])
         boardable = boardable.where(F.col("sched_dep") >= F.col("arrival") + MIN_CONNECTION_MINUTES)
 

@@ -28,7 +28,8 @@ _CATEGORY_COLUMNS = {
 
 def category_mix(flights: DataFrame) -> DataFrame:
     """Each airline's yearly flights across the six delay categories."""
-    counts = [F.count_if(F.col("delaycategory") == category).alias(name) for category, name in _CATEGORY_COLUMNS.items()]
+    category = F.col("delaycategory")
+    counts = [F.count_if(category == label).alias(name) for label, name in _CATEGORY_COLUMNS.items()]
     return flights.groupBy("reporting_airline", "year").agg(F.count("*").alias("flights"), *counts)
 
 
@@ -91,7 +92,9 @@ def cause_shares(flights: DataFrame) -> DataFrame:
     positive = {cause: F.when(F.col(column) > 0, F.col(column)) for cause, column in CAUSE_COLUMNS.items()}
     minutes = {cause: or_zero(F.sum(value)) for cause, value in positive.items()}
     causes = [
-        F.struct(F.lit(cause).alias("cause"), F.count(value).alias("affected_flights"), minutes[cause].alias("delay_minutes"))
+        F.struct(
+            F.lit(cause).alias("cause"), F.count(value).alias("affected_flights"), minutes[cause].alias("delay_minutes")
+        )
         for cause, value in positive.items()
     ]
     return (

@@ -22,8 +22,8 @@ from airside.sources.scratch import materialize
 # Reported minutes that differ by less than this are equal.
 _MINUTES_TOLERANCE = 0.01
 
-# A topic partition is examined in stretches of about a million offsets.
-_OFFSET_PIECE_BITS = 20
+# A topic partition is examined in stretches of 65,536 offsets.
+_OFFSET_PIECE_BITS = 16
 
 
 def column_profile(raw: DataFrame) -> DataFrame:
@@ -33,12 +33,15 @@ def column_profile(raw: DataFrame) -> DataFrame:
     """
     value, rows, numeric = F.col("value"), F.col("count"), F.col("column_name").isin(*NUMERIC_COLUMNS)
     counts = raw.unpivot([], list(FLIGHT_COLUMNS), "column_name", "value").groupBy("column_name", "value").count()
+    # Counting no nulls in every column gives each its row, even if the input has none.
+    every_column = raw.sparkSession.tvf.explode(F.lit(list(FLIGHT_COLUMNS))).selectExpr("*", "NULL", "0L")
 
     def rows_where(condition: Column) -> Column:
         return or_zero(F.sum(F.when(condition, rows)))
 
     return (
-        counts.withColumn("number", F.when(numeric, finite(read_decimal(value))))
+        counts.union(every_column)
+        .withColumn("number", F.when(numeric, finite(read_decimal(value))))
         .groupBy("column_name")
         .agg(
             rows_where(value.isNull()).alias("null_rows"),
@@ -94,7 +97,9 @@ def duplicate_conflicts(raw: DataFrame) -> DataFrame:
         .groupBy(F.struct(*FLIGHT_KEY).alias("flight"), *FLIGHT_DETAILS, "source_file")
         .count()
     )
-    sources = copies.groupBy("flight").agg(F.sum("count").alias("reports"), F.count_distinct("source_file").alias("files"))
+    sources = copies.groupBy("flight").agg(
+        F.sum("count").alias("reports"), F.count_distinct("source_file").alias("files")
+    )
     versions = (
         copies.select("flight", *FLIGHT_DETAILS)
         .distinct()
@@ -195,7 +200,8 @@ def unknown_codes(flights: DataFrame, events: DataFrame, airports: DataFrame, ai
     """The airports and airlines that flights or events name but the lookup tables lack, with how often."""
 
     def unknown(rows: DataFrame, dataset: str, dest: str, airline: str, listed_as: str) -> DataFrame:
-        named = rows.selectExpr(f"stack(3, 'airport', origin, 'airport', {dest}, 'airline', {airline}) AS (kind, value)")
+        codes = f"'airport', origin, 'airport', {dest}, 'airline', {airline}"
+        named = rows.selectExpr(f"stack(3, {codes}) AS (kind, value)")
         listed = airports.selectExpr("'airport' AS kind", "airport_code AS value")
         listed = listed.union(airlines.selectExpr("'airline'", listed_as))
         uses = named.dropna().groupBy("kind", "value").count().join(listed, ["kind", "value"], "left_anti")
@@ -231,9 +237,9 @@ def topic_health(records: DataFrame) -> DataFrame:
     parsed = parse_events(records).withColumn("event_time", F.when(~is_malformed(), event_time))
     lag = seconds_between(event_time, F.col("broker_time"))
     parsed = materialize(parsed.select(*POSITION, "event_time", is_malformed().alias("malformed"), lag.alias("lag")))
-    piece = F.shiftright(offset, _OFFSET_PIECE_BITS)
+    piece, highest_before = F.shiftright(offset, _OFFSET_PIECE_BITS), {"last_offset": offset, "newest": event_time}
     return (
-        with_preceding(parsed, ["topic_partition"], ["topic_offset"], piece, F.max, last_offset=offset, newest=event_time)
+        with_preceding(parsed, ["topic_partition"], ["topic_offset"], piece, F.max, **highest_before)
         .groupBy("topic_partition")
         .agg(
             F.count("*").alias("records"),

@@ -76,7 +76,7 @@ def air_time_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, malformed messages, lateness and disorder per topic partition."""
-    return quality.topic_health(Dataset(spark, data_dir).table("flight_events"))
+    return quality.topic_health(Dataset(spark, data_dir).records())
 
 
 def delay_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,7 +189,8 @@ def aircraft_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_propagation_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each delay spread through an aircraft's later legs."""
-    return aircraft.propagation_chains(Dataset(spark, data_dir).timed_flights("tail_number", "arrdelayminutes", *_CAUSES))
+    needed = ("tail_number", "arrdelayminutes", *_CAUSES)
+    return aircraft.propagation_chains(Dataset(spark, data_dir).timed_flights(*needed))
 
 
 def aircraft_utilization(spark: SparkSession, data_dir: str) -> DataFrame:

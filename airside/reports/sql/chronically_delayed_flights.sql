@@ -11,7 +11,9 @@ WITH chronic AS (
 ), marked AS (
     SELECT *, year * 12 + month AS number, lag(year * 12 + month) OVER service AS last_number
     FROM chronic
-    WINDOW service AS (PARTITION BY reporting_airline, flight_number_reporting_airline, origin, dest ORDER BY year, month)
+    WINDOW service AS (
+        PARTITION BY reporting_airline, flight_number_reporting_airline, origin, dest ORDER BY year, month
+    )
 )
 SELECT
     * EXCLUDE (number, last_number),

@@ -6,5 +6,8 @@ SELECT
     count(*) FILTER (isdelayed) AS delayed_flights,
     count(*) FILTER (isdelayed) / count(*) AS delay_rate,
     avg(depdelayminutes) AS avg_dep_delay_min
-FROM (SELECT *, CASE WHEN crsdeptime SIMILAR TO '[0-9]{1,4}' THEN try_cast(crsdeptime AS INTEGER) END AS hhmm FROM enriched)
+FROM (
+    SELECT *, CASE WHEN crsdeptime SIMILAR TO '[0-9]{1,4}' THEN try_cast(crsdeptime AS INTEGER) END AS hhmm
+    FROM enriched
+)
 GROUP BY ALL

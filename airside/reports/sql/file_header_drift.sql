@@ -23,7 +23,8 @@ WITH split AS (
 SELECT
     headers.file_name,
     len(names)::INTEGER AS header_fields,
-    coalesce(array_to_string([name FOR name IN expected IF NOT list_contains(names, name)], ','), '') AS missing_columns,
+    coalesce(array_to_string([name FOR name IN expected IF NOT list_contains(names, name)], ','), '')
+        AS missing_columns,
     coalesce(array_to_string([name FOR name IN names IF name <> '' AND NOT list_contains(expected, name)], ','), '')
         AS extra_columns,
     places <> list_sort(places) AS reordered,

@@ -1,11 +1,14 @@
 -- Gaps, unreadable numbers and ranges in every raw flight column.
-WITH cells AS (
+WITH padded AS (
+    -- One row that doesn't count keeps every column in the result, even without input.
+    SELECT *, true AS counts FROM flights_raw UNION ALL BY NAME SELECT false AS counts
+), cells AS (
     SELECT
-        column_name, cell,
+        column_name, cell, counts,
         column_name SIMILAR TO '.*delay.*|.*elapsedtime|airtime|distance|cancelled|diverted' AS is_numeric,
         try_cast(regexp_extract(cell, '^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*$', 1) AS DOUBLE) AS reading,
         CASE WHEN is_numeric AND isfinite(reading) THEN reading END AS number
-    FROM flights_raw UNPIVOT INCLUDE NULLS (cell FOR column_name IN (
+    FROM padded UNPIVOT INCLUDE NULLS (cell FOR column_name IN (
         flightdate, reporting_airline, tail_number, flight_number_reporting_airline, origin, origincityname,
         originstate, dest, destcityname, deststate, crsdeptime, deptime, depdelay, depdelayminutes, crsarrtime,
         arrtime, arrdelay, arrdelayminutes, crselapsedtime, actualelapsedtime, airtime, distance, cancelled,
@@ -14,7 +17,7 @@ WITH cells AS (
 )
 SELECT
     column_name,
-    count(*) FILTER (cell IS NULL) AS null_rows,
+    count(*) FILTER (cell IS NULL AND counts) AS null_rows,
     count(*) FILTER (cell = '') AS empty_rows,
     count(DISTINCT cell) AS distinct_values,
     max(length(cell))::INTEGER AS max_length,

@@ -10,7 +10,6 @@ from dataclasses import dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airside.session import runs_in_one_process
 
@@ -24,15 +23,18 @@ class Database:
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 8
-    rows_per_insert: int = 10_000
+    rows_per_round_trip: int = 10_000
 
     @classmethod
     def configured(cls, spark: SparkSession) -> "Database | None":
         """The database that the session's ``spark.airside.jdbc.*`` settings describe, if they name a ``url``."""
         if not spark.conf.get(f"{SETTINGS_PREFIX}url", None):
             return None
-        settings = spark.conf.getAll.items()
-        options = {name.removeprefix(SETTINGS_PREFIX): value for name, value in settings if name.startswith(SETTINGS_PREFIX)}
+        options = {
+            name.removeprefix(SETTINGS_PREFIX): value
+            for name, value in spark.conf.getAll.items()
+            if name.startswith(SETTINGS_PREFIX)
+        }
         return cls(options.pop("url"), options)
 
     @classmethod
@@ -46,11 +48,12 @@ class Database:
     def read(self, spark: SparkSession, table: str, conditions: Iterable[str] | None = None) -> DataFrame:
         """A table or bracketed subquery. With SQL ``conditions``, one task reads the rows that meet each."""
         predicates = None if conditions is None else list(conditions) or ["1 = 0"]
-        return spark.read.jdbc(self.url, table, predicates=predicates, properties={"fetchsize": "10000", **self.options})
+        properties = {"fetchsize": str(self.rows_per_round_trip), **self.options}
+        return spark.read.jdbc(self.url, table, predicates=predicates, properties=properties)
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Insert rows, creating the table if it is missing."""
-        tuning = {"numPartitions": str(self.max_connections), "batchsize": str(self.rows_per_insert)}
+        tuning = {"numPartitions": str(self.max_connections), "batchsize": str(self.rows_per_round_trip)}
         rows.write.jdbc(self.url, table, mode="append", properties={**tuning, **self.options})
 
     def replace(self, rows: DataFrame, table: str) -> int:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from airside.session import cached
 from airside.sources import files
 
 # Values of the partition columns, or of the leading ones.
@@ -66,13 +67,10 @@ class Table:
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that ``changes`` touch as ``combine`` of their stored rows and the changes."""
-        changes = changes.persist()
-        try:
+        with cached(changes):
             if touched := self.partitions_of(changes):
                 stored = self.read_partitions(changes.sparkSession, touched).selectExpr(*changes.columns)
                 self.replace_partitions(self.clustered(combine(stored.union(changes))))
-        finally:
-            changes.unpersist()
 
     def append(self, rows: DataFrame) -> dict:
         """Add rows."""

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from airside.schema import TOPIC_RECORD
 
+# Without this limit the connector gives each topic partition a single task, however busy it is.
+_RECORDS_PER_TASK = 500_000
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -19,8 +22,17 @@ class KafkaTopic:
 
     def options(self) -> dict[str, str]:
         """The options handed to the connector."""
-        subscription = {"kafka.bootstrap.servers": self.servers, "subscribe": self.topic, "startingOffsets": "earliest"}
-        return {**subscription, **self.extra_options}
+        return {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": self.topic,
+            "startingOffsets": "earliest",
+            "maxRecordsPerPartition": str(_RECORDS_PER_TASK),
+            **self.extra_options,
+        }
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The records that the topic still retains."""
+        return from_kafka_rows(spark.read.load(format="kafka", **self.options()))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The topic's records as a stream."""
@@ -34,6 +46,10 @@ class RecordFolder:
     path: str
     extra_options: Mapping[str, str] = field(default_factory=dict)
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The records of all files that have landed."""
+        return spark.read.load(self.path, format="parquet", schema=TOPIC_RECORD, **self.extra_options)
+
     def stream(self, spark: SparkSession) -> DataFrame:
         """The records of files not read before as a stream, oldest file first."""
         return spark.readStream.load(self.path, format="parquet", schema=TOPIC_RECORD, **self.extra_options)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from airside.functions.numbers import or_zero
 from airside.models.delay_risk import DelayRiskModel
 from airside.schema import INT, LONG, NUMBER, POSITION, TEXT, TOPIC_POSITION, columns
+from airside.session import cached
 from airside.sources.tables import Table
 from airside.streaming.job import EventJob
 from airside.streaming.progress import Progress
@@ -34,8 +35,9 @@ class HistoryComparison(EventJob):
 
     @property
     def _compared(self) -> Table:
+        event = columns(TOPIC_POSITION, flight_id=TEXT, delay_minutes=INT)
         figures = columns(history_flights=LONG, history_avg_delay=NUMBER, history_share_below=NUMBER)
-        return Table(f"{self.folder}/compared", columns(TOPIC_POSITION, columns(flight_id=TEXT, delay_minutes=INT), figures))
+        return Table(f"{self.folder}/compared", columns(event, figures))
 
     def learn(self, flights: DataFrame, airlines: DataFrame) -> None:
         """Store the delays as a histogram by whole minute, which is exact for comparing with whole minutes."""
@@ -51,24 +53,23 @@ class HistoryComparison(EventJob):
         return progress.for_each_batch(needed, self._compare)
 
     def _compare(self, batch: DataFrame, batch_id: int) -> None:
-        """Sort the batch's distinct delays into the histogram, so that each event joins just one answer."""
-        question = F.struct(*_SERVICE.names, "delay_minutes").alias("question")
-        events = batch.select("*", question).persist()
-        try:
-            asked = events.select("question").distinct().selectExpr("*", "question.*", "question.delay_minutes AS minute")
-            service = Window.partitionBy(*_SERVICE.names)
-            # Within a minute the question comes first, because its flights are null.
-            shorter = service.orderBy("minute", "flights").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            flights, below = F.sum("flights").over(service), or_zero(F.sum("flights").over(shorter))
-            answers = asked.unionByName(self._history.read(batch.sparkSession), allowMissingColumns=True).select(
-                "question",
-                or_zero(flights).alias("history_flights"),
-                (F.sum("minutes").over(service) / flights).alias("history_avg_delay"),
-                F.when(F.col("minute").isNotNull(), below / flights).alias("history_share_below"),
-            )
+        with cached(batch.withColumn("question", F.struct(*_SERVICE.names, "delay_minutes"))) as events:
+            answers = self._answer(events.select("question").distinct())
             self._compared.append_batch(events.join(answers, "question"), batch_id)
-        finally:
-            events.unpersist()
+
+    def _answer(self, questions: DataFrame) -> DataFrame:
+        """Sort a batch's distinct delays into the histogram, so that each event joins just one answer."""
+        asked = questions.selectExpr("*", "question.*", "question.delay_minutes AS minute")
+        service = Window.partitionBy(*_SERVICE.names)
+        # Within a minute the question comes first, because its flights are null.
+        shorter = service.orderBy("minute", "flights").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        flights, below = F.sum("flights").over(service), or_zero(F.sum("flights").over(shorter))
+        return asked.unionByName(self._history.read(questions.sparkSession), allowMissingColumns=True).select(
+            "question",
+            or_zero(flights).alias("history_flights"),
+            (F.sum("minutes").over(service) / flights).alias("history_avg_delay"),
+            F.when(F.col("minute").isNotNull(), below / flights).alias("history_share_below"),
+        )
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._compared.read_or_empty(spark)

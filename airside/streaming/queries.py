@@ -6,6 +6,7 @@ returns what the job has stored in the end.
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airside.dataset import Dataset
 from airside.operators.events import is_malformed, live_events, parse_events
+from airside.plans.batch import store_valid
 from airside.plans.compaction import compact_live_table
-from airside.plans.queries import cleaned_warehouse
 from airside.plans.revisions import refresh_trends
 from airside.plans.warehouse import Warehouse
 from airside.schema import FLIGHT_KEY, LIVE_EVENT, MONTH
@@ -42,7 +43,7 @@ _ARRIVAL = {"flight_events": "broker_time", "flight_revisions": "delivered_at",
 
 def parse_flight_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every status message as a typed row, with whether it is malformed."""
-    parsed = parse_events(Dataset(spark, data_dir).table("flight_events"))
+    parsed = parse_events(Dataset(spark, data_dir).records())
     return parsed.select(*LIVE_EVENT.names, is_malformed().alias("malformed"))
 
 
@@ -142,22 +143,23 @@ def stream_delay_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main columns of the enriched table, built up from the raw reports file by file."""
     warehouse = Warehouse(scratch_folder(spark, "warehouse"))
-    _replay(spark, data_dir, "flights_raw", lambda raw, progress: start_cleaning(raw, warehouse, progress))
+    _replay(spark, data_dir, "flights_raw", partial(start_cleaning, warehouse=warehouse))
     outcome = ("depdelayminutes", "arrdelayminutes", *MONTH, "delaycategory", "primarydelayreason")
     return warehouse.enriched.read_or_empty(spark).select(*FLIGHT_KEY, "tail_number", *outcome)
 
 
 def refresh_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly summary after a stream of revisions has kept it current."""
-    warehouse = cleaned_warehouse(spark, data_dir)
+    warehouse = Warehouse(scratch_folder(spark, "warehouse"))
+    store_valid(Dataset(spark, data_dir).table("flights_raw"), warehouse)
     refresh_trends(spark, warehouse)
-    _replay(spark, data_dir, "flight_revisions", lambda stream, progress: start_trend_refresh(stream, warehouse, progress))
+    _replay(spark, data_dir, "flight_revisions", partial(start_trend_refresh, warehouse=warehouse))
     return warehouse.current_trends.read(spark)
 
 
 def _ingest(spark: SparkSession, data_dir: str, live: LiveTable) -> Table:
     quarantine = quarantine_table(scratch_folder(spark, "quarantine"))
-    _replay(spark, data_dir, "flight_events", lambda records, progress: start_ingest(records, live, quarantine, progress))
+    _replay(spark, data_dir, "flight_events", partial(start_ingest, live=live, quarantine=quarantine))
     return quarantine
 
 
@@ -166,8 +168,9 @@ def _run(spark: SparkSession, data_dir: str, job: EventJob) -> DataFrame:
     return job.read(spark)
 
 
-def _replay(spark: SparkSession, data_dir: str, table: str, start: Callable[[DataFrame, Progress], StreamingQuery]) -> None:
+def _replay(spark: SparkSession, data_dir: str, table: str, start: Callable[..., StreamingQuery]) -> None:
+    """Call ``start`` with the stream and its ``progress`` once for every delivery of a table."""
     folder = scratch_folder(spark, "replay")
     progress = Progress(f"{folder}/checkpoint")
     history = Dataset(spark, data_dir).table(table)
-    replay(history, _ARRIVAL[table], f"{folder}/landing", lambda stream: start(stream, progress))
+    replay(history, _ARRIVAL[table], f"{folder}/landing", partial(start, progress=progress))

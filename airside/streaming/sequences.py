@@ -6,6 +6,8 @@ recompute the periods that a batch can affect with operators that split hot flig
 """
 
 from abc import abstractmethod
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -16,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from airside.functions.calendar import period_number, seconds_between
 from airside.operators.events import is_timely
-from airside.operators.ordered import with_previous
+from airside.operators.ordered import piece_of_position, with_position, with_previous
 from airside.schema import (
     EVENT_FLIGHT,
     EVENT_FLIGHT_KEY,
@@ -29,25 +31,29 @@ from airside.schema import (
     TOPIC_POSITION,
     columns,
 )
+from airside.session import cached
 from airside.sources.tables import Table
 from airside.streaming.job import EventJob
 from airside.streaming.progress import Progress
 
-# One task sees at most this much of one flight's events.
-_PIECE = timedelta(minutes=10)
+_FLIGHT_ORDER = (*EVENT_FLIGHT_KEY, "event_time", "broker_time", *POSITION)
 
 # A period of the journal is at least this long, and never shorter than a job looks back.
 _MIN_PERIOD = timedelta(hours=6)
 
 
 def status_changes(events: DataFrame, memory: timedelta) -> DataFrame:
-    """The events whose status differs from that of the flight's event before, if that is at most ``memory`` older."""
-    order, before = ("event_time", "broker_time", *POSITION), F.col("previous")
+    """The events whose status differs from that of the flight's event before, if that is at most ``memory`` older.
+
+    Events are ordered by their ``position``, so even a flood of copies of one message is spread over many tasks.
+    """
+    before = F.col("previous")
     remembered = seconds_between(before["event_time"], F.col("event_time")) <= memory.total_seconds()
     return (
-        with_previous(events, EVENT_FLIGHT_KEY, order, period_number(F.col("event_time"), _PIECE), ["status"])
+        with_previous(events, EVENT_FLIGHT_KEY, ["position"], piece_of_position(), ["status", "event_time"])
         .where((F.col("status") != before["status"]) & remembered)
-        .withColumns({"old_status": before["status"], "new_status": F.col("status"), "previous_event_time": before["event_time"]})
+        .withColumnRenamed("status", "new_status")
+        .withColumns({"old_status": before["status"], "previous_event_time": before["event_time"]})
         .drop("previous")
     )
 
@@ -105,8 +111,8 @@ class _LookbackJob(EventJob):
         """The events that take part."""
 
     @abstractmethod
-    def _find(self, events: DataFrame) -> DataFrame:
-        """The events about which there is a finding, with its columns added."""
+    def _find(self, events: DataFrame) -> AbstractContextManager[DataFrame]:
+        """The events about which there is a finding, with its columns added, to be used within one block."""
 
     @property
     def _journal(self) -> Table:
@@ -119,7 +125,8 @@ class _LookbackJob(EventJob):
 
     def start(self, events: DataFrame, progress: Progress) -> StreamingQuery:
         period = period_number(F.col("event_time"), max(self.lookback, _MIN_PERIOD))
-        return progress.for_each_batch(self._relevant(events.where(is_timely())).withColumn("period", period), self._update)
+        relevant = self._relevant(events.where(is_timely()))
+        return progress.for_each_batch(relevant.withColumn("period", period), self._update)
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         spark, journal, findings = batch.sparkSession, self._journal, self._findings
@@ -127,8 +134,9 @@ class _LookbackJob(EventJob):
         arrived = set(journal.replace_partitions(filed, periods=F.collect_set("period"))["periods"])
         affected = arrived | {period + 1 for period in arrived}
         context = journal.read_partitions(spark, zip(affected | {period - 1 for period in arrived}))
-        found = findings.clustered(self._find(context).where(F.col("period").isin(affected)))
-        refilled = set(findings.replace_partitions(found, periods=F.collect_set("period"))["periods"])
+        with self._find(context) as found:
+            current = findings.clustered(found.where(F.col("period").isin(affected)))
+            refilled = set(findings.replace_partitions(current, periods=F.collect_set("period"))["periods"])
         # An event that arrives late can take back a period's only finding.
         for period in affected - refilled:
             findings.empty_partition(spark, (period,))
@@ -150,8 +158,10 @@ class StatusChanges(_LookbackJob):
     def _relevant(self, timely: DataFrame) -> DataFrame:
         return timely.dropna(subset=["flight_id", "status"])
 
-    def _find(self, events: DataFrame) -> DataFrame:
-        return status_changes(events, self.lookback)
+    @contextmanager
+    def _find(self, events: DataFrame) -> Iterator[DataFrame]:
+        with cached(with_position(events, _FLIGHT_ORDER)) as in_order:
+            yield status_changes(in_order, self.lookback)
 
 
 @dataclass(frozen=True)
@@ -161,11 +171,16 @@ class WarnedCancellations(_LookbackJob):
     lookback: timedelta = timedelta(hours=3)
 
     _finding = columns(
-        TOPIC_POSITION, flight_id=TEXT, cancelled_at=INSTANT, warnings=LONG, first_warning=INSTANT, max_delay_minutes=INT
+        TOPIC_POSITION,
+        flight_id=TEXT,
+        cancelled_at=INSTANT,
+        warnings=LONG,
+        first_warning=INSTANT,
+        max_delay_minutes=INT,
     )
 
     def _relevant(self, timely: DataFrame) -> DataFrame:
         return timely.dropna(subset=EVENT_FLIGHT_KEY).where(F.col("status").isin("DELAYED", "CANCELLED"))
 
-    def _find(self, events: DataFrame) -> DataFrame:
-        return warned_cancellations(events, self.lookback)
+    def _find(self, events: DataFrame) -> AbstractContextManager[DataFrame]:
+        return nullcontext(warned_cancellations(events, self.lookback))

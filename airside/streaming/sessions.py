@@ -44,7 +44,7 @@ class DisruptionSessions(EventJob):
         return f"{self.folder}/checkpoint.txt"
 
     def start(self, events: DataFrame, progress: Progress) -> StreamingQuery:
-        disruptions = events.where(is_timely() & F.col("origin").isNotNull() & F.col("status").isin("DELAYED", "CANCELLED"))
+        disruptions = events.where(is_timely() & F.col("status").isin("DELAYED", "CANCELLED")).dropna(subset="origin")
         sessions = (
             progress.with_watermark(disruptions, "event_time")
             .groupBy(F.session_window("event_time", self.gap), "origin")

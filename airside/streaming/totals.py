@@ -1,6 +1,7 @@
 """Running totals over the whole stream, in state that doesn't grow with the number of events."""
 
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from airside.sources.tables import Table
 from airside.streaming.job import EventJob
 from airside.streaming.progress import Progress
 
+# Each chart with the fields that it groups by.
+_CHARTS = {"airline": ["airline"], "route": ["origin", "destination"], "status": ["status"]}
+
 
 @dataclass(frozen=True)
 class DashboardTotals(EventJob):
@@ -23,9 +27,9 @@ class DashboardTotals(EventJob):
         return Table(self.folder, columns(groups, events=LONG, avg_delay_minutes=NUMBER), ("chart",))
 
     def start(self, events: DataFrame, progress: Progress) -> StreamingQuery:
-        chart = F.when(F.grouping("airline") == 0, "airline").when(F.grouping("status") == 0, "status").otherwise("route")
+        chart = F.coalesce(*[F.when(F.grouping(keys[0]) == 0, name) for name, keys in _CHARTS.items()])
         totals = (
-            events.groupingSets([["airline"], ["origin", "destination"], ["status"]], "airline", "origin", "destination", "status")
+            events.groupingSets(list(_CHARTS.values()), *chain(*_CHARTS.values()))
             .agg(chart.alias("chart"), F.count("*").alias("events"), F.avg("delay_minutes").alias("avg_delay_minutes"))
             .where((F.col("chart") != "route") | (F.col("origin").isNotNull() & F.col("destination").isNotNull()))
         )
@@ -64,11 +68,12 @@ class NoisyFlights(EventJob):
         earlier = self._generation(batch_id - 1).read_or_empty(ids.sparkSession).select("flight_id", "events")
         size = round(1 / self.max_error) + 1
         order = (F.desc("events"), F.asc_nulls_first("flight_id"))
-        largest = counted.union(earlier).groupBy("flight_id").agg(F.sum("events").alias("events")).orderBy(*order).limit(size)
+        merged = counted.union(earlier).groupBy("flight_id").agg(F.sum("events").alias("events"))
         everything = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         smallest = F.when(F.col("flight_id").isNotNull(), F.nth_value("events", size).over(everything))
-        reduced = largest.withColumns({"events": F.col("events") - or_zero(smallest), "batch_id": F.lit(batch_id).cast(LONG)})
-        self._generation(batch_id).overwrite(reduced.where(F.col("events") > 0))
+        reduced = merged.orderBy(*order).limit(size).withColumn("events", F.col("events") - or_zero(smallest))
+        summary = reduced.where(F.col("events") > 0).withColumn("batch_id", F.lit(batch_id).cast(LONG))
+        self._generation(batch_id).overwrite(summary)
 
     def read(self, spark: SparkSession) -> DataFrame:
         both = self._generation(0).read_or_empty(spark).union(self._generation(1).read_or_empty(spark))

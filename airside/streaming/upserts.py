@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airside.functions.calendar import utc_date
 from airside.schema import DATE, EVENT, EVENT_FIELDS, EVENT_FLIGHT_KEY, INSTANT, INT, POSITION, TOPIC_POSITION, columns
+from airside.session import cached
 from airside.sources.tables import Table
 from airside.streaming.job import EventJob
 from airside.streaming.progress import Progress
@@ -33,8 +34,8 @@ class StatusBoard(EventJob):
 
     @staticmethod
     def _latest(events: DataFrame) -> DataFrame:
-        latest = F.max(F.struct("event_time", "broker_time", *POSITION, "status", "delay_minutes"))
-        return events.groupBy(*EVENT_FLIGHT_KEY, "bucket").agg(latest.alias("latest")).select("*", "latest.*").drop("latest")
+        latest = F.max(F.struct("event_time", "broker_time", *POSITION, "status", "delay_minutes")).alias("latest")
+        return events.groupBy(*EVENT_FLIGHT_KEY, "bucket").agg(latest).select("*", "latest.*").drop("latest")
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._board.read_or_empty(spark).drop("broker_time", "bucket")
@@ -57,13 +58,10 @@ class DistinctEvents(EventJob):
         return progress.for_each_batch(by_day, lambda batch, _: self._append_unseen(batch))
 
     def _append_unseen(self, batch: DataFrame) -> None:
-        arrived = batch.distinct().persist()
-        try:
+        with cached(batch.distinct()) as arrived:
             seen = self._events.read_partitions(batch.sparkSession, self._events.partitions_of(arrived))
             same_event = [arrived[name].eqNullSafe(seen[name]) for name in EVENT_FIELDS]
             self._events.append(self._events.clustered(arrived.join(seen, same_event, "left_anti")))
-        finally:
-            arrived.unpersist()
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._events.read_or_empty(spark).drop("day")

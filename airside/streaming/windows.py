@@ -1,5 +1,6 @@
 """Figures per window of event time. They count timely events only, so a watermark can bound their state."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -44,7 +45,7 @@ class AirlineKpis(EventJob):
                 F.count_if(~timely).alias("set_aside"),
             )
         )
-        return progress.for_each_batch(_by_day(figures), lambda batch, _: self._figures.merge(batch, self._newest), "update")
+        return _keep_current(figures, self._figures, self._newest, progress)
 
     @staticmethod
     def _newest(versions: DataFrame) -> DataFrame:
@@ -79,7 +80,7 @@ class BusiestRoutes(EventJob):
             .groupBy(F.window("event_time", self.length, self.slide), "origin", "destination")
             .agg(F.count("*").alias("events"))
         )
-        return progress.for_each_batch(_by_day(counts), lambda batch, _: self._ranking.merge(batch, self._rerank), "update")
+        return _keep_current(counts, self._ranking, self._rerank, progress)
 
     def _rerank(self, leaders_and_updates: DataFrame) -> DataFrame:
         """Counts only grow, so a route that neither led before nor changed in this batch cannot lead now."""
@@ -95,6 +96,10 @@ class BusiestRoutes(EventJob):
         return self._ranking.read_or_empty(spark).drop("day")
 
 
-def _by_day(windowed: DataFrame) -> DataFrame:
+def _keep_current(
+    windowed: DataFrame, table: Table, combine: Callable[[DataFrame], DataFrame], progress: Progress
+) -> StreamingQuery:
+    """Merge the windows that each batch changes into the days of ``table`` on which they start."""
     start = F.col("window.start")
-    return windowed.withColumns({"window_start": start, "day": utc_date(start)}).drop("window")
+    by_day = windowed.withColumns({"window_start": start, "day": utc_date(start)}).drop("window")
+    return progress.for_each_batch(by_day, lambda changed, _: table.merge(changed, combine), "update")

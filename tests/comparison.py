@@ -41,7 +41,7 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """Sorted rows must be equal, floats to nine digits."""
     for got, wanted in zip(actual, expected):
         assert got == wanted or all(map(_same, got, wanted)), f"got {got}, expected {wanted}"
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
 def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
