@@ -11,17 +11,20 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from airside.catalog import EVENT_JOBS, QUERIES
-from airside.dataset import Dataset
+from airside.dataset import SOURCE_SCHEMAS, Dataset
 from airside.operators.events import live_events
 from airside.plans import batch, revisions
 from airside.plans.compaction import TARGET_FILE_BYTES, compact_live_table
 from airside.plans.stages import Retry
 from airside.plans.warehouse import Warehouse
 from airside.reports.dashboard import CHARTS
+from airside.reports.deliveries import header_drift
 from airside.session import make_session
+from airside.sources.csv_files import read_lines
 from airside.sources.database import SETTINGS_PREFIX, Database
 from airside.sources.topic import KafkaTopic, RecordFolder
 from airside.streaming import ingest
+from airside.streaming.flights import start_cleaning, start_trend_refresh
 from airside.streaming.live_tables import DatabaseLiveTable, FileLiveTable, LiveTable
 from airside.streaming.progress import Progress
 
@@ -31,6 +34,12 @@ PASSWORD_VARIABLE = "AIRSIDE_JDBC_PASSWORD"
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
 
+def run_drift(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show how the header of each CSV file in a folder departs from the flight columns."""
+    lines = read_lines(spark, options.input).selectExpr("file_uri AS file_name", "line_no", "line_text")
+    _deliver(header_drift(lines), options)
+
+
 def run_batch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a folder of flight CSV files into a warehouse, and publish its summaries if a database is given."""
     retry = Retry(options.retries, options.retry_pause)
@@ -55,6 +64,13 @@ def run_summarize(spark: SparkSession, options: argparse.Namespace) -> None:
     print(json.dumps(counts))
 
 
+def run_follow(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep a warehouse's enriched table current from raw reports, or its monthly trends from revisions."""
+    start = start_cleaning if options.table == "flights_raw" else start_trend_refresh
+    landed = spark.readStream.schema(SOURCE_SCHEMAS[options.table]).parquet(options.landing)
+    start(landed, Warehouse(options.warehouse), _progress(options)).awaitTermination()
+
+
 def run_ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Append status messages to the live table, and malformed ones to a quarantine."""
     records, live = _topic(options).stream(spark), _live_table(spark, options)
@@ -107,6 +123,8 @@ def build_parser() -> argparse.ArgumentParser:
             add_options(added)
         return added
 
+    command("drift", run_drift, _output_options).add_argument("input", help="the folder of CSV files")
+
     load = command("batch", run_batch, _database_options)
     load.add_argument("input", help="the folder of CSV files")
     load.add_argument("warehouse", help="the base folder of the tables")
@@ -121,6 +139,11 @@ def build_parser() -> argparse.ArgumentParser:
     summarize = command("summarize", run_summarize, _database_options)
     summarize.add_argument("warehouse", help="the base folder of the tables")
 
+    follow = command("follow", run_follow, _progress_options)
+    follow.add_argument("table", choices=("flights_raw", "flight_revisions"), help="what the landing files hold")
+    follow.add_argument("landing", help="the folder in which Parquet files land")
+    follow.add_argument("warehouse", help="the base folder of the tables")
+
     live_ingest = command("ingest", run_ingest, _topic_options, _progress_options, _live_table_options)
     live_ingest.add_argument("--quarantine", required=True, metavar="FOLDER", help="where malformed records go")
     live_ingest.add_argument("--preview", action="store_true", help="print the first rows of every batch")

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from airside.functions.numbers import or_zero
+from airside.functions.numbers import clamp, or_zero
 
 # A flight is delayed from this many minutes on.
 DELAY_THRESHOLD = 15
@@ -16,6 +16,8 @@ CATEGORY_LIMITS = {"OnTime": DELAY_THRESHOLD, "Minor": 60, "Major": 180}
 # The main cause of a flight that reports no delay minutes under any cause.
 NO_CAUSE = "None"
 
+_EARTH_RADIUS_MILES = 3958.8
+
 
 def is_delayed(minutes: Column) -> Column:
     """Whether the delay reaches the threshold. An unknown delay does not."""
@@ -44,6 +46,13 @@ def route_id(origin: Column, dest: Column) -> Column:
     return F.concat_ws("-", origin, dest)
 
 
+def great_circle_miles(start: Column, end: Column) -> Column:
+    """The haversine distance between two structs of ``latitude`` and ``longitude`` in degrees."""
+    north, east = [F.sin(F.radians(end[axis] - start[axis]) / 2) ** 2 for axis in ("latitude", "longitude")]
+    narrowing = F.cos(F.radians(start["latitude"])) * F.cos(F.radians(end["latitude"]))
+    return 2 * _EARTH_RADIUS_MILES * F.asin(F.sqrt(clamp(north + narrowing * east, 0, 1)))
+
+
 def primary_cause_minutes(causes: Mapping[str, Column | str]) -> Column:
     """The minutes of the largest cause, unknown causes counting as 0."""
     return F.greatest(*map(or_zero, causes.values()))

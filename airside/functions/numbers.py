@@ -1,7 +1,5 @@
 """Reading numbers from text, and the ratios that reports show."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,14 +10,15 @@ _NOT_DECIMAL = "[dDfFxX]"
 _USUAL_ENDING = ".00"
 
 
-def read_decimal(text: Column) -> Column:
-    """The value of decimal text, or null. Pass the result through `finite` to rule out NaN and overflow."""
-    return F.when(text.endswith(_USUAL_ENDING) | ~text.rlike(_NOT_DECIMAL), text.try_cast("double"))
+def read_decimal(column: str) -> Column:
+    """The value of a column's decimal text, or null. `finite` then rules out NaN and overflow."""
+    is_decimal = f"endswith({column}, '{_USUAL_ENDING}') OR {column} NOT RLIKE '{_NOT_DECIMAL}'"
+    return F.expr(f"CASE WHEN {is_decimal} THEN try_cast({column} AS DOUBLE) END")
 
 
-def finite(number: Column) -> Column:
-    """Null in place of NaN and the infinities, and 0 in place of negative zero."""
-    return F.when(F.abs(number) < math.inf, number + 0.0)
+def finite(column: str) -> Column:
+    """A column's number, with null in place of NaN and the infinities, and 0 in place of negative zero."""
+    return F.expr(f"CASE WHEN abs({column}) < double('Infinity') THEN {column} + 0D END")
 
 
 def rounded(number: Column) -> Column:

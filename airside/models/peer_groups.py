@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from airside.functions.numbers import or_zero
 from airside.session import run_together
-from airside.sources.scratch import materialize_counted
+from airside.sources.scratch import materialize
 
 
 def airport_peer_groups(flights: DataFrame, groups: int = 4, min_flights: int = 20, restarts: int = 4) -> DataFrame:
@@ -25,14 +25,15 @@ def airport_peer_groups(flights: DataFrame, groups: int = 4, min_flights: int =
         "severe_rate": F.count_if(category == "Severe") / F.count("*"),
         "avg_dep_delay_min": or_zero(F.avg("depdelayminutes")),
     }
-    profiles, airports = materialize_counted(
+    profiles = materialize(
         flights.groupBy("origin")
         .agg(F.count("*").alias("flights"), *[feature.alias(name) for name, feature in features.items()])
         .where(F.col("flights") >= min_flights)
         .drop("flights")
         .sortWithinPartitions("origin")
     )
-    if airports < 2:
+    # Spark's k-means fails unless there are two different points.
+    if len(profiles.drop("origin").distinct().take(2)) < 2:
         return profiles.withColumn("cluster_id", F.lit(0))
 
     vectors = VectorAssembler(inputCols=list(features), outputCol="profile").transform(profiles)

@@ -9,7 +9,7 @@ gap it closes at both ends.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airside.functions.calendar import MINUTES_PER_DAY, instant_of_minute
+from airside.functions.calendar import instant_of_minute
 from airside.functions.text import has_text
 from airside.operators.ordered import numbered, piece_of_position, with_preceding
 from airside.operators.rotations import MAX_TURNAROUND_MINUTES, planned_ground_minutes, with_previous_leg
@@ -71,19 +71,19 @@ def _moves(stretches: DataFrame, max_stray_legs: int) -> DataFrame:
     gaps = _gaps(stretches.where(has_tail), for_strays=False)
     # Two aircraft that traded stretches only show a gap once the traded stretches are left out.
     gaps = gaps.union(_gaps(stretches.where(has_tail & ~short), for_strays=True))
-    loose = stretches.where(~has_tail | short).withColumn("stray", has_tail)
-    both = materialize(loose.unionByName(gaps, allowMissingColumns=True).dropna(subset="reporting_airline"))
+    loose = stretches.where(~has_tail | short).withColumnRenamed("position", "stretch").withColumn("stray", has_tail)
+    both = loose.unionByName(gaps, allowMissingColumns=True).dropna(subset="reporting_airline")
 
-    leaves, gap = F.col("sched_dep"), F.col("gap")
-    wait_before, wait_after = leaves - gap["opens"], gap["closes"] - F.col("sched_arr")
-    service, day = ["stray", "reporting_airline", *ROUTE], F.floor(leaves / MINUTES_PER_DAY)
+    service, gap = ["stray", "reporting_airline", *ROUTE], F.col("gap")
+    in_order = numbered(both, [*service, "sched_dep", "stretch", "gap"])
+    wait_before, wait_after = F.col("sched_dep") - gap["opens"], gap["closes"] - F.col("sched_arr")
     return (
-        with_preceding(both, service, ["sched_dep", "position"], day, F.max, gap=gap)
-        .where(F.col("position").isNotNull() & ~gap["tail_number"].eqNullSafe(F.col("tail_number")))
+        with_preceding(in_order, service, ["position"], piece_of_position(), F.max, gap=gap)
+        .where(F.col("stretch").isNotNull() & ~gap["tail_number"].eqNullSafe(F.col("tail_number")))
         .where(F.least(wait_before, wait_after).between(0, MAX_TURNAROUND_MINUTES))
         .groupBy(gap["tail_number"].alias("moved_to"), gap["opens"])
-        .agg(F.min(F.struct("sched_dep", "stray", "position", "legs")).alias("first"))
-        .selectExpr("first.position AS stretch", "first.legs", "moved_to")
+        .agg(F.min(F.struct("sched_dep", "stray", "stretch", "legs")).alias("first"))
+        .select("first.stretch", "first.legs", "moved_to")
     )
 
 

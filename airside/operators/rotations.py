@@ -44,11 +44,14 @@ def resolve_chains(rows: DataFrame, amounts: Sequence[str]) -> DataFrame:
     """Solve ``amount = own amount + weight * parent's amount`` along chains of any length.
 
     A row has a unique ``position``, a ``weight`` and the position of its ``parent``, or null. Every step folds the
-    parent into the row and points it at the grandparent, so a chain of n rows takes log n joins.
+    parent into the row and points it at the grandparent, so a chain of n rows takes log n joins. Only rows that
+    still have a parent are written again.
     """
-    rows = materialize(rows)
-    while not (pending := rows.where(F.col("parent").isNotNull())).isEmpty():
-        parents = rows.select(F.col("position").alias("parent"), F.struct("parent", "weight", *amounts).alias("up"))
+    latest = materialize(rows)
+    solved, pending = latest.where("parent IS NULL"), latest.dropna(subset="parent")
+    while not pending.isEmpty():
+        as_parent = (F.col("position").alias("parent"), F.struct("parent", "weight", *amounts).alias("up"))
+        parents = solved.unionByName(pending).select(*as_parent)
         folded = pending.join(parents, "parent").withColumns(
             {
                 **{name: F.col(name) + F.col("weight") * F.col("up")[name] for name in amounts},
@@ -56,5 +59,6 @@ def resolve_chains(rows: DataFrame, amounts: Sequence[str]) -> DataFrame:
                 "parent": F.col("up.parent"),
             }
         )
-        rows = materialize(rows.where(F.col("parent").isNull()).unionByName(folded.drop("up")))
-    return rows
+        latest = materialize(folded.drop("up"))
+        solved, pending = solved.unionByName(latest.where("parent IS NULL")), latest.dropna(subset="parent")
+    return solved

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from airside.functions.calendar import MINUTES_PER_DAY, date_of_minute, instant_of_minute
+from airside.functions.calendar import MINUTES_PER_DAY, date_of_minute, instant_of_minute, minute_of_day
 from airside.functions.flights import is_cancelled, is_disrupted
 from airside.functions.numbers import or_zero
 from airside.functions.text import has_text
@@ -68,6 +68,24 @@ def disruption_spells(flights: DataFrame, min_flights: int = 3) -> DataFrame:
     )
 
 
+def congestion_delays(flights: DataFrame) -> DataFrame:
+    """Each airport's mean departure delay by how many departures were scheduled in the same hour of the clock."""
+    hour = F.floor(minute_of_day(F.col("crsdeptime")) / 60)
+    hours = (
+        dated(flights)
+        .where(hour.isNotNull())
+        .groupBy("origin", "flightdateparsed", hour)
+        .agg(
+            F.count("*").alias("departures_in_hour"),
+            F.sum("depdelayminutes").alias("minutes"),
+            F.count("depdelayminutes").alias("known"),
+        )
+    )
+    return hours.groupBy("origin", "departures_in_hour").agg(
+        F.count("*").alias("hours"), F.try_divide(F.sum("minutes"), F.sum("known")).alias("avg_dep_delay_min")
+    )
+
+
 def peak_movements(timed: DataFrame, span_minutes: int = 60) -> DataFrame:
     """Each airport's scheduled movements per UTC year, and the busiest span of up to a day that starts in it."""
     minute = F.col("minute")

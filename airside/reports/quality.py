@@ -1,4 +1,4 @@
-"""How far the input can be trusted: gaps, drift, conflicts, contradictions and unknown codes."""
+"""How far the cleaned flights can be trusted: contradictions, revisions, renamings, unknown codes and outliers."""
 
 from functools import reduce
 from operator import add
@@ -6,109 +6,18 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airside.functions.calendar import seconds_between
-from airside.functions.flights import delay_category, is_delayed
-from airside.functions.numbers import finite, or_zero, read_decimal
-from airside.functions.text import csv_field_count, csv_header_names, has_text, is_blank, names_where
-from airside.operators.cleaning import convert, split_valid
+from airside.functions.flights import delay_category, great_circle_miles, is_delayed
+from airside.functions.numbers import or_zero
+from airside.functions.text import has_text, names_where
 from airside.operators.enrichment import dated
-from airside.operators.events import TIME_TOLERANCE, is_malformed, parse_events
-from airside.operators.ordered import with_preceding
 from airside.operators.quantiles import exact_quantiles, value_counts
 from airside.operators.revisions import latest_revisions, split_revisions
-from airside.schema import CAUSE_COLUMNS, FLIGHT_COLUMNS, FLIGHT_DETAILS, FLIGHT_KEY, NUMERIC_COLUMNS, POSITION, ROUTE
+from airside.schema import CAUSE_COLUMNS, FLIGHT_DETAILS, FLIGHT_KEY, ROUTE
 from airside.sources.scratch import materialize
 
 # Reported minutes that differ by less than this are equal.
 _MINUTES_TOLERANCE = 0.01
 
-# A topic partition is examined in stretches of 65,536 offsets.
-_OFFSET_PIECE_BITS = 16
-
-
-def column_profile(raw: DataFrame) -> DataFrame:
-    """Nulls, empty texts, distinct values and lengths of each raw flight column, and the range of the numbers.
-
-    Equal texts are counted first, so each distinct text is shuffled, measured and parsed once.
-    """
-    value, rows, numeric = F.col("value"), F.col("count"), F.col("column_name").isin(*NUMERIC_COLUMNS)
-    counts = raw.unpivot([], list(FLIGHT_COLUMNS), "column_name", "value").groupBy("column_name", "value").count()
-    # Counting no nulls in every column gives each its row, even if the input has none.
-    every_column = raw.sparkSession.tvf.explode(F.lit(list(FLIGHT_COLUMNS))).selectExpr("*", "NULL", "0L")
-
-    def rows_where(condition: Column) -> Column:
-        return or_zero(F.sum(F.when(condition, rows)))
-
-    return (
-        counts.union(every_column)
-        .withColumn("number", F.when(numeric, finite(read_decimal(value))))
-        .groupBy("column_name")
-        .agg(
-            rows_where(value.isNull()).alias("null_rows"),
-            rows_where(value == "").alias("empty_rows"),
-            F.count(value).alias("distinct_values"),
-            F.max(F.length(value)).alias("max_length"),
-            F.when(numeric, rows_where(has_text(value) & F.col("number").isNull())).alias("unreadable_rows"),
-            F.min("number").alias("min_value"),
-            F.max("number").alias("max_value"),
-        )
-    )
-
-
-def header_drift(lines: DataFrame) -> DataFrame:
-    """How each file's header departs from the flight columns, and how many lines don't fit that header.
-
-    ``lines`` has file_name, line_no and line_text. Lines are counted by their number of fields, so the header
-    meets a few counts per file and is never joined to the lines themselves.
-    """
-    text, names, expected = F.col("line_text"), F.col("names"), F.lit(list(FLIGHT_COLUMNS))
-    widths = lines.groupBy("file_name", csv_field_count(text).alias("fields")).agg(
-        F.count_if(~is_blank(text)).alias("lines"), F.min(F.struct("line_no", "line_text")).alias("first")
-    )
-    files = widths.groupBy("file_name").agg(
-        F.min("first")["line_text"].alias("header"),
-        F.sum("lines").alias("lines"),
-        F.min_by("lines", "first.line_no").alias("as_wide_as_header"),
-    )
-    extra = F.filter(names, lambda name: (name != "") & ~F.array_contains(expected, name))
-    return files.withColumn("names", csv_header_names(F.col("header"))).select(
-        "file_name",
-        F.size(names).alias("header_fields"),
-        F.array_join(F.array_except(expected, names), ",").alias("missing_columns"),
-        F.array_join(extra, ",").alias("extra_columns"),
-        (F.array_intersect(names, expected) != F.array_intersect(expected, names)).alias("reordered"),
-        (F.col("lines") - (~is_blank(F.col("header"))).cast("int")).alias("data_lines"),
-        (F.col("lines") - F.col("as_wide_as_header")).alias("ragged_lines"),
-    )
-
-
-def duplicate_conflicts(raw: DataFrame) -> DataFrame:
-    """Flights with more than one valid report, and the columns in which their reports disagree.
-
-    A first pass over the key columns alone finds the few repeated keys, so only their reports are compared.
-    """
-    valid, _ = split_valid(convert(raw, keep=["source_file"]))
-    valid = valid.withColumn("key_hash", F.xxhash64(*FLIGHT_KEY))
-    repeated = materialize(valid.groupBy("key_hash").count().where(F.col("count") > 1).select("key_hash"))
-    # Wrapped in a struct, null is a value that min and max take notice of.
-    differing = {name: F.min(F.struct(name)) != F.max(F.struct(name)) for name in FLIGHT_DETAILS}
-    copies = materialize(
-        valid.join(repeated, "key_hash", "left_semi")
-        .groupBy(F.struct(*FLIGHT_KEY).alias("flight"), *FLIGHT_DETAILS, "source_file")
-        .count()
-    )
-    sources = copies.groupBy("flight").agg(
-        F.sum("count").alias("reports"), F.count_distinct("source_file").alias("files")
-    )
-    versions = (
-        copies.select("flight", *FLIGHT_DETAILS)
-        .distinct()
-        .groupBy("flight")
-        .agg(F.count("*").alias("versions"), names_where(differing).alias("differing_columns"))
-    )
-    conflicts = sources.where(F.col("reports") > 1).join(versions, "flight")
-    return conflicts.select("flight.*", "reports", "versions", "files", "differing_columns")
-
 
 def consistency_rules() -> dict[str, Column]:
     """For each rule, whether a cleaned flight keeps it. Null where a number that the rule needs is unknown."""
@@ -231,23 +140,29 @@ def air_time_outliers(flights: DataFrame, min_flights: int = 10, max_score: floa
     )
 
 
-def topic_health(records: DataFrame) -> DataFrame:
-    """Gaps, malformed records, lateness and disorder per topic partition."""
-    offset, event_time = F.col("topic_offset"), F.col("event_time")
-    parsed = parse_events(records).withColumn("event_time", F.when(~is_malformed(), event_time))
-    lag = seconds_between(event_time, F.col("broker_time"))
-    parsed = materialize(parsed.select(*POSITION, "event_time", is_malformed().alias("malformed"), lag.alias("lag")))
-    piece, highest_before = F.shiftright(offset, _OFFSET_PIECE_BITS), {"last_offset": offset, "newest": event_time}
+def distance_mismatches(flights: DataFrame, airports: DataFrame, tolerance_miles: float = 10) -> DataFrame:
+    """Each route's reported distances beside the great circle, and how many flights are off by more than allowed.
+
+    If all of a route's flights are off, an airport's position is more likely wrong than they are.
+    """
+
+    def positions(end: str) -> DataFrame:
+        placed = airports.dropna(subset=["latitude", "longitude"])
+        return placed.select(F.col("airport_code").alias(end), F.struct("latitude", "longitude").alias(f"{end}_at"))
+
+    off = F.abs(F.col("distance") - F.col("great_circle_miles")) > tolerance_miles
     return (
-        with_preceding(parsed, ["topic_partition"], ["topic_offset"], piece, F.max, **highest_before)
-        .groupBy("topic_partition")
+        flights.dropna(subset="distance")
+        .groupBy(*ROUTE, "distance")
+        .count()
+        .join(positions("origin"), "origin")
+        .join(positions("dest"), "dest")
+        .withColumn("great_circle_miles", great_circle_miles(F.col("origin_at"), F.col("dest_at")))
+        .groupBy(*ROUTE, "great_circle_miles")
         .agg(
-            F.count("*").alias("records"),
-            F.count_if(offset - F.col("last_offset") > 1).alias("gaps"),
-            (F.max(offset) - F.min(offset) + 1 - F.count("*")).alias("missing_offsets"),
-            F.count_if("malformed").alias("malformed_records"),
-            F.count_if(F.col("lag") > TIME_TOLERANCE.total_seconds()).alias("late_events"),
-            F.count_if(event_time < F.col("newest")).alias("out_of_order_events"),
-            F.max("lag").alias("max_lag_seconds"),
+            F.min("distance").alias("min_reported_miles"),
+            F.max("distance").alias("max_reported_miles"),
+            F.sum("count").alias("flights"),
+            or_zero(F.sum(F.when(off, F.col("count")))).alias("mismatched_flights"),
         )
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airside.dataset import Dataset
 from airside.operators import timeline
-from airside.reports import aircraft, airports, dashboard, network, punctuality, quality, routes
+from airside.reports import aircraft, airports, dashboard, deliveries, network, punctuality, quality, routes, topic
 from airside.schema import CAUSE_COLUMNS, FLIGHT_DETAILS
 from airside.sources.scratch import scratch_folder
 
@@ -34,17 +34,22 @@ def live_status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, unreadable numbers and ranges in every raw flight column."""
-    return quality.column_profile(Dataset(spark, data_dir).table("flights_raw"))
+    return deliveries.column_profile(Dataset(spark, data_dir).table("flights_raw"))
 
 
 def file_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each input file departs from the expected columns."""
-    return quality.header_drift(Dataset(spark, data_dir).table("flight_csv_lines"))
+    return deliveries.header_drift(Dataset(spark, data_dir).table("flight_csv_lines"))
 
 
 def duplicate_flight_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights that were reported more than once, and where the reports disagree."""
-    return quality.duplicate_conflicts(Dataset(spark, data_dir).table("flights_raw"))
+    return deliveries.duplicate_conflicts(Dataset(spark, data_dir).table("flights_raw"))
+
+
+def late_report_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many months after its flights each month's reports came in."""
+    return deliveries.late_reports(Dataset(spark, data_dir).table("flights_raw"))
 
 
 def flight_consistency_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,9 +79,20 @@ def air_time_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.air_time_outliers(Dataset(spark, data_dir).flights("airtime"))
 
 
+def route_distance_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each route's reported distances against the positions of its airports."""
+    data = Dataset(spark, data_dir)
+    return quality.distance_mismatches(data.flights("distance"), data.table("airports"))
+
+
+def topic_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of more than a quarter of an hour in which a topic partition received nothing."""
+    return topic.silences(Dataset(spark, data_dir).table("flight_events"))
+
+
 def topic_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, malformed messages, lateness and disorder per topic partition."""
-    return quality.topic_health(Dataset(spark, data_dir).records())
+    return topic.health(Dataset(spark, data_dir).records())
 
 
 def delay_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,6 +161,11 @@ def schedule_padding(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.schedule_padding(Dataset(spark, data_dir).flights(*needed))
 
 
+def cancellation_rebooking_waits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the passengers of each cancelled flight had to wait for the next one on their route."""
+    return routes.rebooking_waits(Dataset(spark, data_dir).timed_flights())
+
+
 def approx_route_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated typical and bad-day arrival delay of every route."""
     return routes.approx_delay_quantiles(Dataset(spark, data_dir).flights("arrdelay"))
@@ -160,6 +181,11 @@ def airport_disruption_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return airports.disruption_spells(Dataset(spark, data_dir).flights(*_OUTCOME, "weatherdelay"))
 
 
+def airport_congestion_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each airport's departure delay changes with the number of departures in the hour."""
+    return airports.congestion_delays(Dataset(spark, data_dir).flights("depdelayminutes"))
+
+
 def airport_peak_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airport's busiest sixty minutes of the year."""
     return airports.peak_movements(Dataset(spark, data_dir).timed_flights())

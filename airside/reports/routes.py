@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airside.functions.calendar import instant_of_minute
 from airside.functions.flights import is_delayed
 from airside.functions.numbers import or_zero
 from airside.operators.enrichment import dated
+from airside.operators.ordered import numbered, piece_of_position, with_preceding
 from airside.operators.quantiles import exact_quantiles, value_counts
 from airside.reports.punctuality import DELAY_QUANTILES
-from airside.schema import ROUTE
+from airside.schema import FLIGHT_KEY, ROUTE
 from airside.sources.scratch import materialize
 
 
@@ -126,6 +128,27 @@ def schedule_padding(flights: DataFrame) -> DataFrame:
     )
 
 
+def rebooking_waits(timed: DataFrame) -> DataFrame:
+    """For each cancelled one of the timed flights, the wait until the route's next flight that did operate.
+
+    The schedule is read backwards in time, so the next departure is a running minimum and no flights are paired.
+    """
+    cancelled = timed.where("is_cancelled").select(*FLIGHT_KEY, "sched_dep", "is_cancelled")
+    operated = timed.where("NOT is_cancelled").select(*ROUTE, "sched_dep", "is_cancelled").distinct()
+    schedule = cancelled.unionByName(operated, allowMissingColumns=True).withColumn("countdown", -F.col("sched_dep"))
+    latest_first = numbered(schedule, [*ROUTE, "countdown", "is_cancelled", *FLIGHT_KEY])
+    departure = F.when(~F.col("is_cancelled"), F.col("sched_dep"))
+    return (
+        with_preceding(latest_first, ROUTE, ["position"], piece_of_position(), F.min, next_dep=departure)
+        .where("is_cancelled")
+        .select(
+            *FLIGHT_KEY,
+            *[instant_of_minute(F.col(name)).alias(name) for name in ("sched_dep", "next_dep")],
+            (F.col("next_dep") - F.col("sched_dep")).alias("wait_minutes"),
+        )
+    )
+
+
 def approx_delay_quantiles(flights: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """The median and tail of each route's signed arrival delay, from sketches of bounded size."""
     estimates = F.percentile_approx("arrdelay", list(DELAY_QUANTILES.values()), round(1 / rank_error))

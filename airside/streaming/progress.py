@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from airside.operators.events import TIME_TOLERANCE
+from airside.session import temporary_settings
 
 
 @dataclass(frozen=True)
@@ -39,4 +40,10 @@ class Progress:
         self, stream: DataFrame, store: Callable[[DataFrame, int], object], output_mode: str = "append"
     ) -> StreamingQuery:
         """Call ``store`` with every batch and its id. After a crash it gets the last batch again."""
-        return self.start(stream.writeStream.outputMode(output_mode).foreachBatch(store))
+
+        def store_adaptively(batch: DataFrame, batch_id: int) -> None:
+            # Spark turns this off for a stream with state, but storing a batch relies on it to even out its tasks.
+            with temporary_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                store(batch, batch_id)
+
+        return self.start(stream.writeStream.outputMode(output_mode).foreachBatch(store_adaptively))

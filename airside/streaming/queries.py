@@ -37,9 +37,6 @@ from airside.streaming.windows import AirlineKpis, BusiestRoutes
 
 log = logging.getLogger(__name__)
 
-# The column that tells in which order each table's rows arrived.
-_ARRIVAL = {"flight_events": "broker_time", "flight_revisions": "delivered_at", "flights_raw": "source_file"}
-
 
 def parse_flight_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every status message as a typed row, with whether it is malformed."""
@@ -142,35 +139,34 @@ def stream_delay_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main columns of the enriched table, built up from the raw reports file by file."""
-    warehouse = Warehouse(scratch_folder(spark, "warehouse"))
-    _replay(spark, data_dir, "flights_raw", partial(start_cleaning, warehouse=warehouse))
+    data, warehouse = Dataset(spark, data_dir), Warehouse(scratch_folder(spark, "warehouse"))
+    _replay(data.table("flights_raw"), "source_file", partial(start_cleaning, warehouse=warehouse))
     outcome = ("depdelayminutes", "arrdelayminutes", *MONTH, "delaycategory", "primarydelayreason")
     return warehouse.enriched.read_or_empty(spark).select(*FLIGHT_KEY, "tail_number", *outcome)
 
 
 def refresh_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly summary after a stream of revisions has kept it current."""
-    warehouse = Warehouse(scratch_folder(spark, "warehouse"))
-    store_valid(Dataset(spark, data_dir).table("flights_raw"), warehouse)
+    data, warehouse = Dataset(spark, data_dir), Warehouse(scratch_folder(spark, "warehouse"))
+    store_valid(data.table("flights_raw"), warehouse)
     refresh_trends(spark, warehouse)
-    _replay(spark, data_dir, "flight_revisions", partial(start_trend_refresh, warehouse=warehouse))
+    _replay(data.table("flight_revisions"), "delivered_at", partial(start_trend_refresh, warehouse=warehouse))
     return warehouse.current_trends.read(spark)
 
 
 def _ingest(spark: SparkSession, data_dir: str, live: LiveTable) -> Table:
-    quarantine = quarantine_table(scratch_folder(spark, "quarantine"))
-    _replay(spark, data_dir, "flight_events", partial(start_ingest, live=live, quarantine=quarantine))
+    records, quarantine = Dataset(spark, data_dir).records(), quarantine_table(scratch_folder(spark, "quarantine"))
+    _replay(records, "broker_time", partial(start_ingest, live=live, quarantine=quarantine))
     return quarantine
 
 
 def _run(spark: SparkSession, data_dir: str, job: EventJob) -> DataFrame:
-    _replay(spark, data_dir, "flight_events", lambda records, progress: job.start(live_events(records), progress))
+    records = Dataset(spark, data_dir).records()
+    _replay(records, "broker_time", lambda stream, progress: job.start(live_events(stream), progress))
     return job.read(spark)
 
 
-def _replay(spark: SparkSession, data_dir: str, table: str, start: Callable[..., StreamingQuery]) -> None:
+def _replay(history: DataFrame, arrival: str, start: Callable[..., StreamingQuery]) -> None:
     """Call ``start`` with the stream and its ``progress`` once for every delivery of a table."""
-    folder = scratch_folder(spark, "replay")
-    progress = Progress(f"{folder}/checkpoint")
-    history = Dataset(spark, data_dir).table(table)
-    replay(history, _ARRIVAL[table], f"{folder}/landing", partial(start, progress=progress))
+    folder = scratch_folder(history.sparkSession, "replay")
+    replay(history, arrival, f"{folder}/landing", partial(start, progress=Progress(f"{folder}/checkpoint")))

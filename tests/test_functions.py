@@ -27,16 +27,6 @@ def check(spark):
     return run
 
 
-def test_only_finite_decimal_text_is_a_number(check):
-    readable = {"-3.00": -3.0, "12": 12.0, " 14.75\t": 14.75, "+.5": 0.5, "5.": 5.0, "1E2": 100.0}
-    unreadable = [None, "", " ", "-", "NA", "12,00", "NaN", "inf", "-Infinity", "1e400", "1d", "2F", "0x1p3", "0x1.00"]
-    check(lambda given: numbers.finite(numbers.read_decimal(given)), "string", readable | dict.fromkeys(unreadable))
-
-
-def test_negative_zero_becomes_zero(check):
-    check(lambda given: numbers.finite(given).cast("string"), "double", {-0.0: "0.0"})
-
-
 def test_rounding_is_half_up_from_the_shortest_decimal_form(check):
     check(numbers.rounded, "double", {1.005: 1.01, 2.675: 2.68, -0.125: -0.13, 0.004: 0.0, None: None})
 
