@@ -58,7 +58,7 @@ def run_revise(spark: SparkSession, options: argparse.Namespace) -> None:
 def run_summarize(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild the five summaries of a warehouse, and publish them if a database is given."""
     warehouse = Warehouse(options.warehouse)
-    counts = batch.store_summaries(spark, warehouse)
+    counts = batch.store_summaries(warehouse.enriched.read(spark), warehouse)
     if database := _database(spark, options):
         counts |= batch.publish_summaries(spark, warehouse, database)
     print(json.dumps(counts))
@@ -239,10 +239,11 @@ def _progress_options(parser: argparse.ArgumentParser) -> None:
         metavar="MINUTES",
         help="how far reading one topic partition may fall behind reading another",
     )
+    parser.add_argument("--state-partitions", type=int, metavar="COUNT", help="if not one per core at the first start")
 
 
 def _progress(options: argparse.Namespace) -> Progress:
-    return Progress(options.checkpoint, options.interval, options.partition_lag)
+    return Progress(options.checkpoint, options.interval, options.partition_lag, options.state_partitions)
 
 
 def _output_options(parser: argparse.ArgumentParser) -> None:

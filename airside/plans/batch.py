@@ -56,19 +56,19 @@ def store_cleaned(raw: DataFrame, warehouse: Warehouse) -> dict[str, int]:
     return {"raw_rows": counts["kept_rows"] + counts["duplicate_rows"] + counts["rejected_rows"], **counts}
 
 
-def store_enriched(spark: SparkSession, warehouse: Warehouse) -> dict[str, int]:
-    """Overwrite the enriched table. The cleaned table is laid out by month already, so nothing is shuffled."""
-    return {"enriched_rows": warehouse.enriched.overwrite(enrich(warehouse.cleaned.read(spark)))["rows"]}
+def store_enriched(cleaned: DataFrame, warehouse: Warehouse) -> dict[str, int]:
+    """Overwrite the enriched table, without a shuffle. The flights should come month by month, as stored ones do."""
+    return {"enriched_rows": warehouse.enriched.overwrite(enrich(cleaned))["rows"]}
 
 
-def store_summaries(spark: SparkSession, warehouse: Warehouse) -> dict[str, int]:
-    """Overwrite the five summary tables, from one scan of the enriched table."""
-    totals = materialize(roll_up(warehouse.enriched.read(spark)))
+def store_summaries(enriched: DataFrame, warehouse: Warehouse) -> dict[str, int]:
+    """Overwrite the five summary tables, from one scan of the flights."""
+    totals = materialize(roll_up(enriched))
 
     def store(name: str) -> int:
         return warehouse.summary(name).overwrite(SUMMARIES[name](totals))["rows"]
 
-    return run_together(spark, {name: partial(store, name) for name in SUMMARIES})
+    return run_together(enriched.sparkSession, {name: partial(store, name) for name in SUMMARIES})
 
 
 def publish_summaries(spark: SparkSession, warehouse: Warehouse, database: Database) -> dict[str, int]:
@@ -83,8 +83,8 @@ def load_stages(
     """The stages that follow the input check, for raw reports from any source. No database, no publishing."""
     stages = {
         "clean": lambda: store_cleaned(read_raw(), warehouse),
-        "enrich": partial(store_enriched, spark, warehouse),
-        "summarize": partial(store_summaries, spark, warehouse),
+        "enrich": lambda: store_enriched(warehouse.cleaned.read(spark), warehouse),
+        "summarize": lambda: store_summaries(warehouse.enriched.read(spark), warehouse),
     }
     if database:
         stages["publish"] = partial(publish_summaries, spark, warehouse, database)

@@ -4,7 +4,6 @@ Jobs that store tables do so in a scratch warehouse, and return what they read b
 """
 
 import logging
-import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,6 @@ from airside.operators import summaries
 from airside.plans import audit, batch, revisions
 from airside.plans.warehouse import Warehouse
 from airside.schema import CAUSE_COLUMNS, FLIGHT_COLUMNS, MONTH, REVISION_STAMP
-from airside.sources import files
 from airside.sources.database import session_database
 from airside.sources.scratch import materialize, scratch_folder
 
@@ -47,7 +45,7 @@ def cleaning_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned flights with calendar, delay, route and cause columns, stored by year and month."""
-    return _enriched_warehouse(spark, data_dir).enriched.read(spark)
+    return _loaded_warehouse(spark, data_dir).enriched.read(spark)
 
 
 def airline_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,15 +77,15 @@ def delay_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_summary_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the five summaries, and give the control totals of each."""
     warehouse = _enriched_warehouse(spark, data_dir)
-    batch.store_summaries(spark, warehouse)
+    batch.store_summaries(warehouse.enriched.read(spark), warehouse)
     totals = audit.control_totals(audit.stored_summaries(spark, warehouse))
     return totals.select("table_name", "row_count", "flights", "delayed")
 
 
 def publish_summary_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the five summaries into the session's database, and give the control totals of what arrived."""
-    database, warehouse = session_database(spark), _enriched_warehouse(spark, data_dir)
-    batch.store_summaries(spark, warehouse)
+    database, warehouse = session_database(spark), _new_warehouse(spark)
+    batch.store_summaries(Dataset(spark, data_dir).flights(*FLIGHT_COLUMNS), warehouse)
     log.info("Published: %s", batch.publish_summaries(spark, warehouse, database))
     totals = audit.control_totals(audit.published_summaries(spark, database))
     return totals.select("table_name", "row_count", "column_count", "null_values", "flights")
@@ -95,10 +93,8 @@ def publish_summary_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_year_airline_report(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """Airline performance for one year, by default the latest, from that year's partitions alone."""
-    enriched = _enriched_warehouse(spark, data_dir).enriched
-    folders = [re.fullmatch(r"year=(\d+)", name) for name in files.names_in(spark, enriched.path)]
-    years = [year] if year is not None else sorted(int(folder[1]) for folder in folders if folder)[-1:]
-    return summaries.airline_performance(enriched.read_partitions(spark, zip(years)), within=["year"])
+    flights = _enriched_warehouse(spark, data_dir).flights_of_year(spark, year)
+    return summaries.airline_performance(flights, within=["year"])
 
 
 def merge_flight_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +106,7 @@ def merge_flight_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reload_changed_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich only the revised months again, and compare every partition's size before and after."""
-    warehouse = _enriched_warehouse(spark, data_dir)
+    warehouse = _loaded_warehouse(spark, data_dir)
     by_month = F.struct(*MONTH).alias("partition")
     before = materialize(warehouse.enriched.read(spark).groupBy(by_month).count())
     months = revisions.merge_revisions(Dataset(spark, data_dir).table("flight_revisions"), warehouse).months
@@ -139,9 +135,18 @@ def _cleaned_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
-def _enriched_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+def _loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """Holds the cleaned table, and the enriched table built from it."""
     warehouse = _cleaned_warehouse(spark, data_dir)
-    log.info("Enriched: %s", batch.store_enriched(spark, warehouse))
+    log.info("Enriched: %s", batch.store_enriched(warehouse.cleaned.read(spark), warehouse))
+    return warehouse
+
+
+def _enriched_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """Holds the enriched table alone, which spares writing every flight twice."""
+    warehouse = _new_warehouse(spark)
+    flights = Dataset(spark, data_dir).flights(*FLIGHT_COLUMNS)
+    batch.store_enriched(warehouse.enriched.clustered(flights), warehouse)
     return warehouse
 
 

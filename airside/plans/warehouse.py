@@ -1,8 +1,12 @@
 """Where the batch jobs keep their tables, and what those tables look like."""
 
+import re
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame, SparkSession
+
 from airside.schema import ENRICHED_FLIGHT, FLIGHT, INT, LONG, MONTH, NUMBER, REVISION_STAMP, TEXT, columns
+from airside.sources import files
 from airside.sources.tables import Table
 
 SUMMARY_SCHEMAS = {
@@ -103,3 +107,9 @@ class Warehouse:
     def summary(self, name: str) -> Table:
         """One of the tables of `SUMMARY_SCHEMAS`."""
         return Table(f"{self.base}/summaries/{name}", SUMMARY_SCHEMAS[name])
+
+    def flights_of_year(self, spark: SparkSession, year: int | None = None) -> DataFrame:
+        """One year of the enriched table, by default the latest. No other year's files are opened or listed."""
+        folders = [re.fullmatch(r"year=(\d+)", name) for name in files.names_in(spark, self.enriched.path)]
+        latest = sorted((int(folder[1]),) for folder in folders if folder)[-1:]
+        return self.enriched.read_partitions(spark, latest if year is None else [(year,)])

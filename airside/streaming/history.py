@@ -93,7 +93,7 @@ class DelayScoring(EventJob):
 
     def start(self, events: DataFrame, progress: Progress) -> StreamingQuery:
         scored = DelayRiskModel.load(self._model_path).score(events).select(*self._scored.schema.names)
-        return progress.start(scored.writeStream.format("parquet").option("path", self._scored.path))
+        return progress.append_files(scored, self._scored.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._scored.read_or_empty(spark)

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airside.operators.events import is_timely
 from airside.schema import INSTANT, INT, LONG, TEXT, columns
-from airside.session import temporary_settings
 from airside.sources import files
 from airside.sources.tables import Table
 from airside.streaming.job import EventJob
@@ -57,8 +56,7 @@ class DisruptionSessions(EventJob):
             )
         )
         files.write_text(events.sparkSession, self._checkpoint_note, progress.checkpoint)
-        with temporary_settings(events.sparkSession, _MERGE_BEFORE_SHUFFLE):
-            return progress.for_each_batch(sessions, self._closed.append_batch)
+        return progress.for_each_batch(sessions, self._closed.append_batch, settings=_MERGE_BEFORE_SHUFFLE)
 
     def read(self, spark: SparkSession) -> DataFrame:
         checkpoint = files.read_text(spark, self._checkpoint_note)

@@ -34,7 +34,7 @@ class DashboardTotals(EventJob):
             .where((F.col("chart") != "route") | (F.col("origin").isNotNull() & F.col("destination").isNotNull()))
         )
         return progress.for_each_batch(
-            totals, lambda batch, _: self._totals.replace_partitions(batch.repartition("chart")), "complete"
+            totals, lambda batch, _: self._totals.replace_partitions(self._totals.clustered(batch)), "complete"
         )
 
     def read(self, spark: SparkSession) -> DataFrame:

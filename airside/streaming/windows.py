@@ -10,11 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 from airside.functions.calendar import utc_date
 from airside.operators.events import is_timely
 from airside.schema import DATE, INSTANT, INT, LONG, NUMBER, TEXT, columns
-from airside.session import temporary_settings
 from airside.sources.tables import Table
 from airside.streaming.job import EventJob
 from airside.streaming.progress import Progress
 
+# A batch without data would change no window, and old state can wait for the next one with data.
+_NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 
 @dataclass(frozen=True)
 class AirlineKpis(EventJob):
@@ -103,6 +105,4 @@ def _keep_current(
     """Merge the windows that each batch changes into the days of ``table`` on which they start."""
     start = F.col("window.start")
     by_day = windowed.withColumns({"window_start": start, "day": utc_date(start)}).drop("window")
-    # A batch without data would change no window, and old state can wait for the next one with data.
-    with temporary_settings(windowed.sparkSession, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
-        return progress.for_each_batch(by_day, lambda changed, _: table.merge(changed, combine), "update")
+    return progress.for_each_batch(by_day, lambda changed, _: table.merge(changed, combine), "update", _NO_IDLE_BATCHES)

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from airside.dataset import Dataset
+from airside.operators.cleaning import clean
 from airside.plans import audit, batch, revisions
 from airside.plans.stages import Retry, read_attempts, run_stages
 from airside.plans.warehouse import Warehouse
@@ -57,10 +58,19 @@ def test_missing_input_stops_the_run_before_any_table_is_written(spark, tmp_path
 
 def test_reports_on_a_warehouse_read_its_enriched_table(spark, warehouse):
     batch.store_valid(frame(spark, "flights_raw", [report(arrdelayminutes="20")] * 2), warehouse)
-    batch.store_enriched(spark, warehouse)
+    batch.store_enriched(warehouse.cleaned.read(spark), warehouse)
     assert rows_of(Dataset(spark, warehouse.base).flights().select("routeid", "isdelayed")) == [("AAA-BBB", True)]
 
 
+def test_one_year_is_read_from_its_own_files(spark, warehouse):
+    reports = [report(flightdate=day) for day in ("0999-01-01", "2023-12-31", "2024-01-01", "undated")]
+    batch.store_enriched(clean(frame(spark, "flights_raw", reports)), warehouse)
+    for year, day in {None: "2024-01-01", 2023: "2023-12-31"}.items():
+        flights = warehouse.flights_of_year(spark, year)
+        assert rows_of(flights.select("flightdate")) == [(day,)]
+        assert len(flights.inputFiles()) == 1
+
+
 class FlakyStages:
     """Three stages that count their calls, and fail the first so many times."""
 
@@ -117,7 +127,7 @@ def test_months_without_revisions_keep_their_files(spark, warehouse):
         return {path: path.stat().st_mtime_ns for path in Path(warehouse.base).glob(f"*/year=*/month={month}/part-*")}
 
     batch.store_valid(frame(spark, "flights_raw", LOADED), warehouse)
-    batch.store_enriched(spark, warehouse)
+    batch.store_enriched(warehouse.cleaned.read(spark), warehouse)
     march, april = files_of(3), files_of(4)
     months = revisions.merge_revisions(frame(spark, "flight_revisions", LATER_DELIVERY), warehouse).months
     revisions.reload_months(spark, warehouse, months)

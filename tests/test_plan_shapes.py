@@ -45,7 +45,7 @@ def test_both_sides_of_an_airport_come_from_one_scan_without_a_join(plan_of):
 def test_a_summary_of_a_warehouse_reads_five_columns_and_shuffles_only_totals(spark, tmp_path, plan_of):
     warehouse = Warehouse(str(tmp_path))
     batch.store_valid(frame(spark, "flights_raw", [report()]), warehouse)
-    batch.store_enriched(spark, warehouse)
+    batch.store_enriched(warehouse.cleaned.read(spark), warehouse)
     plan = plan_of("airline_performance", warehouse.base)
     assert columns_read(plan) == {"reporting_airline", "depdelayminutes", "arrdelayminutes", "cancelled", "isdelayed"}
     assert plan.count("Exchange") == 1
