@@ -6,10 +6,11 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airside.functions.calendar import month_index
 from airside.functions.flights import delay_category, great_circle_miles, is_delayed
 from airside.functions.numbers import or_zero
 from airside.functions.text import has_text, names_where
-from airside.operators.enrichment import dated
+from airside.operators.enrichment import dated, with_calendar
 from airside.operators.quantiles import exact_quantiles, value_counts
 from airside.operators.revisions import latest_revisions, split_revisions
 from airside.schema import CAUSE_COLUMNS, FLIGHT_DETAILS, FLIGHT_KEY, ROUTE
@@ -51,17 +52,22 @@ def consistency_checks(flights: DataFrame) -> DataFrame:
 
 
 def revision_changes(flights: DataFrame, revisions: DataFrame) -> DataFrame:
-    """What the winning revisions would change in flights that are loaded already."""
+    """What the winning revisions would change in flights that are loaded already.
+
+    Only the revised months of ``flights`` are read. Spark pushes that filter down past their cleaning.
+    """
 
     def keyed(rows: DataFrame, side: str, *more: str) -> DataFrame:
         return rows.select(F.struct(*FLIGHT_KEY).alias("flight"), F.struct(*FLIGHT_DETAILS).alias(side), *more)
 
     valid, _ = split_revisions(revisions)
-    winners = materialize(keyed(latest_revisions(valid), "new", "revision_id"))
+    winners = materialize(latest_revisions(valid))
+    month = or_zero(month_index(F.col("year"), F.col("month")))
+    revised_months = with_calendar(winners).agg(F.collect_set(month)).first()[0]
     old, new = F.col("old"), F.col("new")
     return (
-        keyed(flights, "old")
-        .join(winners, "flight")
+        keyed(flights.where(month.isin(revised_months)), "old")
+        .join(keyed(winners, "new", "revision_id"), "flight")
         .where(old != new)
         .select(
             "flight.*",

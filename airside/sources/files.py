@@ -17,9 +17,10 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the files and folders directly in a folder."""
+    """The names of the files and folders directly in a folder, none if it isn't there."""
     file_system, location = _locate(spark, folder)
-    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return [entry.getPath().getName() for entry in entries]
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

@@ -1,7 +1,9 @@
 """Parquet tables: whole overwrites, replacement of single partitions and appends that are safe to repeat."""
 
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+import secrets
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,15 @@ Partition = tuple
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+# Spark keeps new partitions in a folder whose name starts like this, until it has swapped all of them in.
+_STAGING_PREFIX = ".spark-staging-"
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty, so that it costs no task."""
+    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
+    return spark.range(1).selectExpr(*nulls).limit(0)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -40,6 +51,15 @@ class Table:
         """The stored rows of some partitions. No other folder is opened or even listed."""
         return self._read(spark, [folder for folder in map(self._folder, partitions) if files.exists(spark, folder)])
 
+    def read_versions(self, spark: SparkSession, partitions: Sequence[Partition]) -> DataFrame:
+        """Like `read_partitions`, plus the rows that a `replace_partitions` killed in mid-swap has left staged.
+
+        No row is missing then, but one may come in several versions, which a merge has to choose among anyway.
+        """
+        staged = [name for name in files.names_in(spark, self.path) if name.startswith(_STAGING_PREFIX)]
+        places = [self, *[replace(self, path=f"{self.path}/{name}") for name in staged]]
+        return reduce(DataFrame.union, [place.read_partitions(spark, partitions) for place in places])
+
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that the rows belong to: one small tuple per folder, however many rows there are."""
         return [tuple(values) for values in rows.select(*self.partition_by).distinct().collect()]
@@ -62,14 +82,17 @@ class Table:
 
     def empty_partition(self, spark: SparkSession, partition: Partition) -> None:
         """Replace a partition with no rows, which `replace_partitions` has no way to express."""
-        if files.exists(spark, self._folder(partition)):
-            self._read(spark, []).drop(*self.partition_by).write.mode("overwrite").parquet(self._folder(partition))
+        if files.exists(spark, folder := self._folder(partition)):
+            no_rows(spark, self.schema).drop(*self.partition_by).write.mode("overwrite").parquet(folder)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite the partitions that ``changes`` touch as ``combine`` of their stored rows and the changes."""
+        """Rewrite the partitions that ``changes`` touch as ``combine`` of their stored rows and the changes.
+
+        ``combine`` keeps the best version of each row. So a merge that was cut short can simply be repeated.
+        """
         with cached(changes):
             if touched := self.partitions_of(changes):
-                stored = self.read_partitions(changes.sparkSession, touched).selectExpr(*changes.columns)
+                stored = self.read_versions(changes.sparkSession, touched).selectExpr(*changes.columns)
                 self.replace_partitions(self.clustered(combine(stored.union(changes))))
 
     def append(self, rows: DataFrame) -> dict:
@@ -86,8 +109,7 @@ class Table:
 
     def _read(self, spark: SparkSession, folders: list[str]) -> DataFrame:
         if not folders:
-            nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]
-            return spark.range(1).selectExpr(*nulls).limit(0)
+            return no_rows(spark, self.schema)
         reader = spark.read.schema(self.schema)
         if self.partition_by:
             reader = reader.option("basePath", self.path)
@@ -99,5 +121,7 @@ class Table:
         named = [metric.alias(name) for name, metric in {"rows": F.count("*"), **metrics}.items()]
         writer = rows.observe(observation, *named).selectExpr(*self.schema.names).write.mode(mode)
         writer.option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")
+        # Under the same attempt id, a job also commits the finished tasks that a killed job has left in the folder.
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.partitionBy(*self.partition_by).parquet(path)
         return observation.get

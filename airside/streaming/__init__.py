@@ -1 +1 @@
-"""Structured Streaming jobs. Each can be stopped or killed at any moment and resumes without loss or repeats."""
+"""Structured Streaming jobs. Each resumes from its checkpoint, and storing a batch twice changes nothing."""

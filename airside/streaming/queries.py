@@ -53,7 +53,7 @@ def live_status_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The malformed messages that the ingest set aside, with their original text and position."""
-    return _ingest(spark, data_dir, FileLiveTable(scratch_folder(spark, "live"))).read(spark)
+    return _ingest(spark, data_dir, FileLiveTable(scratch_folder(spark, "live"))).read_or_empty(spark)
 
 
 def live_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

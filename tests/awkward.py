@@ -12,7 +12,7 @@ from airside.schema import CAUSE_COLUMNS, NUMERIC_COLUMNS
 from tests.builders import NOON, message, record, report, write_dataset
 
 # The last two codes are in one order by code point and in the other by UTF-16 unit.
-AIRPORTS = ("AAA", "BBB", "CCC", "ÉÉÉ", "￮A", "\U0001d49cA")
+AIRPORTS = ("AAA", "BBB", "CCC", "ÉÉÉ", "\uffeeA", "\U0001d49cA")
 DAYS = ("2023-11-30", "2023-12-30", "2023-12-31", "2024-01-01", "2024-01-02", "2024-02-29")
 
 ODD_NUMBERS = (None, "", " 12 ", "\t7\n", "+3", "-0", ".5", "14.75", "1e2", "-20000", "1e400", "12,00", "NaN", "1d")
@@ -24,7 +24,7 @@ ODD_TEXTS = {
     "origin": (None, "", " ", "aaa"),
     "dest": (None, "", "LEAF"),
     "origincityname": (None, "", "Old Name", "O'Quote \"Town\" ", "ü" * 40_000),
-    "crsdeptime": (None, "", "5", "605", "2400", "2401", "0875", "06:05", "+605", "٠٦٠٥"),
+    "crsdeptime": (None, "", "5", "605", "2400", "2401", "0875", "06:05", "+605", "\u0666\u0660\u0665"),
     "cancellationcode": ("", "a", "A"),
 }
 
@@ -120,7 +120,7 @@ def _records(random: Random) -> list[dict]:
 
 def _csv_lines() -> list[dict]:
     files = {
-        "repeated name.csv": ['﻿"DEST",Origin,origin,,"a,b"', "B,A,X,,", "", "B", '"B ""1""",A,X,,,surplus'],
+        "repeated name.csv": ['\ufeff"DEST",Origin,origin,,"a,b"', "B,A,X,,", "", "B", '"B ""1""",A,X,,,surplus'],
         "header only.csv": ["FlightDate, Origin"],
     }
     return [

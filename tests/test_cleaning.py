@@ -52,11 +52,11 @@ def test_the_smallest_converted_report_survives(cleaned):
         report(2, tail_number="T1", depdelay="1"),
         report(2, tail_number=None, depdelay="2"),
         report(3, tail_number="\U0001d49c"),
-        report(3, tail_number="￮"),
+        report(3, tail_number="\uffee"),
         report(None, depdelay="5"),
         report(None, depdelay="unknown"),
     )
-    expected = [(None, None, None), ("1", None, 9.0), ("2", None, 2.0), ("3", "￮", None)]
+    expected = [(None, None, None), ("1", None, 9.0), ("2", None, 2.0), ("3", "\uffee", None)]
     assert rows_of(flights.select(NUMBER, "tail_number", "depdelay")) == expected
 
 

@@ -91,4 +91,4 @@ def test_primary_cause_is_the_first_of_the_largest(check):
 
 def test_csv_fields_respect_quotes(check):
     check(text.csv_field_count, "string", {"": 1, "a,b,": 3, '"a,b",c': 2, '"say ""x,y""",': 2, "x" * 100_000: 1})
-    check(text.csv_header_names, "string", {'﻿"A ""b""", C,': ['a "b"', " c", ""]})
+    check(text.csv_header_names, "string", {'\ufeff"A ""b""", C,': ['a "b"', " c", ""]})

@@ -51,6 +51,12 @@ def test_a_summary_of_a_warehouse_reads_five_columns_and_shuffles_only_totals(sp
     assert plan.count("Exchange") == 1
 
 
+def test_the_revision_audit_cleans_only_the_revised_months(plan_of):
+    before_scan, _ = plan_of("revision_change_audit").split("flights_raw.parquet")
+    first_step = before_scan.splitlines()[-2]
+    assert "Filter" in first_step and "month(" in first_step
+
+
 @pytest.mark.parametrize("name", ["live_feed", "live_busiest_routes"])
 def test_top_lists_need_no_global_sort(plan_of, name):
     plan = plan_of(name)

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airside.schema import INT, TEXT, columns
@@ -59,6 +60,21 @@ def test_a_failed_merge_leaves_the_table_as_it_was(spark, table, notes):
     assert rows_of(table.read(spark)) == [(None, "old"), (1, "old"), (2, "old")]
 
 
+def test_a_merge_that_was_killed_while_swapping_loses_nothing_when_repeated(spark, table, notes):
+    # Made up: month 3 was deleted already, and its new files were not moved in yet.
+    notes((3, "old"), (3, "new")).write.partitionBy("month").parquet(f"{table.path}/.spark-staging-killed")
+    table.merge(notes((3, "new")), DataFrame.distinct)
+    assert rows_of(table.read_partitions(spark, [(3,)])) == [(3, "new"), (3, "old")]
+
+
+def test_an_append_does_not_commit_the_tasks_of_one_that_was_killed(spark, tmp_path, notes):
+    log = Table(str(tmp_path / "log"), NOTES)
+    # Made up: this is where a finished task's files wait for the end of their job.
+    notes((1, "once")).write.parquet(f"{log.path}/_temporary/0/task_killed")
+    log.append(notes((1, "once")))
+    assert rows_of(log.read(spark)) == [(1, "once")]
+
+
 def test_a_replayed_batch_replaces_its_first_try(spark, tmp_path, notes):
     log = Table(str(tmp_path / "log"), NOTES)
     assert log.read_or_empty(spark).isEmpty()
