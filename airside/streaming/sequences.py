@@ -6,8 +6,6 @@ recompute the periods that a batch can affect with operators that split hot flig
 """
 
 from abc import abstractmethod
-from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -38,6 +36,8 @@ from airside.streaming.progress import Progress
 
 _FLIGHT_ORDER = (*EVENT_FLIGHT_KEY, "event_time", "broker_time", *POSITION)
 
+_FORWARDS, _BACKWARDS = 1, -1
+
 # A period of the journal is at least this long, and never shorter than a job looks back.
 _MIN_PERIOD = timedelta(hours=6)
 
@@ -67,7 +67,7 @@ def warned_cancellations(events: DataFrame, horizon: timedelta) -> DataFrame:
     """
     moment, status = [*EVENT_FLIGHT_KEY, "event_time"], F.col("status")
     instants = events.groupBy(*moment).agg(
-        F.bool_or(status == "CANCELLED").alias("asks"),
+        F.bool_or(status == "CANCELLED").alias("has_cancellation"),
         F.count_if(status == "DELAYED").alias("warnings"),
         F.min(F.when(status == "DELAYED", F.col("event_time"))).alias("first_warning"),
         F.max(F.when(status == "DELAYED", F.col("delay_minutes"))).alias("max_delay_minutes"),
@@ -75,19 +75,23 @@ def warned_cancellations(events: DataFrame, horizon: timedelta) -> DataFrame:
     block = period_number(F.col("event_time"), horizon)
     offset = F.pmod(F.unix_micros("event_time"), F.lit(horizon // timedelta(microseconds=1)))
 
-    def placed(rows: DataFrame, in_block: Column, direction: int) -> DataFrame:
-        return rows.withColumns({"block": in_block, "direction": F.lit(direction), "step": offset * direction})
+    def place(in_block: Column, direction: int, warns: bool, asks: bool) -> Column:
+        scan = F.struct(in_block, F.lit(direction)).alias("scan")
+        step = (offset * direction).alias("step")
+        return F.struct(scan, step, F.lit(warns).alias("warns"), F.lit(asks).alias("asks"))
 
-    scans = (
-        placed(instants, block, 1)
-        .unionByName(placed(instants.withColumn("asks", F.lit(False)), block + 1, -1))
-        .unionByName(placed(instants.select(*moment, "asks"), block, -1), allowMissingColumns=True)
+    places = F.array(
+        place(block, _FORWARDS, warns=True, asks=True),
+        place(block, _BACKWARDS, warns=False, asks=True),
+        place(block + 1, _BACKWARDS, warns=True, asks=False),
     )
-    so_far = Window.partitionBy(*EVENT_FLIGHT_KEY, "block", "direction").orderBy("step")
+    so_far = Window.partitionBy(*EVENT_FLIGHT_KEY, "scan").orderBy("step")
     summary = {"warnings": F.sum, "first_warning": F.min, "max_delay_minutes": F.max}
+    running = {name: combine(F.when(F.col("warns"), F.col(name))).over(so_far) for name, combine in summary.items()}
     answers = (
-        scans.withColumns({name: combine(name).over(so_far) for name, combine in summary.items()})
-        .where("asks")
+        instants.select("*", F.inline(places))
+        .withColumns(running)
+        .where(F.col("asks") & F.col("has_cancellation"))
         .groupBy(*moment)
         .agg(*[combine(name).alias(name) for name, combine in summary.items()])
         .where(F.col("warnings") > 0)
@@ -110,9 +114,13 @@ class _LookbackJob(EventJob):
     def _relevant(self, timely: DataFrame) -> DataFrame:
         """The events that take part."""
 
+    def _arrange(self, events: DataFrame) -> DataFrame:
+        """Prepare the events for `_find`. The result is computed once, however often it is read."""
+        return events
+
     @abstractmethod
-    def _find(self, events: DataFrame) -> AbstractContextManager[DataFrame]:
-        """The events about which there is a finding, with its columns added, to be used within one block."""
+    def _find(self, events: DataFrame) -> DataFrame:
+        """The events about which there is a finding, with its columns added."""
 
     @property
     def _journal(self) -> Table:
@@ -134,9 +142,9 @@ class _LookbackJob(EventJob):
         arrived = set(journal.replace_partitions(filed, periods=F.collect_set("period"))["periods"])
         affected = arrived | {period + 1 for period in arrived}
         context = journal.read_partitions(spark, zip(affected | {period - 1 for period in arrived}))
-        with self._find(context) as found:
-            current = findings.clustered(found.where(F.col("period").isin(affected)))
-            refilled = set(findings.replace_partitions(current, periods=F.collect_set("period"))["periods"])
+        with cached(self._arrange(context)) as events:
+            found = findings.clustered(self._find(events).where(F.col("period").isin(affected)))
+            refilled = set(findings.replace_partitions(found, periods=F.collect_set("period"))["periods"])
         # An event that arrives late can take back a period's only finding.
         for period in affected - refilled:
             findings.empty_partition(spark, (period,))
@@ -158,10 +166,11 @@ class StatusChanges(_LookbackJob):
     def _relevant(self, timely: DataFrame) -> DataFrame:
         return timely.dropna(subset=["flight_id", "status"])
 
-    @contextmanager
-    def _find(self, events: DataFrame) -> Iterator[DataFrame]:
-        with cached(with_position(events, _FLIGHT_ORDER)) as in_order:
-            yield status_changes(in_order, self.lookback)
+    def _arrange(self, events: DataFrame) -> DataFrame:
+        return with_position(events, _FLIGHT_ORDER)
+
+    def _find(self, events: DataFrame) -> DataFrame:
+        return status_changes(events, self.lookback)
 
 
 @dataclass(frozen=True)
@@ -182,5 +191,5 @@ class WarnedCancellations(_LookbackJob):
     def _relevant(self, timely: DataFrame) -> DataFrame:
         return timely.dropna(subset=EVENT_FLIGHT_KEY).where(F.col("status").isin("DELAYED", "CANCELLED"))
 
-    def _find(self, events: DataFrame) -> AbstractContextManager[DataFrame]:
-        return nullcontext(warned_cancellations(events, self.lookback))
+    def _find(self, events: DataFrame) -> DataFrame:
+        return warned_cancellations(events, self.lookback)
