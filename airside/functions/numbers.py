@@ -6,19 +6,20 @@ from pyspark.sql import functions as F
 # A cast also reads the JVM's literals "1d", "1f" and "0x1p3", which are not decimal text.
 _NOT_DECIMAL = "[dDfFxX]"
 
-# None of those literals ends like this, and nearly every reported number does, which spares it the pattern.
-_USUAL_ENDING = ".00"
+# Nearly every reported number ends like this. Text that does, and is no longer than this, is decimal and finite.
+_USUAL_ENDING, _USUAL_LENGTH = ".00", 20
 
 
-def read_decimal(column: str) -> Column:
-    """The value of a column's decimal text, or null. `finite` then rules out NaN and overflow."""
-    is_decimal = f"endswith({column}, '{_USUAL_ENDING}') OR {column} NOT RLIKE '{_NOT_DECIMAL}'"
-    return F.expr(f"CASE WHEN {is_decimal} THEN try_cast({column} AS DOUBLE) END")
+def read_number(column: str) -> Column:
+    """The value of a column's decimal text, with negative zero as 0. Other text, NaN and overflow give null.
 
-
-def finite(column: str) -> Column:
-    """A column's number, with null in place of NaN and the infinities, and 0 in place of negative zero."""
-    return F.expr(f"CASE WHEN abs({column}) < double('Infinity') THEN {column} + 0D END")
+    The lambda lets unusual text be parsed once. It also keeps the expression out of whole-stage code generation,
+    which would inline all of a flight's numbers into one method too large for the JIT compiler.
+    """
+    value = f"try_cast({column} AS DOUBLE) + 0D"
+    if_finite = f"get(filter(array({value}), parsed -> abs(parsed) < double('Infinity')), 0)"
+    is_usual = f"endswith({column}, '{_USUAL_ENDING}') AND octet_length({column}) <= {_USUAL_LENGTH}"
+    return F.expr(f"CASE WHEN {is_usual} THEN {value} WHEN {column} NOT RLIKE '{_NOT_DECIMAL}' THEN {if_finite} END")
 
 
 def rounded(number: Column) -> Column:

@@ -7,24 +7,17 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from airside.functions.numbers import finite, read_decimal
+from airside.functions.numbers import read_number
 from airside.functions.text import has_text
 from airside.schema import FLIGHT_COLUMNS, FLIGHT_DETAILS, FLIGHT_KEY, NUMERIC_COLUMNS
 
 
-def with_numbers(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Turn the named text columns into finite numbers, or null."""
-    # In two steps each text is parsed once, and the generated code stays small enough for the JIT compiler.
-    parsed = rows.withColumns({name: read_decimal(name) for name in names})
-    return parsed.withColumns({name: finite(name) for name in names})
-
-
 def convert(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The flight columns in table order, followed by ``keep``. Absent columns and unreadable numbers are null."""
     present = {name.lower(): name for name in raw.columns}
     text = [f"`{present[name]}`" if name in present else "NULL" for name in FLIGHT_COLUMNS]
     as_text = [f"CAST({value} AS STRING) AS {name}" for name, value in zip(FLIGHT_COLUMNS, text)]
-    return with_numbers(raw.selectExpr(*as_text, *keep), NUMERIC_COLUMNS)
+    return raw.selectExpr(*as_text, *keep).withColumns({name: read_number(name) for name in NUMERIC_COLUMNS})
 
 
 def broken_rules() -> dict[str, Column]:

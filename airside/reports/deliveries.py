@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airside.functions.calendar import month_index
-from airside.functions.numbers import or_zero
+from airside.functions.numbers import or_zero, read_number
 from airside.functions.text import csv_field_count, csv_header_names, has_text, is_blank, names_where
-from airside.operators.cleaning import convert, split_valid, with_numbers
+from airside.operators.cleaning import convert, split_valid
 from airside.operators.enrichment import dated, with_calendar
 from airside.schema import FLIGHT_COLUMNS, FLIGHT_DETAILS, FLIGHT_KEY, MONTH, NUMERIC_COLUMNS
 from airside.sources.scratch import materialize
@@ -30,8 +30,7 @@ def column_profile(raw: DataFrame) -> DataFrame:
 
     return (
         counts.union(every_column)
-        .withColumn("number", F.when(numeric, value))
-        .transform(with_numbers, ["number"])
+        .withColumn("number", F.when(numeric, read_number("value")))
         .groupBy("column_name")
         .agg(
             rows_where(value.isNull()).alias("null_rows"),

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from airside.dataset import Dataset
+from airside.functions.numbers import read_number
 from airside.operators import summaries
-from airside.operators.cleaning import clean, convert, split_valid, with_numbers
+from airside.operators.cleaning import clean, convert, split_valid
 from airside.operators.enrichment import enrich
 from airside.schema import ENRICHED_FLIGHT, FLIGHT
 from tests.builders import frame, report
@@ -22,12 +23,13 @@ def cleaned(spark):
 
 
 def test_only_finite_decimal_text_is_a_number(spark):
-    readable = {"-3.00": -3.0, "12": 12.0, " 14.75\t": 14.75, "+.5": 0.5, "5.": 5.0, "1E2": 100.0, "-0.00": 0.0}
+    readable = {"-3.00": -3.0, "12": 12.0, " 14.75\t": 14.75, "+.5": 0.5, "5.": 5.0, "1E2": 100.0, "-0.00": 0, "-0": 0}
     unreadable = [None, "", " ", "-", "NA", "12,00", "NaN", "inf", "-Infinity", "1e400", "1d", "2F", "0x1p3", "0x1.00"]
-    texts = spark.createDataFrame([(text, text) for text in [*readable, *unreadable]], "text string, number string")
-    numbers = dict(with_numbers(texts, ["number"]).collect())
+    unreadable += ["9" * 400 + ".00", "1e400.00", "NaN.00"]
+    texts = spark.createDataFrame(zip([*readable, *unreadable]), "text string")
+    numbers = dict(texts.select("text", read_number("text")).collect())
     assert numbers == readable | dict.fromkeys(unreadable)
-    assert str(numbers["-0.00"]) == "0.0"
+    assert str(numbers["-0.00"]) == str(numbers["-0"]) == "0.0"
 
 
 def test_columns_are_matched_by_name_and_absent_ones_are_null(spark):

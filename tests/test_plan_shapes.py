@@ -13,9 +13,9 @@ from tests.builders import frame, report
 
 @pytest.fixture
 def plan_of(spark, samples, capsys):
-    def explain(name: str, data_dir: str = str(samples / "sf0.001")) -> str:
+    def explain(name: str, data_dir: str = str(samples / "sf0.001"), mode: str = "simple") -> str:
         with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
-            QUERIES[name](spark, data_dir).explain()
+            QUERIES[name](spark, data_dir).explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -37,6 +37,13 @@ def test_copies_of_a_flight_collapse_before_the_shuffle(plan_of):
     assert re.search(r"PushedFilters: \[.*IsNotNull\(origin\)", before_first_shuffle)
 
 
+@pytest.mark.parametrize("name", ["airline_performance", "delay_reasons", "flight_consistency_checks"])
+def test_generated_methods_are_small_enough_for_the_jit_compiler(spark, plan_of, name):
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(name, mode="codegen"))
+    assert max(map(int, sizes)) < 8000
+
+
 def test_both_sides_of_an_airport_come_from_one_scan_without_a_join(plan_of):
     plan = plan_of("airport_performance")
     assert plan.count("FileScan") == 1 and "Join" not in plan
