@@ -1,5 +1,6 @@
 """From topic records to typed status events. The same code serves stored and streaming records."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -7,47 +8,30 @@ from pyspark.sql import functions as F
 
 from airside.functions.calendar import event_instant, seconds_between
 from airside.functions.text import is_blank
-from airside.schema import EVENT_FIELDS, POSITION
+from airside.schema import EVENT, EVENT_FIELDS, EVENT_FLIGHT_KEY, POSITION, TEXT, columns
 
 # How far an event's own time may be from the broker's, either way, for event-time jobs to trust it.
 TIME_TOLERANCE = timedelta(minutes=10)
 
+_PARSED = columns(EVENT, reason=TEXT)
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
 
-def _read_message(payload: Column, delay_type: str) -> Column:
-    """Parse the payload within an envelope, because on its own `from_json` ignores text after the first object."""
-    fields = ", ".join(f"{name}: {delay_type if name == 'delay_minutes' else 'string'}" for name in EVENT_FIELDS)
-    envelope = F.concat(F.lit('{"objects": ['), payload, F.lit('], "read_to_end": true}'))
-    return F.from_json(envelope, f"objects array<struct<{fields}>>, read_to_end boolean, error string", _STRICT_JSON)
-
-
-def _is_one_object(message: Column) -> Column:
-    single = (F.size(message["objects"]) == 1) & F.get(message["objects"], 0).isNotNull()
-    return F.coalesce(message["error"].isNull() & message["read_to_end"] & single, F.lit(False))
-
-
 def parse_events(records: DataFrame) -> DataFrame:
     """Add the seven event fields to each record, and the ``reason`` why it is malformed, or null.
 
     The reason is ``not_json_object`` (all fields null) or ``bad_delay`` (a delay that is no 32-bit JSON
     integer; only that field is null). Blank payloads, missing fields and unreadable times are not malformed.
     """
-    payload, typed, lenient = F.col("payload"), F.col("typed"), F.col("lenient")
-    # A filter can't be pushed through a generator, so no later filter makes Spark parse a payload again.
-    parsed = records.select("*", F.explode(F.array(_read_message(payload, "int"))).alias("typed"))
-    # Only the few payloads that fail are read a second time, with any value allowed as the delay.
-    second_try = F.when(~_is_one_object(typed) & ~is_blank(payload), _read_message(payload, "string"))
-    parsed = parsed.select("*", F.explode(F.array(second_try)).alias("lenient"))
-
-    sound = F.when(_is_one_object(typed), F.get(typed["objects"], 0))
-    salvaged = F.get(lenient["objects"], 0).withField("delay_minutes", F.lit(None).cast("int"))
-    reason = F.when(_is_one_object(lenient), "bad_delay").when(lenient.isNotNull(), "not_json_object")
-    return (
-        parsed.withColumn("event", F.coalesce(sound, F.when(_is_one_object(lenient), salvaged)))
-        .select(*records.columns, "event.*", reason.alias("reason"))
-        .withColumn("event_time", event_instant(F.col("event_time")))
+    payload = F.col("payload")
+    event = F.coalesce(
+        _read_object(payload, "int", lambda message: _event(**_fields(message), delay_minutes=message.delay_minutes)),
+        # Only the few payloads that fail are read a second time, with any value allowed as the delay.
+        _read_object(payload, "string", lambda message: _event(**_fields(message), reason=F.lit("bad_delay"))),
+        _event(reason=F.when(~is_blank(payload), "not_json_object")),
     )
+    # A filter can't be pushed through a generator, so no later filter makes Spark parse a payload again.
+    return records.select("*", F.inline(F.array(event)))
 
 
 def is_malformed() -> Column:
@@ -64,3 +48,31 @@ def is_timely() -> Column:
     """Whether an event's time is within `TIME_TOLERANCE` of the broker's. An event without a time is not timely."""
     lag = seconds_between(F.col("event_time"), F.col("broker_time"))
     return F.coalesce(F.abs(lag) <= TIME_TOLERANCE.total_seconds(), F.lit(False))
+
+
+def _read_object(payload: Column, delay_type: str, convert: Callable[[Column], Column]) -> Column:
+    """``convert`` of the payload's JSON object. Null if it isn't exactly one, or its delay is of another type.
+
+    The payload is parsed within an envelope, because on its own `from_json` ignores text after the first object.
+    """
+
+    def is_one_object(read: Column) -> Column:
+        single = (F.size(read.objects) == 1) & F.get(read.objects, 0).isNotNull()
+        return read.error.isNull() & read.read_to_end & single
+
+    fields = ", ".join(f"{name}: {delay_type if name == 'delay_minutes' else 'string'}" for name in EVENT_FIELDS)
+    envelope = F.concat(F.lit('{"objects": ['), payload, F.lit('], "read_to_end": true}'))
+    parsed = F.from_json(envelope, f"objects array<struct<{fields}>>, read_to_end boolean, error string", _STRICT_JSON)
+    accepted = F.filter(F.array(parsed), is_one_object)
+    return F.get(F.transform(accepted, lambda read: convert(read.objects[0])), 0)
+
+
+def _fields(message: Column) -> dict[str, Column]:
+    """All fields of a message but the delay."""
+    texts = {name: message[name] for name in (*EVENT_FLIGHT_KEY, "status")}
+    return texts | {"event_time": event_instant(message.event_time)}
+
+
+def _event(**known: Column) -> Column:
+    """A parsed event, null in the fields that are not given."""
+    return F.struct(*[F.lit(known.get(name)) for name in _PARSED.names]).cast(_PARSED)
