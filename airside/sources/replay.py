@@ -10,6 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 # How many arrival values are looked at to place the cuts between deliveries. Every row is delivered regardless.
 _VALUES_PER_DELIVERY = 200
 
+# History in order of arrival lands as a few large files. Small row groups let a batch still split them evenly.
+_SPLITTABLE = {"parquet.block.row.count.limit": "50000"}
+
 
 def replay(
     history: DataFrame,
@@ -25,7 +28,7 @@ def replay(
     """
     stream = history.sparkSession.readStream.schema(history.schema)
     for due in delivery_conditions(history, arrival, deliveries):
-        history.where(due).write.mode("append").parquet(landing)
+        history.where(due).write.options(**_SPLITTABLE).mode("append").parquet(landing)
         start_job(stream.parquet(landing)).awaitTermination()
 
 

@@ -34,10 +34,13 @@ from airside.sources.tables import Table
 from airside.streaming.job import EventJob
 from airside.streaming.progress import Progress
 
-_FLIGHT_ORDER = (*EVENT_FLIGHT_KEY, "event_time", "broker_time", *POSITION)
-
+_INSTANT = (*EVENT_FLIGHT_KEY, "event_time")
+_FLIGHT_ORDER = (*_INSTANT, "broker_time", *POSITION)
 _FORWARDS, _BACKWARDS = 1, -1
 
+# As many as a long has bits, so that a set of shards is one number.
+_SHARDS = 64
+
 # A period of the journal is at least this long, and never shorter than a job looks back.
 _MIN_PERIOD = timedelta(hours=6)
 
@@ -61,17 +64,29 @@ def status_changes(events: DataFrame, memory: timedelta) -> DataFrame:
 def warned_cancellations(events: DataFrame, horizon: timedelta) -> DataFrame:
     """The CANCELLED events with DELAYED events of their flight up to ``horizon`` before, and a summary of those.
 
+    A flight's cancellations at one instant share one summary. They are salted into shards, and the summary is
+    copied only to the shards that hold any, so a flood is spread while a single cancellation costs nothing more.
+    """
+    delayed, cancelled = F.col("status") == "DELAYED", F.col("status") == "CANCELLED"
+    salted = events.withColumn("shard", F.pmod(F.hash(*POSITION), F.lit(_SHARDS)))
+    instants = salted.groupBy(*_INSTANT).agg(
+        F.bit_or(F.when(cancelled, F.expr("1L << shard"))).alias("shards"),
+        F.count_if(delayed).alias("warnings"),
+        F.min(F.when(delayed, F.col("event_time"))).alias("first_warning"),
+        F.max(F.when(delayed, F.col("delay_minutes"))).alias("max_delay_minutes"),
+    )
+    used_shards = F.filter(F.sequence(F.lit(0), F.lit(_SHARDS - 1)), lambda shard: F.getbit("shards", shard) == 1)
+    summaries = _warnings_before(instants, horizon).withColumn("shard", F.explode(used_shards))
+    return salted.where(cancelled).join(summaries, [*_INSTANT, "shard"]).withColumn("cancelled_at", F.col("event_time"))
+
+
+def _warnings_before(instants: DataFrame, horizon: timedelta) -> DataFrame:
+    """For each instant that has ``shards`` and was warned, the warnings of the ``horizon`` up to it, combined.
+
     Time is cut into blocks as long as the horizon. The span before any instant is then the start of its own block
     plus the end of the block before. Both are running aggregates, one forwards and one backwards, so the work is
     linear even for a flight that sends thousands of each status.
     """
-    moment, status = [*EVENT_FLIGHT_KEY, "event_time"], F.col("status")
-    instants = events.groupBy(*moment).agg(
-        F.bool_or(status == "CANCELLED").alias("has_cancellation"),
-        F.count_if(status == "DELAYED").alias("warnings"),
-        F.min(F.when(status == "DELAYED", F.col("event_time"))).alias("first_warning"),
-        F.max(F.when(status == "DELAYED", F.col("delay_minutes"))).alias("max_delay_minutes"),
-    )
     block = period_number(F.col("event_time"), horizon)
     offset = F.pmod(F.unix_micros("event_time"), F.lit(horizon // timedelta(microseconds=1)))
 
@@ -88,15 +103,14 @@ def warned_cancellations(events: DataFrame, horizon: timedelta) -> DataFrame:
     so_far = Window.partitionBy(*EVENT_FLIGHT_KEY, "scan").orderBy("step")
     summary = {"warnings": F.sum, "first_warning": F.min, "max_delay_minutes": F.max}
     running = {name: combine(F.when(F.col("warns"), F.col(name))).over(so_far) for name, combine in summary.items()}
-    answers = (
+    return (
         instants.select("*", F.inline(places))
         .withColumns(running)
-        .where(F.col("asks") & F.col("has_cancellation"))
-        .groupBy(*moment)
+        .where(F.col("asks") & F.col("shards").isNotNull())
+        .groupBy(*_INSTANT, "shards")
         .agg(*[combine(name).alias(name) for name, combine in summary.items()])
         .where(F.col("warnings") > 0)
     )
-    return events.where(status == "CANCELLED").join(answers, moment).withColumn("cancelled_at", F.col("event_time"))
 
 
 @dataclass(frozen=True)

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from airside.catalog import QUERIES
+from airside.dataset import Dataset
+from airside.operators.events import is_timely
 from airside.plans import batch
 from airside.plans.warehouse import Warehouse
 from airside.session import temporary_settings
@@ -75,6 +77,12 @@ def test_filters_on_event_fields_parse_no_payload_again(plan_of):
     assert plan_of("live_busiest_routes").count("from_json") == 2
 
 
+def test_a_filter_on_event_time_repeats_nothing_of_the_parser(spark, samples, capsys):
+    Dataset(spark, str(samples / "sf0.001")).live_events().where(is_timely()).explain()
+    after_parsing, _ = capsys.readouterr().out.split("Generate")
+    assert "Filter" in after_parsing and "RLIKE" not in after_parsing
+
+
 def test_connections_are_counted_without_joining_flights_to_flights(plan_of):
     plan = plan_of("missed_connections")
     assert plan.count("flights_raw.parquet") == 1 and "Python" not in plan
