@@ -1,33 +1,81 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from airside.session import runs_in_one_process
-from airside.sources.files import make_temporary_folder
-from airside.sources.tables import Table
+from airside.sources import files
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared and not runs_in_one_process(spark):
-        raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    return make_temporary_folder(spark, shared or tempfile.gettempdir(), f"airside-{purpose}")
+    return _new_folder(spark, purpose).path
+
+
+class Step:
+    """Rows computed once into a scratch table of their own.
+
+    ``rows`` reads the table. ``count`` and the aggregates in ``metrics`` are taken during the write.
+    """
+
+    def __init__(self, rows: DataFrame, **metrics: Column) -> None:
+        spark, observation = rows.sparkSession, Observation()
+        self._folder = _new_folder(spark, "step")
+        named = [metric.alias(name) for name, metric in {"rows": F.count("*"), **metrics}.items()]
+        rows.observe(observation, *named).write.mode("append").parquet(self._folder.path)
+        self.metrics = observation.get
+        self.count = self.metrics["rows"]
+        self.rows = spark.read.schema(rows.schema).parquet(self._folder.path)
+
+    def size_in_bytes(self) -> int:
+        """The size of the table's files."""
+        return files.size_in_bytes(self.rows.sparkSession, self._folder.path)
+
+    def followed_by(self, rows: DataFrame, **metrics: Column) -> "Step":
+        """Store the next step of a loop, which may read this one, and then delete this one."""
+        following = Step(rows, **metrics)
+        self.discard()
+        return following
+
+    def discard(self) -> None:
+        """Delete the table. Nothing that reads it may run afterwards."""
+        self._folder.remove()
+
+
+@contextmanager
+def steps() -> Iterator[Callable[..., Step]]:
+    """Give a function that stores a `Step`. All steps stored with it are deleted when the block ends."""
+    with ExitStack() as cleanup:
+
+        def store(rows: DataFrame, **metrics: Column) -> Step:
+            step = Step(rows, **metrics)
+            cleanup.callback(step.discard)
+            return step
+
+        yield store
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like `materialize`, and also give the number of rows, which is taken during the write."""
-    table = Table(scratch_folder(rows.sparkSession, "step"), rows.schema)
-    written = table.append(rows)
-    return table.read(rows.sparkSession), written["rows"]
+    step = Step(rows)
+    return step.rows, step.count
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into a scratch table and continue from there.
+    """Compute the rows once into a scratch table that lasts as long as the application, and continue from there.
 
     This cuts the lineage, and tells the optimizer the true size of the rows: a later join broadcasts them
     only if they are within ``spark.sql.autoBroadcastJoinThreshold`` and shuffles them otherwise.
     """
-    return materialize_counted(rows)[0]
+    return Step(rows).rows
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> files.TemporaryFolder:
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not shared and not runs_in_one_process(spark):
+        raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
+    return files.TemporaryFolder(spark, shared or tempfile.gettempdir(), f"airside-{purpose}")
