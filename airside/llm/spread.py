@@ -1,0 +1,74 @@
+"""Joins and running totals that stay even when one key holds a large part of all rows.
+
+Rows get a salt, and a key's summary is copied to just the salts that its rows have. So a key with one row costs
+one copy, and a hot key is spread over all shuffle partitions. To let null keys match, wrap them in a struct.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from airside.llm.expressions import unused_name
+from airside.sources.scratch import Step
+
+MAX_BROADCAST_BYTES = 4 << 20
+
+
+def with_group_totals(
+    rows: DataFrame, key: str, spread_by: Column | str, having: Column | None = None, **totals: Column
+) -> DataFrame:
+    """Add aggregates over all rows with the same ``key``, and keep only the groups that satisfy ``having``.
+
+    ``spread_by`` must vary within a group. The rows are read twice, so they should come from a stored table.
+    """
+    salted, salt = _salted(rows, spread_by)
+    named = [aggregate.alias(name) for name, aggregate in totals.items()]
+    groups = salted.groupBy(key).agg(F.collect_set(salt).alias(salt), *named)
+    if having is not None:
+        groups = groups.where(having)
+    return salted.join(groups.withColumn(salt, F.explode(salt)), [key, salt]).drop(salt)
+
+
+def join_spread(rows: DataFrame, table: DataFrame, key: str, spread_by: Column | str, how: str = "inner") -> DataFrame:
+    """Join rows in which a key may be hot with a table in which it is not."""
+    salted, salt = _salted(rows, spread_by)
+    asked = salted.groupBy(key).agg(F.collect_set(salt).alias(salt))
+    return salted.join(table.join(asked, key).withColumn(salt, F.explode(salt)), [key, salt], how).drop(salt)
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: Column | str, max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """A left join that leaves wide rows in place if the table measures at most ``max_bytes``, else `join_spread`."""
+    stored = Step(table)
+    if stored.size_in_bytes() <= max_bytes:
+        return rows.join(F.broadcast(stored.rows), key, "left")
+    return join_spread(rows, stored.rows, key, spread_by, "left")
+
+
+def piece_of(spark: SparkSession, lot: Column) -> Column:
+    """Cut the order of a 64-bit hash into even pieces, at least one for each shuffle partition."""
+    return F.shiftright(lot, 64 - _width(spark).bit_length())
+
+
+def piece_offsets(rows: DataFrame, key: str, amount: Column) -> DataFrame:
+    """For each ``key`` and ``piece``, the ``piece_total`` of an amount and the ``piece_offset`` of earlier pieces.
+
+    A running total within the piece plus its offset is the running total of the whole key.
+    """
+    totals = rows.groupBy(key, "piece").agg(F.sum(amount).alias("piece_total"))
+    so_far = F.sum("piece_total").over(Window.partitionBy(key).orderBy("piece"))
+    return totals.withColumn("piece_offset", so_far - F.col("piece_total"))
+
+
+def salt_of(spark: SparkSession, *values: Column | str) -> Column:
+    """A number below the number of shuffle partitions that depends on the values alone, so retries agree."""
+    return F.pmod(F.xxhash64(*values), F.lit(_width(spark))).cast("int")
+
+
+def _salted(rows: DataFrame, spread_by: Column | str) -> tuple[DataFrame, str]:
+    name = unused_name(rows, "salt")
+    return rows.withColumn(name, salt_of(rows.sparkSession, spread_by)), name
+
+
+def _width(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
