@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airside.llm.spread import salt_of
+from airside.operators.skew import salt_of
 from airside.sources.scratch import Step
 
 

@@ -14,9 +14,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airside.llm.expressions import farthest_end_before, let, total, unused_name
+from airside.llm.expressions import farthest_end_before, let, total
 from airside.llm.suffix_array import SuffixArray
 from airside.llm.words import BLANKS_AND_PUNCTUATION, Words, concatenated_ranges, per_text, split_words
+from airside.operators.skew import unused_name
 from airside.sources.scratch import Step
 
 SHARD_BYTES = 4 << 20

@@ -6,21 +6,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airside.operators.skew import unused_name
+
 WORD_BETWEEN_BLANKS = r"[^\x20\x09-\x0D]+"
 WORD_BETWEEN_PUNCTUATION = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
 
 _SCAN_CHUNK = 256
 
 
-def unused_name(rows: DataFrame, stem: str) -> str:
-    """A name for a working column that none of the caller's columns has."""
-    taken = {name.lower() for name in rows.columns}
-    name = f"_{stem}"
-    while name in taken:
-        name += "_"
-    return name
-
-
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Compute a struct once per row and add its fields as columns."""
     name = unused_name(rows, "fields")
@@ -48,6 +41,19 @@ def total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0).cast("long"), lambda so_far, number: so_far + number)
 
 
+def count_at_most(ordered: Column, value: Column) -> Column:
+    """How many elements of a sorted array are at most the value, by binary search."""
+
+    def search(wanted: Column) -> Column:
+        def advance(count: Column, bit: Column) -> Column:
+            further = count + F.call_function("shiftleft", F.lit(1), bit)
+            return F.when(F.get(ordered, further - 1) <= wanted, further).otherwise(count)
+
+        return F.aggregate(F.sequence(F.log2(F.size(ordered) + 1).cast("int"), F.lit(0)), F.lit(0), advance)
+
+    return let(value, search)
+
+
 def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """The running sum or maximum of an array of integers from 0 up, each element included.
 

@@ -13,9 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airside.llm.expressions import WORD_BETWEEN_BLANKS, text_or_empty, total, unused_name
-from airside.llm.spread import look_up, piece_of, piece_offsets
-from airside.sources.scratch import materialize
+from airside.llm.expressions import WORD_BETWEEN_BLANKS, text_or_empty, total
+from airside.llm.pieces import piece_of, piece_offsets
+from airside.operators.skew import look_up, unused_name
+from airside.sources.scratch import Step, materialize
 
 
 @dataclass(frozen=True)
@@ -95,7 +96,7 @@ def mix_documents(docs: DataFrame, weight: Column, recipe: Recipe = Recipe()) ->
     )
     worded = docs.where(F.col("text").rlike(WORD_BETWEEN_BLANKS)).withColumn(ring, F.struct("source"))
     return (
-        look_up(worded, ranges, ring, _lot(recipe))
+        look_up(worded, Step(ranges), ring, _lot(recipe))
         .withColumn(laps, F.explode(laps))
         .where(_lot(recipe).between(F.col(laps)["first"], F.col(laps)["last"]))
         .drop(ring, laps)

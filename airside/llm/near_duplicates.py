@@ -17,9 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airside.llm.components import smallest_reachable
-from airside.llm.expressions import unused_name
 from airside.llm.minhash import TensoredMinHash, table_keys
-from airside.llm.spread import join_spread, with_group_totals
+from airside.operators.skew import join_spread, unused_name, with_group_totals
 from airside.sources.scratch import Step, materialize, steps
 
 

@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airside.llm.expressions import unused_name, with_fields
-from airside.llm.spread import join_spread, look_up
+from airside.llm.expressions import with_fields
 from airside.llm.words import BLANKS, Words, bytes_of, per_text, split_words, sums_between
-from airside.sources.scratch import materialize
+from airside.operators.skew import join_spread, look_up, unused_name
+from airside.sources.scratch import Step, materialize
 
 SYMBOLS = b"#*$%&|<>"
 
@@ -113,8 +113,8 @@ def with_verdict(measured: DataFrame, thresholds: DataFrame, rules: Rules = Rule
     """
     group, limits = unused_name(measured, "group"), unused_name(measured, "limits")
     key = F.struct("lang", "source")
-    table = thresholds.select(key.alias(group), F.col("limits").alias(limits))
-    joined = look_up(measured.withColumn(group, key), table, group, "doc_id")
+    table = Step(thresholds.select(key.alias(group), F.col("limits").alias(limits)))
+    joined = look_up(measured.withColumn(group, key), table, group, "doc_id", "left")
 
     def if_outside(signal: Signal) -> Column:
         limit, value = F.col(limits)[signal.name], _value(signal)

@@ -18,8 +18,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airside.llm.expressions import text_or_empty, unused_name
-from airside.llm.spread import piece_of, piece_offsets
+from airside.llm.expressions import count_at_most, text_or_empty
+from airside.llm.pieces import piece_of, piece_offsets
+from airside.operators.skew import unused_name
 from airside.sources.scratch import materialize, steps
 
 # The first ranges are told apart by 10 bits of the hash, and each split adds 6 until all 64 are used.
@@ -173,12 +174,4 @@ def _finer_shift(ranges: Iterable[_Range]) -> Column:
 
 
 def _shard_of(group: Column, first_groups: list[int]) -> Column:
-    """How many of the sorted hashes are at most the group's, by binary search."""
-    firsts = F.lit(first_groups).cast("array<long>")
-    strides = F.lit([1 << bit for bit in range(len(first_groups).bit_length(), -1, -1)])
-
-    def advance(state: Column, stride: Column) -> Column:
-        further = state["shard"] + stride
-        return F.when(F.get(firsts, further - 1) <= state["group"], state.withField("shard", further)).otherwise(state)
-
-    return F.aggregate(strides, F.struct(group.alias("group"), F.lit(0).alias("shard")), advance)["shard"]
+    return count_at_most(F.lit(first_groups).cast("array<long>"), group)

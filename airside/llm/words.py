@@ -98,13 +98,14 @@ def per_text(compute: Callable[[pa.Array], Sequence], fields: str, slice_bytes:
 
     @F.arrow_udf(schema)
     def over_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([as_struct(part) for part in _slices(texts, slice_bytes)])
+        return pa.concat_arrays([as_struct(part) for part in slices(texts, slice_bytes)])
 
     # The mark only keeps the optimizer from copying the call into filters, which would run it twice.
     return over_slices.asNondeterministic()(F.col("text").cast("string"))
 
 
-def _slices(texts: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
+def slices(texts: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
+    """Consecutive runs of texts with at most ``max_bytes`` each. A longer text is a run of its own."""
     offsets = np.concatenate([[0], np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)])
     start = 0
     while start < len(texts):
