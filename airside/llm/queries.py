@@ -4,17 +4,32 @@ The folder holds whichever of these a query reads, each as ``<name>.parquet``: `
 source), ``labels`` (doc_id, quality), ``benchmark`` (item_id, text) and ``pages`` (page_id, url).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airside.llm.decontamination import with_contamination
 from airside.llm.expressions import text_or_empty
+from airside.llm.identifiers import IDENTIFIERS
+from airside.llm.language_id import train_language_model, with_language
+from airside.llm.licenses import with_licenses
 from airside.llm.mixing import Recipe, cycled_weights, plan_mixture
 from airside.llm.near_duplicates import duplicate_groups
+from airside.llm.personal_data import TERM_KIND, risky_terms, with_sanitized_text
+from airside.llm.quality_classifier import train_quality_model, with_quality_score
 from airside.llm.quality_rules import learn_thresholds, sketch_signals, with_measures, with_verdict
 from airside.llm.sharding import with_shards
+from airside.llm.url_filter import with_url_verdict
 from airside.sources.scratch import materialize
 
+# Host, path and verdict.
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+MIN_QUALITY_SCORE = 0.3
 SOURCE_WEIGHTS = (5, 2, 1)
 SHARDS = 8
 RECIPE = Recipe(volume=1.5, max_epochs=2, shards=SHARDS)
@@ -25,6 +40,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, and by which of the `URL_RULES`."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    judged = with_url_verdict(read_table(spark, data_dir, "pages").select("page_id", "url"), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies at a similarity of 85%, and whether it is the one that stays."""
     return duplicate_groups(read_table(spark, data_dir, "documents"), percent=85)
@@ -52,6 +74,24 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The identifiers in each document, counted by kind and with a digest of their places, and all spans to mask."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return with_sanitized_text(docs, risky_terms(docs)).select(
+        "doc_id",
+        *[count(identifier.kind) for identifier in IDENTIFIERS],
+        F.sha2(listed(F.filter("spans", lambda span: span["kind"] != TERM_KIND)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in eight shards of near-equal bytes, with a checksum to verify stored shards against."""
     checksum = F.crc32(text_or_empty().cast("binary")).alias("text_crc32")
@@ -81,3 +121,37 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         "kept",
         F.array_join("outliers", ",").alias("outliers"),
     )
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the held-out quarter of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", _fold(4, 2).alias("held_out"))
+    model = train_language_model(docs.where("NOT held_out"))
+    return with_language(docs, model).select("doc_id", "held_out", "lang_pred", "score", "accepted")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a model that has not seen the labels of the held-out fifth of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", _fold(5, 0).alias("held_out"))
+    model = train_quality_model(docs.where("NOT held_out"), read_table(spark, data_dir, "labels"))
+    predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int").alias("predicted")
+    return with_quality_score(docs, model).select("doc_id", "held_out", "score", predicted)
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places where each document names one of the watched licenses, and all terms of use that it states."""
+    return with_licenses(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        "n_words",
+        F.size("mentions").cast("long").alias("n_base"),
+        F.array_min("mentions.start").alias("first_word"),
+        F.array_max("mentions.start").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct("mentions.label")), ",").alias("base_labels"),
+        F.array_join("licenses", ",").alias("labels"),
+        F.col("license_score").alias("score"),
+    )
+
+
+def _fold(folds: int, number: int) -> Column:
+    """Whether the document falls into one fold by the checksum of its id. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(number)
