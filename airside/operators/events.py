@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import timedelta
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,13 @@ TIME_TOLERANCE = timedelta(minutes=10)
 _PARSED = columns(EVENT, reason=TEXT)
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
+# Marks what the parser adds to a payload. It is drawn anew for each application, so no sender can forge it.
+_MARK = f"m{token_hex(8)}"
+
+# A JSON number that would not be spelled the same after parsing, and everything up to the next one outside strings.
+_INEXACT_NUMBER = r"(?=-0|-?\d++[.eE])-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,\]}])"
+_UP_TO_NUMBER = rf'\G(?:"(?:[^"\\]++|\\.)*+"|[^":,\[]++|[:,\[](?!\s*+{_INEXACT_NUMBER}))*+[:,\[]\s*+'
+
 
 def parse_events(records: DataFrame) -> DataFrame:
     """Add the seven event fields to each record, and the ``reason`` why it is malformed, or null.
@@ -24,14 +32,17 @@ def parse_events(records: DataFrame) -> DataFrame:
     integer; only that field is null). Blank payloads, missing fields and unreadable times are not malformed.
     """
     payload = F.col("payload")
-    event = F.coalesce(
-        _read_object(payload, "int", lambda message: _event(**_fields(message), delay_minutes=message.delay_minutes)),
-        # Only the few payloads that fail are read a second time, with any value allowed as the delay.
-        _read_object(payload, "string", lambda message: _event(**_fields(message), reason=F.lit("bad_delay"))),
-        _event(reason=F.when(~is_blank(payload), "not_json_object")),
-    )
+
+    def read(json: Column) -> Column:
+        return F.coalesce(
+            _read_object(json, "int", lambda message: _event(**_fields(message), delay_minutes=message.delay_minutes)),
+            # Only the few payloads that fail are read a second time, with any value allowed as the delay.
+            _read_object(json, "string", lambda message: _event(**_fields(message), reason=F.lit("bad_delay"))),
+            _event(reason=F.when(~is_blank(payload), "not_json_object")),
+        )
+
     # A filter can't be pushed through a generator, so no later filter makes Spark parse a payload again.
-    return records.select("*", F.inline(F.array(event)))
+    return records.select("*", F.inline(F.transform(F.array(_with_numbers_quoted(payload)), read)))
 
 
 def is_malformed() -> Column:
@@ -53,23 +64,33 @@ def is_timely() -> Column:
 def _read_object(payload: Column, delay_type: str, convert: Callable[[Column], Column]) -> Column:
     """``convert`` of the payload's JSON object. Null if it isn't exactly one, or its delay is of another type.
 
-    The payload is parsed within an envelope, because on its own `from_json` ignores text after the first object.
+    On its own `from_json` ignores text after the first object. So the payload is parsed within a list, in which a
+    marked object must come right after it.
     """
 
     def is_one_object(read: Column) -> Column:
-        single = (F.size(read.objects) == 1) & F.get(read.objects, 0).isNotNull()
-        return read.error.isNull() & read.read_to_end & single
+        message, end = F.get(read[_MARK], 0), F.get(read[_MARK], 1)
+        return read.error.isNull() & message.isNotNull() & (end.status == _MARK)
 
     fields = ", ".join(f"{name}: {delay_type if name == 'delay_minutes' else 'string'}" for name in EVENT_FIELDS)
-    envelope = F.concat(F.lit('{"objects": ['), payload, F.lit('], "read_to_end": true}'))
-    parsed = F.from_json(envelope, f"objects array<struct<{fields}>>, read_to_end boolean, error string", _STRICT_JSON)
+    envelope = F.concat(F.lit(f'{{"{_MARK}": ['), payload, F.lit(f', {{"status": "{_MARK}"}}]}}'))
+    parsed = F.from_json(envelope, f"{_MARK} array<struct<{fields}>>, error string", _STRICT_JSON)
     accepted = F.filter(F.array(parsed), is_one_object)
-    return F.get(F.transform(accepted, lambda read: convert(read.objects[0])), 0)
+    return F.get(F.transform(accepted, lambda read: convert(read[_MARK][0])), 0)
+
+
+def _with_numbers_quoted(payload: Column) -> Column:
+    """Turn numbers like ``1.50`` into marked strings, because `from_json` would respell them in a text field."""
+    return F.regexp_replace(payload, f"({_UP_TO_NUMBER})({_INEXACT_NUMBER})", f'$1"{_MARK}$2{_MARK}"')
 
 
 def _fields(message: Column) -> dict[str, Column]:
     """All fields of a message but the delay."""
-    texts = {name: message[name] for name in (*EVENT_FLIGHT_KEY, "status")}
+
+    def with_numbers_unquoted(text: Column) -> Column:
+        return F.when(text.contains(_MARK), F.regexp_replace(text, f'"?{_MARK}"?', "")).otherwise(text)
+
+    texts = {name: with_numbers_unquoted(message[name]) for name in (*EVENT_FLIGHT_KEY, "status")}
     return texts | {"event_time": event_instant(message.event_time)}
 
 

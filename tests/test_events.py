@@ -49,6 +49,19 @@ def test_other_values_in_text_fields_give_their_json_text(parsed):
     assert parsed(payload) == [{"flight_id": "17", "airline": '{"name":"Z"}', "origin": "[1,2]", "status": "true"}]
 
 
+def test_numbers_in_text_fields_keep_their_spelling(parsed):
+    values = ["1.50", "1e2", "-0", "0.12345678901234567890123", "-1E+02", '[1.0,{"a":2.50}]']
+    payloads = [f'{{"airline": "a: 1.50, \\": 2.0}}", "flight_id": {value} }}' for value in values]
+    assert parsed(*payloads) == [{"airline": 'a: 1.50, ": 2.0}', "flight_id": value} for value in values]
+    not_json = ['{"a": 01.5}', '{"a": 1.}', '{"a": 1.5.0}', '{"a": 1, 1.5: 2}']
+    assert parsed(*not_json) == [{"reason": "not_json_object"}] * len(not_json)
+
+
+def test_a_payload_cannot_close_what_the_parser_wraps_it_in(parsed):
+    endings = ['], "x": [1', '], "read_to_end": true} garbage', ', {"status": "x"}]} garbage', '], "error": [{}', "]}"]
+    assert parsed(*[f'{{"flight_id":"X"}}{ending}' for ending in endings]) == [{"reason": "not_json_object"}] * 5
+
+
 def test_timely_means_within_ten_minutes_either_way(spark):
     records = [event(offset, 0, lag) for offset, lag in enumerate((0, 10, -10, 10.001, -10.001))]
     events = live_events(frame(spark, "flight_events", [*records, event(5, 0, event_time=None)]))
