@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from airside.functions.calendar import instant_of_minute
 from airside.functions.text import has_text
-from airside.operators.ordered import numbered, piece_of_position, with_preceding
+from airside.operators.ordered import piece_of_position, with_position, with_preceding
 from airside.operators.rotations import MAX_TURNAROUND_MINUTES, planned_ground_minutes, with_previous_leg
 from airside.schema import FLIGHT_KEY, ROUTE
-from airside.sources.scratch import materialize
+from airside.sources.scratch import Step
 
 
 def repair_rotations(timed: DataFrame, max_stray_legs: int = 3) -> DataFrame:
@@ -25,16 +25,14 @@ def repair_rotations(timed: DataFrame, max_stray_legs: int = 3) -> DataFrame:
     Cancelled legs take part, because they explain breaks in what was flown.
     """
     order = ("tail_number", "sched_dep", *FLIGHT_KEY)
-    legs = numbered(timed.select(*order, F.coalesce("sched_arr", "sched_dep").alias("sched_arr")), order)
-    legs = materialize(_with_stretch(legs))
-    stretches = materialize(
-        legs.groupBy(F.col("stretch").alias("position"), "tail_number").agg(
-            *[F.min_by(name, "position").alias(name) for name in ("reporting_airline", "origin", "sched_dep")],
-            *[F.max_by(name, "position").alias(name) for name in ("dest", "sched_arr")],
-            F.count("*").alias("legs"),
-        )
+    scheduled = timed.select(*order, F.coalesce("sched_arr", "sched_dep").alias("sched_arr"))
+    legs = _with_stretch(Step(with_position(scheduled, order))).rows
+    stretches = legs.groupBy(F.col("stretch").alias("position"), "tail_number").agg(
+        *[F.min_by(name, "position").alias(name) for name in ("reporting_airline", "origin", "sched_dep")],
+        *[F.max_by(name, "position").alias(name) for name in ("dest", "sched_arr")],
+        F.count("*").alias("legs"),
     )
-    moves = materialize(_moves(stretches, max_stray_legs))
+    moves = _moves(Step(stretches), max_stray_legs).rows
 
     reported, moved = F.col("tail_number"), F.col("moved_to").isNotNull()
     repair = (
@@ -51,23 +49,23 @@ def repair_rotations(timed: DataFrame, max_stray_legs: int = 3) -> DataFrame:
     )
 
 
-def _with_stretch(legs: DataFrame) -> DataFrame:
+def _with_stretch(legs: Step) -> Step:
     """Add ``stretch``, the position of its first leg. A leg without a tail number is a stretch of its own."""
     meets = (F.col("previous.dest") == F.col("origin")) & (planned_ground_minutes() >= 0)
     follows_on, start = has_text(F.col("tail_number")) & meets, F.col("start")
-    marked = with_previous_leg(legs).withColumn("start", F.when(follows_on, None).otherwise(F.col("position")))
-    marked = materialize(marked.drop("previous"))
-    marked = with_preceding(marked, ["tail_number"], ["position"], piece_of_position(), F.max, last_start=start)
-    return marked.select(*legs.columns, F.coalesce(start, "last_start").alias("stretch"))
+    marked = with_previous_leg(legs.rows).withColumn("start", F.when(follows_on, None).otherwise(F.col("position")))
+    stored = legs.followed_by(marked.drop("previous"))
+    marked = with_preceding(stored.rows, ["tail_number"], ["position"], piece_of_position(), F.max, last_start=start)
+    return stored.followed_by(marked.select(*legs.rows.columns, F.coalesce(start, "last_start").alias("stretch")))
 
 
-def _moves(stretches: DataFrame, max_stray_legs: int) -> DataFrame:
+def _moves(stored: Step, max_stray_legs: int) -> Step:
     """Match loose stretches with gaps, one to one.
 
     Sorted by time, each loose stretch meets the gap that opened last on its airline and route, so the two kinds
     are never paired all with all. Of several that fit one gap, the earliest is taken.
     """
-    has_tail, short = has_text(F.col("tail_number")), F.col("legs") <= max_stray_legs
+    stretches, has_tail, short = stored.rows, has_text(F.col("tail_number")), F.col("legs") <= max_stray_legs
     gaps = _gaps(stretches.where(has_tail), for_strays=False)
     # Two aircraft that traded stretches only show a gap once the traded stretches are left out.
     gaps = gaps.union(_gaps(stretches.where(has_tail & ~short), for_strays=True))
@@ -75,10 +73,10 @@ def _moves(stretches: DataFrame, max_stray_legs: int) -> DataFrame:
     both = loose.unionByName(gaps, allowMissingColumns=True).dropna(subset="reporting_airline")
 
     service, gap = ["stray", "reporting_airline", *ROUTE], F.col("gap")
-    in_order = numbered(both, [*service, "sched_dep", "stretch", "gap"])
+    in_order = stored.followed_by(with_position(both, [*service, "sched_dep", "stretch", "gap"]))
     wait_before, wait_after = F.col("sched_dep") - gap["opens"], gap["closes"] - F.col("sched_arr")
-    return (
-        with_preceding(in_order, service, ["position"], piece_of_position(), F.max, gap=gap)
+    return in_order.followed_by(
+        with_preceding(in_order.rows, service, ["position"], piece_of_position(), F.max, gap=gap)
         .where(F.col("stretch").isNotNull() & ~gap["tail_number"].eqNullSafe(F.col("tail_number")))
         .where(F.least(wait_before, wait_after).between(0, MAX_TURNAROUND_MINUTES))
         .groupBy(gap["tail_number"].alias("moved_to"), gap["opens"])

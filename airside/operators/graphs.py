@@ -1,25 +1,18 @@
 """Algorithms over many graphs at once, given as ``origin`` to ``dest`` edges with non-null ``graph`` columns.
 
-Each step is a join and an aggregation whose result is stored in the shared folder. So plans stay short, and
-the loss of an executor costs one step at most.
+Each step is a join and an aggregation, and results are stored in the shared folder as the steps go. So plans stay
+short, and the loss of an executor costs a few steps at most.
 """
 
 from collections.abc import Sequence
 from itertools import count
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airside.functions.numbers import or_zero
-from airside.schema import NUMBER, TEXT, columns
-from airside.sources.scratch import materialize, materialize_counted, scratch_folder
+from airside.sources.scratch import Step, materialize, scratch_folder, steps
 from airside.sources.tables import Table
 
-# A graph with at most this many edges takes a few tens of megabytes as arrays.
-MAX_EDGES_PER_TASK = 500_000
-
 
 def connected_components(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
     """Each ``node`` with a ``label`` that it shares with exactly the nodes it is linked to, directions aside.
@@ -29,19 +22,19 @@ def connected_components(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
     component analysis", 2020).
     """
     both_ways = F.expr("stack(2, origin, dest, dest, origin) AS (label, neighbour)")
-    links, remaining = materialize_counted(edges.select(*graph, both_ways).distinct())
-    labels = links.select(*graph, F.col("label").alias("node"), "label").distinct()
-    for step in count():
-        if not remaining:
-            return labels
-        drawn = [
-            F.struct(F.xxhash64(F.lit(step), end).alias("lot"), F.col(end).alias("name"))
-            for end in ("label", "neighbour")
-        ]
-        merges = materialize(links.groupBy(*graph, "label").agg(F.min(F.least(*drawn))["name"].alias("merged")))
-        labels = _renamed(labels, graph, "label", merges)
-        contracted = _renamed(_renamed(links, graph, "label", merges), graph, "neighbour", merges)
-        links, remaining = materialize_counted(contracted.where(F.col("label") != F.col("neighbour")).distinct())
+    links = Step(edges.select(*graph, both_ways).distinct())
+    labels = Step(links.rows.select(*graph, F.col("label").alias("node"), "label").distinct())
+    seeds = count()
+    while links.count:
+        seed = F.lit(next(seeds))
+        drawn = [F.struct(F.xxhash64(seed, end).alias("lot"), F.col(end).alias("name")) for end in ("label", "neighbour")]
+        merges = Step(links.rows.groupBy(*graph, "label").agg(F.min(F.least(*drawn))["name"].alias("merged")))
+        labels = labels.followed_by(_renamed(labels.rows, graph, "label", merges.rows))
+        contracted = _renamed(_renamed(links.rows, graph, "label", merges.rows), graph, "neighbour", merges.rows)
+        links = links.followed_by(contracted.where(F.col("label") != F.col("neighbour")).distinct())
+        merges.discard()
+    links.discard()
+    return labels.rows
 
 
 def _renamed(rows: DataFrame, graph: Sequence[str], column: str, merges: DataFrame) -> DataFrame:
@@ -75,63 +68,48 @@ def fewest_hops(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
 
 
 def pagerank(
-    edges: DataFrame,
-    graph: Sequence[str],
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    max_edges_per_task: int = MAX_EDGES_PER_TASK,
+    edges: DataFrame, graph: Sequence[str], damping: float = 0.85, tolerance: float = 1e-10, steps_per_write: int = 10
 ) -> DataFrame:
     """Each ``node`` with its PageRank ``score``, for one edge with a positive ``weight`` per ordered pair.
 
-    A node without outgoing edges spreads its score over its whole graph. Iteration ends when the scores of each
-    graph move by less than ``tolerance`` in sum, which takes a hundred steps and more on hub networks. So graphs
-    measured to fit in a task iterate there, side by side, and only larger ones pay a shuffle for every step.
+    A node without outgoing edges spreads its score over its whole graph. That is where teleports go as well, so it
+    only scales all scores alike, and is made up for by normalising them at the end. Iteration stops once the scores
+    move so little that those of a graph are off by less than ``tolerance`` in sum.
     """
-    edges = materialize(edges)
-    large, large_count = materialize_counted(
-        edges.groupBy(*graph).count().where(F.col("count") > max_edges_per_task).select(*graph)
-    )
-    scores = _pagerank_within_tasks(edges.join(large, list(graph), "left_anti"), graph, damping, tolerance)
-    if not large_count:
-        return scores
-    large_edges = edges.join(large, list(graph), "left_semi")
-    return scores.unionByName(_pagerank_by_joins(large_edges, graph, damping, tolerance))
-
-
-def _pagerank_within_tasks(edges: DataFrame, graph: Sequence[str], damping: float, tolerance: float) -> DataFrame:
-    def iterate(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        ends, nodes = pd.factorize(pd.concat([rows["origin"], rows["dest"]]))
-        (origin, dest), size = np.split(ends, 2), len(nodes)
-        outgoing = np.bincount(origin, rows["weight"], size)
-        share = rows["weight"].to_numpy() / outgoing[origin]
-        score, moved = np.full(size, 1 / size), np.inf
-        while moved >= tolerance:
-            inflow = np.bincount(dest, score[origin] * share, size) + score[outgoing == 0].sum() / size
-            updated = (1 - damping) / size + damping * inflow
-            score, moved = updated, np.abs(updated - score).sum()
-        return pd.DataFrame({**dict(zip(graph, key)), "node": nodes, "score": score})
-
-    return edges.groupBy(*graph).applyInPandas(iterate, columns(edges.select(*graph).schema, node=TEXT, score=NUMBER))
-
-
-def _pagerank_by_joins(edges: DataFrame, graph: Sequence[str], damping: float, tolerance: float) -> DataFrame:
     graph, node = list(graph), [*graph, "node"]
+    shrinking = damping**steps_per_write
+    movement = F.max(F.abs(F.col("earlier") / F.col("score") - 1))
+    with steps() as store:
+        transitions = store(_transitions(store(edges).rows, graph, damping)).rows
+        scores = Step(transitions.where("stays").select(*node, F.lit(1.0).alias("score")), moved=F.max("score"))
+        while scores.count and 2 * scores.metrics["moved"] * shrinking > tolerance * (1 - shrinking):
+            stepped = scores.rows.withColumn("earlier", F.col("score"))
+            for _ in range(steps_per_write):
+                stepped = (
+                    stepped.join(transitions, node)
+                    .groupBy(*graph, F.col("dest").alias("node"))
+                    .agg(
+                        (1 - damping + F.sum(F.col("score") * F.col("share"))).alias("score"),
+                        F.max(F.when(F.col("stays"), F.col("earlier"))).alias("earlier"),
+                    )
+                )
+            scores = scores.followed_by(stepped, moved=movement)
+
+    totals = scores.rows.groupBy(*graph).agg(F.sum("score").alias("total"))
+    ranks = materialize(scores.rows.join(totals, graph).select(*node, (F.col("score") / F.col("total")).alias("score")))
+    scores.discard()
+    return ranks
+
+
+def _transitions(edges: DataFrame, graph: Sequence[str], damping: float) -> DataFrame:
+    """The ``share`` of its score that each ``node`` passes to each ``dest``.
+
+    Every node also has an empty loop that ``stays``. It keeps the node and its earlier score in the result, so a
+    step reads the step before only once.
+    """
     ends = edges.select(*graph, F.expr("stack(2, origin, weight, dest, NULL) AS (node, weight)"))
-    nodes = ends.groupBy(*node).agg(F.sum("weight").alias("outgoing"))
-    nodes = materialize(nodes.join(nodes.groupBy(*graph).agg(F.count("*").alias("size")), graph))
-    shares = edges.withColumnRenamed("origin", "node").join(nodes, node)
-    shares = materialize(shares.select(*node, "dest", (F.col("weight") / F.col("outgoing")).alias("share")))
-
-    scores = nodes.withColumn("score", 1 / F.col("size"))
-    while True:
-        passed = shares.join(scores, node).groupBy(*graph, F.col("dest").alias("node"))
-        passed = passed.agg(F.sum(F.col("score") * F.col("share")).alias("passed"))
-        spread = scores.where(F.col("outgoing").isNull()).groupBy(*graph).agg(F.sum("score").alias("spread"))
-        updated = (1 - damping + damping * or_zero("spread")) / F.col("size") + damping * or_zero("passed")
-        scores = materialize(
-            scores.join(passed, node, "left")
-            .join(spread, graph, "left")
-            .select(*node, "outgoing", "size", updated.alias("score"), F.abs(updated - F.col("score")).alias("moved"))
-        )
-        if scores.groupBy(*graph).agg(F.sum("moved").alias("moved")).where(F.col("moved") >= tolerance).isEmpty():
-            return scores.select(*node, "score")
+    nodes = ends.groupBy(*graph, "node").agg(F.sum("weight").alias("outgoing"))
+    moves = edges.withColumnRenamed("origin", "node").join(nodes, [*graph, "node"])
+    return moves.selectExpr(*graph, "node", "dest", f"{damping}D * weight / outgoing AS share", "false AS stays").union(
+        nodes.selectExpr(*graph, "node", "node", "0D", "true")
+    )

@@ -11,7 +11,7 @@ from airside.operators import graphs
 from airside.operators.enrichment import dated
 from airside.reports.airports import MIN_CONNECTION_MINUTES
 from airside.schema import DATE, INT, LONG, MONTH, ROUTE, TEXT, columns
-from airside.sources.scratch import materialize, scratch_folder
+from airside.sources.scratch import Step, materialize, scratch_folder
 from airside.sources.tables import Table
 
 
@@ -72,7 +72,7 @@ def components(flights: DataFrame) -> DataFrame:
     """The linked groups of airports in each airline's monthly network, named by their smallest airport code."""
     graph = ["reporting_airline", *MONTH]
     flown = dated(flights).dropna(subset="reporting_airline").where(~is_cancelled(F.col("cancelled")))
-    members = materialize(graphs.connected_components(flown, graph))
+    members = graphs.connected_components(flown, graph)
     group = [*graph, "label"]
     named = members.groupBy(*group).agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
     return members.join(named, group).selectExpr(*graph, "node AS airport_code", "component", "component_size")
@@ -85,11 +85,12 @@ def earliest_arrivals(timed: DataFrame, start: str | None = None) -> DataFrame:
     than fewer legs can. Only those are extended, and with one per day and airport the join multiplies nothing.
     """
     spark, stop = timed.sparkSession, ["flight_date", "airport_code"]
-    schedule = materialize(
+    timetable = Step(
         timed.where(~F.col("is_cancelled") & F.col("sched_arr").isNotNull())
         .groupBy(F.col("flightdateparsed").alias("flight_date"), *ROUTE, "sched_dep")
         .agg(F.min("sched_arr").alias("sched_arr"), F.count("*").alias("flights"))
     )
+    schedule = timetable.rows
     if start is None:
         busiest = schedule.groupBy("origin").agg(F.sum("flights").alias("flights")).orderBy(F.desc("flights"), "origin")
         start = next((row.origin for row in busiest.take(1)), None)
@@ -111,6 +112,7 @@ def earliest_arrivals(timed: DataFrame, start: str | None = None) -> DataFrame:
         frontier = reached.read_partitions(spark, [(legs,)]).withColumnRenamed("airport_code", "origin")
         boardable = schedule.join(frontier, ["flight_date", "origin"])
         boardable = boardable.where(F.col("sched_dep") >= F.col("arrival") + MIN_CONNECTION_MINUTES)
+    timetable.discard()
 
     # Every later step was a strict improvement, so the last one holds the earliest arrival.
     earliest = instant_of_minute(F.min("arrival")).alias("earliest_arrival")

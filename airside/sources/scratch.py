@@ -59,12 +59,6 @@ def steps() -> Iterator[Callable[..., Step]]:
         yield store
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like `materialize`, and also give the number of rows, which is taken during the write."""
-    step = Step(rows)
-    return step.rows, step.count
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a scratch table that lasts as long as the application, and continue from there.
 

@@ -1,6 +1,8 @@
 """The graph algorithms against dense matrix computations on small graphs."""
 
 from collections import defaultdict
+from functools import partial
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -35,11 +37,11 @@ def test_airport_ranks_are_the_fixed_point(spark, awkward_dir):
     assert scores == pytest.approx(exact_pagerank(edges, 0.85), abs=1e-10)
 
 
-def test_a_graph_too_large_for_one_task_is_ranked_by_joins(spark):
+def test_graphs_with_dead_ends_and_sources_are_ranked_side_by_side(spark):
     large = [(1, "A", "B", 3), (1, "A", "C", 1), (1, "B", "A", 1), (1, "C", "DEAD END", 2), (1, "SOURCE", "A", 1)]
     edges = [*large, (2, "A", "B", 1)]
     table = spark.createDataFrame(edges, "graph int, origin string, dest string, weight long")
-    ranked = graphs.pagerank(table, ["graph"], damping=0.2, tolerance=1e-4, max_edges_per_task=2)
+    ranked = graphs.pagerank(table, ["graph"], damping=0.2, tolerance=1e-4, steps_per_write=2)
     scores = {(graph, node): score for graph, node, score in rows_of(ranked)}
     assert scores == pytest.approx(exact_pagerank(edges, 0.2), abs=1e-4)
 
@@ -72,3 +74,12 @@ def test_fewest_hops_come_before_shortest_length(spark):
     table = spark.createDataFrame(edges, "graph int, origin string, dest string, length double")
     paths = graphs.fewest_hops(table, ["graph"]).select("origin", "dest", "hops", "length")
     assert rows_of(paths) == in_order(pair + best for pair, best in expected.items() if pair[0] != pair[1])
+
+
+@pytest.mark.parametrize("algorithm", [graphs.connected_components, partial(graphs.pagerank, damping=0.2)])
+def test_an_iteration_leaves_only_the_table_that_its_result_reads(spark, algorithm):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    edges = spark.range(12).selectExpr("1 AS graph", "string(id) AS origin", "string(id + 1) AS dest", "1 AS weight")
+    earlier = set(shared.glob("airside-*"))
+    result = algorithm(edges, ["graph"])
+    assert len(set(shared.glob("airside-*")) - earlier) == 1 and result.count() == 13
