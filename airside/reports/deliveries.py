@@ -8,11 +8,9 @@ from airside.functions.numbers import or_zero, read_number
 from airside.functions.text import csv_field_count, csv_header_names, has_text, is_blank, names_where
 from airside.operators.cleaning import convert, split_valid
 from airside.operators.enrichment import dated, with_calendar
+from airside.operators.skew import possibly_among
 from airside.schema import FLIGHT_COLUMNS, FLIGHT_DETAILS, FLIGHT_KEY, MONTH, NUMERIC_COLUMNS
-from airside.sources.scratch import materialize
-
-# A flight with this many reports is a flood, and at most this many floods are looked up without a join.
-_FLOOD_REPORTS, _MAX_FLOODS = 1000, 1000
+from airside.sources.scratch import Step
 
 
 def column_profile(raw: DataFrame) -> DataFrame:
@@ -74,13 +72,16 @@ def header_drift(lines: DataFrame) -> DataFrame:
 def duplicate_conflicts(raw: DataFrame) -> DataFrame:
     """Flights with more than one valid report, and the columns in which their reports disagree.
 
-    A first pass over the key columns alone finds the few repeated keys, so only their reports are compared.
+    A first pass over the key columns alone finds the few repeated keys. A Bloom filter of those picks the reports to
+    compare without a join, and copies collapse before the shuffle, so a flood of them burdens no task.
     """
     valid, _ = split_valid(convert(raw, keep=["source_file"]))
     # Wrapped in a struct, null is a value that min and max take notice of.
     differing = {name: F.min(F.struct(name)) != F.max(F.struct(name)) for name in FLIGHT_DETAILS}
-    flight = F.struct(*FLIGHT_KEY).alias("flight")
-    copies = materialize(_with_repeated_hash(valid).groupBy(flight, *FLIGHT_DETAILS, "source_file").count())
+    flight, hashed = F.struct(*FLIGHT_KEY).alias("flight"), valid.withColumn("key_hash", F.xxhash64(*FLIGHT_KEY))
+    repeated = Step(hashed.groupBy("key_hash").count().where(F.col("count") > 1))
+    suspects = hashed.where(possibly_among(repeated, "key_hash"))
+    copies = repeated.followed_by(suspects.groupBy(flight, *FLIGHT_DETAILS, "source_file").count()).rows
     sources = copies.groupBy("flight").agg(
         F.sum("count").alias("reports"), F.count_distinct("source_file").alias("files")
     )
@@ -94,15 +95,6 @@ def duplicate_conflicts(raw: DataFrame) -> DataFrame:
     return conflicts.select("flight.*", "reports", "versions", "files", "differing_columns")
 
 
-def _with_repeated_hash(reports: DataFrame) -> DataFrame:
-    """The reports whose flight key hashes like another's. The largest floods skip the join, which they would skew."""
-    hashed = reports.withColumn("key_hash", F.xxhash64(*FLIGHT_KEY))
-    repeated = materialize(hashed.groupBy("key_hash").count().where(F.col("count") > 1))
-    floods = repeated.where(F.col("count") >= _FLOOD_REPORTS).orderBy(F.desc("count")).take(_MAX_FLOODS)
-    flooded = F.col("key_hash").isin([flood.key_hash for flood in floods])
-    return hashed.where(~flooded).join(repeated, "key_hash", "left_semi").unionByName(hashed.where(flooded))
-
-
 def late_reports(raw: DataFrame) -> DataFrame:
     """How many months late each flight month's valid reports came, which tells how long a month stays open.
 

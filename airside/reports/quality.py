@@ -13,8 +13,9 @@ from airside.functions.text import has_text, names_where
 from airside.operators.enrichment import dated, with_calendar
 from airside.operators.quantiles import exact_quantiles, value_counts
 from airside.operators.revisions import latest_revisions, split_revisions
+from airside.operators.skew import look_up
 from airside.schema import CAUSE_COLUMNS, FLIGHT_DETAILS, FLIGHT_KEY, ROUTE
-from airside.sources.scratch import materialize
+from airside.sources.scratch import Step, materialize
 
 # Reported minutes that differ by less than this are equal.
 _MINUTES_TOLERANCE = 0.01
@@ -139,8 +140,10 @@ def air_time_outliers(flights: DataFrame, min_flights: int = 10, max_score: floa
     deviations = materialize(deviations.withColumn("value", F.abs(F.col("value") - F.col("route_median"))))
     norms = exact_quantiles(deviations, [*route, "route_median"], {"route_mad": 0.5})
     score = (F.col("airtime") - F.col("route_median")) / F.greatest("route_mad", F.lit(1.0))
+    by_route = F.struct(*route).alias("route")
+    norms = Step(norms.select(by_route, "route_median", "route_mad"))
     return (
-        timed.join(materialize(norms), route)
+        look_up(timed.select("*", by_route), norms, "route", F.struct(*FLIGHT_KEY))
         .select(*FLIGHT_KEY, "airtime", "route_median", "route_mad", score.alias("score"))
         .where(F.abs("score") > max_score)
     )
