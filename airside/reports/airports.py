@@ -69,12 +69,15 @@ def disruption_spells(flights: DataFrame, min_flights: int = 3) -> DataFrame:
 
 
 def congestion_delays(flights: DataFrame) -> DataFrame:
-    """Each airport's mean departure delay by how many departures were scheduled in the same hour of the clock."""
-    hour = F.floor(minute_of_day(F.col("crsdeptime")) / 60)
+    """Each airport's mean departure delay by how many departures were scheduled in the same hour of the clock.
+
+    ``2400`` belongs to the first hour of the next day.
+    """
+    hour = F.unix_date("flightdateparsed") * 24 + F.floor(minute_of_day(F.col("crsdeptime")) / 60)
     hours = (
         dated(flights)
         .where(hour.isNotNull())
-        .groupBy("origin", "flightdateparsed", hour)
+        .groupBy("origin", hour)
         .agg(
             F.count("*").alias("departures_in_hour"),
             F.sum("depdelayminutes").alias("minutes"),

@@ -40,15 +40,17 @@ def health(records: DataFrame) -> DataFrame:
 def silences(records: DataFrame, longer_than: timedelta = timedelta(minutes=15)) -> DataFrame:
     """The spans in which a topic partition received nothing for ``longer_than``, as when a sender is down.
 
-    No such silence fits into a period of that length, so each period's first and last record are all it takes.
+    A partition that has stopped is silent until the topic's latest record, and its span ``is_open``. No silence fits
+    into a period of that length, so each period's first and last record are all it takes.
     """
     periods = records.groupBy("topic_partition", period_number(F.col("broker_time"), longer_than)).agg(
-        F.min("broker_time").alias("first_record"), F.max("broker_time").alias("last_record")
+        F.min("broker_time").alias("first_record"), F.max("broker_time").alias("silent_from")
     )
-    in_order = Window.partitionBy("topic_partition").orderBy("first_record")
-    ends = (F.lag("last_record").over(in_order).alias("silent_from"), F.col("first_record").alias("silent_until"))
+    resumed = F.lead("first_record").over(Window.partitionBy("topic_partition").orderBy("first_record"))
     return (
-        periods.select("topic_partition", *ends)
+        periods.withColumn("resumed", resumed)
+        .withColumn("silent_until", F.coalesce("resumed", records.agg(F.max("broker_time")).scalar()))
         .withColumn("silent_seconds", seconds_between(F.col("silent_from"), F.col("silent_until")))
         .where(F.col("silent_seconds") > longer_than.total_seconds())
+        .select("topic_partition", "silent_from", "silent_until", "silent_seconds", F.isnull("resumed").alias("is_open"))
     )
