@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airside.dataset import Dataset
 from airside.operators import timeline
 from airside.reports import aircraft, airports, dashboard, deliveries, network, punctuality, quality, routes, topic
+from airside.reports.continuity import daily_performance
 from airside.schema import CAUSE_COLUMNS, FLIGHT_DETAILS
 from airside.sources.scratch import scratch_folder
 
@@ -253,3 +254,9 @@ def airline_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def earliest_arrivals_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
     """How early every airport can be reached from the main hub each day."""
     return network.earliest_arrivals(Dataset(spark, data_dir).timed_flights())
+
+
+def extend_history_with_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each airline's daily performance from the loaded flights and, on days without any, from the live events."""
+    data = Dataset(spark, data_dir)
+    return daily_performance(data.flights(*_OUTCOME), data.table("airlines"), data.live_events())
