@@ -9,11 +9,12 @@ from airside.models import queries as models
 from airside.plans import queries as plans
 from airside.reports import queries as reports
 from airside.streaming import queries as streaming
+from airside.streaming.dashboard import DashboardTotals
 from airside.streaming.history import DelayScoring, HistoryComparison
 from airside.streaming.job import EventJob
 from airside.streaming.sequences import StatusChanges, WarnedCancellations
 from airside.streaming.sessions import DisruptionSessions
-from airside.streaming.totals import DashboardTotals, NoisyFlights
+from airside.streaming.totals import NoisyFlights
 from airside.streaming.upserts import DistinctEvents, StatusBoard
 from airside.streaming.windows import AirlineKpis, BusiestRoutes
 

@@ -6,7 +6,7 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
-from datetime import timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,17 +14,19 @@ from airside.catalog import EVENT_JOBS, QUERIES
 from airside.dataset import SOURCE_SCHEMAS, Dataset
 from airside.operators.events import live_events
 from airside.plans import batch, revisions
-from airside.plans.compaction import TARGET_FILE_BYTES, compact_live_table
+from airside.plans.compaction import TARGET_FILE_BYTES, compact_live_table, retire_events
 from airside.plans.stages import Retry
 from airside.plans.warehouse import Warehouse
+from airside.plans.withdrawal import withdraw_file
 from airside.reports.dashboard import CHARTS
 from airside.reports.deliveries import header_drift
 from airside.session import make_session
-from airside.sources.csv_files import read_lines
+from airside.sources.csv_files import read_flights_csv, read_lines
 from airside.sources.database import SETTINGS_PREFIX, Database
 from airside.sources.topic import KafkaTopic, RecordFolder
 from airside.streaming import ingest
-from airside.streaming.flights import start_cleaning, start_trend_refresh
+from airside.streaming.dashboard import DashboardTotals
+from airside.streaming.flights import start_cleaning, start_csv_load, start_revision_run
 from airside.streaming.live_tables import DatabaseLiveTable, FileLiveTable, LiveTable
 from airside.streaming.progress import Progress
 
@@ -51,24 +53,39 @@ def run_revise(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge revised flight reports into a warehouse, and enrich the months that they touch again."""
     warehouse = Warehouse(options.warehouse)
     report = revisions.merge_revisions(spark.read.parquet(options.revisions), warehouse)
-    revisions.reload_months(spark, warehouse, report.months)
+    batch.update_enriched(spark, warehouse)
     print(json.dumps(asdict(report)))
 
 
 def run_summarize(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild the five summaries of a warehouse, and publish them if a database is given."""
     warehouse = Warehouse(options.warehouse)
-    counts = batch.store_summaries(warehouse.enriched.read(spark), warehouse)
+    counts = batch.update_summaries(spark, warehouse)
     if database := _database(spark, options):
         counts |= batch.publish_summaries(spark, warehouse, database)
     print(json.dumps(counts))
 
 
 def run_follow(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Keep a warehouse's enriched table current from raw reports, or its monthly trends from revisions."""
-    start = start_cleaning if options.table == "flights_raw" else start_trend_refresh
-    landed = spark.readStream.schema(SOURCE_SCHEMAS[options.table]).parquet(options.landing)
-    start(landed, Warehouse(options.warehouse), _progress(options)).awaitTermination()
+    """Carry landing CSV files or revisions through to the published summaries, or raw reports to the enriched table."""
+    warehouse, database, progress = Warehouse(options.warehouse), _database(spark, options), _progress(options)
+    if options.table == "flight_files":
+        query = start_csv_load(spark, options.landing, warehouse, database, progress)
+    else:
+        landed = spark.readStream.schema(SOURCE_SCHEMAS[options.table]).parquet(options.landing)
+        if options.table == "flight_revisions":
+            query = start_revision_run(landed, warehouse, database, progress)
+        else:
+            query = start_cleaning(landed, warehouse, progress)
+    query.awaitTermination()
+
+
+def run_withdraw(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take one file of the input folder back out of a warehouse and its published summaries."""
+    raw = read_flights_csv(spark, options.input).withColumnRenamed("file_name", "source_file")
+    if raw.where(raw.source_file == options.file).isEmpty():
+        raise SystemExit(f"{options.input} holds no reports of a file called {options.file}")
+    withdraw_file(raw, options.file, Warehouse(options.warehouse), _database(spark, options))
 
 
 def run_ingest(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -84,10 +101,22 @@ def run_backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def run_compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Rewrite a live table that is kept as files into an archive by day."""
+    """Add the new batches of a live table that is kept as files to an archive by day."""
     compact_live_table(spark, options.live, options.archive, options.target_file_bytes)
 
 
+def run_retire(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Move aged events from the live table in the database to an archive by day."""
+    live = DatabaseLiveTable(_required_database(spark, options), options.live_table)
+    print(json.dumps({"moved_rows": retire_events(spark, live, options.archive, options.before)}))
+
+
+def run_dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep the tables of the four dashboard charts in the database current from the status messages."""
+    job = DashboardTotals(options.folder, _required_database(spark, options))
+    job.start(live_events(_topic(options).stream(spark)), _progress(options)).awaitTermination()
+
+
 def run_chart(spark: SparkSession, options: argparse.Namespace) -> None:
     """Compute one chart of the dashboard from the live table."""
     _deliver(CHARTS[options.chart](_live_table(spark, options).read(spark)), options)
@@ -139,11 +168,17 @@ def build_parser() -> argparse.ArgumentParser:
     summarize = command("summarize", run_summarize, _database_options)
     summarize.add_argument("warehouse", help="the base folder of the tables")
 
-    follow = command("follow", run_follow, _progress_options)
-    follow.add_argument("table", choices=("flights_raw", "flight_revisions"), help="what the landing files hold")
-    follow.add_argument("landing", help="the folder in which Parquet files land")
+    follow = command("follow", run_follow, _progress_options, _database_options)
+    tables = ("flight_files", "flight_revisions", "flights_raw")
+    follow.add_argument("table", choices=tables, help="CSV files, or the table that Parquet files belong to")
+    follow.add_argument("landing", help="the folder in which the files land")
     follow.add_argument("warehouse", help="the base folder of the tables")
 
+    withdraw = command("withdraw", run_withdraw, _database_options)
+    withdraw.add_argument("file", help="the name of the faulty file, which must still be in the folder")
+    withdraw.add_argument("input", help="the folder of all CSV files that were loaded")
+    withdraw.add_argument("warehouse", help="the base folder of the tables")
+
     live_ingest = command("ingest", run_ingest, _topic_options, _progress_options, _live_table_options)
     live_ingest.add_argument("--quarantine", required=True, metavar="FOLDER", help="where malformed records go")
     live_ingest.add_argument("--preview", action="store_true", help="print the first rows of every batch")
@@ -152,9 +187,17 @@ def build_parser() -> argparse.ArgumentParser:
 
     compact = command("compact", run_compact)
     compact.add_argument("live", help="the folder of the live table")
-    compact.add_argument("archive", help="the folder of the archive, which is overwritten")
+    compact.add_argument("archive", help="the folder of the archive")
     compact.add_argument("--target-file-bytes", type=int, default=TARGET_FILE_BYTES)
 
+    retire = command("retire", run_retire, _database_options)
+    retire.add_argument("before", type=datetime.fromisoformat, help="the cutoff, such as 2025-01-05T00:00+00:00")
+    retire.add_argument("archive", help="the folder of the archive")
+    retire.add_argument("--live-table", default=DatabaseLiveTable.name, metavar="NAME", help="its name in the database")
+
+    dashboard = command("dashboard", run_dashboard, _topic_options, _progress_options, _database_options)
+    dashboard.add_argument("folder", help="where the job keeps its totals")
+
     command("chart", run_chart, _live_table_options, _output_options).add_argument("chart", choices=CHARTS)
 
     stream = command("stream", run_stream, _topic_options, _progress_options, _output_options)
@@ -203,6 +246,12 @@ def _database(spark: SparkSession, options: argparse.Namespace) -> Database | No
     return replace(database, options={**database.options, **dict(options.jdbc_option), **password})
 
 
+def _required_database(spark: SparkSession, options: argparse.Namespace) -> Database:
+    if database := _database(spark, options):
+        return database
+    raise SystemExit("This command needs --jdbc-url")
+
+
 def _live_table_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--live-folder", metavar="FOLDER", help="keep the live table as files, not in the database")
     parser.add_argument("--live-table", default=DatabaseLiveTable.name, metavar="NAME", help="its name in the database")
@@ -232,18 +281,10 @@ def _topic(options: argparse.Namespace) -> KafkaTopic | RecordFolder:
 def _progress_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--checkpoint", required=True, metavar="FOLDER", help="where progress is recorded")
     parser.add_argument("--interval", help="such as '10 seconds', to run until stopped and not until caught up")
-    parser.add_argument(
-        "--partition-lag",
-        type=lambda minutes: timedelta(minutes=float(minutes)),
-        default=Progress.partition_lag,
-        metavar="MINUTES",
-        help="how far reading one topic partition may fall behind reading another",
-    )
-    parser.add_argument("--state-partitions", type=int, metavar="COUNT", help="if not one per core at the first start")
 
 
 def _progress(options: argparse.Namespace) -> Progress:
-    return Progress(options.checkpoint, options.interval, options.partition_lag, options.state_partitions)
+    return Progress(options.checkpoint, options.interval)
 
 
 def _output_options(parser: argparse.ArgumentParser) -> None:

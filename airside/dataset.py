@@ -9,7 +9,7 @@ from airside.operators.enrichment import enrich
 from airside.operators.events import live_events
 from airside.operators.timeline import TIMELINE_INPUTS, with_utc_minutes
 from airside.plans.warehouse import Warehouse
-from airside.schema import INT, LONG, NUMBER, POSITION, RAW_FLIGHT, REVISION_STAMP, TEXT, TOPIC_RECORD, columns
+from airside.schema import INT, LONG, NUMBER, RAW_FLIGHT, REVISION_STAMP, TEXT, TOPIC_RECORD, columns
 from airside.sources import files
 from airside.sources.tables import Table
 
@@ -24,9 +24,6 @@ SOURCE_SCHEMAS = {
     "airlines": columns(airline_code=TEXT, airline_name=TEXT),
 }
 
-# Parsing this much of the stored topic is worth a task, but Spark makes no split smaller than the second size.
-_RECORD_BYTES_PER_TASK, _MIN_SPLIT_BYTES = 256 * 1024, 4 * 1024 * 1024
-
 
 @dataclass(frozen=True)
 class Dataset:
@@ -46,6 +43,7 @@ class Dataset:
         """Enriched flights: at least the flight key, the ``needed`` flight columns and what derives from those.
 
         They come from the enriched table if a load has stored one in the folder, which saves cleaning's shuffle.
+        One that was begun but never finished is an error.
         """
         stored = Warehouse(self.folder).enriched
         if files.exists(self.spark, stored.path):
@@ -57,11 +55,8 @@ class Dataset:
         return with_utc_minutes(self.flights(*TIMELINE_INPUTS, *needed), self.table("airports"))
 
     def records(self) -> DataFrame:
-        """The status topic, dealt out over the cores if it is too small to give each of them a split to parse."""
-        records, cores = self.table("flight_events"), self.spark.sparkContext.defaultParallelism
-        size = files.size_in_bytes(self.spark, self._path("flight_events"))
-        tasks = min(cores, size // _RECORD_BYTES_PER_TASK)
-        return records.repartition(tasks, *POSITION) if tasks > 1 + size // _MIN_SPLIT_BYTES else records
+        """The records of the status topic."""
+        return self.table("flight_events")
 
     def live_events(self) -> DataFrame:
         """The rows that the live table holds once the whole topic is ingested."""

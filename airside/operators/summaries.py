@@ -11,10 +11,18 @@ from pyspark.sql import functions as F
 
 from airside.functions.flights import NO_CAUSE, is_cancelled, primary_cause_minutes, route_id
 from airside.functions.numbers import percent, rounded
-from airside.schema import CAUSE_COLUMNS, MONTH, ROUTE
+from airside.schema import CAUSE_COLUMNS, ENRICHED_FLIGHT, LONG, MONTH, NUMBER, ROUTE, columns
 
 _NAMED_ROUTE = ("origin", "origincityname", "dest", "destcityname")
 _DELAY_TOTALS = ("flights", "delayed", "arr_sum", "arr_known", "dep_sum", "dep_known")
+_GRAIN = ("reporting_airline", *_NAMED_ROUTE, *MONTH, "season", "primarydelayreason")
+
+# The columns of `roll_up`.
+ROLL_UP = columns(
+    **{name: ENRICHED_FLIGHT[name].dataType for name in _GRAIN},
+    **dict.fromkeys(("flights", "delayed", "cancellations", "arr_known", "dep_known", "miles_known"), LONG),
+    **dict.fromkeys(("cause_minutes", "arr_sum", "dep_sum", "miles_sum"), NUMBER),
+)
 
 
 def _flight_totals() -> dict[str, Column]:
@@ -48,8 +56,7 @@ def _rate(total: str) -> Column:
 
 def roll_up(flights: DataFrame) -> DataFrame:
     """Totals per airline, route, month and main cause. Their number depends on the network, not on the traffic."""
-    grain = ("reporting_airline", *_NAMED_ROUTE, *MONTH, "season", "primarydelayreason")
-    return _totals_by(flights, grain, *_flight_totals())
+    return _totals_by(flights, _GRAIN, *_flight_totals())
 
 
 def airline_performance(flights: DataFrame, within: Sequence[str] = ()) -> DataFrame:

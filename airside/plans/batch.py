@@ -4,6 +4,8 @@ Stages hand data on through stored tables only, and each replaces its whole outp
 again, by `run_batch` or as a task of an outside scheduler.
 """
 
+import json
+import logging
 from collections.abc import Callable
 from functools import partial
 
@@ -13,29 +15,38 @@ from pyspark.sql import functions as F
 from airside.functions.numbers import or_zero
 from airside.operators.cleaning import broken_rules, convert, deduplicate, split_valid
 from airside.operators.enrichment import enrich, with_calendar
+from airside.operators.revisions import unrevised
 from airside.operators.summaries import SUMMARIES, roll_up
 from airside.plans.stages import Retry, Stage, run_stages
 from airside.plans.warehouse import PUBLISHED_NAMES, Warehouse
-from airside.schema import REVISION_STAMP
 from airside.session import run_together
 from airside.sources import files
-from airside.sources.csv_files import read_flights_csv, require_input
+from airside.sources.csv_files import hidden_files, read_flights_csv, require_input
 from airside.sources.database import Database
-from airside.sources.scratch import materialize
+from airside.sources.scratch import steps
+
+log = logging.getLogger(__name__)
 
 
 def check_input(spark: SparkSession, input_folder: str, warehouse: Warehouse) -> dict[str, int]:
     """Fail, writing nothing, unless a row can be read from the folder. Otherwise record that the check passed."""
     require_input(spark, input_folder)
+    for path in (skipped := hidden_files(spark, input_folder)):
+        log.warning("%s is not loaded, because its name starts with a dot or an underscore", path)
     files.write_text(spark, warehouse.status_file, "dataset,check_status\nraw_flights,connection_ok\n")
-    return {}
+    return {"skipped_files": len(skipped)}
+
+
+def loaded_files(spark: SparkSession, warehouse: Warehouse) -> set[str]:
+    """The paths of the CSV files that the last full load has read."""
+    listed = files.exists(spark, warehouse.file_list)
+    return set(json.loads(files.read_text(spark, warehouse.file_list))) if listed else set()
 
 
 def store_valid(raw: DataFrame, warehouse: Warehouse) -> dict[str, int]:
     """Overwrite the cleaned table with one row per valid flight."""
     valid, _ = split_valid(convert(raw))
-    unrevised = {field.name: F.lit(None).cast(field.dataType) for field in REVISION_STAMP}
-    flights = warehouse.cleaned.clustered(with_calendar(deduplicate(valid))).withColumns(unrevised)
+    flights = unrevised(warehouse.cleaned.clustered(with_calendar(deduplicate(valid))))
     written = warehouse.cleaned.overwrite(flights, reports=or_zero(F.sum("reports")))
     return {"kept_rows": written["rows"], "duplicate_rows": written["reports"] - written["rows"]}
 
@@ -57,24 +68,39 @@ def store_cleaned(raw: DataFrame, warehouse: Warehouse) -> dict[str, int]:
 
 
 def store_enriched(cleaned: DataFrame, warehouse: Warehouse) -> dict[str, int]:
-    """Overwrite the enriched table, without a shuffle. The flights should come month by month, as stored ones do."""
+    """Overwrite the enriched table, without a shuffle. The flights should come month by month."""
     return {"enriched_rows": warehouse.enriched.overwrite(enrich(cleaned))["rows"]}
 
 
+def update_enriched(spark: SparkSession, warehouse: Warehouse) -> dict[str, int]:
+    """Enrich the months that have changed in the cleaned table, which after a full load are all of them."""
+    return {"enriched_rows": warehouse.enriched.catch_up(spark, warehouse.cleaned, enrich)}
+
+
 def store_summaries(enriched: DataFrame, warehouse: Warehouse) -> dict[str, int]:
     """Overwrite the five summary tables, from one scan of the flights."""
-    totals = materialize(roll_up(enriched))
+    with steps() as store:
+        return _store_from_totals(store(roll_up(enriched)).rows, warehouse)
+
 
+def update_summaries(spark: SparkSession, warehouse: Warehouse) -> dict[str, int]:
+    """Overwrite the five summary tables, from one scan of the months that have changed in the enriched table."""
+    totals = warehouse.totals
+    totals.catch_up(spark, warehouse.enriched, lambda flights: totals.clustered(roll_up(flights)))
+    return _store_from_totals(totals.read(spark), warehouse)
+
+
+def _store_from_totals(totals: DataFrame, warehouse: Warehouse) -> dict[str, int]:
     def store(name: str) -> int:
         return warehouse.summary(name).overwrite(SUMMARIES[name](totals))["rows"]
 
-    return run_together(enriched.sparkSession, {name: partial(store, name) for name in SUMMARIES})
+    return run_together(totals.sparkSession, {name: partial(store, name) for name in SUMMARIES})
 
 
 def publish_summaries(spark: SparkSession, warehouse: Warehouse, database: Database) -> dict[str, int]:
-    """Replace the content of the five relational tables with the stored summaries."""
+    """Replace the content of the five relational tables with the stored summaries, all at one moment."""
     summaries = {table: warehouse.summary(name).read(spark) for name, table in PUBLISHED_NAMES.items()}
-    return {table: database.replace(rows, table) for table, rows in summaries.items()}
+    return database.replace_together(summaries)
 
 
 def load_stages(
@@ -83,14 +109,19 @@ def load_stages(
     """The stages that follow the input check, for raw reports from any source. No database, no publishing."""
     stages = {
         "clean": lambda: store_cleaned(read_raw(), warehouse),
-        "enrich": lambda: store_enriched(warehouse.cleaned.read(spark), warehouse),
-        "summarize": lambda: store_summaries(warehouse.enriched.read(spark), warehouse),
+        "enrich": partial(update_enriched, spark, warehouse),
+        "summarize": partial(update_summaries, spark, warehouse),
     }
     if database:
         stages["publish"] = partial(publish_summaries, spark, warehouse, database)
     return stages
 
 
+def load(raw: DataFrame, warehouse: Warehouse, database: Database | None) -> dict[str, dict[str, int]]:
+    """Run the `load_stages` once each, and return their row counts."""
+    return {name: stage() for name, stage in load_stages(raw.sparkSession, lambda: raw, warehouse, database).items()}
+
+
 def run_batch(
     spark: SparkSession,
     input_folder: str,
@@ -100,8 +131,14 @@ def run_batch(
     retry: Retry = Retry(),
 ) -> dict[str, dict[str, int]]:
     """Run the whole job and return each stage's row counts. With ``resume``, continue a run that stopped."""
+
+    def read_raw() -> DataFrame:
+        raw = read_flights_csv(spark, input_folder)
+        files.write_text(spark, warehouse.file_list, json.dumps(sorted(map(files.path_of, raw.inputFiles()))))
+        return raw
+
     stages = {
         "check": partial(check_input, spark, input_folder, warehouse),
-        **load_stages(spark, partial(read_flights_csv, spark, input_folder), warehouse, database),
+        **load_stages(spark, read_raw, warehouse, database),
     }
     return run_stages(spark, stages, warehouse.run_log, resume, retry)

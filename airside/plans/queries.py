@@ -12,9 +12,9 @@ from airside.dataset import Dataset
 from airside.functions.flights import is_cancelled
 from airside.functions.numbers import or_zero
 from airside.operators import summaries
-from airside.plans import audit, batch, revisions
+from airside.plans import audit, batch, revisions, withdrawal
 from airside.plans.warehouse import Warehouse
-from airside.schema import CAUSE_COLUMNS, FLIGHT_COLUMNS, MONTH, REVISION_STAMP
+from airside.schema import CAUSE_COLUMNS, FLIGHT_COLUMNS, FLIGHT_KEY, MONTH, REVISION_STAMP
 from airside.sources.database import session_database
 from airside.sources.scratch import materialize, scratch_folder
 
@@ -110,7 +110,7 @@ def reload_changed_months(spark: SparkSession, data_dir: str) -> DataFrame:
     by_month = F.struct(*MONTH).alias("partition")
     before = materialize(warehouse.enriched.read(spark).groupBy(by_month).count())
     months = revisions.merge_revisions(Dataset(spark, data_dir).table("flight_revisions"), warehouse).months
-    revisions.reload_months(spark, warehouse, months)
+    batch.update_enriched(spark, warehouse)
 
     after = warehouse.enriched.read(spark).groupBy(by_month)
     after = after.agg(
@@ -118,10 +118,10 @@ def reload_changed_months(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if("isdelayed").alias("delayed_after"),
         F.count_if(is_cancelled(F.col("cancelled"))).alias("cancelled_after"),
     )
-    rewritten = F.lit([list(month) for month in months]).cast("array<array<int>>")
-    return after.join(before, "partition", "left").select(
-        "partition.*",
-        F.array_contains(rewritten, F.array("partition.year", "partition.month")).alias("rewritten"),
+    compared = after.join(before, "partition", "left").select("*", "partition.*")
+    return compared.select(
+        *MONTH,
+        warehouse.enriched.partition_name().isin(months).alias("rewritten"),
         or_zero("count").alias("rows_before"),
         "rows_after",
         "delayed_after",
@@ -129,6 +129,17 @@ def reload_changed_months(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def withdraw_flight_file(spark: SparkSession, data_dir: str, source_file: str | None = None) -> DataFrame:
+    """What becomes of each loaded flight when a file is withdrawn, by default that with the most rejected reports."""
+    raw, warehouse = _raw(spark, data_dir), _new_warehouse(spark)
+    batch.load(raw, warehouse, database=None)
+    before = warehouse.cleaned.read(spark)
+    if (faulty := withdrawal.most_rejected_file(raw) if source_file is None else source_file) is not None:
+        withdrawal.withdraw_file(raw, faulty, warehouse)
+    flights = withdrawal.outcomes(before, warehouse.enriched.read(spark))
+    return flights.select(*FLIGHT_KEY, "outcome", "tail_number", "arrdelayminutes", "delaycategory")
+
+
 def _cleaned_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = _new_warehouse(spark)
     batch.store_valid(_raw(spark, data_dir), warehouse)
@@ -138,7 +149,7 @@ def _cleaned_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 def _loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """Holds the cleaned table, and the enriched table built from it."""
     warehouse = _cleaned_warehouse(spark, data_dir)
-    log.info("Enriched: %s", batch.store_enriched(warehouse.cleaned.read(spark), warehouse))
+    log.info("Enriched: %s", batch.update_enriched(spark, warehouse))
     return warehouse
 
 

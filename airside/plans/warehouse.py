@@ -5,9 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airside.operators.summaries import ROLL_UP
 from airside.schema import ENRICHED_FLIGHT, FLIGHT, INT, LONG, MONTH, NUMBER, REVISION_STAMP, TEXT, columns
-from airside.sources import files
 from airside.sources.tables import Table
+from airside.sources.versioned import VersionedTable
 
 SUMMARY_SCHEMAS = {
     "airline_performance": columns(
@@ -74,15 +75,20 @@ class Warehouse:
         """The CSV file that records a passed input check."""
         return f"{self.base}/input_check.csv"
 
+    @property
+    def file_list(self) -> str:
+        """The file that lists the CSV files of the last full load."""
+        return f"{self.base}/loaded_files.json"
+
     @property
     def run_log(self) -> str:
         """The file that records which stages of the current load are finished."""
         return f"{self.base}/run_log.jsonl"
 
     @property
-    def cleaned(self) -> Table:
+    def cleaned(self) -> VersionedTable:
         """One row per flight. Kept by month, so that revisions rewrite only the months they touch."""
-        return Table(f"{self.base}/cleaned", columns(FLIGHT, REVISION_STAMP, year=INT, month=INT), MONTH)
+        return VersionedTable(f"{self.base}/cleaned", columns(FLIGHT, REVISION_STAMP, year=INT, month=INT), MONTH)
 
     @property
     def rejected(self) -> Table:
@@ -95,14 +101,19 @@ class Warehouse:
         return Table(f"{self.base}/rejected_revisions", columns(FLIGHT, REVISION_STAMP))
 
     @property
-    def enriched(self) -> Table:
+    def enriched(self) -> VersionedTable:
         """The cleaned flights with their derived columns."""
-        return Table(f"{self.base}/enriched", ENRICHED_FLIGHT, MONTH)
+        return VersionedTable(f"{self.base}/enriched", ENRICHED_FLIGHT, MONTH)
+
+    @property
+    def totals(self) -> VersionedTable:
+        """The enriched table rolled up by month. Summaries add these up, so a change costs only its own months."""
+        return VersionedTable(f"{self.base}/totals", ROLL_UP, MONTH)
 
     @property
-    def current_trends(self) -> Table:
+    def current_trends(self) -> VersionedTable:
         """The monthly summary as revisions keep it current, each month in a partition of its own."""
-        return Table(f"{self.base}/current_monthly_trends", SUMMARY_SCHEMAS["monthly_trends"], MONTH)
+        return VersionedTable(f"{self.base}/current_monthly_trends", SUMMARY_SCHEMAS["monthly_trends"], MONTH)
 
     def summary(self, name: str) -> Table:
         """One of the tables of `SUMMARY_SCHEMAS`."""
@@ -110,6 +121,7 @@ class Warehouse:
 
     def flights_of_year(self, spark: SparkSession, year: int | None = None) -> DataFrame:
         """One year of the enriched table, by default the latest. No other year's files are opened or listed."""
-        folders = [re.fullmatch(r"year=(\d+)", name) for name in files.names_in(spark, self.enriched.path)]
-        latest = sorted((int(folder[1]),) for folder in folders if folder)[-1:]
-        return self.enriched.read_partitions(spark, latest if year is None else [(year,)])
+        months = [re.fullmatch(r"year=(\d+)/.*", name) for name in self.enriched.partitions(spark)]
+        years = {month[0]: int(month[1]) for month in months if month}
+        wanted = max(years.values(), default=None) if year is None else year
+        return self.enriched.read_partitions(spark, [month for month in years if years[month] == wanted])

@@ -5,13 +5,15 @@ stores its rows twice, so neither way of writing here trusts a plain append.
 """
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from airside.session import runs_in_one_process
+from airside.session import run_together, runs_in_one_process
 
 SETTINGS_PREFIX = "spark.airside.jdbc."
 
@@ -51,39 +53,66 @@ class Database:
         properties = {"fetchsize": str(self.rows_per_round_trip), **self.options}
         return spark.read.jdbc(self.url, table, predicates=predicates, properties=properties)
 
+    def create(self, like: DataFrame, table: str) -> None:
+        """Make sure that a table with the columns of ``like`` exists."""
+        self.append(like.limit(0), table)
+
     def append(self, rows: DataFrame, table: str) -> None:
         """Insert rows, creating the table if it is missing."""
         tuning = {"numPartitions": str(self.max_connections), "batchsize": str(self.rows_per_round_trip)}
-        rows.write.jdbc(self.url, table, mode="append", properties={**tuning, **self.options})
+        self.storable(rows).write.jdbc(self.url, table, mode="append", properties={**tuning, **self.options})
+
+    def storable(self, rows: DataFrame) -> DataFrame:
+        """PostgreSQL refuses a NUL in text, and with it the whole batch. So there it becomes U+FFFD."""
+        if not self.url.startswith("jdbc:postgresql:"):
+            return rows
+        texts = [name for name, data_type in rows.dtypes if data_type == "string"]
+        return rows.withColumns({name: F.replace(name, F.lit("\0"), F.lit("\ufffd")) for name in texts})
 
     def replace(self, rows: DataFrame, table: str) -> int:
-        """Make ``rows`` the whole content of a table and return their number.
+        """Make ``rows`` the whole content of a table and return their number."""
+        return self.replace_together({table: rows})[table]
 
-        They are loaded into a staging table, counted there, and moved over in one transaction. Dashboards see
-        the old load or the new one, never part of either, and the table keeps its grants, indexes and views.
+    def replace_together(self, contents: Mapping[str, DataFrame]) -> dict[str, int]:
+        """Replace the content of one or more tables, and return the number of rows of each.
+
+        They are loaded side by side into staging tables, counted there, and moved over in one transaction. Dashboards
+        see the old load or the new one, never part of either, and the tables keep their grants, indexes and views.
         """
-        spark, staging = rows.sparkSession, f"{table}_{uuid4().hex[:8]}"
-        self.append(rows.limit(0), table)
-        self.append(rows.limit(0), staging)
-        try:
-            self.append(rows, staging)
-            expected = rows.count()
-            with self._transaction(spark) as statement:
-                counted = statement.executeQuery(f"SELECT COUNT(*) FROM {staging}")
-                counted.next()
-                if (staged := counted.getLong(1)) != expected:
-                    raise RuntimeError(f"{staged} rows instead of {expected} were staged for {table}")
-                names = quoted(rows.columns)
-                statement.execute(f"DELETE FROM {table}")
-                statement.execute(f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}")
-        finally:
+        spark = next(iter(contents.values())).sparkSession
+        for table, rows in contents.items():
+            self.create(rows, table)
+        with ExitStack() as cleanup:
+            staging = {table: cleanup.enter_context(self._staging(rows, table)) for table, rows in contents.items()}
+
+            def load(table: str) -> int:
+                self.append(contents[table], staging[table])
+                return contents[table].count()
+
+            expected = run_together(spark, {table: partial(load, table) for table in contents})
             with self._transaction(spark) as statement:
-                statement.execute(f"DROP TABLE {staging}")
+                for table, rows in contents.items():
+                    names = quoted(rows.columns)
+                    statement.execute(f"DELETE FROM {table}")
+                    moved = statement.executeUpdate(f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging[table]}")
+                    if moved != expected[table]:
+                        raise RuntimeError(f"{moved} rows instead of {expected[table]} were staged for {table}")
         return expected
 
+    def delete_matching(self, keys: DataFrame, table: str) -> int:
+        """Delete in one transaction the rows that equal one of ``keys`` in its columns, and return their number."""
+        with self._staging(keys, table) as staging:
+            self.append(keys, staging)
+            equal = " AND ".join(f'doomed."{name}" = {table}."{name}"' for name in keys.columns)
+            with self._transaction(keys.sparkSession) as statement:
+                statement.execute(f"CREATE INDEX {staging.rpartition('.')[2]}_key ON {staging} ({quoted(keys.columns)})")
+                return statement.executeUpdate(
+                    f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staging} doomed WHERE {equal})"
+                )
+
     def create_keyed(self, like: DataFrame, table: str, key: Sequence[str]) -> None:
         """Make sure that a table with the columns of ``like`` exists and refuses a second row for any key."""
-        self.append(like.limit(0), table)
+        self.create(like, table)
         owner, _, name = table.rpartition(".")
         index = f"{name}_key"
         with self._transaction(like.sparkSession) as statement:
@@ -96,6 +125,17 @@ class Database:
             if as_stored(index) not in present:
                 statement.execute(f"CREATE UNIQUE INDEX {index} ON {table} ({quoted(key)})")
 
+    @contextmanager
+    def _staging(self, like: DataFrame, table: str) -> Iterator[str]:
+        """A new, empty table beside another one for the length of a block."""
+        staging = f"{table}_{uuid4().hex[:8]}"
+        self.create(like, staging)
+        try:
+            yield staging
+        finally:
+            with self._transaction(like.sparkSession) as statement:
+                statement.execute(f"DROP TABLE {staging}")
+
     @contextmanager
     def _transaction(self, spark: SparkSession) -> Iterator:
         properties = spark._jvm.java.util.Properties()

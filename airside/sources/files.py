@@ -1,5 +1,7 @@
 """Metadata and tiny control files on any file system that Spark can reach."""
 
+import re
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -10,6 +12,22 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def path_of(uri: str) -> str:
+    """The path for a file's URI, which Spark reports percent-encoded and with one or three slashes."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
+def literal(path: str) -> str:
+    """The pattern that matches just this path, for readers that expand wildcards."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern with wildcards."""
+    file_system, location = _locate(spark, pattern)
+    return [entry.getPath().toString() for entry in file_system.globStatus(location) or []]
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = _locate(spark, path)

@@ -1,24 +1,19 @@
 """Parquet tables: whole overwrites, replacement of single partitions and appends that are safe to repeat."""
 
 import secrets
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass, replace
-from functools import reduce
+from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airside.session import cached
 from airside.sources import files
 
 # Values of the partition columns, or of the leading ones.
 Partition = tuple
 
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-
-# Spark keeps new partitions in a folder whose name starts like this, until it has swapped all of them in.
-_STAGING_PREFIX = ".spark-staging-"
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -41,7 +36,7 @@ class Table:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows. It is an error if the table was never written."""
-        return self._read(spark, [self.path])
+        return self.read_folders(spark, [self.path])
 
     def read_or_empty(self, spark: SparkSession) -> DataFrame:
         """All rows, or none if the table was never written, as before a stream's first batch."""
@@ -49,20 +44,15 @@ class Table:
 
     def read_partitions(self, spark: SparkSession, partitions: Iterable[Partition]) -> DataFrame:
         """The stored rows of some partitions. No other folder is opened or even listed."""
-        return self._read(spark, [folder for folder in map(self._folder, partitions) if files.exists(spark, folder)])
-
-    def read_versions(self, spark: SparkSession, partitions: Sequence[Partition]) -> DataFrame:
-        """Like `read_partitions`, plus the rows that a `replace_partitions` killed in mid-swap has left staged.
-
-        No row is missing then, but one may come in several versions, which a merge has to choose among anyway.
-        """
-        staged = [name for name in files.names_in(spark, self.path) if name.startswith(_STAGING_PREFIX)]
-        places = [self, *[replace(self, path=f"{self.path}/{name}") for name in staged]]
-        return reduce(DataFrame.union, [place.read_partitions(spark, partitions) for place in places])
+        folders = map(self._folder, partitions)
+        return self.read_folders(spark, [folder for folder in folders if files.exists(spark, folder)])
 
-    def partitions_of(self, rows: DataFrame) -> list[Partition]:
-        """The partitions that the rows belong to: one small tuple per folder, however many rows there are."""
-        return [tuple(values) for values in rows.select(*self.partition_by).distinct().collect()]
+    def read_folders(self, spark: SparkSession, folders: list[str]) -> DataFrame:
+        """The rows under some of the table's folders."""
+        if not folders:
+            return no_rows(spark, self.schema)
+        layout = {"basePath": self.path} if self.partition_by else {"recursiveFileLookup": "true"}
+        return spark.read.schema(self.schema).options(**layout).parquet(*folders).selectExpr(*self.schema.names)
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together for few, evenly sized files. A large partition gets many tasks."""
@@ -73,28 +63,9 @@ class Table:
         return self._write(rows, self.path, "overwrite", False, metrics)
 
     def replace_partitions(self, rows: DataFrame, **metrics: Column) -> dict:
-        """Replace the partitions that the rows belong to, and no others.
-
-        The new files are swapped in only after every task has succeeded. So the rows may be computed from the
-        table itself, and a job that fails leaves the table as it was.
-        """
+        """Replace the partitions that the rows belong to, one after another once every task has succeeded."""
         return self._write(rows, self.path, "overwrite", True, metrics)
 
-    def empty_partition(self, spark: SparkSession, partition: Partition) -> None:
-        """Replace a partition with no rows, which `replace_partitions` has no way to express."""
-        if files.exists(spark, folder := self._folder(partition)):
-            no_rows(spark, self.schema).drop(*self.partition_by).write.mode("overwrite").parquet(folder)
-
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite the partitions that ``changes`` touch as ``combine`` of their stored rows and the changes.
-
-        ``combine`` keeps the best version of each row. So a merge that was cut short can simply be repeated.
-        """
-        with cached(changes):
-            if touched := self.partitions_of(changes):
-                stored = self.read_versions(changes.sparkSession, touched).selectExpr(*changes.columns)
-                self.replace_partitions(self.clustered(combine(stored.union(changes))))
-
     def append(self, rows: DataFrame) -> dict:
         """Add rows."""
         return self._write(rows, self.path, "append", False, {})
@@ -104,17 +75,9 @@ class Table:
         return self._write(rows, f"{self.path}/batch_id={batch_id}", "overwrite", False, {})
 
     def _folder(self, partition: Partition) -> str:
-        values = [_NULL_FOLDER if value is None else value for value in partition]
+        values = [NULL_FOLDER if value is None else value for value in partition]
         return "/".join([self.path, *[f"{name}={value}" for name, value in zip(self.partition_by, values)]])
 
-    def _read(self, spark: SparkSession, folders: list[str]) -> DataFrame:
-        if not folders:
-            return no_rows(spark, self.schema)
-        reader = spark.read.schema(self.schema)
-        if self.partition_by:
-            reader = reader.option("basePath", self.path)
-        return reader.parquet(*folders).selectExpr(*self.schema.names)
-
     def _write(self, rows: DataFrame, path: str, mode: str, keep_other_partitions: bool, metrics: dict) -> dict:
         """Metrics are taken in the stage that writes, where a retried task still counts only once."""
         observation = Observation()

@@ -24,6 +24,7 @@ SHARED_TABLES = (
     "airport_performance",
     "monthly_trends",
     "delay_reasons",
+    "key_figures",
 )
 
 
@@ -33,11 +34,17 @@ def specification(package: str, name: str) -> str:
 
 
 def with_shared_tables(statement: str) -> str:
-    """Put the definitions of the `SHARED_TABLES` that a statement relies on in front of it."""
+    """Put the definitions of the `SHARED_TABLES` that a statement relies on in front of it.
+
+    A comment such as ``-- With merged in place of cleaned in enriched.`` changes the input of one of them.
+    """
     definitions = []
     for table in reversed(SHARED_TABLES):
         if re.search(rf"\b(FROM|JOIN) {table}\b", "\n".join([statement, *definitions])):
-            definitions.insert(0, f"{table} AS MATERIALIZED (\n{_read('operators', table)})")
+            definition = _read("operators", table)
+            for new, old in re.findall(rf"-- With (\w+) in place of (\w+) in {table}\.", statement):
+                definition = definition.replace(f"FROM {old}", f"FROM {new}")
+            definitions.insert(0, f"{table} AS MATERIALIZED (\n{definition})")
     return f"WITH {', '.join(definitions)}\nSELECT * FROM (\n{statement})" if definitions else statement
 
 

@@ -5,11 +5,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType
 
 from airside.functions.numbers import or_zero
 from airside.models.delay_risk import DelayRiskModel
+from airside.operators.skew import look_up
 from airside.schema import INT, LONG, NUMBER, POSITION, TEXT, TOPIC_POSITION, columns
 from airside.session import cached
+from airside.sources.scratch import steps
 from airside.sources.tables import Table
 from airside.streaming.job import EventJob
 from airside.streaming.progress import Progress
@@ -31,7 +34,9 @@ class HistoryComparison(EventJob):
 
     @property
     def _history(self) -> Table:
-        return Table(f"{self.folder}/history", columns(_SERVICE, minute=LONG, flights=LONG, minutes=NUMBER))
+        distribution = ArrayType(columns(minute=LONG, share=NUMBER))
+        figures = columns(history_flights=LONG, history_avg_delay=NUMBER, distribution=distribution)
+        return Table(f"{self.folder}/history", columns(columns(service=_SERVICE), figures))
 
     @property
     def _compared(self) -> Table:
@@ -40,36 +45,41 @@ class HistoryComparison(EventJob):
         return Table(f"{self.folder}/compared", columns(event, figures))
 
     def learn(self, flights: DataFrame, airlines: DataFrame) -> None:
-        """Store the delays as a histogram by whole minute, which is exact for comparing with whole minutes."""
+        """Store one row per service, with the ``share`` of its flights up to each whole ``minute`` of delay.
+
+        Whole minutes are exact here, because the events' delays are whole too.
+        """
+        service = Window.partitionBy("service")
+        share = F.sum("flights").over(service.orderBy("minute")) / F.sum("flights").over(service)
         self._history.overwrite(
             as_services(flights, airlines)
             .dropna(subset="airline")
-            .groupBy(*_SERVICE.names, F.floor("arrdelayminutes").alias("minute"))
+            .groupBy(F.struct(*_SERVICE.names).alias("service"), F.floor("arrdelayminutes").alias("minute"))
             .agg(F.count("*").alias("flights"), F.sum("arrdelayminutes").alias("minutes"))
+            .withColumn("share", share)
+            .groupBy("service")
+            .agg(
+                F.sum("flights").alias("history_flights"),
+                (F.sum("minutes") / F.sum("flights")).alias("history_avg_delay"),
+                F.collect_list(F.struct("minute", "share")).alias("distribution"),
+            )
         )
 
     def start(self, events: DataFrame, progress: Progress) -> StreamingQuery:
-        needed = events.select(*POSITION, "flight_id", "delay_minutes", *_SERVICE.names)
-        return progress.for_each_batch(needed, self._compare)
+        question = F.struct(F.struct(*_SERVICE.names).alias("service"), "delay_minutes").alias("question")
+        return progress.for_each_batch(events.select(*POSITION, "flight_id", "delay_minutes", question), self._compare)
 
     def _compare(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.withColumn("question", F.struct(*_SERVICE.names, "delay_minutes"))) as events:
-            answers = self._answer(events.select("question").distinct())
-            self._compared.append_batch(events.join(answers, "question"), batch_id)
-
-    def _answer(self, questions: DataFrame) -> DataFrame:
-        """Sort a batch's distinct delays into the histogram, so that each event joins just one answer."""
-        asked = questions.selectExpr("*", "question.*", "question.delay_minutes AS minute")
-        service = Window.partitionBy(*_SERVICE.names)
-        # Within a minute the question comes first, because its flights are null.
-        shorter = service.orderBy("minute", "flights").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        flights, below = F.sum("flights").over(service), or_zero(F.sum("flights").over(shorter))
-        return asked.unionByName(self._history.read(questions.sparkSession), allowMissingColumns=True).select(
-            "question",
-            or_zero(flights).alias("history_flights"),
-            (F.sum("minutes").over(service) / flights).alias("history_avg_delay"),
-            F.when(F.col("minute").isNotNull(), below / flights).alias("history_share_below"),
-        )
+        """Look each distinct service and delay up in the history once, and hand that answer to all its events."""
+        shorter = F.filter("distribution", lambda step: step["minute"] < F.col("delay_minutes"))
+        share_below = F.when(F.col("delay_minutes").isNotNull(), or_zero(F.array_max(shorter["share"])))
+        with cached(batch) as events, steps() as store:
+            questions = store(events.select("question").distinct().select("question", "question.*"))
+            answers = look_up(self._history.read(batch.sparkSession), questions, "service", "service").select(
+                "question", "history_flights", "history_avg_delay", share_below.alias("history_share_below")
+            )
+            compared = look_up(events, store(answers), "question", F.struct(*POSITION), "left")
+            self._compared.append_batch(compared.fillna({"history_flights": 0}), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._compared.read_or_empty(spark)

@@ -1,72 +1,42 @@
 """Where a stream job records its progress, and how it runs."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import timedelta
-from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from airside.operators.events import TIME_TOLERANCE
 from airside.session import temporary_settings
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
-# Storing a batch relies on Spark to even out its tasks, which it doesn't do by itself after state or under a cache.
+# Storing a batch relies on Spark to even out its tasks, which it doesn't do by itself under a cache.
 _ADAPTIVE = {"spark.sql.adaptive.enabled": "true", "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
-# A job copies the session's settings as it starts, so jobs take turns in changing them for that moment.
-_STARTING = Lock()
-
 
 @dataclass(frozen=True)
 class Progress:
     """A durable ``checkpoint`` folder, which belongs to one job and its tables for as long as they exist.
 
     With an ``interval`` such as ``"10 seconds"`` the job runs until it is stopped; without one it ends when the
-    input is used up. ``partition_lag`` is how far reading one topic partition may fall behind reading another.
-    Every batch commits each of the ``state_partitions``, so by default there is just one per core. Their number
-    is fixed by the first start.
+    input is used up.
     """
 
     checkpoint: str
     interval: str | None = None
-    partition_lag: timedelta = timedelta(hours=1)
-    state_partitions: int | None = None
-
-    def with_watermark(self, timely: DataFrame, column: str) -> DataFrame:
-        """Let Spark drop the state that no timely event can change any more.
-
-        The newest event may be one tolerance ahead of the broker's clock and the next one a tolerance behind it.
-        """
-        delay = 2 * TIME_TOLERANCE + self.partition_lag
-        return timely.withWatermark(column, f"{delay.total_seconds()} seconds")
 
     def append_files(self, stream: DataFrame, folder: str) -> StreamingQuery:
         """Append a stream to Parquet files, of which Spark's own log shows readers only the committed ones."""
-        return self._start(stream.sparkSession, stream.writeStream.format("parquet").option("path", folder), {})
+        return self._start(stream.writeStream.format("parquet").option("path", folder))
 
-    def for_each_batch(
-        self,
-        stream: DataFrame,
-        store: Callable[[DataFrame, int], object],
-        output_mode: str = "append",
-        settings: Mapping[str, str] | None = None,
-    ) -> StreamingQuery:
+    def for_each_batch(self, stream: DataFrame, store: Callable[[DataFrame, int], object]) -> StreamingQuery:
         """Call ``store`` with every batch and its id. After a crash it gets the last batch again."""
-        spark = stream.sparkSession
-        while_storing = {**_ADAPTIVE, _SHUFFLE_PARTITIONS: spark.conf.get(_SHUFFLE_PARTITIONS)}
 
         def store_adaptively(batch: DataFrame, batch_id: int) -> None:
-            with temporary_settings(batch.sparkSession, while_storing):
+            # A batch belongs to the stream's own copy of the session, so no other query sees these settings.
+            with temporary_settings(batch.sparkSession, _ADAPTIVE):
                 store(batch, batch_id)
 
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(store_adaptively)
-        return self._start(spark, writer, settings or {})
+        return self._start(stream.writeStream.foreachBatch(store_adaptively))
 
-    def _start(self, spark: SparkSession, writer: DataStreamWriter, settings: Mapping[str, str]) -> StreamingQuery:
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        state_partitions = self.state_partitions or spark.sparkContext.defaultParallelism
-        with _STARTING, temporary_settings(spark, {_SHUFFLE_PARTITIONS: str(state_partitions), **settings}):
-            return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()

@@ -6,7 +6,7 @@ returns what the job has stored in the end.
 
 import logging
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,16 +14,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airside.dataset import Dataset
 from airside.operators.events import is_malformed, live_events, parse_events
-from airside.plans.batch import store_valid
+from airside.plans import audit, batch
 from airside.plans.compaction import compact_live_table
-from airside.plans.revisions import refresh_trends
 from airside.plans.warehouse import Warehouse
-from airside.schema import FLIGHT_KEY, LIVE_EVENT, MONTH
+from airside.schema import EVENT_FIELDS, FLIGHT_KEY, LIVE_EVENT, MONTH
 from airside.sources.database import session_database
 from airside.sources.replay import replay
 from airside.sources.scratch import scratch_folder
 from airside.sources.tables import Table
-from airside.streaming.flights import start_cleaning, start_trend_refresh
+from airside.streaming.dashboard import CHART_TABLES, DashboardTotals
+from airside.streaming.flights import start_cleaning, start_revision_run, start_trend_refresh
 from airside.streaming.history import DelayScoring, HistoryComparison
 from airside.streaming.ingest import quarantine_table, start_ingest
 from airside.streaming.job import EventJob
@@ -31,7 +31,7 @@ from airside.streaming.live_tables import DatabaseLiveTable, FileLiveTable, Live
 from airside.streaming.progress import Progress
 from airside.streaming.sequences import StatusChanges, WarnedCancellations
 from airside.streaming.sessions import DisruptionSessions
-from airside.streaming.totals import DashboardTotals, NoisyFlights
+from airside.streaming.totals import NoisyFlights
 from airside.streaming.upserts import DistinctEvents, StatusBoard
 from airside.streaming.windows import AirlineKpis, BusiestRoutes
 
@@ -148,12 +148,34 @@ def stream_clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly summary after a stream of revisions has kept it current."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(scratch_folder(spark, "warehouse"))
-    store_valid(data.table("flights_raw"), warehouse)
-    refresh_trends(spark, warehouse)
+    batch.store_valid(data.table("flights_raw"), warehouse)
     _replay(data.table("flight_revisions"), "delivered_at", partial(start_trend_refresh, warehouse=warehouse))
     return warehouse.current_trends.read(spark)
 
 
+def revision_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the five published summaries, after a load and a stream of revisions that has kept them current."""
+    data, database = Dataset(spark, data_dir), session_database(spark)
+    warehouse = Warehouse(scratch_folder(spark, "warehouse"))
+    batch.load(data.table("flights_raw"), warehouse, database)
+    start = partial(start_revision_run, warehouse=warehouse, database=database)
+    _replay(data.table("flight_revisions"), "delivered_at", start)
+    return audit.key_figures(audit.published_summaries(spark, database))
+
+
+def live_dashboard_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the four chart tables that the stream keeps current in the session's database."""
+    database = session_database(spark)
+    _run(spark, data_dir, DashboardTotals(scratch_folder(spark, "totals"), database))
+    ranks = {"feed_rank": "chart_rank", "route_rank": "chart_rank"}
+    charts = [
+        database.read(spark, table).withColumnsRenamed(ranks).withColumn("chart", F.lit(chart))
+        for chart, table in CHART_TABLES.items()
+    ]
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), charts)
+    return together.select("chart", "chart_rank", *EVENT_FIELDS, "events", "avg_delay_minutes", "share_pct")
+
+
 def _ingest(spark: SparkSession, data_dir: str, live: LiveTable) -> Table:
     records, quarantine = Dataset(spark, data_dir).records(), quarantine_table(scratch_folder(spark, "quarantine"))
     _replay(records, "broker_time", partial(start_ingest, live=live, quarantine=quarantine))

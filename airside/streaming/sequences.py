@@ -1,8 +1,9 @@
 """Patterns in the sequence of a flight's events, found in event-time order although messages arrive in any.
 
 Keyed stream state would pass all events of a stuck sender through one task, and a stream-to-stream join would
-pair each of them with all the others. So these jobs file events in a journal by period of event time, and
-recompute the periods that a batch can affect with operators that split hot flights.
+pair each of them with all the others. So these jobs file events in a journal by period of event time. A batch
+fetches the events of its own flights around its own times, examines them with operators that split hot flights, and
+stores only the findings that it changes.
 """
 
 from abc import abstractmethod
@@ -17,9 +18,11 @@ from pyspark.sql.types import StructType
 from airside.functions.calendar import period_number, seconds_between
 from airside.operators.events import is_timely
 from airside.operators.ordered import piece_of_position, with_position, with_previous
+from airside.operators.skew import look_up
 from airside.schema import (
     EVENT_FLIGHT,
     EVENT_FLIGHT_KEY,
+    FLAG,
     INSTANT,
     INT,
     LIVE_EVENT,
@@ -29,7 +32,8 @@ from airside.schema import (
     TOPIC_POSITION,
     columns,
 )
-from airside.session import cached
+from airside.sources.deltas import DeltaTable
+from airside.sources.scratch import steps
 from airside.sources.tables import Table
 from airside.streaming.job import EventJob
 from airside.streaming.progress import Progress
@@ -45,23 +49,26 @@ _SHARDS = 64
 _MIN_PERIOD = timedelta(hours=6)
 
 
-def status_changes(events: DataFrame, memory: timedelta) -> DataFrame:
-    """The events whose status differs from that of the flight's event before, if that is at most ``memory`` older.
+def _status_changes(events: DataFrame, memory: timedelta) -> DataFrame:
+    """Whether each event's status differs from that of the flight's event before, if that is at most ``memory`` older.
 
     Events are ordered by their ``position``, so even a flood of copies of one message is spread over many tasks.
     """
     before = F.col("previous")
     remembered = seconds_between(before["event_time"], F.col("event_time")) <= memory.total_seconds()
-    return (
-        with_previous(events, EVENT_FLIGHT_KEY, ["position"], piece_of_position(), ["status", "event_time"])
-        .where((F.col("status") != before["status"]) & remembered)
-        .withColumnRenamed("status", "new_status")
-        .withColumns({"old_status": before["status"], "previous_event_time": before["event_time"]})
-        .drop("previous")
+    carried = ["status", "event_time", "batch_id"]
+    return with_previous(events, EVENT_FLIGHT_KEY, ["position"], piece_of_position(), carried).withColumns(
+        {
+            "found": F.coalesce((F.col("status") != before["status"]) & remembered, F.lit(False)),
+            "evidence_batch": before["batch_id"],
+            "old_status": before["status"],
+            "new_status": F.col("status"),
+            "previous_event_time": before["event_time"],
+        }
     )
 
 
-def warned_cancellations(events: DataFrame, horizon: timedelta) -> DataFrame:
+def _warned_cancellations(events: DataFrame, horizon: timedelta) -> DataFrame:
     """The CANCELLED events with DELAYED events of their flight up to ``horizon`` before, and a summary of those.
 
     A flight's cancellations at one instant share one summary. They are salted into shards, and the summary is
@@ -74,10 +81,12 @@ def warned_cancellations(events: DataFrame, horizon: timedelta) -> DataFrame:
         F.count_if(delayed).alias("warnings"),
         F.min(F.when(delayed, F.col("event_time"))).alias("first_warning"),
         F.max(F.when(delayed, F.col("delay_minutes"))).alias("max_delay_minutes"),
+        F.max(F.when(delayed, F.col("batch_id"))).alias("evidence_batch"),
     )
     used_shards = F.filter(F.sequence(F.lit(0), F.lit(_SHARDS - 1)), lambda shard: F.getbit("shards", shard) == 1)
     summaries = _warnings_before(instants, horizon).withColumn("shard", F.explode(used_shards))
-    return salted.where(cancelled).join(summaries, [*_INSTANT, "shard"]).withColumn("cancelled_at", F.col("event_time"))
+    warned = salted.where(cancelled).join(summaries, [*_INSTANT, "shard"])
+    return warned.withColumns({"cancelled_at": F.col("event_time"), "found": F.lit(True)})
 
 
 def _warnings_before(instants: DataFrame, horizon: timedelta) -> DataFrame:
@@ -101,7 +110,7 @@ def _warnings_before(instants: DataFrame, horizon: timedelta) -> DataFrame:
         place(block + 1, _BACKWARDS, warns=True, asks=False),
     )
     so_far = Window.partitionBy(*EVENT_FLIGHT_KEY, "scan").orderBy("step")
-    summary = {"warnings": F.sum, "first_warning": F.min, "max_delay_minutes": F.max}
+    summary = {"warnings": F.sum, "first_warning": F.min, "max_delay_minutes": F.max, "evidence_batch": F.max}
     running = {name: combine(F.when(F.col("warns"), F.col(name))).over(so_far) for name, combine in summary.items()}
     return (
         instants.select("*", F.inline(places))
@@ -128,13 +137,16 @@ class _LookbackJob(EventJob):
     def _relevant(self, timely: DataFrame) -> DataFrame:
         """The events that take part."""
 
-    def _arrange(self, events: DataFrame) -> DataFrame:
-        """Prepare the events for `_find`. The result is computed once, however often it is read."""
-        return events
+    def _arrange(self, context: DataFrame) -> DataFrame:
+        """Prepare for `_find` the events around each flight's ``first_new`` and ``last_new`` event time."""
+        return context
 
     @abstractmethod
     def _find(self, events: DataFrame) -> DataFrame:
-        """The events about which there is a finding, with its columns added."""
+        """Add the columns of a finding, whether there is one as ``found``, and the last ``evidence_batch`` it rests on.
+
+        Events that have never had a finding may be left out.
+        """
 
     @property
     def _journal(self) -> Table:
@@ -142,8 +154,15 @@ class _LookbackJob(EventJob):
         return Table(f"{self.folder}/journal", schema, ("period", "batch_id"))
 
     @property
-    def _findings(self) -> Table:
-        return Table(f"{self.folder}/findings", columns(self._finding, period=LONG), ("period",))
+    def _findings(self) -> DeltaTable:
+        """An event that arrives late can take a finding back, which is stored as a row that is not ``found``."""
+        schema = columns(self._finding, found=FLAG, batch_id=LONG)
+
+        def latest(versions: DataFrame) -> DataFrame:
+            version = F.max_by(F.struct(*schema.names), "batch_id").alias("version")
+            return versions.groupBy(*POSITION).agg(version).select("version.*")
+
+        return DeltaTable(f"{self.folder}/findings", schema, POSITION, latest)
 
     def start(self, events: DataFrame, progress: Progress) -> StreamingQuery:
         period = period_number(F.col("event_time"), max(self.lookback, _MIN_PERIOD))
@@ -151,20 +170,23 @@ class _LookbackJob(EventJob):
         return progress.for_each_batch(relevant.withColumn("period", period), self._update)
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
-        spark, journal, findings = batch.sparkSession, self._journal, self._findings
-        filed = journal.clustered(batch.withColumn("batch_id", F.lit(batch_id).cast(LONG)))
-        arrived = set(journal.replace_partitions(filed, periods=F.collect_set("period"))["periods"])
-        affected = arrived | {period + 1 for period in arrived}
-        context = journal.read_partitions(spark, zip(affected | {period - 1 for period in arrived}))
-        with cached(self._arrange(context)) as events:
-            found = findings.clustered(self._find(events).where(F.col("period").isin(affected)))
-            refilled = set(findings.replace_partitions(found, periods=F.collect_set("period"))["periods"])
-        # An event that arrives late can take back a period's only finding.
-        for period in affected - refilled:
-            findings.empty_partition(spark, (period,))
+        spark, journal, this_batch = batch.sparkSession, self._journal, F.lit(batch_id).cast(LONG)
+        filed = journal.clustered(batch.withColumn("batch_id", this_batch))
+        arrived = journal.replace_partitions(filed, periods=F.collect_set("period"))["periods"]
+        new = journal.read_partitions(spark, [(period, batch_id) for period in arrived])
+        nearby = journal.read_partitions(spark, {(period + step,) for period in arrived for step in (-1, 0, 1)})
+
+        flight, time = F.struct(*EVENT_FLIGHT_KEY).alias("flight"), F.col("event_time")
+        distance = F.greatest(seconds_between(time, F.col("first_new")), seconds_between(F.col("last_new"), time))
+        with steps() as store:
+            spans = store(new.groupBy(flight).agg(F.min(time).alias("first_new"), F.max(time).alias("last_new")))
+            context = look_up(nearby.select("*", flight), spans, "flight", F.struct(*POSITION)).drop("flight")
+            events = store(self._arrange(context.where(distance <= self.lookback.total_seconds()))).rows
+            changed = F.when(F.col("batch_id") == batch_id, F.col("found")).otherwise(F.col("evidence_batch") == batch_id)
+            self._findings.add(self._find(events).where(changed).withColumn("batch_id", this_batch), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._findings.read_or_empty(spark).drop("period")
+        return self._findings.read(spark).where("found").select(*self._finding.names)
 
 
 @dataclass(frozen=True)
@@ -180,11 +202,16 @@ class StatusChanges(_LookbackJob):
     def _relevant(self, timely: DataFrame) -> DataFrame:
         return timely.dropna(subset=["flight_id", "status"])
 
-    def _arrange(self, events: DataFrame) -> DataFrame:
-        return with_position(events, _FLIGHT_ORDER)
+    def _arrange(self, context: DataFrame) -> DataFrame:
+        """Outside the span of a flight's new events only the nearest one on either side matters."""
+        event = F.struct(*_FLIGHT_ORDER, "status", "batch_id")
+        earlier, later = F.col("event_time") < F.col("first_new"), F.col("event_time") > F.col("last_new")
+        nearest = F.array_compact(F.array(F.max(F.when(earlier, event)), F.min(F.when(later, event)))).alias("nearest")
+        neighbours = context.where(earlier | later).groupBy(*EVENT_FLIGHT_KEY).agg(nearest).select(F.inline("nearest"))
+        return with_position(neighbours.union(context.where(~earlier & ~later).select(neighbours.columns)), _FLIGHT_ORDER)
 
     def _find(self, events: DataFrame) -> DataFrame:
-        return status_changes(events, self.lookback)
+        return _status_changes(events, self.lookback)
 
 
 @dataclass(frozen=True)
@@ -206,4 +233,4 @@ class WarnedCancellations(_LookbackJob):
         return timely.dropna(subset=EVENT_FLIGHT_KEY).where(F.col("status").isin("DELAYED", "CANCELLED"))
 
     def _find(self, events: DataFrame) -> DataFrame:
-        return warned_cancellations(events, self.lookback)
+        return _warned_cancellations(events, self.lookback)

@@ -1,15 +1,18 @@
-"""Episodes of disruption at airports, as session windows over the delay and cancellation messages."""
+"""Episodes of disruption at airports, as sessions of delay and cancellation messages."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from airside.functions.calendar import period_number, seconds_between, utc_date
 from airside.operators.events import is_timely
-from airside.schema import INSTANT, INT, LONG, TEXT, columns
-from airside.sources import files
-from airside.sources.tables import Table
+from airside.schema import DATE, INSTANT, INT, LONG, TEXT, columns
+from airside.sources.versioned import VersionedTable
 from airside.streaming.job import EventJob
 from airside.streaming.progress import Progress
 
@@ -17,55 +20,50 @@ _SESSION = columns(
     origin=TEXT, first_event=INSTANT, last_event=INSTANT, events=LONG, cancelled_events=LONG, max_delay_minutes=INT
 )
 
-# The state holds the grouping columns and then the aggregates, in the order in which `start` lists them.
-_OPEN_SESSION = columns(columns(span=columns(start=INSTANT, end=INSTANT)), _SESSION)
-
-# Each task merges its events into partial sessions, so a hub sends few rows to the one task that holds its state.
-_MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-
 
 @dataclass(frozen=True)
 class DisruptionSessions(EventJob):
     """Per origin, the runs of timely DELAYED and CANCELLED events that are at most ``gap`` apart.
 
-    A session is stored for good once no timely event can extend it or bridge it to the next. Until then it lives
-    in the stream's checkpointed state, and `read` takes it from there.
+    No session ever closes, so an event can bridge two however far behind its topic partition is read. Sessions are
+    stored cut at midnight, which lets a batch merge with its own days only, and `read` joins them up again.
     """
 
-    gap: str = "30 minutes"
-
-    @property
-    def _closed(self) -> Table:
-        return Table(f"{self.folder}/closed", _SESSION)
+    gap: timedelta = timedelta(minutes=30)
 
     @property
-    def _checkpoint_note(self) -> str:
-        return f"{self.folder}/checkpoint.txt"
+    def _sessions(self) -> VersionedTable:
+        return VersionedTable(self.folder, columns(_SESSION, day=DATE), ("day",))
 
     def start(self, events: DataFrame, progress: Progress) -> StreamingQuery:
         disruptions = events.where(is_timely() & F.col("status").isin("DELAYED", "CANCELLED")).dropna(subset="origin")
-        sessions = (
-            progress.with_watermark(disruptions, "event_time")
-            .groupBy(F.session_window("event_time", self.gap), "origin")
-            .agg(
-                F.min("event_time").alias("first_event"),
-                F.max("event_time").alias("last_event"),
-                F.count("*").alias("events"),
-                F.count_if(F.col("status") == "CANCELLED").alias("cancelled_events"),
-                F.max("delay_minutes").alias("max_delay_minutes"),
-            )
-        )
-        files.write_text(events.sparkSession, self._checkpoint_note, progress.checkpoint)
-        return progress.for_each_batch(sessions, self._closed.append_batch, settings=_MERGE_BEFORE_SHUFFLE)
+        return progress.for_each_batch(disruptions, self._extend)
+
+    def _extend(self, batch: DataFrame, batch_id: int) -> None:
+        """Events within one period as long as the gap belong together, so a hub's collapse before any shuffle."""
+        singles = batch.selectExpr(
+            "origin", "event_time", "event_time", "1L", "CAST(status = 'CANCELLED' AS LONG)", "delay_minutes"
+        ).toDF(*_SESSION.names)
+        time = F.col("first_event")
+        periods = singles.groupBy("origin", utc_date(time).alias("day"), period_number(time, self.gap).alias("period"))
+        self._sessions.merge(_combined(periods).drop("period"), partial(self._joined, ["origin", "day"]), batch_id)
+
+    def _joined(self, keys: Sequence[str], parts: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy(*keys).orderBy("first_event")
+        reached = F.max("last_event").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        marked = parts.withColumn("opens", seconds_between(reached, F.col("first_event")) > self.gap.total_seconds())
+        numbered = marked.withColumn("session", F.count_if("opens").over(in_order))
+        return _combined(numbered.groupBy(*keys, "session")).drop("session")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        checkpoint = files.read_text(spark, self._checkpoint_note)
-        finished = [int(name) for name in files.names_in(spark, f"{checkpoint}/commits") if name.isdigit()]
-        last_batch = max(finished, default=-1)
-        # Both parts are taken as of the same batch, so a session that is closing right now appears once.
-        closed = Table(self._closed.path, columns(_SESSION, batch_id=LONG)).read_or_empty(spark)
-        closed = closed.where(F.col("batch_id") <= last_batch).drop("batch_id")
-        if not finished:
-            return closed
-        state = spark.read.load(checkpoint, format="statestore", batchId=last_batch)
-        return closed.union(state.select(F.col("value").cast(_OPEN_SESSION)).select("value.*").drop("span"))
+        return self._joined(["origin"], self._sessions.read_or_empty(spark))
+
+
+def _combined(parts: GroupedData) -> DataFrame:
+    return parts.agg(
+        F.min("first_event").alias("first_event"),
+        F.max("last_event").alias("last_event"),
+        F.sum("events").alias("events"),
+        F.sum("cancelled_events").alias("cancelled_events"),
+        F.max("max_delay_minutes").alias("max_delay_minutes"),
+    )

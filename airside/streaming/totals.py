@@ -1,45 +1,17 @@
-"""Running totals over the whole stream, in state that doesn't grow with the number of events."""
+"""Approximate counts over the whole stream, in state that doesn't grow with the number of events."""
 
 from dataclasses import dataclass
-from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airside.functions.numbers import or_zero
-from airside.schema import LONG, NUMBER, TEXT, columns
+from airside.schema import LONG, TEXT, columns
 from airside.sources.tables import Table
 from airside.streaming.job import EventJob
 from airside.streaming.progress import Progress
 
-# Each chart with the fields that it groups by.
-_CHARTS = {"airline": ["airline"], "route": ["origin", "destination"], "status": ["status"]}
-
-
-@dataclass(frozen=True)
-class DashboardTotals(EventJob):
-    """Events and their mean delay per airline, per route and per status, for charts that never scan the live table."""
-
-    @property
-    def _totals(self) -> Table:
-        groups = columns(chart=TEXT, airline=TEXT, origin=TEXT, destination=TEXT, status=TEXT)
-        return Table(self.folder, columns(groups, events=LONG, avg_delay_minutes=NUMBER), ("chart",))
-
-    def start(self, events: DataFrame, progress: Progress) -> StreamingQuery:
-        chart = F.coalesce(*[F.when(F.grouping(keys[0]) == 0, name) for name, keys in _CHARTS.items()])
-        totals = (
-            events.groupingSets(list(_CHARTS.values()), *chain(*_CHARTS.values()))
-            .agg(chart.alias("chart"), F.count("*").alias("events"), F.avg("delay_minutes").alias("avg_delay_minutes"))
-            .where((F.col("chart") != "route") | (F.col("origin").isNotNull() & F.col("destination").isNotNull()))
-        )
-        return progress.for_each_batch(
-            totals, lambda batch, _: self._totals.replace_partitions(self._totals.clustered(batch)), "complete"
-        )
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        return self._totals.read_or_empty(spark)
-
 
 @dataclass(frozen=True)
 class NoisyFlights(EventJob):

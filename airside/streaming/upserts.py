@@ -1,44 +1,44 @@
-"""Jobs whose stored table is their only state. No event is too late for them, and a replay changes nothing."""
+"""Jobs that keep one row per flight or per event. No event is too late for them, and a batch writes only its own."""
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airside.functions.calendar import utc_date
-from airside.schema import DATE, EVENT, EVENT_FIELDS, EVENT_FLIGHT_KEY, INSTANT, INT, POSITION, TOPIC_POSITION, columns
-from airside.session import cached
-from airside.sources.tables import Table
+from airside.operators.skew import possibly_among
+from airside.schema import EVENT, EVENT_FIELDS, EVENT_FLIGHT_KEY, INSTANT, POSITION, TOPIC_POSITION, columns
+from airside.sources.deltas import DeltaTable
+from airside.sources.scratch import steps
 from airside.streaming.job import EventJob
 from airside.streaming.progress import Progress
 
+# A batch's event times are covered by this many spans. More would skip a little more, at the price of a longer filter.
+_TIME_SPANS = 16
 
-@dataclass(frozen=True)
-class StatusBoard(EventJob):
-    """The latest event of every flight. A batch rewrites only the ``buckets`` that its flights hash to.
+_MICROSECONDS_PER_HOUR = 3_600_000_000
 
-    The number of buckets must stay the same for the life of a board.
-    """
 
-    buckets: int = 8
+@dataclass(frozen=True)
+class StatusBoard(EventJob):
+    """The latest event of every flight. A batch adds its own winners, and the overall ones are picked on reading."""
 
     @property
-    def _board(self) -> Table:
-        return Table(self.folder, columns(EVENT, TOPIC_POSITION, broker_time=INSTANT, bucket=INT), ("bucket",))
+    def _board(self) -> DeltaTable:
+        return DeltaTable(self.folder, columns(EVENT, TOPIC_POSITION, broker_time=INSTANT), ("flight_id",), self._latest)
 
     def start(self, events: DataFrame, progress: Progress) -> StreamingQuery:
-        placed = events.dropna(subset=["flight_id", "event_time"])
-        placed = placed.withColumn("bucket", F.pmod(F.xxhash64(*EVENT_FLIGHT_KEY), F.lit(self.buckets)).cast(INT))
-        return progress.for_each_batch(placed, lambda batch, _: self._board.merge(batch, self._latest))
+        return progress.for_each_batch(events.dropna(subset=["flight_id", "event_time"]), self._board.add)
 
     @staticmethod
     def _latest(events: DataFrame) -> DataFrame:
         latest = F.max(F.struct("event_time", "broker_time", *POSITION, "status", "delay_minutes")).alias("latest")
-        return events.groupBy(*EVENT_FLIGHT_KEY, "bucket").agg(latest).select("*", "latest.*").drop("latest")
+        return events.groupBy(*EVENT_FLIGHT_KEY).agg(latest).select(*EVENT_FLIGHT_KEY, "latest.*")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._board.read_or_empty(spark).drop("broker_time", "bucket")
+        return self._board.read(spark).select(*EVENT_FIELDS, *POSITION)
 
 
 @dataclass(frozen=True)
@@ -46,22 +46,41 @@ class DistinctEvents(EventJob):
     """Every event once, however far apart its copies arrive.
 
     Remembering all events in stream state would grow without end. But copies share their event time, so a batch
-    only needs comparing with the days of the table that it touches.
+    reads only the stored events around its own times, and shuffles only those that a Bloom filter of it lets through.
     """
 
     @property
-    def _events(self) -> Table:
-        return Table(self.folder, columns(EVENT, day=DATE), ("day",))
+    def _events(self) -> DeltaTable:
+        return DeltaTable(self.folder, EVENT, ("event_time",))
 
     def start(self, events: DataFrame, progress: Progress) -> StreamingQuery:
-        by_day = events.select(*EVENT_FIELDS, utc_date(F.col("event_time")).alias("day"))
-        return progress.for_each_batch(by_day, lambda batch, _: self._append_unseen(batch))
+        return progress.for_each_batch(events.select(F.struct(*EVENT_FIELDS).alias("event")), self._append_unseen)
 
-    def _append_unseen(self, batch: DataFrame) -> None:
-        with cached(batch.distinct()) as arrived:
-            seen = self._events.read_partitions(batch.sparkSession, self._events.partitions_of(arrived))
-            same_event = [arrived[name].eqNullSafe(seen[name]) for name in EVENT_FIELDS]
-            self._events.append(self._events.clustered(arrived.join(seen, same_event, "left_anti")))
+    def _append_unseen(self, batch: DataFrame, batch_id: int) -> None:
+        with steps() as store:
+            arrived = store(batch.distinct(), untimed=F.count_if(F.isnull("event.event_time")))
+            untimed = F.isnull("event_time") & bool(arrived.metrics["untimed"])
+            near = self.read(batch.sparkSession).where(reduce(or_, _time_spans(arrived.rows.select("event.*")), untimed))
+            seen = near.select(F.struct(*EVENT_FIELDS).alias("event")).where(possibly_among(arrived, "event"))
+            self._events.add(arrived.rows.join(seen, "event", "left_anti").select("event.*"), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._events.read_or_empty(spark).drop("day")
+        return self._events.read(spark)
+
+
+def _time_spans(events: DataFrame) -> list[Column]:
+    """Ranges of ``event_time`` that hold all of the events, and leave out the widest gaps between them."""
+    hours = (
+        events.select(F.unix_micros("event_time").alias("time"))
+        .dropna()
+        .groupBy(F.floor(F.col("time") / _MICROSECONDS_PER_HOUR))
+        .agg(F.min("time").alias("first"), F.max("time").alias("last"))
+    )
+    in_order = Window.orderBy("first")
+    gaps = hours.select("first", F.lag("last").over(in_order).alias("before"), F.max("last").over(Window.partitionBy()))
+    widest = sorted(gaps.orderBy((F.col("first") - F.col("before")).desc_nulls_first()).take(_TIME_SPANS))
+    ends = [before for _, before, _ in widest[1:]] + [latest for _, _, latest in widest[-1:]]
+    return [
+        F.col("event_time").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+        for (first, _, _), last in zip(widest, ends)
+    ]

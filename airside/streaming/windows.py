@@ -1,21 +1,24 @@
-"""Figures per window of event time. They count timely events only, so a watermark can bound their state."""
+"""Figures per window of event time.
+
+One topic partition can be read days behind another, and a watermark would then drop its events although they were
+timely. So no window ever closes: each batch's partial sums are added to the stored windows of the days it touches.
+"""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airside.functions.calendar import utc_date
 from airside.operators.events import is_timely
 from airside.schema import DATE, INSTANT, INT, LONG, NUMBER, TEXT, columns
-from airside.sources.tables import Table
+from airside.sources.versioned import VersionedTable
 from airside.streaming.job import EventJob
 from airside.streaming.progress import Progress
 
-# A batch without data would change no window, and old state can wait for the next one with data.
-_NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+_COUNTS = ("events", "delayed_events", "cancelled_events")
+_SUMS = (*_COUNTS, "delay_sum", "delays_known", "set_aside")
 
 
 @dataclass(frozen=True)
@@ -28,36 +31,40 @@ class AirlineKpis(EventJob):
     length: str = "5 minutes"
 
     @property
-    def _figures(self) -> Table:
-        counts = columns(events=LONG, delayed_events=LONG, cancelled_events=LONG, avg_delay_minutes=NUMBER)
-        schema = columns(columns(window_start=INSTANT, airline=TEXT), counts, set_aside=LONG, day=DATE)
-        return Table(self.folder, schema, ("day",))
+    def _figures(self) -> VersionedTable:
+        sums = dict.fromkeys(_SUMS, LONG)
+        schema = columns(window_start=INSTANT, airline=TEXT, **sums, avg_delay_minutes=NUMBER, day=DATE)
+        return VersionedTable(self.folder, schema, ("day",))
 
     def start(self, events: DataFrame, progress: Progress) -> StreamingQuery:
+        return progress.for_each_batch(events.withColumn("timely", is_timely()), self._count)
+
+    def _count(self, batch: DataFrame, batch_id: int) -> None:
         timely, status = F.col("timely"), F.col("status")
-        placed = events.withColumn("timely", is_timely())
-        placed = placed.withColumn("counted_at", F.when(timely, F.col("event_time")).otherwise(F.col("broker_time")))
-        figures = (
-            progress.with_watermark(placed, "counted_at")
-            .groupBy(F.window("counted_at", self.length), "airline")
+        delay = F.when(timely, F.col("delay_minutes"))
+        placed = batch.withColumn("counted_at", F.when(timely, F.col("event_time")).otherwise(F.col("broker_time")))
+        sums = (
+            _with_window(placed, F.window("counted_at", self.length))
+            .groupBy("day", "window_start", "airline")
             .agg(
                 F.count_if(timely).alias("events"),
                 F.count_if(timely & (status == "DELAYED")).alias("delayed_events"),
                 F.count_if(timely & (status == "CANCELLED")).alias("cancelled_events"),
-                F.avg(F.when(timely, F.col("delay_minutes"))).alias("avg_delay_minutes"),
+                F.sum(delay).alias("delay_sum"),
+                F.count(delay).alias("delays_known"),
                 F.count_if(~timely).alias("set_aside"),
             )
         )
-        return _keep_current(figures, self._figures, self._newest, progress)
+        self._figures.merge(sums, self._added_up, batch_id)
 
     @staticmethod
-    def _newest(versions: DataFrame) -> DataFrame:
-        """Counts only grow, so of a stored and an updated row the one with more events is the newer."""
-        newest_first = Window.partitionBy("window_start", "airline").orderBy(F.desc("events"), F.desc("set_aside"))
-        return versions.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") == 1)
+    def _added_up(sums: DataFrame) -> DataFrame:
+        totals = sums.groupBy("day", "window_start", "airline").agg(*[F.sum(name).alias(name) for name in _SUMS])
+        return totals.withColumn("avg_delay_minutes", F.try_divide("delay_sum", "delays_known"))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._figures.read_or_empty(spark).where(F.col("events") > 0).drop("set_aside", "day")
+        figures = self._figures.read_or_empty(spark).where(F.col("events") > 0)
+        return figures.select("window_start", "airline", *_COUNTS, "avg_delay_minutes")
 
     def events_set_aside(self, spark: SparkSession) -> int:
         """How many events were too late, too early or without a time."""
@@ -73,36 +80,33 @@ class BusiestRoutes(EventJob):
     size: int = 10
 
     @property
-    def _ranking(self) -> Table:
+    def _ranking(self) -> VersionedTable:
+        """All routes are kept, as a later batch can lift any of them. The leaders come first in the files."""
         schema = columns(window_start=INSTANT, route_rank=INT, origin=TEXT, destination=TEXT, events=LONG, day=DATE)
-        return Table(self.folder, schema, ("day",))
+        return VersionedTable(self.folder, schema, ("day",), sort_by=("route_rank",))
 
     def start(self, events: DataFrame, progress: Progress) -> StreamingQuery:
-        counts = (
-            progress.with_watermark(events.where(is_timely()).dropna(subset=["origin", "destination"]), "event_time")
-            .groupBy(F.window("event_time", self.length, self.slide), "origin", "destination")
-            .agg(F.count("*").alias("events"))
-        )
-        return _keep_current(counts, self._ranking, self._rerank, progress)
+        return progress.for_each_batch(events.where(is_timely()).dropna(subset=["origin", "destination"]), self._count)
 
-    def _rerank(self, leaders_and_updates: DataFrame) -> DataFrame:
-        """Counts only grow, so a route that neither led before nor changed in this batch cannot lead now."""
+    def _count(self, batch: DataFrame, batch_id: int) -> None:
+        windowed = _with_window(batch, F.window("event_time", self.length, self.slide))
+        counts = windowed.groupBy("day", "window_start", "origin", "destination").agg(F.count("*").alias("events"))
+        self._ranking.merge(counts, self._ranked, batch_id)
+
+    @staticmethod
+    def _ranked(counts: DataFrame) -> DataFrame:
         busiest_first = Window.partitionBy("window_start").orderBy(F.desc("events"), "origin", "destination")
         return (
-            leaders_and_updates.groupBy("day", "window_start", "origin", "destination")
-            .agg(F.max("events").alias("events"))
+            counts.groupBy("day", "window_start", "origin", "destination")
+            .agg(F.sum("events").alias("events"))
             .withColumn("route_rank", F.row_number().over(busiest_first))
-            .where(F.col("route_rank") <= self.size)
         )
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._ranking.read_or_empty(spark).drop("day")
+        return self._ranking.read_or_empty(spark).where(F.col("route_rank") <= self.size).drop("day")
 
 
-def _keep_current(
-    windowed: DataFrame, table: Table, combine: Callable[[DataFrame], DataFrame], progress: Progress
-) -> StreamingQuery:
-    """Merge the windows that each batch changes into the days of ``table`` on which they start."""
+def _with_window(events: DataFrame, window: Column) -> DataFrame:
+    """One row for each window that an event lies in, with its ``window_start`` and the ``day`` of that."""
     start = F.col("window.start")
-    by_day = windowed.withColumns({"window_start": start, "day": utc_date(start)}).drop("window")
-    return progress.for_each_batch(by_day, lambda changed, _: table.merge(changed, combine), "update", _NO_IDLE_BATCHES)
+    return events.withColumn("window", window).withColumns({"window_start": start, "day": utc_date(start)})

@@ -4,6 +4,8 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from airside.dataset import Dataset
 from airside.operators.cleaning import clean
@@ -12,6 +14,7 @@ from airside.plans.stages import Retry, read_attempts, run_stages
 from airside.plans.warehouse import Warehouse
 from airside.sources.csv_files import InputError
 from airside.sources.database import Database
+from airside.sources.manifest import UnfinishedTableError
 from tests.builders import frame, report, revision
 from tests.comparison import rows_of
 
@@ -58,7 +61,7 @@ def test_missing_input_stops_the_run_before_any_table_is_written(spark, tmp_path
 
 def test_reports_on_a_warehouse_read_its_enriched_table(spark, warehouse):
     batch.store_valid(frame(spark, "flights_raw", [report(arrdelayminutes="20")] * 2), warehouse)
-    batch.store_enriched(warehouse.cleaned.read(spark), warehouse)
+    batch.update_enriched(spark, warehouse)
     assert rows_of(Dataset(spark, warehouse.base).flights().select("routeid", "isdelayed")) == [("AAA-BBB", True)]
 
 
@@ -124,15 +127,39 @@ def test_the_latest_valid_revision_wins_in_any_order(spark, warehouse):
 
 def test_months_without_revisions_keep_their_files(spark, warehouse):
     def files_of(month: int) -> dict[Path, int]:
-        return {path: path.stat().st_mtime_ns for path in Path(warehouse.base).glob(f"*/year=*/month={month}/part-*")}
+        return {path: path.stat().st_mtime_ns for path in Path(warehouse.base).glob(f"*/year=*/month={month}/*/part-*")}
 
     batch.store_valid(frame(spark, "flights_raw", LOADED), warehouse)
-    batch.store_enriched(warehouse.cleaned.read(spark), warehouse)
+    batch.update_enriched(spark, warehouse)
     march, april = files_of(3), files_of(4)
     months = revisions.merge_revisions(frame(spark, "flight_revisions", LATER_DELIVERY), warehouse).months
-    revisions.reload_months(spark, warehouse, months)
+    batch.update_enriched(spark, warehouse)
 
-    assert months == [(2024, 3)]
+    assert months == ["year=2024/month=3"]
     assert files_of(4) == april and len(april) == 2
-    assert files_of(3).keys().isdisjoint(march)
+    in_use = warehouse.cleaned.read(spark).inputFiles() + warehouse.enriched.read(spark).inputFiles()
+    assert len(march) == 2 and march.keys().isdisjoint(Path(uri.removeprefix("file://")) for uri in in_use)
     assert rows_of(warehouse.enriched.read(spark).select("month", "tail_number")) == [(3, None), (3, "OLD"), (4, None)]
+
+
+def test_a_merge_whose_quarantine_fails_changes_no_flight(spark, warehouse):
+    batch.store_valid(frame(spark, "flights_raw", LOADED), warehouse)
+    earlier = rows_of(warehouse.cleaned.read(spark))
+    Path(warehouse.rejected_revisions.path).write_text("A file where the folder should be, made up for the test.")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        revisions.merge_revisions(frame(spark, "flight_revisions", LATER_DELIVERY), warehouse)
+    assert rows_of(warehouse.cleaned.read(spark)) == earlier
+
+
+def test_reports_refuse_an_enriched_table_that_was_never_finished(spark, warehouse):
+    Path(warehouse.enriched.path).mkdir(parents=True)
+    with pytest.raises(UnfinishedTableError):
+        Dataset(spark, warehouse.base).flights()
+
+
+def test_the_input_check_reports_files_that_are_skipped(spark, tmp_path, warehouse, caplog):
+    for name in ("a.csv", "_b.csv", "sub/.c.csv", "sub/d.csv", "_SUCCESS"):
+        (tmp_path / "input" / name).parent.mkdir(exist_ok=True)
+        (tmp_path / "input" / name).write_text(FILES["2023.csv"])
+    assert batch.check_input(spark, str(tmp_path / "input"), warehouse) == {"skipped_files": 2}
+    assert "_b.csv" in caplog.text and "sub/.c.csv" in caplog.text

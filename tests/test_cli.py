@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from airside import cli
+from airside.plans.warehouse import Warehouse
 from airside.session import temporary_settings
 from airside.sources.database import Database
 from tests.builders import arrow_table, event, record, report, revision, write_dataset
@@ -92,3 +93,41 @@ def test_a_stream_job_learns_its_history_and_prints_its_result(tmp_path, topic,
 def test_the_live_table_needs_a_place(airside):
     with pytest.raises(SystemExit, match="--live-folder or --jdbc-url"):
         airside("chart live_feed")
+
+
+def test_followed_revisions_leave_every_table_as_a_rebuild_would(spark, tmp_path, airside):
+    for folder in ("input", "landing"):
+        (tmp_path / folder).mkdir()
+    lines = [",".join(report(flightdate=f"2024-0{month}-04").values()) for month in (3, 4, 5)]
+    (tmp_path / "input" / "spring.csv").write_text("\n".join([",".join(report()), *lines]))
+    pq.write_table(arrow_table("flight_revisions", [revision(1, 0, arrdelayminutes="45")]), tmp_path / "landing" / "a.parquet")
+    database = Database.in_process(spark)
+    expected = [(2024, 3, "Spring", 1, 1, 0, 45.0, None, 100.0)]
+    expected += [(2024, month, "Spring", 1, 0, 0, None, None, 0.0) for month in (4, 5)]
+
+    airside("batch ~/input ~/warehouse")
+    for command in ("follow flight_revisions ~/landing ~/warehouse --checkpoint ~/checkpoint", "summarize ~/warehouse"):
+        airside(f"{command} --jdbc-url {database.url}")
+        assert rows_of(Warehouse(str(tmp_path / "warehouse")).current_trends.read(spark)) == expected
+        assert rows_of(database.read(spark, "agg_monthly_trends")) == expected
+
+
+def test_follow_csv_files_and_withdraw_one(spark, tmp_path, airside):
+    (tmp_path / "input").mkdir()
+    (tmp_path / "input" / "good.csv").write_text("FlightDate,Origin,Dest\n2024-03-04,AAA,BBB\n")
+    (tmp_path / "input" / "bad.csv").write_text("Origin,Dest,FlightDate\nXXX,BBB,2024-03-04\n")
+    database = Database.in_process(spark)
+    airside(f"follow flight_files ~/input ~/warehouse --checkpoint ~/checkpoint --jdbc-url {database.url}")
+    assert database.read(spark, "agg_route_performance").count() == 2
+    with pytest.raises(SystemExit, match="no reports of a file"):
+        airside("withdraw misspelt.csv ~/input ~/warehouse")
+    airside(f"withdraw bad.csv ~/input ~/warehouse --jdbc-url {database.url}")
+    assert rows_of(database.read(spark, "agg_route_performance").select("routeid")) == [("AAA-BBB",)]
+
+
+def test_dashboard_and_retention(spark, topic, airside):
+    database = Database.in_process(spark)
+    airside(f"dashboard ~/totals --records ~/topic --checkpoint ~/checkpoint --jdbc-url {database.url}")
+    assert rows_of(database.read(spark, "live_airline_delay")) == [("Zed Air", 2, 15.0)]
+    airside(f"backfill --records ~/topic --jdbc-url {database.url}")
+    assert json.loads(airside(f"retire 2025-01-02T13:01+01:00 ~/archive --jdbc-url {database.url}")) == {"moved_rows": 1}

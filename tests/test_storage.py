@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airside.schema import INT, TEXT, columns
-from airside.session import temporary_settings
+from airside.session import side_session, temporary_settings
 from airside.sources import scratch
 from airside.sources.database import Database, session_database
+from airside.sources.deltas import DeltaTable
+from airside.sources.manifest import UnfinishedTableError
 from airside.sources.replay import delivery_conditions
 from airside.sources.tables import Table
+from airside.sources.versioned import VersionedTable
 from tests.comparison import rows_of
 
 NOTES = columns(month=INT, note=TEXT)
@@ -27,7 +30,7 @@ def notes(spark):
 
 @pytest.fixture
 def table(tmp_path, notes):
-    stored = Table(str(tmp_path / "notes"), NOTES, ("month",))
+    stored = VersionedTable(str(tmp_path / "notes"), NOTES, ("month",))
     stored.overwrite(notes((None, "old"), (1, "old"), (2, "old")))
     return stored
 
@@ -43,13 +46,12 @@ def test_overwriting_with_no_rows_leaves_a_readable_table(spark, table, notes):
 
 
 def test_only_the_partitions_of_the_rows_are_replaced(spark, table, notes):
-    table.replace_partitions(notes((None, "new"), (3, "new")))
-    table.empty_partition(spark, (2,))
+    table.replace_partitions(notes((None, "new"), (3, "new")), dropping=["month=2"])
     assert rows_of(table.read(spark)) == [(None, "new"), (1, "old"), (3, "new")]
 
 
-def test_reading_partitions_opens_no_others(spark, table):
-    rows = table.read_partitions(spark, [(None,), (2,), (9,)])
+def test_reading_partitions_opens_no_others(spark, table, notes):
+    rows = table.read_partitions(spark, table.partitions_of(notes((None, ""), (2, ""), (9, ""))))
     assert rows_of(rows) == [(None, "old"), (2, "old")]
     assert len(rows.inputFiles()) == 2
 
@@ -60,11 +62,60 @@ def test_a_failed_merge_leaves_the_table_as_it_was(spark, table, notes):
     assert rows_of(table.read(spark)) == [(None, "old"), (1, "old"), (2, "old")]
 
 
-def test_a_merge_that_was_killed_while_swapping_loses_nothing_when_repeated(spark, table, notes):
-    # Made up: month 3 was deleted already, and its new files were not moved in yet.
-    notes((3, "old"), (3, "new")).write.partitionBy("month").parquet(f"{table.path}/.spark-staging-killed")
-    table.merge(notes((3, "new")), DataFrame.distinct)
-    assert rows_of(table.read_partitions(spark, [(3,)])) == [(3, "new"), (3, "old")]
+def test_a_merge_that_was_killed_before_its_switch_loses_nothing_when_repeated(spark, table, notes):
+    earlier = rows_of(table.read(spark))
+    table.draft(notes((1, "lost"), (2, "lost"), (3, "lost")))
+    # Made up: the job died while it wrote the manifest.
+    Path(table.path, "_manifest_0.json").write_text('{"versions": {"month=1": 1, "mon')
+    assert rows_of(table.read(spark)) == earlier
+    table.merge(notes((2, "other")), DataFrame.distinct)
+    assert rows_of(table.read(spark)) == [*earlier, (2, "other")]
+
+
+def test_a_reader_outlasts_a_write_and_a_second_writer_is_refused(spark, table, notes):
+    reader, slow_writer = table.read(spark), table.draft(notes((5, "slow")))
+    table.overwrite(notes((1, "new")))
+    assert rows_of(reader) == [(None, "old"), (1, "old"), (2, "old")]
+    with pytest.raises(RuntimeError, match="only one writer"):
+        slow_writer.commit()
+
+
+def test_a_derived_table_follows_changed_new_and_dropped_partitions(spark, tmp_path, table, notes):
+    derived = VersionedTable(str(tmp_path / "derived"), NOTES, ("month",))
+    with pytest.raises(UnfinishedTableError):
+        derived.read(spark)
+    assert derived.catch_up(spark, table, lambda rows: rows) == 3
+    table.replace_partitions(notes((1, "new"), (3, "new")), dropping=["month=2"])
+    assert [derived.catch_up(spark, table, lambda rows: rows) for _ in range(2)] == [2, 0]
+    assert rows_of(derived.read(spark)) == rows_of(table.read(spark))
+
+
+def test_deltas_are_folded_and_their_folders_used_again(spark, tmp_path, notes):
+    log = DeltaTable(str(tmp_path / "log"), NOTES, ("month",), fan_in=2)
+    for batch_id in [*range(12), 11]:
+        log.add(notes((batch_id, "once")), batch_id)
+    assert rows_of(log.read(spark)) == [(batch_id, "once") for batch_id in range(12)]
+    assert len(log.read(spark).inputFiles()) == 2 and len(list(tmp_path.glob("log/delta_*"))) <= 8
+
+
+def test_scratch_tables_of_a_block_are_deleted_even_if_it_fails(notes):
+    with pytest.raises(OSError), scratch.steps() as store:
+        (file,) = store(notes((1, "a"))).rows.inputFiles()
+        raise OSError
+    assert not Path(file.removeprefix("file:")).parent.exists()
+
+
+def test_a_side_session_inherits_settings_and_keeps_its_own(spark):
+    with temporary_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        side = side_session(spark, {"spark.sql.shuffle.partitions": "77"})
+    assert side.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+    assert side.conf.get("spark.sql.shuffle.partitions") == "77" != spark.conf.get("spark.sql.shuffle.partitions")
+
+
+def test_a_nul_character_is_replaced_only_where_the_database_refuses_it(notes):
+    # The addresses are made up for this test.
+    for url, stored in {"jdbc:postgresql://db.invalid/air": "a\ufffd", "jdbc:derby:memory:none": "a\0"}.items():
+        assert rows_of(Database(url).storable(notes((1, "a\0")))) == [(1, stored)]
 
 
 def test_an_append_does_not_commit_the_tasks_of_one_that_was_killed(spark, tmp_path, notes):
