@@ -77,7 +77,8 @@ class Classifier:
 
 def tickets(training: Training) -> list[Column]:
     """The ``lot`` and ``size`` of a row's text, which stand in for it while the sample is drawn."""
-    return [F.xxhash64(F.lit(training.seed), text_or_empty()).alias("lot"), F.octet_length(text_or_empty()).alias("size")]
+    text = text_or_empty()
+    return [F.xxhash64(F.lit(training.seed), text).alias("lot"), F.octet_length(text).alias("size")]
 
 
 def draw_sample(labelled: DataFrame, docs: DataFrame, training: Training) -> list[tuple[str, object]]:
@@ -87,7 +88,7 @@ def draw_sample(labelled: DataFrame, docs: DataFrame, training: Training) -> lis
     over, and copies count once, so neither can crowd out the rest.
     """
     eligible = labelled.where(F.col("label").isNotNull() & (F.col("size") <= training.max_bytes // 8))
-    drawn = eligible.select("lot", "size", "label").distinct().orderBy("lot", "label").limit(training.max_rows).collect()
+    drawn = eligible.select("lot", "size", "label").distinct().orderBy("lot", "label").take(training.max_rows)
     drawn = drawn[: np.searchsorted(np.cumsum([row.size for row in drawn]), training.max_bytes, "right")]
     lots = docs.sparkSession.createDataFrame(pa.table({"lot": pa.array([row.lot for row in drawn], pa.int64())}))
     texts = docs.select(*tickets(training), text_or_empty().alias("text")).join(F.broadcast(lots), "lot", "left_semi")

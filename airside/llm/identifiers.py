@@ -42,8 +42,12 @@ def _has_small_parts(address: Column) -> Column:
 def _passes_luhn(number: Column) -> Column:
     doubled = F.lit([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
     from_the_right = F.split(F.reverse(_digits(number)), "").cast("array<int>")
-    checksum = total(F.transform(from_the_right, lambda digit, at: F.when(at % 2 == 1, doubled[digit]).otherwise(digit)))
-    return F.length(_digits(number)).between(13, 19) & (checksum % 10 == 0)
+    weighted = F.transform(from_the_right, lambda digit, at: F.when(at % 2 == 1, doubled[digit]).otherwise(digit))
+    return F.length(_digits(number)).between(13, 19) & (total(weighted) % 10 == 0)
+
+
+def _is_dialable(number: Column) -> Column:
+    return F.length(_digits(number)).between(9, 15)
 
 
 # Look-behinds and possessive repeats change no match. They keep long runs from taking quadratic time or stack space.
@@ -56,7 +60,7 @@ IDENTIFIERS = (
     ),
     Identifier("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _has_small_parts, lambda address: address),
     Identifier("card", r"[0-9](?:[\x20-]?[0-9])++", _passes_luhn, _digits),
-    Identifier("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda number: F.length(_digits(number)).between(9, 15), _digits),
+    Identifier("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _is_dialable, _digits),
 )
 
 

@@ -30,7 +30,7 @@ class LanguageModel:
 def train_language_model(
     docs: DataFrame, training: Training = Training(), min_score: float = 0.8, min_precision: float = 0.99
 ) -> LanguageModel:
-    """Learn from the ``text`` and ``lang`` of a sample that ``training`` bounds, without null labels or letterless texts.
+    """Learn from the ``text`` and ``lang`` of a sample that ``training`` bounds. It needs both, and a letter.
 
     Every fifth example of a language is set aside. Those choose the calibration, and then the lowest threshold from
     ``min_score`` up at which ``min_precision`` of the accepted answers are right. A model without any example

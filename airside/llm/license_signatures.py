@@ -34,7 +34,7 @@ _OSI = "opensource org licenses?"
 _LOOK_ALIKES = [
     (None, "gpl", "not (?:licen[cs]ed|released|distributed|available) under (?:the )?(?:gnu )?gpl"),
     (None, "gnu", f"not (?:licen[cs]ed|released|distributed|covered) (?:under|by) the gnu {_PUBLIC}"),
-    (None, _LICENSE_WORDS, f"not (?:licen[cs]ed|released|distributed) under (?:the |an? )?(?:mit|bsd|apache) {_LICENSE}"),
+    (None, _LICENSE_WORDS, f"not (?:licen[cs]ed|released) under (?:the |an? )?(?:mit|bsd|apache) {_LICENSE}"),
     (None, "commons", "not (?:licen[cs]ed|released|covered) (?:under|by) (?:a |the )?creative commons"),
     (None, "domain", "(?:not|no longer|never) (?:yet )?(?:in )?(?:the )?public domain"),
     (None, "gpl", "gpl (?:in)?compatible"),
@@ -48,7 +48,7 @@ _LOOK_ALIKES = [
 _LICENSE_TEXTS = [
     ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
     ("mit", "substantial", "this permission notice shall be included in all copies or substantial portions"),
-    ("bsl-1.0", "hereby", "hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    ("bsl-1.0", "organization", "free of charge to any person or organization obtaining a copy of the software"),
     ("ofl-1.1", "font", "free of charge to any person obtaining a copy of the font software"),
     ("unicode", "unicode", "to any person obtaining a copy of the unicode data files"),
     ("x11", "consortium", "the name of the x consortium shall not be used in advertising"),
@@ -74,7 +74,7 @@ _LICENSE_TEXTS = [
     ("gfdl", "invariant", "with no invariant sections (?:with )?no front cover texts"),
     ("fsf-all-permissive", "royalty", "with or without modification are permitted in any medium without royalty"),
     ("fsf-unlimited", "unlimited", "the free software foundation gives unlimited permission to copy"),
-    ("classpath-exception", "executable", "permission to link this library with independent modules to produce an executable"),
+    ("classpath-exception", "executable", "link this library with independent modules to produce an executable"),
     ("mpl-2.0", "mozilla", "this source code form is subject to the terms of the mozilla public license"),
     ("mpl-2.0", "mpl", "if a copy of the mpl was not distributed with this file"),
     ("mpl-1.1", "mozilla", "the contents of this file are subject to the mozilla public license"),
@@ -313,7 +313,7 @@ _NAMES = [
     ("all-rights-reserved", "voorbehouden", "alle rechten voorbehouden"),
     ("no-reproduction", "reproduced", "no part of this (?:book|publication|document|work|website) may be reproduced"),
     ("no-reproduction", "redistributed", "may not be published broadcast rewritten or redistributed"),
-    ("no-reproduction", "prohibited", "unauthori[sz]ed (?:copying|reproduction)(?: [^ ]+){0,8} is (?:strictly )?prohibited"),
+    ("no-reproduction", "prohibited", "unauthori[sz]ed (?:copying|reproduction)(?: [^ ]+){1,9} prohibited"),
     ("no-ai-training", "train", "(?:may|must) not be used to train (?:ai|artificial intelligence|machine learning)"),
     ("no-ai-training", "mining", "including (?:those |rights )?for text and data mining"),
     ("proprietary", "proprietary", "proprietary and confidential|confidential and proprietary"),
@@ -339,7 +339,15 @@ _HINTS = [
     ("used-with-permission", "permission", "(?:reprinted|reproduced|used) (?:with|by) (?:kind )?permission"),
 ]
 
-_TIERS = [(_LOOK_ALIKES, 0.0), (_LICENSE_TEXTS, 1.0), (_TAGS_AND_LINKS, 0.95), (_EXACT_NAMES, 0.9), (_NAMES, 0.7), (_HINTS, 0.4)]
+# By falling priority, each with the score of its matches.
+_TIERS = [
+    (_LOOK_ALIKES, 0.0),
+    (_LICENSE_TEXTS, 1.0),
+    (_TAGS_AND_LINKS, 0.95),
+    (_EXACT_NAMES, 0.9),
+    (_NAMES, 0.7),
+    (_HINTS, 0.4),
+]
 
 SIGNATURES = tuple(
     Signature(label, keywords.split(), pattern, len(_TIERS) - tier, score)

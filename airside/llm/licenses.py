@@ -31,7 +31,7 @@ WATCHED_PHRASES = {
     "mit license": "mit",
 }
 
-_RULES = "array<struct<rank: int, label: string, keywords: array<string>, pattern: string, priority: int, score: double>>"
+_RULE = "struct<rank: int, label: string, keywords: array<string>, pattern: string, priority: int, score: double>"
 
 
 def with_licenses(
@@ -76,7 +76,8 @@ def with_licenses(
     # Folding all letters is much faster than folding A to Z alone. It moves no word boundary and loses no keyword.
     scanned = with_fields(docs, let(_words(F.upper(text_or_empty())), scan))
     labels = F.array_sort(F.array_union("mentions.label", "detections.label"))
-    return scanned.withColumns({"licenses": labels, "license_score": F.nvl(F.array_max("detections.score"), F.lit(0.0))})
+    score = F.coalesce(F.array_max("detections.score"), F.lit(0.0))
+    return scanned.withColumns({"licenses": labels, "license_score": score})
 
 
 def _words(text: Column) -> Column:
@@ -114,7 +115,7 @@ def _matches(line: Column, present: Column, signatures: Sequence[Signature]) ->
             ),
         )
 
-    gated = F.filter(_constant(rules, _RULES), lambda rule: F.arrays_overlap(rule["keywords"], present))
+    gated = F.filter(_constant(rules, f"array<{_RULE}>"), lambda rule: F.arrays_overlap(rule["keywords"], present))
     return F.when(F.size(present) > 0, F.sort_array(F.flatten(F.transform(gated, of_rule)))).otherwise(F.array())
 
 

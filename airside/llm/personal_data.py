@@ -162,7 +162,7 @@ def _term_spans(risky: Column) -> Column:
 
 
 def _in_text_order(spans: Column) -> Column:
-    """The spans by start, each with the end of what the earlier ones have ``covered``. Equal starts keep their order."""
+    """The spans by start, each with the end of what earlier ones have ``covered``. Ties keep their order."""
     ordered = F.array_sort(spans, lambda left, right: F.signum(left["start"] - right["start"]).cast("int"))
     return let(
         ordered, lambda own: F.zip_with(own, farthest_end_before(own), lambda span, end: span.withField("covered", end))

@@ -50,7 +50,7 @@ def with_url_verdict(
 
 def _entries(rules: DataFrame) -> DataFrame:
     """The ``verdict`` under the key of each rule, and the ``path_lengths`` of a host's rules under the host."""
-    tidy = rules.select(ascii_lower(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict")
+    tidy = rules.select(ascii_lower(F.col("host")).alias("host"), "path", "verdict").fillna({"path": ""})
     return (
         tidy.where("host RLIKE '^[^/]+$' AND left(path, 1) IN ('', '/') AND verdict IN ('allow', 'block')")
         .selectExpr("stack(2, host || path, verdict, NULL, host, NULL, length(path)) AS (key, verdict, path_length)")

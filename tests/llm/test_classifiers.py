@@ -70,7 +70,8 @@ def test_scores_are_calibrated_and_an_unknown_script_is_rejected(spark, language
     rng = random.Random(21)
     known = [(0, corpus.prose(rng, rng.choice([1, 3, 40]), ALPHABETS[lang]), lang) for lang in list(ALPHABETS) * 300]
     rows = with_language(corpus.documents(spark, known), language_model).collect()
-    assert np.mean([row.score for row in rows]) == pytest.approx(np.mean([r.lang == r.lang_pred for r in rows]), abs=0.06)
+    accuracy = np.mean([row.lang == row.lang_pred for row in rows])
+    assert np.mean([row.score for row in rows]) == pytest.approx(accuracy, abs=0.06)
     assert np.mean([row.lang == row.lang_pred for row in rows if row.accepted]) > 0.97
     foreign = corpus.documents(spark, [(0, corpus.prose(rng, 40, "абвгдежзик")) for _ in range(50)])
     assert with_language(foreign, language_model).where("accepted").isEmpty()

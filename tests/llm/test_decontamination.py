@@ -60,7 +60,7 @@ def test_hits_match_a_scan_however_corpus_and_benchmark_are_cut(spark, sizes):
     rng = random.Random(3)
 
     def babble(words):
-        return "".join(rng.choice(["a", "B", "b", "é", "É"]) + rng.choice([" ", ", ", "\n", "-"]) for _ in range(words))
+        return "".join(rng.choice("aBbéÉ") + rng.choice([" ", ", ", "\n", "-"]) for _ in range(words))
 
     items = [(number % 11, babble(rng.randint(3, 12))) for number in range(14)]
     items += [(None, "x"), (20, None), (21, "..."), (22, "z z z z z z z")]

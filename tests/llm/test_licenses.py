@@ -28,7 +28,7 @@ NOTICES = {
 def mentions(text):
     words = corpus.plain_words(text)
     phrases = [(phrase.split(), label) for phrase, label in WATCHED_PHRASES.items()]
-    return [(at, label) for at in range(len(words)) for phrase, label in phrases if words[at : at + len(phrase)] == phrase]
+    return [(at, label) for at in range(len(words)) for run, label in phrases if words[at : at + len(run)] == run]
 
 
 def detections(text):
@@ -37,13 +37,16 @@ def detections(text):
     for signature in SIGNATURES:
         for match in re.finditer(f" (?:{signature.pattern})(?= )", line):
             found.setdefault((line.count(" ", 0, match.start()), line.count(" ", 0, match.end())), signature)
-    outer = [span for span in found if not any(span != other and other[0] <= span[0] < span[1] <= other[1] for other in found)]
-    return [
-        (*span, found[span].label, found[span].score)
-        for span in sorted(outer)
-        if found[span].label
-        and all(found[other].priority <= found[span].priority for other in outer if other[0] < span[1] and span[0] < other[1])
-    ]
+
+    def is_contained(span):
+        return any(span != other and other[0] <= span[0] < span[1] <= other[1] for other in found)
+
+    def is_overruled(span):
+        rivals = [other for other in found if other[0] < span[1] and span[0] < other[1] and not is_contained(other)]
+        return is_contained(span) or any(found[other].priority > found[span].priority for other in rivals)
+
+    remaining = [span for span in sorted(found) if found[span].label and not is_overruled(span)]
+    return [(*span, found[span].label, found[span].score) for span in remaining]
 
 
 @pytest.fixture(scope="module")
@@ -55,7 +58,8 @@ def examples():
     @given(st.data())
     def draw(signature, data):
         alphabet = sorted({*"abcdefghijklmnopqrstuvwxyz0123456789 ", *re.findall(r"[^\x00-\x7F]", signature.pattern)})
-        found.append((signature, data.draw(st.from_regex(signature.pattern, fullmatch=True, alphabet="".join(alphabet)))))
+        matches = st.from_regex(signature.pattern, fullmatch=True, alphabet="".join(alphabet))
+        found.append((signature, data.draw(matches)))
 
     for signature in SIGNATURES:
         draw(signature)
@@ -69,7 +73,8 @@ def test_no_keyword_gate_hides_a_match(examples):
 def test_overlapping_examples_of_all_signatures_are_resolved(spark, examples):
     rng = random.Random(23)
     pieces = sorted({text for _, text in examples})
-    texts = pieces + [", ".join(rng.choices(pieces + ["the", "gnu", "2 0", "license"] * 200, k=6)).title() for _ in range(300)]
+    glue = ["the", "gnu", "2 0", "license"] * 200
+    texts = pieces + [", ".join(rng.choices(pieces + glue, k=6)).title() for _ in range(300)]
     rows = with_licenses(corpus.documents(spark, list(enumerate(texts)))).collect()
     assert len(rows) == len(texts)
     for row in rows:
@@ -82,7 +87,8 @@ def test_common_notices(spark):
 
 
 def test_priority_settles_partial_overlaps_and_order_settles_ties(spark):
-    rules = [("weak", "a b", 1), ("strong", "b c", 2), ("first", "x", 1), ("second", "x", 1), ("inner", "p", 9), ("outer", "p q", 1)]
+    rules = [("weak", "a b", 1), ("strong", "b c", 2), ("first", "x", 1), ("second", "x", 1)]
+    rules += [("inner", "p", 9), ("outer", "p q", 1)]
     signatures = [Signature(label, pattern.split(), pattern, priority, 1.0) for label, pattern, priority in rules]
     [row] = with_licenses(corpus.documents(spark, [(1, "a b c x p q")]), signatures, {}).collect()
     assert row.licenses == ["first", "outer", "strong"]
@@ -107,6 +113,7 @@ def test_the_sample_corpus_is_scanned_in_the_jvm(spark, samples):
     assert len(rows) == 1000 and not corpus.runs_python(result)
     for row in rows:
         places = dict(mentions(row.text))
-        assert row[1:5] == (len(corpus.plain_words(row.text)), len(places), min(places, default=None), max(places, default=None))
+        assert (row.n_words, row.n_base) == (len(corpus.plain_words(row.text)), len(places))
+        assert (row.first_word, row.last_word) == (min(places, default=None), max(places, default=None))
         assert row.base_labels == ",".join(sorted(set(places.values())))
         assert set(places.values()) <= set(row.labels.split(",")) and (row.score > 0) == bool(row.labels)

@@ -82,7 +82,8 @@ def test_whole_rows_follow_the_plan(spark):
     weight, recipe = cycled_weights([5, 2, 1]), Recipe(volume=1.5, max_epochs=2)
     mixed = mix_documents(docs, weight, recipe)
     copies, plan = Counter(row.doc_id for row in mixed.collect()), plan_mixture(docs, weight, recipe).collect()
-    assert all(copies[row.doc_id] == sum(part.start <= row.size // 2 < part.end for part in row.segments) for row in plan)
+    for row in plan:
+        assert copies[row.doc_id] == sum(part.start <= row.size // 2 < part.end for part in row.segments)
     assert {copies[row.doc_id] for row in plan} == {0, 1, 2}
     assert mixed.columns == docs.columns
     corpus.assert_clashing_columns_survive(mixed, "taken")

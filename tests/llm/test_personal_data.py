@@ -1,4 +1,4 @@
-"""Identifiers and revealing terms equal a plain computation. All names, addresses and numbers are made up for the test."""
+"""Identifiers and revealing terms equal a plain computation. All personal data is made up for the test."""
 
 import hashlib
 import math
@@ -63,7 +63,8 @@ def no_terms(spark):
 
 def test_identifiers_match_the_plain_patterns(spark):
     rng = random.Random(15)
-    pieces = ["a", "😀", "@", ".", "-", "+", " ", "(", "1", "256", "007", "x@y.z", "1.2.3.4", "4111 1111 1111 1111", "+49 30 55"]
+    pieces = ["a", "😀", "@", ".", "-", "+", " ", "(", "1", "256", "007"]
+    pieces += ["x@y.z", "1.2.3.4", "4111 1111 1111 1111", "+49 30 55"]
     texts = ["".join(rng.choices(pieces, k=rng.randint(1, 25))) for _ in range(1500)]
     texts += [*corpus.ODD_TEXTS, "a@b.c+d@e.f", "+4222222222222", "é 10.0.0.1" * 3000]
     result = with_sanitized_text(corpus.documents(spark, list(enumerate(texts))), no_terms(spark)).collect()

@@ -51,7 +51,8 @@ def test_the_capacity_is_the_minimum_over_all_groups(spark, groups, shards, bits
 
 def test_odd_rows_and_a_hot_group_are_placed_once_each(spark):
     rng = random.Random(12)
-    texts = [*corpus.ODD_TEXTS * 2, *["copy " * 20] * 300, *[corpus.prose(rng, 20) for _ in range(600)], "é" * 2_000_000]
+    texts = [*corpus.ODD_TEXTS * 2, *["copy " * 20] * 300, *[corpus.prose(rng, 20) for _ in range(600)]]
+    texts.append("é" * 2_000_000)
     rows = [*enumerate(texts), (None, "nameless"), (5, "twice"), (5, "twice")]
     docs = corpus.with_clashing_columns(corpus.documents(spark, rows), "shard", "slot", "size")
     sharded = with_shards(docs, 4)

@@ -16,7 +16,7 @@ from tests.comparison import in_order, rows_of
 from tests.llm import corpus
 
 PAGE, RULE = "page_id long, url string", "host string, path string, verdict string"
-ODD_URLS = [None, "", "no scheme", "://", "x://?a/b", "x://a.b", "x://a.b#/a", "x://A.B:80/a", "x://É.b/\n", "x://.b./"]
+ODD_URLS = [None, "", "a.b/a", "://", "x://?a/b", "x://a.b", "x://a.b#/a", "x://A.B:80/a", "x://É.b/\n", "x://.b./"]
 
 
 def judged(url, rules):
