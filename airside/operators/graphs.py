@@ -24,10 +24,10 @@ def connected_components(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
     both_ways = F.expr("stack(2, origin, dest, dest, origin) AS (label, neighbour)")
     links = Step(edges.select(*graph, both_ways).distinct())
     labels = Step(links.rows.select(*graph, F.col("label").alias("node"), "label").distinct())
-    seeds = count()
+    seeds, ends = count(), ("label", "neighbour")
     while links.count:
         seed = F.lit(next(seeds))
-        drawn = [F.struct(F.xxhash64(seed, end).alias("lot"), F.col(end).alias("name")) for end in ("label", "neighbour")]
+        drawn = [F.struct(F.xxhash64(seed, end).alias("lot"), F.col(end).alias("name")) for end in ends]
         merges = Step(links.rows.groupBy(*graph, "label").agg(F.min(F.least(*drawn))["name"].alias("merged")))
         labels = labels.followed_by(_renamed(labels.rows, graph, "label", merges.rows))
         contracted = _renamed(_renamed(links.rows, graph, "label", merges.rows), graph, "neighbour", merges.rows)

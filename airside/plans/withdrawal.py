@@ -24,7 +24,8 @@ def withdraw_file(raw: DataFrame, source_file: str, warehouse: Warehouse, databa
     spark, cleaned = raw.sparkSession, warehouse.cleaned
     withdrawn = sorted({source_file, *cleaned.notes(spark).get("withdrawn_files", [])})
     reports = with_calendar(split_valid(convert(raw, keep=["source_file"]))[0])
-    months = set(cleaned.partitions(spark)) & set(cleaned.partitions_of(reports.where(F.col("source_file") == source_file)))
+    faulty = reports.where(F.col("source_file") == source_file)
+    months = set(cleaned.partitions(spark)) & set(cleaned.partitions_of(faulty))
 
     flights = _reselected(
         cleaned.read_partitions(spark, months), reports.where(cleaned.partition_name().isin(months)), withdrawn

@@ -43,7 +43,7 @@ def silences(records: DataFrame, longer_than: timedelta = timedelta(minutes=15))
     A partition that has stopped is silent until the topic's latest record, and its span ``is_open``. No silence fits
     into a period of that length, so each period's first and last record are all it takes.
     """
-    periods = records.groupBy("topic_partition", period_number(F.col("broker_time"), longer_than)).agg(
+    periods = records.groupBy("topic_partition", period_number(F.col("broker_time"), longer_than).alias("period")).agg(
         F.min("broker_time").alias("first_record"), F.max("broker_time").alias("silent_from")
     )
     resumed = F.lead("first_record").over(Window.partitionBy("topic_partition").orderBy("first_record"))
@@ -52,5 +52,6 @@ def silences(records: DataFrame, longer_than: timedelta = timedelta(minutes=15))
         .withColumn("silent_until", F.coalesce("resumed", records.agg(F.max("broker_time")).scalar()))
         .withColumn("silent_seconds", seconds_between(F.col("silent_from"), F.col("silent_until")))
         .where(F.col("silent_seconds") > longer_than.total_seconds())
-        .select("topic_partition", "silent_from", "silent_until", "silent_seconds", F.isnull("resumed").alias("is_open"))
+        .withColumn("is_open", F.isnull("resumed"))
+        .drop("first_record", "resumed", "period")
     )

@@ -92,9 +92,9 @@ class Database:
             expected = run_together(spark, {table: partial(load, table) for table in contents})
             with self._transaction(spark) as statement:
                 for table, rows in contents.items():
-                    names = quoted(rows.columns)
+                    names, source = quoted(rows.columns), staging[table]
                     statement.execute(f"DELETE FROM {table}")
-                    moved = statement.executeUpdate(f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging[table]}")
+                    moved = statement.executeUpdate(f"INSERT INTO {table} ({names}) SELECT {names} FROM {source}")
                     if moved != expected[table]:
                         raise RuntimeError(f"{moved} rows instead of {expected[table]} were staged for {table}")
         return expected
@@ -104,8 +104,9 @@ class Database:
         with self._staging(keys, table) as staging:
             self.append(keys, staging)
             equal = " AND ".join(f'doomed."{name}" = {table}."{name}"' for name in keys.columns)
+            index = f"{staging.rpartition('.')[2]}_key"
             with self._transaction(keys.sparkSession) as statement:
-                statement.execute(f"CREATE INDEX {staging.rpartition('.')[2]}_key ON {staging} ({quoted(keys.columns)})")
+                statement.execute(f"CREATE INDEX {index} ON {staging} ({quoted(keys.columns)})")
                 return statement.executeUpdate(
                     f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staging} doomed WHERE {equal})"
                 )

@@ -64,4 +64,5 @@ class DeltaTable:
         return next((names for names in by_magnitude.values() if len(names) >= self.fan_in), [])
 
     def _resolved(self, spark: SparkSession, names: Iterable[str]) -> DataFrame:
-        return self.resolve(Table(self.path, self.schema).read_folders(spark, [f"{self.path}/{name}" for name in names]))
+        folders = [f"{self.path}/{name}" for name in names]
+        return self.resolve(Table(self.path, self.schema).read_folders(spark, folders))

@@ -131,7 +131,7 @@ class VersionedTable:
 
         def commit(**notes: object) -> None:
             def kept(field: str) -> dict:
-                return {partition: value for partition, value in earlier.get(field, {}).items() if partition not in dropping}
+                return {name: value for name, value in earlier.get(field, {}).items() if name not in dropping}
 
             changes = {"versions": kept("versions") | written, "stamps": kept("stamps") | stamped}
             Manifest(self.path).replace(spark, earlier, **changes, notes=earlier.get("notes", {}) | notes)

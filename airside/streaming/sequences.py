@@ -182,7 +182,8 @@ class _LookbackJob(EventJob):
             spans = store(new.groupBy(flight).agg(F.min(time).alias("first_new"), F.max(time).alias("last_new")))
             context = look_up(nearby.select("*", flight), spans, "flight", F.struct(*POSITION)).drop("flight")
             events = store(self._arrange(context.where(distance <= self.lookback.total_seconds()))).rows
-            changed = F.when(F.col("batch_id") == batch_id, F.col("found")).otherwise(F.col("evidence_batch") == batch_id)
+            is_new, has_new_evidence = F.col("batch_id") == batch_id, F.col("evidence_batch") == batch_id
+            changed = F.when(is_new, F.col("found")).otherwise(has_new_evidence)
             self._findings.add(self._find(events).where(changed).withColumn("batch_id", this_batch), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -208,7 +209,8 @@ class StatusChanges(_LookbackJob):
         earlier, later = F.col("event_time") < F.col("first_new"), F.col("event_time") > F.col("last_new")
         nearest = F.array_compact(F.array(F.max(F.when(earlier, event)), F.min(F.when(later, event)))).alias("nearest")
         neighbours = context.where(earlier | later).groupBy(*EVENT_FLIGHT_KEY).agg(nearest).select(F.inline("nearest"))
-        return with_position(neighbours.union(context.where(~earlier & ~later).select(neighbours.columns)), _FLIGHT_ORDER)
+        within = context.where(~earlier & ~later).select(neighbours.columns)
+        return with_position(neighbours.union(within), _FLIGHT_ORDER)
 
     def _find(self, events: DataFrame) -> DataFrame:
         return _status_changes(events, self.lookback)

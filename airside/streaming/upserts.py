@@ -27,7 +27,8 @@ class StatusBoard(EventJob):
 
     @property
     def _board(self) -> DeltaTable:
-        return DeltaTable(self.folder, columns(EVENT, TOPIC_POSITION, broker_time=INSTANT), ("flight_id",), self._latest)
+        schema = columns(EVENT, TOPIC_POSITION, broker_time=INSTANT)
+        return DeltaTable(self.folder, schema, ("flight_id",), self._latest)
 
     def start(self, events: DataFrame, progress: Progress) -> StreamingQuery:
         return progress.for_each_batch(events.dropna(subset=["flight_id", "event_time"]), self._board.add)
@@ -60,7 +61,8 @@ class DistinctEvents(EventJob):
         with steps() as store:
             arrived = store(batch.distinct(), untimed=F.count_if(F.isnull("event.event_time")))
             untimed = F.isnull("event_time") & bool(arrived.metrics["untimed"])
-            near = self.read(batch.sparkSession).where(reduce(or_, _time_spans(arrived.rows.select("event.*")), untimed))
+            spans = _time_spans(arrived.rows.select("event.*"))
+            near = self.read(batch.sparkSession).where(reduce(or_, spans, untimed))
             seen = near.select(F.struct(*EVENT_FIELDS).alias("event")).where(possibly_among(arrived, "event"))
             self._events.add(arrived.rows.join(seen, "event", "left_anti").select("event.*"), batch_id)
 

@@ -100,7 +100,8 @@ def test_followed_revisions_leave_every_table_as_a_rebuild_would(spark, tmp_path
         (tmp_path / folder).mkdir()
     lines = [",".join(report(flightdate=f"2024-0{month}-04").values()) for month in (3, 4, 5)]
     (tmp_path / "input" / "spring.csv").write_text("\n".join([",".join(report()), *lines]))
-    pq.write_table(arrow_table("flight_revisions", [revision(1, 0, arrdelayminutes="45")]), tmp_path / "landing" / "a.parquet")
+    delivery = arrow_table("flight_revisions", [revision(1, day=0, arrdelayminutes="45")])
+    pq.write_table(delivery, tmp_path / "landing" / "week.parquet")
     database = Database.in_process(spark)
     expected = [(2024, 3, "Spring", 1, 1, 0, 45.0, None, 100.0)]
     expected += [(2024, month, "Spring", 1, 0, 0, None, None, 0.0) for month in (4, 5)]
@@ -130,4 +131,5 @@ def test_dashboard_and_retention(spark, topic, airside):
     airside(f"dashboard ~/totals --records ~/topic --checkpoint ~/checkpoint --jdbc-url {database.url}")
     assert rows_of(database.read(spark, "live_airline_delay")) == [("Zed Air", 2, 15.0)]
     airside(f"backfill --records ~/topic --jdbc-url {database.url}")
-    assert json.loads(airside(f"retire 2025-01-02T13:01+01:00 ~/archive --jdbc-url {database.url}")) == {"moved_rows": 1}
+    printed = airside(f"retire 2025-01-02T13:01+01:00 ~/archive --jdbc-url {database.url}")
+    assert json.loads(printed) == {"moved_rows": 1}
