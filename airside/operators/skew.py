@@ -39,14 +39,14 @@ def with_group_totals(
     groups = salted.groupBy(key).agg(F.collect_set(salt).alias(salt), *named)
     if having is not None:
         groups = groups.where(having)
-    return salted.join(groups.withColumn(salt, F.explode(salt)), [key, salt]).drop(salt)
+    return _join_by_salt(salted, groups, key, salt, "inner")
 
 
 def join_spread(rows: DataFrame, table: DataFrame, key: str, spread_by: Column | str, how: str = "inner") -> DataFrame:
     """Join rows in which a key may be hot with a table in which it is not. The rows' keys are read twice."""
     salted, salt = _salted(rows, spread_by)
     asked = salted.groupBy(key).agg(F.collect_set(salt).alias(salt))
-    return salted.join(table.join(asked, key).withColumn(salt, F.explode(salt)), [key, salt], how).drop(salt)
+    return _join_by_salt(salted, table.join(asked.hint("merge"), key), key, salt, how)
 
 
 def look_up(
@@ -83,3 +83,8 @@ def possibly_among(table: Step, column: str) -> Column:
 def _salted(rows: DataFrame, spread_by: Column | str) -> tuple[DataFrame, str]:
     name = unused_name(rows, "salt")
     return rows.withColumn(name, salt_of(rows.sparkSession, spread_by)), name
+
+
+def _join_by_salt(salted: DataFrame, partners: DataFrame, key: str, salt: str, how: str) -> DataFrame:
+    """Spark's size estimates don't grow when rows are exploded, so without the hint it may broadcast a large side."""
+    return salted.join(partners.withColumn(salt, F.explode(salt)).hint("merge"), [key, salt], how).drop(salt)
