@@ -99,7 +99,10 @@ def test_revealing_words_are_generalised_or_removed_and_clean_texts_stay(spark):
     rows += [(9, "ask Quorvax"), *[(10, "copied page of Xenobia, xe@mail.example")] * 5, (None, None)]
     rows += [(number, f"the baker of the market wrote a mail, for example {number}") for number in range(20, 900)]
     docs = corpus.with_clashing_columns(corpus.documents(spark, rows), "spans", "term")
-    result = with_sanitized_text(docs, risky_terms(docs))
+    risky = risky_terms(docs)
+    by_default = with_sanitized_text(docs.where("doc_id IN (0, 9)"), risky).select("sanitized_text")
+    assert rows_of(by_default) == [("ask Quorvax",), ("the baker [removed] of mar* wrote 0 [email]",)]
+    result = with_sanitized_text(docs, risky, everywhere=True)
     texts = {row.doc_id: row.sanitized_text for row in result.collect()}
     assert texts.pop(0) == "the baker [removed] of mar* wrote 0 [email]"
     assert (texts.pop(9), texts.pop(10), texts.pop(None)) == ("ask [removed]", "copied page of Xenobia, [email]", None)
@@ -125,4 +128,4 @@ def test_the_sample_corpus_is_scanned_in_the_jvm(spark, samples):
         listed = ",".join(":".join(map(str, span)) for span in found)
         assert [row[f"n_{kind}"] for kind in KINDS] == [sum(span[0] == kind for span in found) for kind in KINDS]
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest() and row.spans.startswith(listed)
-    assert sum(row.spans.startswith("term") for row in rows) <= 2
+    assert not any(row.spans.startswith("term") for row in rows)
