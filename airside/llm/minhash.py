@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from airside.llm.words import BLANKS, extend_hash, per_text, split_words
 
+BITMAP_WORDS = 8
+
 
 @dataclass(frozen=True)
 class TensoredMinHash:
@@ -45,13 +47,13 @@ class TensoredMinHash:
         return per_text(compute, "n_shingles long, fingerprint binary, halves array<long>")
 
     def shingle_set(self) -> Column:
-        """The text's full set of ``shingles``, and its ``fingerprint``."""
+        """The text's full set of ``shingles``, its ``fingerprint``, and a ``bitmap`` in which each flips one bit."""
 
         def compute(texts: pa.Array) -> tuple:
             sets = self._sets(texts)
-            return sets, list(map(xxhash.xxh3_128_digest, sets))
+            return sets, list(map(xxhash.xxh3_128_digest, sets)), list(map(_parity_bitmap, sets))
 
-        return per_text(compute, "shingles array<long>, fingerprint binary")
+        return per_text(compute, "shingles array<long>, fingerprint binary, bitmap array<long>")
 
     def _sets(self, texts: pa.Array) -> list[np.ndarray]:
         words, width = split_words(texts, BLANKS, fold_case=True), self.shingle_words
@@ -88,6 +90,11 @@ def table_keys(rows: DataFrame) -> DataFrame:
     )
 
 
+def _parity_bitmap(shingles: np.ndarray) -> np.ndarray:
+    bits = 64 * BITMAP_WORDS
+    return np.packbits(np.bincount(shingles % bits, minlength=bits) % 2).view(np.int64)
+
+
 def _distinct(values: np.ndarray) -> np.ndarray:
     values = np.sort(values)
     return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])

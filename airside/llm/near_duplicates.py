@@ -5,22 +5,27 @@ A bucket may hold a large part of the corpus, so its pairs are never listed:
 1. Documents with equal sets become one node, so exact copies cost nothing further.
 2. Table keys are formed only from halves that another node has too. Most nodes get no key at all.
 3. Each node is compared with the most central node that it shares a bucket with. That connects most groups.
-4. Where a bucket still spans several components, the rarest shingles of its nodes tell which pairs across
-   components could reach the threshold, and those are compared too. This filter loses no link.
+4. Where a bucket still spans several components, exact filters tell which pairs across components could reach
+   the threshold. Those are compared too, in rounds, so that pairs which have become connected are spared.
 
 So the components are those that comparing all pairs in every bucket would give.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airside.llm.components import smallest_reachable
 from airside.llm.minhash import TensoredMinHash, table_keys
+from airside.llm.set_filters import nearest_partners, rarest_shingles, reachable_cells, summarized_cells
 from airside.operators.skew import join_spread, unused_name, with_group_totals
 from airside.sources.scratch import Step, materialize, steps
 
+# How many partners a node tries in the first round, how that grows, and how many cells it looks at for each. They
+# decide only how the work is divided into rounds.
+_FIRST_WIDTH, _WIDENING, _CELLS_PER_PARTNER = 16, 8, 8
+
 
 def duplicate_groups(docs: DataFrame, percent: int = 80, minhash: TensoredMinHash = TensoredMinHash()) -> DataFrame:
     """For each row its ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
@@ -114,7 +119,7 @@ def _full_sets(texts: DataFrame, nodes: DataFrame, minhash: TensoredMinHash) ->
     return (
         chosen.select("node", "fingerprint", minhash.shingle_set().alias("set"))
         .where("set.fingerprint = fingerprint")
-        .select("node", "set.shingles")
+        .select("node", "set.shingles", "set.bitmap")
     )
 
 
@@ -129,14 +134,30 @@ def _connect(circles: DataFrame, sets: DataFrame, percent: int, store: Callable[
         having=F.col("is_divided"),
         is_divided=F.min("component") != F.max("component"),
     )
-    unsettled = store(sets.join(divided.select("node", "component").distinct(), "node"))
-    pairs = store(_pairs_across_components(store(_rarest_shingles(unsettled.rows, percent)).rows))
-    links = store(_confirmed(pairs.rows, sets, percent))
-    if not links.count:
-        return forest
-    merged = smallest_reachable(forest.rows.union(links.rows))
-    forest.discard()
-    return merged
+    unsettled = store(sets.join(divided, "node", "left_semi")).rows
+    return _completed(forest, store(rarest_shingles(unsettled, percent)).rows, unsettled, percent)
+
+
+def _completed(forest: Step, rarest: DataFrame, sets: DataFrame, percent: int) -> Step:
+    """Add every link that still joins two components.
+
+    Nodes try a few partners first, and more in each round until none has any left untried. In a dense group those few
+    links merge the components, and its other pairs are then never compared.
+    """
+    width = _FIRST_WIDTH
+    while True:
+        with steps() as store:
+            entries = _with_component(rarest, forest)
+            cells = store(summarized_cells(entries, _CELLS_PER_PARTNER * width), last=F.max("rank"))
+            reached = store(reachable_cells(entries, cells.rows, percent, width), last=F.max("rank"))
+            pairs = store(nearest_partners(entries, reached.rows, percent, width), last=F.max("rank"))
+            if (links := store(_confirmed(pairs.rows, sets, percent))).count:
+                earlier, forest = forest, smallest_reachable(forest.rows.union(links.rows))
+                earlier.discard()
+        limits = {cells: _CELLS_PER_PARTNER * width, reached: width, pairs: width}
+        if all(step.metrics["last"] != limit for step, limit in limits.items()):
+            return forest
+        width *= _WIDENING
 
 
 def _with_component(rows: DataFrame, forest: Step) -> DataFrame:
@@ -145,41 +166,8 @@ def _with_component(rows: DataFrame, forest: Step) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs of ``node`` and ``partner`` whose full sets are similar enough."""
-    both = join_spread(pairs, sets.toDF("partner", "others"), "partner", "node").join(sets, "node")
+    partners = sets.selectExpr("node AS partner", "shingles AS others")
+    both = join_spread(pairs, partners, "partner", "node").join(sets, "node")
     common = F.size(F.array_intersect("shingles", "others")).cast("long")
     sizes = F.size("shingles").cast("long") + F.size("others")
     return both.where((100 + percent) * common >= percent * sizes).select("node", "partner")
-
-
-def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
-    """The shingles of each set that could be the rarest one it has in common with a similar set.
-
-    The overlap is then at most the number of shingles from that one on, which limits the partner's size to ``reach``
-    (the prefix and positional filters of Xiao et al., "Efficient similarity joins for near duplicate detection", 2008).
-    """
-    members = sets.select("node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    shared = with_group_totals(members, "shingle", "node", having=F.col("holders") > 1, holders=F.count("*"))
-    overlap = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")).cast("long")
-    return (
-        shared.withColumn("overlap", overlap)
-        .where(f"100 * overlap >= {percent}L * size")
-        .selectExpr("shingle", "node", "component", "size", f"overlap * {100 + percent} DIV {percent} - size AS reach")
-    )
-
-
-def _pairs_across_components(rarest: DataFrame) -> DataFrame:
-    """Each ``node`` with the ``partner`` sets of other components, no larger than itself, that are within reach.
-
-    Partners with the same shingle, component and size form a cell that is accepted or refused as a whole, so the
-    members of a large component never meet each other.
-    """
-    partners = rarest.where("size <= reach").select(
-        F.struct("shingle", "component", "size").alias("cell"),
-        F.col("node").alias("partner"),
-        F.col("reach").alias("partner_reach"),
-    )
-    cells = partners.groupBy("cell").agg(F.max("partner_reach").alias("cell_reach")).select("cell.shingle", "*")
-    accepted = join_spread(rarest, cells, "shingle", "node").where(
-        "cell.component != component AND cell.size <= least(size, reach) AND size <= cell_reach"
-    )
-    return accepted.join(partners, "cell").where("size <= partner_reach").select("node", "partner").distinct()

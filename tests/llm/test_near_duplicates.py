@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+import airside.llm.near_duplicates
 from airside.llm.components import smallest_reachable
 from airside.llm.minhash import TensoredMinHash, table_keys
 from airside.llm.near_duplicates import drop_near_duplicates, duplicate_groups
@@ -118,3 +119,19 @@ def test_components_of_paths_hubs_and_random_links(spark):
     expected = smallest_of_component({node for link in links for node in link}, links)
     forest = smallest_reachable(corpus.table(spark, links, "one long, other long"))
     assert rows_of(forest.rows) == sorted(pair for pair in expected.items() if pair[0] != pair[1])
+
+
+def test_a_dense_group_without_its_original_takes_few_comparisons_per_document(spark, monkeypatch):
+    rng, compared = random.Random(24), []
+    words = corpus.prose(rng, 100).split()
+    slots = [rng.randrange(10, 90) for _ in range(3000)]
+    rows = [(number, " ".join([*words[:at], f"own{number}", *words[at + 1 :]])) for number, at in enumerate(slots)]
+    confirm = airside.llm.near_duplicates._confirmed
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return confirm(pairs, *others)
+
+    monkeypatch.setattr(airside.llm.near_duplicates, "_confirmed", counted)
+    assert rows_of(duplicate_groups(corpus.documents(spark, rows), 85).groupBy("component_id").count()) == [(0, 3000)]
+    assert sum(compared) < 20 * len(rows)
