@@ -5,6 +5,7 @@ benchmark item in it. The corpus is never shuffled.
 """
 
 from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -16,9 +17,9 @@ from pyspark.sql import functions as F
 
 from airside.llm.expressions import farthest_end_before, let, total
 from airside.llm.suffix_array import SuffixArray
-from airside.llm.words import BLANKS_AND_PUNCTUATION, Words, concatenated_ranges, per_text, split_words
+from airside.llm.words import BLANKS_AND_PUNCTUATION, Words, concatenated_ranges, per_text, slices, split_words
 from airside.operators.skew import unused_name
-from airside.sources.scratch import Step
+from airside.sources.scratch import Step, materialize
 
 SHARD_BYTES = 4 << 20
 BLOCK_BYTES = 16 << 20
@@ -27,6 +28,7 @@ _FINDINGS = (
     "n_words long, hit_spans array<struct<start: long, end: long>>, item_ids array<string>, "
     "match_words long, match_start long, match_item string"
 )
+_LONGEST = "item_id string, n_words long, item_start long, doc_id long, doc_start long"
 
 
 def with_contamination(
@@ -89,6 +91,29 @@ def drop_contaminated(
     return rows.where(~_quotes_any(F.col(name))).drop(name)
 
 
+def longest_matches(
+    docs: DataFrame, benchmark: DataFrame, shard_bytes: int = SHARD_BYTES, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """For each ``item_id``, its longest run of words that any document has verbatim, however short that is.
+
+    This shows which items a model trained on the corpus may have seen. The run has ``n_words``, begins at word
+    ``item_start``, and is found in ``doc_id`` at word ``doc_start``. Of equally long ones the first in those three
+    columns is given, nulls first. Items that share no word with the corpus have no row.
+    """
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    found = []
+    for block in map(docs.sparkSession.sparkContext.broadcast, _blocks(benchmark, block_bytes)):
+        per_shard = texts.mapInArrow(partial(_longest_per_shard, block, shard_bytes), _LONGEST)
+        found.append(materialize(_longest_of(per_shard)))
+        block.destroy()
+    return _longest_of(reduce(DataFrame.union, found))
+
+
+def _longest_of(matches: DataFrame) -> DataFrame:
+    best = F.min_by(F.struct("*"), F.struct(-F.col("n_words"), "item_start", "doc_id", "doc_start"))
+    return matches.groupBy("item_id").agg(best.alias("best")).select("best.*")
+
+
 def _quotes_any(findings: Column) -> Column:
     return F.array_max(findings["match_words"]) > 0
 
@@ -148,16 +173,42 @@ def _with_stops(words: Words, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(ids, words.bounds[1:], 0).astype(np.int32), words.bounds + np.arange(len(words.bounds))
 
 
-def _search_shard(
-    texts: pa.Array, window: int, vocabulary: pa.Array, items: np.ndarray, item_bounds: np.ndarray, item_ids: pa.Array
-) -> tuple:
+def _indexed(texts: pa.Array, vocabulary: pa.Array) -> tuple[SuffixArray, np.ndarray]:
+    """The suffix array of a shard in the word ids of a block, and the bounds of the shard's texts."""
     words = split_words(texts, BLANKS_AND_PUNCTUATION, fold_case=True)
     known = pc.index_in(words.vocabulary, vocabulary).fill_null(-1).to_numpy() + 1
     ids, bounds = _with_stops(words, known[words.ids])
-    index = SuffixArray(ids)
+    return SuffixArray(ids), bounds
+
+
+def _longest_per_shard(block: Broadcast, shard_bytes: int, batches: Iterator) -> Iterator[pa.RecordBatch]:
+    vocabulary, items, item_bounds, item_ids = block.value
+    for batch in batches:
+        batch = batch.sort_by("doc_id", null_placement="at_start")
+        doc_ids = batch["doc_id"]
+        for texts in slices(batch["text"], shard_bytes):
+            index, bounds = _indexed(texts, vocabulary)
+            best = np.zeros((4, len(item_ids)), np.int64)
+            for length, positions, low, high in index.matches(items):
+                item, first = np.unique(_owner(item_bounds, positions), return_index=True)
+                best[:, item] = np.full(len(item), length), positions[first], low[first], high[first]
+
+            item = np.flatnonzero(best[0])
+            lengths, positions, lows, highs = best[:, item]
+            places = np.array([index.starts[low:high].min() for low, high in zip(lows, highs)], np.int64)
+            doc = _owner(bounds, places)
+            runs = {"item_id": item_ids.take(item), "n_words": lengths, "item_start": positions - item_bounds[item]}
+            yield pa.record_batch(runs | {"doc_id": doc_ids.take(doc), "doc_start": places - bounds[doc]})
+            doc_ids = doc_ids[len(texts) :]
+
+
+def _search_shard(
+    texts: pa.Array, window: int, vocabulary: pa.Array, items: np.ndarray, item_bounds: np.ndarray, item_ids: pa.Array
+) -> tuple:
+    index, bounds = _indexed(texts, vocabulary)
 
     # For each position of the shard, the longest quote that starts there and the item it is from.
-    longest, source = np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64)
+    longest, source = np.zeros((2, bounds[-1]), np.int64)
     quoted = [pd.DataFrame({"doc": [], "item": []}, dtype=np.int64)]
     needed = np.minimum(np.diff(item_bounds) - 1, window)
     for length, positions, low, high in index.matches(items):
@@ -178,7 +229,7 @@ def _search_shard(
     offsets = np.searchsorted(pairs["doc"], np.arange(len(bounds)))
     best = np.array([start + longest[start:end].argmax() for start, end in zip(bounds, bounds[1:])])
     return (
-        words.counts(),
+        np.diff(bounds) - 1,
         _covered_spans(longest, bounds),
         pa.ListArray.from_arrays(offsets, item_ids.take(pairs["item"].to_numpy())),
         longest[best],

@@ -12,7 +12,7 @@ class SuffixArray:
     """The ``starts`` of all suffixes of ``ids`` that begin with a word, sorted by their words up to the next stop."""
 
     def __init__(self, ids: np.ndarray) -> None:
-        """Sort by prefix doubling. Each round takes only the suffixes that are still tied and have words left."""
+        """Sort by prefix doubling. Each pass takes only the suffixes that are still tied and have words left."""
         self.ids = ids
         self.starts = np.flatnonzero(ids)
         stops = np.flatnonzero(ids == 0)

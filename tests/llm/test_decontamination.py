@@ -2,13 +2,15 @@
 
 import hashlib
 import random
+from itertools import product
+from os.path import commonprefix
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from airside.llm.decontamination import drop_contaminated, with_contamination
+from airside.llm.decontamination import drop_contaminated, longest_matches, with_contamination
 from airside.llm.queries import benchmark_contamination, read_table
 from airside.llm.suffix_array import SuffixArray
 from tests.comparison import rows_of
@@ -82,6 +84,24 @@ def test_the_longest_match_is_located_and_none_crosses_documents(spark):
     assert rows_of(result) == [(0, 20, 11, "7"), (1, None, None, None), (2, None, None, None), (3, 30, 800_000, "7")]
 
 
+@pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 100, "block_bytes": 100}])
+def test_each_item_gets_its_longest_match_over_all_shards(spark, sizes):
+    rng = random.Random(26)
+    items = [(number, " ".join(rng.choices("abcde", k=rng.randint(1, 12)))) for number in range(10)]
+    rows = [(number, " ".join(rng.choices("abcd", k=rng.randint(0, 20)))) for number in rng.sample(range(99), 60)]
+    expected = []
+    for item_id, item in items:
+        matches = [
+            (-len(commonprefix([item.split()[item_start:], text.split()[doc_start:]])), item_start, doc_id, doc_start)
+            for doc_id, text in rows
+            for item_start, doc_start in product(range(12), range(20))
+        ]
+        if (best := min(matches))[0]:
+            expected.append((str(item_id), -best[0], *best[1:]))
+    docs = corpus.documents(spark, [*rows, (None, None)])
+    assert rows_of(longest_matches(docs, benchmark(spark, [*items, (50, "unseen")]), **sizes)) == expected
+
+
 def test_the_sample_corpus_matches_a_scan(spark, samples):
     folder = str(samples / "sf0.001")
     items, expected = read_table(spark, folder, "benchmark").collect(), []
