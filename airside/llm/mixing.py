@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airside.llm.expressions import WORD_BETWEEN_BLANKS, text_or_empty, total
+from airside.llm.expressions import WORD_BETWEEN_BLANKS, let, text_or_empty, total
 from airside.llm.pieces import piece_of, piece_offsets
 from airside.operators.skew import look_up, unused_name
 from airside.sources.scratch import Step, materialize
@@ -81,7 +81,7 @@ def mix_documents(docs: DataFrame, weight: Column, recipe: Recipe = Recipe()) ->
     """The mix of `plan_mixture` in whole rows: each comes once for every time that its middle word is taken.
 
     What a lap takes is a range of lots, so the texts are filtered where they lie. Rows that are equal in id, text
-    and source share a lot and come equally often. Texts without words are left out.
+    and source share a lot and come equally often, ``max_epochs`` times at most. Texts without words are left out.
     """
     middle = F.floor(F.col("size") / 2)
     ring, laps = unused_name(docs, "ring"), unused_name(docs, "laps")
@@ -95,12 +95,9 @@ def mix_documents(docs: DataFrame, weight: Column, recipe: Recipe = Recipe()) ->
         .agg(F.collect_list(F.struct("first", "last")).alias(laps))
     )
     worded = docs.where(F.col("text").rlike(WORD_BETWEEN_BLANKS)).withColumn(ring, F.struct("source"))
-    return (
-        look_up(worded, Step(ranges), ring, _lot(recipe))
-        .withColumn(laps, F.explode(laps))
-        .where(_lot(recipe).between(F.col(laps)["first"], F.col(laps)["last"]))
-        .drop(ring, laps)
-    )
+    taking = let(_lot(recipe), lambda lot: F.filter(laps, lambda lap: lot.between(lap["first"], lap["last"])))
+    copies = F.explode(F.slice(taking, 1, recipe.max_epochs))
+    return look_up(worded, Step(ranges), ring, _lot(recipe)).withColumn(laps, copies).drop(ring, laps)
 
 
 def source_targets(sources: DataFrame, weight: Column, recipe: Recipe) -> DataFrame:

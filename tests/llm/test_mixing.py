@@ -89,6 +89,11 @@ def test_whole_rows_follow_the_plan(spark):
     corpus.assert_clashing_columns_survive(mixed, "taken")
 
 
+def test_repeated_rows_stay_within_their_epochs(spark):
+    docs = corpus.documents(spark, [(1, "the same row", None, "a")] * 200)
+    assert mix_documents(docs, cycled_weights([1]), Recipe(volume=2, max_epochs=2, block_words=1)).count() == 400
+
+
 def test_odd_rows_have_defined_shares(spark):
     rows = [(1, "a b", None, "x"), (1, "a b", None, "x"), (None, "w " * 300_000, None, "x"), (2, None, None, "x")]
     rows += [(3, " ", None, "blank"), (4, "not wanted", None, "unweighted")]
