@@ -10,10 +10,10 @@ from airside.sources.scratch import Step
 def smallest_reachable(links: DataFrame) -> Step:
     """For links given as two columns of integers, each ``node`` with the smallest node of its component as ``parent``.
 
-    The smallest nodes themselves have no row. Every link points from the larger node to the smaller. In each round,
+    The smallest nodes themselves have no row. Every link points from the larger node to the smaller. In each step,
     a node's best link jumps on to its grandparent, and its other links move up to the parents of their ends (Liu
     and Tarjan, "Simple concurrent labeling algorithms for connected components", 2019). Links never multiply, long
-    paths halve, and the rounds end when only stars are left.
+    paths halve, and the steps end when only stars are left.
     """
     salt = salt_of(links.sparkSession, "node", "parent").alias("salt")
     forest = Step(_pointing_down(links))

@@ -1,3 +1,4 @@
+-- Each page's verdict by the longest rule that fits its url.
 WITH rules (domain, prefix, verdict) AS (
     VALUES ('com', '/', 'allow'), ('example.com', '/en/', 'block'), ('www.example.com', '/en/', 'allow'),
            ('net', '/es/', 'block'), ('net', '/fr/', 'block')

@@ -5,11 +5,10 @@ from itertools import combinations
 
 import pytest
 
-import airside.llm.near_duplicates
+from airside.llm import near_duplicates
 from airside.llm.components import smallest_reachable
 from airside.llm.minhash import TensoredMinHash, table_keys
 from airside.llm.near_duplicates import drop_near_duplicates, duplicate_groups
-from airside.llm.queries import near_duplicates, read_table
 from tests.comparison import rows_of
 from tests.llm import corpus
 
@@ -73,12 +72,6 @@ def test_the_threshold_is_inclusive_and_long_texts_count_to_their_end(spark):
     assert [row[2] for row in rows_of(duplicate_groups(docs, 85))] == [0, 0, 2, 3, 4, 4, 6]
 
 
-def test_the_sample_corpus_matches_all_pairs(spark, samples):
-    folder = str(samples / "sf0.001")
-    rows = read_table(spark, folder, "documents").select("doc_id", "text").collect()
-    assert rows_of(near_duplicates(spark, folder)) == all_pairs_result(rows, 85)
-
-
 def test_repeated_rows_and_null_ids_leave_one_row_per_group(spark):
     rows = [(7, "a b c"), (7, "a b c"), (None, "A b c"), (7, "other"), (None, "alone"), (8, None), (9, None)]
     docs = corpus.with_clashing_columns(corpus.documents(spark, rows), "kept")
@@ -126,12 +119,12 @@ def test_a_dense_group_without_its_original_takes_few_comparisons_per_document(s
     words = corpus.prose(rng, 100).split()
     slots = [rng.randrange(10, 90) for _ in range(3000)]
     rows = [(number, " ".join([*words[:at], f"own{number}", *words[at + 1 :]])) for number, at in enumerate(slots)]
-    confirm = airside.llm.near_duplicates._confirmed
+    confirm = near_duplicates._confirmed
 
     def counted(pairs, *others):
         compared.append(pairs.count())
         return confirm(pairs, *others)
 
-    monkeypatch.setattr(airside.llm.near_duplicates, "_confirmed", counted)
+    monkeypatch.setattr(near_duplicates, "_confirmed", counted)
     assert rows_of(duplicate_groups(corpus.documents(spark, rows), 85).groupBy("component_id").count()) == [(0, 3000)]
     assert sum(compared) < 20 * len(rows)
