@@ -132,13 +132,15 @@ def run_batch(
 ) -> dict[str, dict[str, int]]:
     """Run the whole job and return each stage's row counts. With ``resume``, continue a run that stopped."""
 
-    def read_raw() -> DataFrame:
-        raw = read_flights_csv(spark, input_folder)
+    def clean() -> dict[str, int]:
+        counts = store_cleaned(raw := read_raw(), warehouse)
         files.write_text(spark, warehouse.file_list, json.dumps(sorted(map(files.path_of, raw.inputFiles()))))
-        return raw
+        return counts
 
+    read_raw = partial(read_flights_csv, spark, input_folder)
     stages = {
         "check": partial(check_input, spark, input_folder, warehouse),
         **load_stages(spark, read_raw, warehouse, database),
+        "clean": clean,
     }
     return run_stages(spark, stages, warehouse.run_log, resume, retry)

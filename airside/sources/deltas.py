@@ -9,7 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from airside.sources.manifest import Manifest
+from airside.sources.manifest import Manifest, is_replay
 from airside.sources.tables import Table
 
 
@@ -32,16 +32,12 @@ class DeltaTable:
         """The net rows as of the last stored batch."""
         return self._resolved(spark, Manifest(self.path).read(spark).get("deltas", {}))
 
-    def holds(self, spark: SparkSession, batch_id: int) -> bool:
-        """Whether a batch is stored already, as when it is replayed."""
-        return batch_id <= Manifest(self.path).read(spark).get("batch_id", -1)
-
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Store a stream's batch, wholly and only once."""
         spark, manifest = rows.sparkSession, Manifest(self.path)
-        if self.holds(spark, batch_id):
+        if is_replay(batch_id, earlier := manifest.read(spark)):
             return
-        earlier, taken = manifest.read(spark), {name for record in manifest.history(spark) for name in record["deltas"]}
+        taken = {name for record in manifest.history(spark) for name in record["deltas"]}
         free_names = (name for number in count() if (name := f"delta_{number}") not in taken)
         sizes = dict(earlier.get("deltas", {}))
 

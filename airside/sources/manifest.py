@@ -13,6 +13,14 @@ class UnfinishedTableError(RuntimeError):
     """No write to the table has ever finished."""
 
 
+def is_replay(batch_id: int, record: dict) -> bool:
+    """Whether a stream's batch is the last ``batch_id`` on a table's record. Only that one can ever come again."""
+    last = record.get("batch_id", -1)
+    if batch_id < last:
+        raise RuntimeError(f"Batch {batch_id} came after batch {last}, so the checkpoint is not this table's own")
+    return batch_id == last
+
+
 @dataclass(frozen=True)
 class Manifest:
     """Two JSON files in a folder take turns, so a write that is cut off leaves the record before it in force."""

@@ -16,6 +16,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return _new_folder(spark, purpose).path
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Like `scratch_folder`, but deleted when the block ends."""
+    folder = _new_folder(spark, purpose)
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
+
+
 class Step:
     """Rows computed once into a scratch table of their own.
 

@@ -86,5 +86,6 @@ class Table:
         writer.option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")
         # Under the same attempt id, a job also commits the finished tasks that a killed job has left in the folder.
         writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*self.partition_by).parquet(path)
         return observation.get

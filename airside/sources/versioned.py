@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from airside.schema import INT, columns
 from airside.session import cached
-from airside.sources.manifest import Manifest, UnfinishedTableError
+from airside.sources.manifest import Manifest, UnfinishedTableError, is_replay
 from airside.sources.tables import NULL_FOLDER, Table
 
 
@@ -68,8 +68,8 @@ class VersionedTable:
         return sorted(name for (name,) in rows.select(self.partition_name()).distinct().collect())
 
     def notes(self, spark: SparkSession) -> dict:
-        """What writers have noted along with their commits."""
-        return self._record(spark).get("notes", {})
+        """What writers have noted along with their commits since the table was last overwritten."""
+        return {name: value for name, value in self._record(spark).get("notes", {}).items() if value is not None}
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together for few, evenly sized files. A large partition gets many tasks."""
@@ -77,7 +77,10 @@ class VersionedTable:
 
     def overwrite(self, rows: DataFrame, **metrics: Column) -> dict:
         """Replace the whole table, and return the number of ``rows`` and the further ``metrics``."""
-        return self.replace_partitions(rows, self._record(rows.sparkSession).get("versions", {}), **metrics)
+        earlier = self._record(rows.sparkSession)
+        draft = self.draft(rows, earlier.get("versions", {}), **metrics)
+        draft.commit(**dict.fromkeys(earlier.get("notes", {})))
+        return draft.metrics
 
     def replace_partitions(self, rows: DataFrame, dropping: Collection[str] = (), **metrics: Column) -> dict:
         """Replace the partitions that the rows belong to. Those in ``dropping`` go unless they get new rows."""
@@ -91,7 +94,7 @@ class VersionedTable:
         With a stream's ``batch_id`` a replayed batch is skipped, so ``combine`` may add counts up.
         """
         spark, notes = changes.sparkSession, {} if batch_id is None else {"batch_id": batch_id}
-        if notes and batch_id <= self.notes(spark).get("batch_id", -1):
+        if notes and is_replay(batch_id, self.notes(spark)):
             return
         with cached(changes):
             stored = self.read_partitions(spark, self.partitions_of(changes)).selectExpr(*changes.columns)

@@ -20,7 +20,7 @@ from airside.plans.warehouse import Warehouse
 from airside.schema import EVENT_FIELDS, FLIGHT_KEY, LIVE_EVENT, MONTH
 from airside.sources.database import session_database
 from airside.sources.replay import replay
-from airside.sources.scratch import scratch_folder
+from airside.sources.scratch import passing_folder, scratch_folder
 from airside.sources.tables import Table
 from airside.streaming.dashboard import CHART_TABLES, DashboardTotals
 from airside.streaming.flights import start_cleaning, start_revision_run, start_trend_refresh
@@ -190,5 +190,5 @@ def _run(spark: SparkSession, data_dir: str, job: EventJob) -> DataFrame:
 
 def _replay(history: DataFrame, arrival: str, start: Callable[..., StreamingQuery]) -> None:
     """Call ``start`` with the stream and its ``progress`` once for every delivery of a table."""
-    folder = scratch_folder(history.sparkSession, "replay")
-    replay(history, arrival, f"{folder}/landing", partial(start, progress=Progress(f"{folder}/checkpoint")))
+    with passing_folder(history.sparkSession, "replay") as folder:
+        replay(history, arrival, f"{folder}/landing", partial(start, progress=Progress(f"{folder}/checkpoint")))

@@ -80,6 +80,16 @@ def test_a_reader_outlasts_a_write_and_a_second_writer_is_refused(spark, table,
         slow_writer.commit()
 
 
+def test_a_batch_is_merged_once_and_a_foreign_checkpoint_is_refused(spark, table, notes):
+    for batch_id in (0, 1, 1):
+        table.merge(notes((7, f"batch {batch_id}")), lambda rows: rows, batch_id)
+    assert rows_of(table.read_partitions(spark, ["month=7"])) == [(7, "batch 0"), (7, "batch 1")]
+    with pytest.raises(RuntimeError, match="not this table's own"):
+        table.merge(notes((7, "started over")), lambda rows: rows, 0)
+    table.overwrite(notes())
+    assert table.notes(spark) == {}
+
+
 def test_a_derived_table_follows_changed_new_and_dropped_partitions(spark, tmp_path, table, notes):
     derived = VersionedTable(str(tmp_path / "derived"), NOTES, ("month",))
     with pytest.raises(UnfinishedTableError):
