@@ -6,7 +6,7 @@ A bucket may hold a large part of the corpus, so its pairs are never listed:
 2. Table keys are formed only from halves that another node has too. Most nodes get no key at all.
 3. Each node is compared with the most central node that it shares a bucket with. That connects most groups.
 4. Where a bucket still spans several components, exact filters tell which pairs across components could reach
-   the threshold. Those are compared too, in rounds, so that pairs which have become connected are spared.
+   the threshold. Those are compared too, in passes, so that pairs which have become connected are spared.
 
 So the components are those that comparing all pairs in every bucket would give.
 """
@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from airside.llm.components import smallest_reachable
 from airside.llm.minhash import TensoredMinHash, table_keys
 from airside.llm.set_filters import nearest_partners, rarest_shingles, reachable_cells, summarized_cells
-from airside.operators.skew import join_spread, unused_name, with_group_totals
+from airside.operators.skew import join_spread, possibly_among, unused_name, with_group_totals
 from airside.sources.scratch import Step, materialize, steps
 
-# How many partners a node tries in the first round, how that grows, and how many cells it looks at for each. They
-# decide only how the work is divided into rounds.
+# How many partners a node tries in the first pass, how that grows, and how many cells it looks at for each. They
+# decide only how the work is divided into passes.
 _FIRST_WIDTH, _WIDENING, _CELLS_PER_PARTNER = 16, 8, 8
 
 
@@ -67,7 +67,8 @@ def _with_keepers(docs: DataFrame, percent: int, minhash: TensoredMinHash) -> Da
         sketches = store(texts.select("row", minhash.sketch().alias("sketch")).select("row", "sketch.*")).rows
         nodes = store(_distinct_sets(sketches)).rows
         circles = store(_circles(store(_shared_halves(nodes)).rows)).rows
-        sets = store(_full_sets(texts, nodes.join(circles, "node", "left_semi"), minhash)).rows
+        suspects = store(nodes.join(circles, "node", "left_semi").select("row", "node", "fingerprint"))
+        sets = store(_full_sets(texts, suspects, minhash)).rows
         forest = _connect(circles, sets, percent, store)
 
         grouped = with_group_totals(
@@ -113,9 +114,9 @@ def _circles(shared: DataFrame) -> DataFrame:
     return buckets.select("node", "pivot").distinct()
 
 
-def _full_sets(texts: DataFrame, nodes: DataFrame, minhash: TensoredMinHash) -> DataFrame:
+def _full_sets(texts: DataFrame, suspects: Step, minhash: TensoredMinHash) -> DataFrame:
     """Shingle the texts of the few nodes that have candidates again, which is cheaper than storing all sets."""
-    chosen = texts.join(nodes, "row").select("row", "node", "fingerprint", "text").distinct()
+    chosen = texts.where(possibly_among(suspects, "row")).join(suspects.rows, "row").distinct()
     return (
         chosen.select("node", "fingerprint", minhash.shingle_set().alias("set"))
         .where("set.fingerprint = fingerprint")
@@ -141,7 +142,7 @@ def _connect(circles: DataFrame, sets: DataFrame, percent: int, store: Callable[
 def _completed(forest: Step, rarest: DataFrame, sets: DataFrame, percent: int) -> Step:
     """Add every link that still joins two components.
 
-    Nodes try a few partners first, and more in each round until none has any left untried. In a dense group those few
+    Nodes try a few partners first, and more in each pass until none has any left untried. In a dense group those few
     links merge the components, and its other pairs are then never compared.
     """
     width = _FIRST_WIDTH
