@@ -15,8 +15,14 @@ from airside.schema import EVENT, EVENT_FIELDS, EVENT_FLIGHT_KEY, POSITION, TEXT
 TIME_TOLERANCE = timedelta(minutes=10)
 
 _PARSED = columns(EVENT, reason=TEXT)
+_TEXT_FIELDS = (*EVENT_FLIGHT_KEY, "status")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
+# A message as senders usually write it: the seven fields in order, with nothing to unescape and a time without zone.
+_PLAIN_VALUES = {"delay_minutes": r"(?:0|[1-9]\d{0,8})", "event_time": r'"[1-9]\d{3}-\d\d-\d\dT\d\d:\d\d:\d\d"'}
+_PLAIN_TEXT = r'"[ !#-\[\]-\x{10FFFF}]*+"'
+_PLAIN_MESSAGE = ", ?".join(f'"{name}": ?{_PLAIN_VALUES.get(name, _PLAIN_TEXT)}' for name in EVENT_FIELDS)
+
 # Marks what the parser adds to a payload. It is drawn anew for each application, so no sender can forge it.
 _MARK = f"m{token_hex(8)}"
 
@@ -41,8 +47,10 @@ def parse_events(records: DataFrame) -> DataFrame:
             _event(reason=F.when(~is_blank(payload), "not_json_object")),
         )
 
+    plain = F.transform(F.array(F.split(payload, '"')), _plain_event)
+    general = F.transform(F.array(_with_numbers_quoted(payload)), read)
     # A filter can't be pushed through a generator, so no later filter makes Spark parse a payload again.
-    return records.select("*", F.inline(F.transform(F.array(_with_numbers_quoted(payload)), read)))
+    return records.select("*", F.inline(F.when(payload.rlike(rf"^\{{{_PLAIN_MESSAGE}\}}\z"), plain).otherwise(general)))
 
 
 def is_malformed() -> Column:
@@ -61,6 +69,13 @@ def is_timely() -> Column:
     return F.coalesce(F.abs(lag) <= TIME_TOLERANCE.total_seconds(), F.lit(False))
 
 
+def _plain_event(pieces: Column) -> Column:
+    """The event in a plain message that is cut at its quotes, which is several times as fast as parsing it."""
+    texts = {name: pieces[4 * place + 3] for place, name in enumerate(_TEXT_FIELDS)}
+    delay, time = F.btrim(pieces[4 * len(texts) + 2], F.lit(": ,")), pieces[4 * len(texts) + 5]
+    return _event(**texts, delay_minutes=delay.cast("int"), event_time=F.concat(time, F.lit("Z")).try_cast("timestamp"))
+
+
 def _read_object(payload: Column, delay_type: str, convert: Callable[[Column], Column]) -> Column:
     """``convert`` of the payload's JSON object. Null if it isn't exactly one, or its delay is of another type.
 
@@ -90,7 +105,7 @@ def _fields(message: Column) -> dict[str, Column]:
     def with_numbers_unquoted(text: Column) -> Column:
         return F.when(text.contains(_MARK), F.regexp_replace(text, f'"?{_MARK}"?', "")).otherwise(text)
 
-    texts = {name: with_numbers_unquoted(message[name]) for name in (*EVENT_FLIGHT_KEY, "status")}
+    texts = {name: with_numbers_unquoted(message[name]) for name in _TEXT_FIELDS}
     return texts | {"event_time": event_instant(message.event_time)}
 
 

@@ -27,6 +27,14 @@ def test_a_message_gives_its_seven_fields(parsed):
     assert parsed(message(airline='Aérea "Z" ', delay_minutes=-(2**31), gate={"status": "open"})) == [expected]
 
 
+def test_plain_messages_are_read_like_any_other(parsed):
+    times = ["2025-02-30T12:00:00", "2025-01-02T24:00:00", "0000-01-01T00:00:00", "9999-12-31T23:59:59"]
+    payloads = [message(event_time=time) for time in times] + [message(delay_minutes=10**9 - 1, status="")]
+    payloads += [message().replace("Zed Air", name) for name in ("Aérea \U0001d49c", "a\tb", "a\\\\", "{[:,]}")]
+    payloads += [message().replace(": 0", ": 007"), message().replace(": ", ":").replace(", ", ",")]
+    assert parsed(*payloads) == parsed(*[f" {payload}" for payload in payloads])
+
+
 def test_blank_and_incomplete_messages_are_not_malformed(parsed):
     payloads = [None, "", " \n", "{}", ' {"FLIGHT_ID": "FL1"} ', '{"delay_minutes": null}', '{"event_time": "soon"}']
     assert parsed(*payloads) == [{}] * len(payloads)
