@@ -19,6 +19,7 @@ from airside.operators.revisions import unrevised
 from airside.operators.summaries import SUMMARIES, roll_up
 from airside.plans.stages import Retry, Stage, run_stages
 from airside.plans.warehouse import PUBLISHED_NAMES, Warehouse
+from airside.schema import MONTH
 from airside.session import run_together
 from airside.sources import files
 from airside.sources.csv_files import hidden_files, read_flights_csv, require_input
@@ -85,8 +86,8 @@ def store_summaries(enriched: DataFrame, warehouse: Warehouse) -> dict[str, int]
 
 def update_summaries(spark: SparkSession, warehouse: Warehouse) -> dict[str, int]:
     """Overwrite the five summary tables, from one scan of the months that have changed in the enriched table."""
-    totals = warehouse.totals
-    totals.catch_up(spark, warehouse.enriched, lambda flights: totals.clustered(roll_up(flights)))
+    totals, tasks = warehouse.totals, spark.sparkContext.defaultParallelism
+    totals.catch_up(spark, warehouse.enriched, lambda flights: roll_up(flights).repartition(tasks, *MONTH))
     return _store_from_totals(totals.read(spark), warehouse)
 
 

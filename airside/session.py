@@ -54,14 +54,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A session with the same SQL settings but for the given ones, which queries on other threads never see."""
-    session = spark.newSession()
-    for name, value in {**spark.conf.getAll, **settings}.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
-    return session
-
-
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put the earlier values back."""

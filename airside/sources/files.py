@@ -7,8 +7,12 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
+def _new(spark: SparkSession, java_class: str, *arguments: object):
+    return getattr(spark._jvm, java_class)(*arguments)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _new(spark, "org.apache.hadoop.fs.Path", path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -67,6 +71,20 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a text file, which may be compressed. None if the file is empty."""
+    file_system, location = _locate(spark, path)
+    codecs = _new(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory", file_system.getConf())
+    stream = file_system.open(location)
+    try:
+        if codec := codecs.getCodec(location):
+            stream = codec.createInputStream(stream)
+        characters = _new(spark, "java.io.InputStreamReader", stream, "UTF-8")
+        return _new(spark, "java.io.BufferedReader", characters).readLine()
+    finally:
+        stream.close()
+
+
 class TemporaryFolder:
     """A new folder with a name of its own under ``parent``. It goes away when the application ends, at the latest."""
 

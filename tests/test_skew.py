@@ -5,7 +5,6 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from airside.operators.skew import MAX_BROADCAST_BYTES, look_up, possibly_among, with_group_totals
-from airside.session import side_session
 from airside.sources.scratch import Step
 from tests.comparison import rows_of
 
@@ -13,8 +12,9 @@ from tests.comparison import rows_of
 @pytest.fixture(scope="module")
 def rows(spark):
     """Half of the rows share one key, in a session that neither broadcasts nor evens out tasks by itself."""
-    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    session = side_session(spark, settings | {"spark.sql.shuffle.partitions": "32"})
+    session = spark.newSession()
+    for name, value in {"adaptive.enabled": False, "autoBroadcastJoinThreshold": -1, "shuffle.partitions": 32}.items():
+        session.conf.set(f"spark.sql.{name}", value)
     return session.range(4000).selectExpr("struct(if(id % 2 = 0, NULL, id % 500) AS value) AS key", "id")
 
 
