@@ -34,9 +34,21 @@ SOURCE_WEIGHTS = (5, 2, 1)
 SHARDS = 8
 RECIPE = Recipe(volume=1.5, max_epochs=2, shards=SHARDS)
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """Send texts to Python in batches of 8 MB from now on, unless the session has chosen a size itself.
+
+    A task holds several copies of a batch outside the JVM's heap, which at Spark's default size strains executors.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "8m")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of the corpus folder."""
+    """One table of the corpus folder, in a session that is prepared for it."""
+    prepare_session(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
