@@ -13,7 +13,7 @@ from airside.llm.decontamination import drop_contaminated
 from airside.llm.mixing import cycled_weights, mix_documents
 from airside.llm.near_duplicates import drop_near_duplicates
 from airside.llm.quality_rules import drop_poor_documents
-from airside.llm.queries import RECIPE, SHARDS, SOURCE_WEIGHTS, read_table
+from airside.llm.queries import RECIPE, SHARDS, SOURCE_WEIGHTS, prepare_session, read_table
 from airside.llm.sharding import with_shards, write_shards
 from airside.session import make_session
 from airside.sources.scratch import Step
@@ -21,11 +21,13 @@ from airside.sources.scratch import Step
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, short, repetitive or outliers of their language and source. Equal rows fare alike."""
+    prepare_session(spark)
     return drop_poor_documents(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near copies or repeated rows. Texts without words are copies of nothing."""
+    prepare_session(spark)
     return drop_near_duplicates(docs)
 
 
