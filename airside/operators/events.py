@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from airside.functions.calendar import event_instant, seconds_between
 from airside.functions.text import is_blank
+from airside.operators.skew import unused_name
 from airside.schema import EVENT, EVENT_FIELDS, EVENT_FLIGHT_KEY, POSITION, TEXT, columns
 
 # How far an event's own time may be from the broker's, either way, for event-time jobs to trust it.
@@ -18,9 +19,9 @@ _PARSED = columns(EVENT, reason=TEXT)
 _TEXT_FIELDS = (*EVENT_FLIGHT_KEY, "status")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
-# A message as senders usually write it: the seven fields in order, with nothing to unescape and a time without zone.
+# A message as senders usually write it: the seven fields in order, with no quote in a text and a time without zone.
 _PLAIN_VALUES = {"delay_minutes": r"(?:0|[1-9]\d{0,8})", "event_time": r'"[1-9]\d{3}-\d\d-\d\dT\d\d:\d\d:\d\d"'}
-_PLAIN_TEXT = r'"[ !#-\[\]-\x{10FFFF}]*+"'
+_PLAIN_TEXT = r'"(?:[^"\\\x00-\x1F]++|\\u\p{XDigit}{4})*+"'
 _PLAIN_MESSAGE = ", ?".join(f'"{name}": ?{_PLAIN_VALUES.get(name, _PLAIN_TEXT)}' for name in EVENT_FIELDS)
 
 # Marks what the parser adds to a payload. It is drawn anew for each application, so no sender can forge it.
@@ -47,10 +48,18 @@ def parse_events(records: DataFrame) -> DataFrame:
             _event(reason=F.when(~is_blank(payload), "not_json_object")),
         )
 
-    plain = F.transform(F.array(F.split(payload, '"')), _plain_event)
-    general = F.transform(F.array(_with_numbers_quoted(payload)), read)
+    is_plain, parsed = payload.rlike(rf"^\{{{_PLAIN_MESSAGE}\}}\z"), unused_name(records, "parsed")
+    unless_plain = F.when(~is_plain, F.transform(F.array(_with_numbers_quoted(payload)), read))
+    fields = {
+        name: F.when(F.isnull(parsed), plain).otherwise(F.col(parsed)[name])
+        for name, plain in _plain_fields(payload).items()
+    }
     # A filter can't be pushed through a generator, so no later filter makes Spark parse a payload again.
-    return records.select("*", F.inline(F.when(payload.rlike(rf"^\{{{_PLAIN_MESSAGE}\}}\z"), plain).otherwise(general)))
+    return (
+        records.withColumn(parsed, F.explode_outer(unless_plain))
+        .withColumns(fields | {"reason": F.col(parsed)["reason"]})
+        .drop(parsed)
+    )
 
 
 def is_malformed() -> Column:
@@ -69,11 +78,22 @@ def is_timely() -> Column:
     return F.coalesce(F.abs(lag) <= TIME_TOLERANCE.total_seconds(), F.lit(False))
 
 
-def _plain_event(pieces: Column) -> Column:
-    """The event in a plain message that is cut at its quotes, which is several times as fast as parsing it."""
-    texts = {name: pieces[4 * place + 3] for place, name in enumerate(_TEXT_FIELDS)}
-    delay, time = F.btrim(pieces[4 * len(texts) + 2], F.lit(": ,")), pieces[4 * len(texts) + 5]
-    return _event(**texts, delay_minutes=delay.cast("int"), event_time=F.concat(time, F.lit("Z")).try_cast("timestamp"))
+def _plain_fields(payload: Column) -> dict[str, Column]:
+    """The fields of a plain message, each cut out between two quotes. A query pays only for those that it reads."""
+
+    def after_quote(count: int) -> Column:
+        return F.substring_index(F.substring_index(payload, '"', count + 1), '"', -1)
+
+    def unescaped(text: Column) -> Column:
+        decoded = F.try_parse_json(F.concat(F.lit('"'), text, F.lit('"'))).cast("string")
+        return F.when(text.contains("\\"), decoded).otherwise(text)
+
+    texts = {name: unescaped(after_quote(4 * place + 3)) for place, name in enumerate(_TEXT_FIELDS)}
+    delay, time = (F.substring_index(F.substring_index(payload, '"', -count), '"', 1) for count in (5, 2))
+    return texts | {
+        "delay_minutes": F.btrim(delay, F.lit(": ,")).try_cast("int"),
+        "event_time": F.concat(time, F.lit("Z")).try_cast("timestamp"),
+    }
 
 
 def _read_object(payload: Column, delay_type: str, convert: Callable[[Column], Column]) -> Column:
@@ -96,7 +116,8 @@ def _read_object(payload: Column, delay_type: str, convert: Callable[[Column], C
 
 def _with_numbers_quoted(payload: Column) -> Column:
     """Turn numbers like ``1.50`` into marked strings, because `from_json` would respell them in a text field."""
-    return F.regexp_replace(payload, f"({_UP_TO_NUMBER})({_INEXACT_NUMBER})", f'$1"{_MARK}$2{_MARK}"')
+    quoted = F.regexp_replace(payload, f"({_UP_TO_NUMBER})({_INEXACT_NUMBER})", f'$1"{_MARK}$2{_MARK}"')
+    return F.when(payload.rlike(rf"[:,\[]\s*+{_INEXACT_NUMBER}"), quoted).otherwise(payload)
 
 
 def _fields(message: Column) -> dict[str, Column]:

@@ -31,6 +31,8 @@ def test_plain_messages_are_read_like_any_other(parsed):
     times = ["2025-02-30T12:00:00", "2025-01-02T24:00:00", "0000-01-01T00:00:00", "9999-12-31T23:59:59"]
     payloads = [message(event_time=time) for time in times] + [message(delay_minutes=10**9 - 1, status="")]
     payloads += [message().replace("Zed Air", name) for name in ("Aérea \U0001d49c", "a\tb", "a\\\\", "{[:,]}")]
+    escapes = ["A%00e9", "%0022%005c", "%d835%dc9c", "%d835 alone", "%0000", "%00e", "%00zz", "\\%0041"]
+    payloads += [message(airline=name, origin="null").replace("%", "\\u") for name in escapes]
     payloads += [message().replace(": 0", ": 007"), message().replace(": ", ":").replace(", ", ",")]
     assert parsed(*payloads) == parsed(*[f" {payload}" for payload in payloads])
 
