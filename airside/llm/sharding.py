@@ -9,10 +9,11 @@ is repeated. Once every cut falls between two groups, the capacity is both a low
 minimum. The totals grow with the number of shards and the logarithm of the number of groups.
 """
 
+import math
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterable
-from itertools import accumulate
+from itertools import accumulate, count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,6 +30,8 @@ _FIRST_BITS, _SPLIT_BITS = 10, 6
 # A cut moves a little when ranges are split, so this many on either side are split along with its own.
 _NEIGHBOURS = 4
 
+_GOLDEN_SECTION = (math.sqrt(5) - 1) / 2
+
 
 class Cuts(NamedTuple):
     """The size of the largest shard, and the smallest group hash of each further shard that has any."""
@@ -40,10 +43,11 @@ class Cuts(NamedTuple):
 def with_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """Add each row's ``size`` (UTF-8 bytes plus 1 for a separator), its ``shard`` from 0, and its ``slot`` in there.
 
-    Slots count from 0 without gaps, in a seeded random order that scatters the copies of a text over their shard.
+    Slots count from 0 without gaps, in a seeded random order that scatters the copies of a text over their shard. That
+    includes repeated rows, so a model does not meet the epochs of one document back to back.
 
     A null text counts as the empty one. A group is never divided, so one that exceeds an even share sets the capacity,
-    and shards stay empty if there are too few groups. Ids may be null, and repeated rows get neighbouring slots. An
+    and shards stay empty if there are too few groups. Ids may be null, and each repeated row gets a slot of its own. An
     empty table gives no rows.
     """
     if shards < 1:
@@ -58,13 +62,16 @@ def with_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
         sizes = store(docs.select(group.alias("group"), size.alias("size"), piece.alias("piece"))).rows
         first_groups = minimax_cuts(sizes, shards).first_groups
         offsets = piece_offsets(sizes.withColumn("shard", _shard_of(F.col("group"), first_groups)), "shard", F.lit(1))
-        offsets = materialize(offsets.select("shard", "piece", "piece_offset")).toDF("shard", piece_name, offset_name)
+        offsets = materialize(offsets)
+    rows_in = dict(offsets.groupBy("shard").agg(F.sum("piece_total")).collect())
+    lengths = [rows_in.get(shard, 1) for shard in range(shards)]
+    offsets = offsets.select("shard", F.col("piece").alias(piece_name), F.col("piece_offset").alias(offset_name))
 
     in_piece = F.row_number().over(Window.partitionBy("shard", piece_name).orderBy("slot", "doc_id"))
     return (
         docs.withColumns({"size": size, "shard": _shard_of(group, first_groups), "slot": lot, piece_name: piece})
         .join(offsets, ["shard", piece_name])
-        .withColumn("slot", F.col(offset_name) + in_piece - 1)
+        .withColumn("slot", _scattered(F.col(offset_name) + in_piece - 1, lengths))
         .drop(piece_name, offset_name)
     )
 
@@ -173,5 +180,20 @@ def _finer_shift(ranges: Iterable[_Range]) -> Column:
     return F.expr(f"CASE {' '.join(cases)} END")
 
 
+def _scattered(rank: Column, lengths: list[int]) -> Column:
+    """Permute the ranks within shards of these lengths, so that neighbours end up far apart.
+
+    A stride that shares no factor with the length reaches every slot once, and the golden section spreads runs evenly.
+    """
+
+    def stride_for(length: int) -> int:
+        return next(stride for stride in count(round(length * _GOLDEN_SECTION)) if math.gcd(stride, length) == 1)
+
+    def of_shard(values: list[int]) -> Column:
+        return F.lit(values).cast("array<long>")[F.col("shard")]
+
+    return (rank.cast("decimal(18)") * of_shard(list(map(stride_for, lengths))) % of_shard(lengths)).cast("long")
+
+
 def _shard_of(group: Column, first_groups: list[int]) -> Column:
     return count_at_most(F.lit(first_groups).cast("array<long>"), group)

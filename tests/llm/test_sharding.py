@@ -3,6 +3,7 @@
 import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
@@ -62,6 +63,16 @@ def test_odd_rows_and_a_hot_group_are_placed_once_each(spark):
     corpus.assert_clashing_columns_survive(sharded)
 
 
+def test_the_epochs_of_a_document_lie_far_apart(spark):
+    rng = random.Random(26)
+    docs = corpus.documents(spark, [(number, corpus.prose(rng, 9)) for number in range(300)] * 3)
+    rows, slots = with_shards(docs, 2).collect(), defaultdict(list)
+    assert_valid_placement(rows)
+    for row in rows:
+        slots[row.doc_id].append(row.slot)
+    assert min(later - earlier for own in slots.values() for earlier, later in pairwise(sorted(own))) > 80
+
+
 def test_an_empty_table_has_no_shards(spark):
     assert with_shards(corpus.documents(spark, []), 8).collect() == []
 
