@@ -4,7 +4,8 @@ The documents of a source are laid end to end in a seeded order and closed to a
 blocks of the mix go to the sources by highest quotients, shard after shard, so every shard is a small copy of the
 whole. A source fills its quotas from a seeded block of its ring onwards, and repeats no word before it has used all.
 
-Only tables with a few rows per source and shard pass through single tasks. Documents are spread by their lot.
+Only tables with a few rows per source and shard pass through single tasks. Documents are spread by their lot, and
+repeated rows travel as one row with a count.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airside.llm.expressions import WORD_BETWEEN_BLANKS, let, text_or_empty, total
-from airside.llm.pieces import piece_of, piece_offsets
+from airside.llm.pieces import one_row_per_copy, piece_of, piece_offsets
 from airside.operators.skew import look_up, unused_name
 from airside.sources.scratch import Step, materialize
 
@@ -59,18 +60,20 @@ def plan_mixture(docs: DataFrame, weight: Column, recipe: Recipe = Recipe()) ->
     """
     size = F.regexp_count(text_or_empty(), F.lit(WORD_BETWEEN_BLANKS)).cast("long")
     sized = docs.select("doc_id", F.struct("source").alias("ring"), _lot(recipe).alias("lot"), size.alias("size"))
-    sized = materialize(sized).withColumn("piece", piece_of(docs.sparkSession, F.col("lot")))
-    sources = sized.groupBy("ring").agg(F.sum("size").alias("source_size")).select("*", "ring.source")
+    sized = materialize(sized.groupBy(sized.columns).agg(F.count("*").alias("copies")))
+    sized, words = sized.withColumn("piece", piece_of(docs.sparkSession, F.col("lot"))), F.col("size") * F.col("copies")
+    sources = sized.groupBy("ring").agg(F.sum(words).alias("source_size")).select("*", "ring.source")
     targets = materialize(source_targets(sources, weight, recipe))
     runs = materialize(targets.join(_runs(block_quotas(targets, recipe), recipe), "ring", "left"))
 
-    pieces = piece_offsets(sized, "ring", F.col("size")).join(runs, "ring")
+    pieces = piece_offsets(sized, "ring", words).join(runs, "ring")
     pieces = pieces.withColumn("runs", _clipped(F.coalesce("runs", F.array()), "piece_offset", "piece_total"))
     in_piece = Window.partitionBy("ring", "piece").orderBy("lot", "doc_id", "size")
-    offset = F.sum("size").over(in_piece.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
+    offset = F.sum(words).over(in_piece.rowsBetween(Window.unboundedPreceding, 0)) - words
+    placed = sized.join(pieces, ["ring", "piece"]).withColumn("offset", offset)
     return (
-        sized.join(pieces, ["ring", "piece"])
-        .withColumn("offset", offset)
+        one_row_per_copy(placed, "lot")
+        .withColumn("offset", F.col("offset") + F.col("copy") * F.col("size"))
         .withColumn("segments", _clipped(F.col("runs"), "offset", "size"))
         .withColumn("taken", total(F.transform("segments", lambda segment: segment["end"] - segment["start"])))
         .select("doc_id", "source", "lot", "size", "source_size", "target", "segments", "taken")

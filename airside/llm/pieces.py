@@ -1,4 +1,4 @@
-"""Running totals in the order of a hash, for groups that are too large for one task."""
+"""Running totals in the order of a hash, and the copies of a row, for groups that are too large for one task."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,6 +11,17 @@ def piece_of(spark: SparkSession, lot: Column) -> Column:
     return F.shiftright(lot, 64 - shuffle_partitions(spark).bit_length())
 
 
+def one_row_per_copy(rows: DataFrame, key: str) -> DataFrame:
+    """Turn each row into its number of ``copies``, with ``copy`` counting from 0. Many copies come from many tasks."""
+    last, ways = F.col("copies") - 1, shuffle_partitions(rows.sparkSession)
+    return (
+        rows.withColumn("copy", F.explode(F.sequence(F.lit(0), F.least(last, F.lit(ways - 1)))))
+        .repartition(ways, key, "copy")
+        .withColumn("copy", F.explode(F.sequence("copy", last, F.lit(ways))))
+        .drop("copies")
+    )
+
+
 def piece_offsets(rows: DataFrame, key: str, amount: Column) -> DataFrame:
     """For each ``key`` and ``piece``, the ``piece_total`` of an amount and the ``piece_offset`` of earlier pieces.
 

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from airside.llm.mixing import Recipe, block_quotas, cycled_weights, mix_documents, named_weights, plan_mixture
 from airside.llm.queries import read_table, source_mixture
@@ -94,6 +95,14 @@ def test_repeated_rows_stay_within_their_epochs(spark):
     assert mix_documents(docs, cycled_weights([1]), Recipe(volume=2, max_epochs=2, block_words=1)).count() == 400
 
 
+def test_a_flood_of_one_row_is_planned_in_several_tasks(spark):
+    docs = corpus.documents(spark, [(None, "the same row", None, "a")] * 3000)
+    plan = plan_mixture(docs, cycled_weights([1]), Recipe(volume=0.5, block_words=3))
+    rows = plan.select("taken", F.spark_partition_id().alias("task")).collect()
+    assert Counter(row.taken for row in rows) == {0: 1500, 3: 1500}
+    assert len({row.task for row in rows}) > 1
+
+
 def test_odd_rows_have_defined_shares(spark):
     rows = [(1, "a b", None, "x"), (1, "a b", None, "x"), (None, "w " * 300_000, None, "x"), (2, None, None, "x")]
     rows += [(3, " ", None, "blank"), (4, "not wanted", None, "unweighted")]
