@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from airside.llm.expressions import text_or_empty
 from airside.llm.subwords import Subwords
 from airside.llm.words import per_text, slices
+from airside.operators.skew import with_group_totals
+from airside.sources.scratch import steps
 
 # A character gives several n-grams, so these slices are smaller than those for whole words.
 _SLICE_BYTES = 1 << 19
@@ -81,14 +83,23 @@ def tickets(training: Training) -> list[Column]:
     return [F.xxhash64(F.lit(training.seed), text).alias("lot"), F.octet_length(text).alias("size")]
 
 
-def draw_sample(labelled: DataFrame, docs: DataFrame, training: Training) -> list[tuple[str, object]]:
+def draw_sample(
+    labelled: DataFrame, docs: DataFrame, training: Training, balanced: bool = False
+) -> list[tuple[str, object]]:
     """Distinct pairs of text and label, chosen by lot from `tickets` with a ``label``, whose texts are in ``docs``.
 
     The bounds are applied before any text is fetched. A text that would take over an eighth of the bytes is passed
-    over, and copies count once, so neither can crowd out the rest.
+    over, and copies count once, so neither can crowd out the rest. Labels keep their shares of the corpus, or if
+    ``balanced`` get about equally many examples each, as far as they have them.
     """
     eligible = labelled.where(F.col("label").isNotNull() & (F.col("size") <= training.max_bytes // 8))
-    drawn = eligible.select("lot", "size", "label").distinct().orderBy("lot", "label").take(training.max_rows)
+    with steps() as store:
+        pool, turn = eligible.select("lot", "size", "label").distinct(), F.col("lot")
+        if balanced:
+            pool = with_group_totals(store(pool).rows, "label", "lot", peers=F.count("*"))
+            # Lots are uniform, so this is about a text's rank within its label, which no task has to sort for.
+            turn = (F.col("lot") / 2.0**64 + 0.5) * F.col("peers")
+        drawn = pool.withColumn("turn", turn).orderBy("turn", "lot", "label").take(training.max_rows)
     drawn = drawn[: np.searchsorted(np.cumsum([row.size for row in drawn]), training.max_bytes, "right")]
     lots = docs.sparkSession.createDataFrame(pa.table({"lot": pa.array([row.lot for row in drawn], pa.int64())}))
     texts = docs.select(*tickets(training), text_or_empty().alias("text")).join(F.broadcast(lots), "lot", "left_semi")

@@ -32,13 +32,13 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of a sample that ``training`` bounds. It needs both, and a letter.
 
-    Every fifth example of a language is set aside. Those choose the calibration, and then the lowest threshold from
-    ``min_score`` up at which ``min_precision`` of the accepted answers are right. A model without any example
-    answers ``und``.
+    The languages share the sample evenly, so a rare one is learned however large the corpus is. Every fifth example of
+    a language is set aside. Those choose the calibration, and then the lowest threshold from ``min_score`` up at which
+    ``min_precision`` of the accepted answers are right. A model without any example answers ``und``.
     """
     labelled = docs.where(F.col("text").rlike(_LETTER)).select(*tickets(training), F.col("lang").alias("label"))
     seen, lessons, checks = Counter(), [], []
-    for text, language in draw_sample(labelled, docs, training):
+    for text, language in draw_sample(labelled, docs, training, balanced=True):
         seen[language] += 1
         (lessons if seen[language] % 5 else checks).append((text, language))
     classifier = fit(lessons, sorted(seen) or [UNDETERMINED], SUBWORDS, training)

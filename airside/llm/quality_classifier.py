@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airside.llm.classifier import Classifier, Training, draw_sample, fit, tickets
+from airside.llm.expressions import WORD_BETWEEN_BLANKS
 from airside.llm.subwords import Subwords
 
 # Case and word order tell junk from prose, unlike one language from another.
@@ -14,7 +15,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, training: Training =
     """Learn from a sample, bounded by ``training``, of the documents whose ``doc_id`` has a ``quality`` of 0 or 1.
 
     Other labels, null ids and labels without a document are ignored. Repeated examples count once, and a text with
-    both labels teaches both. A model without any example scores everything 0.5.
+    both labels teaches both. A model without any example scores every text with words 0.5.
     """
     known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").alias("label")).distinct()
     labelled = docs.select("doc_id", *tickets(training)).join(known, "doc_id")
@@ -24,7 +25,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, training: Training =
 def with_quality_score(docs: DataFrame, model: Classifier) -> DataFrame:
     """Add ``score``, the probability that the quality is 1.
 
-    Only the whole text decides, so equal texts get equal scores. A null or blank text has no features and scores
-    0.5, and an empty table gives no rows.
+    Only the whole text decides, so equal texts get equal scores. A null or blank text has nothing to train on and
+    scores 0, and an empty table gives no rows.
     """
-    return docs.withColumn("score", model.probabilities(docs.sparkSession)[1])
+    has_words = F.col("text").rlike(WORD_BETWEEN_BLANKS)
+    return docs.withColumn("score", F.when(has_words, model.probabilities(docs.sparkSession)[1]).otherwise(0.0))

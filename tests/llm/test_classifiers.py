@@ -52,6 +52,14 @@ def test_the_sample_is_bounded_whole_and_the_same_in_any_order(spark):
     assert 2800 < sum(len(text) for text, _ in by_bytes) <= 3000 and set(by_bytes) <= {row[1:] for row in rows}
 
 
+def test_a_rare_language_is_learned_from_a_small_sample_of_a_large_corpus(spark):
+    rng = random.Random(27)
+    rows = [(0, corpus.prose(rng, 20, ALPHABETS[lang]), lang) for lang in ["aa"] * 20_000 + ["bb", "cc"] * 12]
+    model = train_language_model(corpus.documents(spark, rows), Training(max_rows=60))
+    unseen = [(0, corpus.prose(rng, 40, ALPHABETS[lang]), lang) for lang in list(ALPHABETS) * 20]
+    assert with_language(corpus.documents(spark, unseen), model).where("lang_pred != lang").isEmpty()
+
+
 def test_languages_of_odd_and_long_texts(spark, language_model):
     rng = random.Random(20)
     mostly_late = corpus.prose(rng, 30_000, ALPHABETS["aa"]) + " " + corpus.prose(rng, 200_000, ALPHABETS["cc"])
@@ -94,7 +102,7 @@ def test_quality_is_learned_despite_odd_labels(spark):
     result = with_quality_score(docs, train_quality_model(docs, corpus.table(spark, labels, LABEL)))
     scores = dict(result.select("doc_id", "score").collect())
     assert all((scores[number] > 0.5) == number % 2 for number in [*range(200, 300), 301])
-    assert scores[None] == scores[300] == 0.5 and result.count() == len(rows)
+    assert scores[None] == scores[300] == 0 and result.count() == len(rows)
     corpus.assert_clashing_columns_survive(result, "quality", "label")
 
 
