@@ -78,12 +78,12 @@ def risky_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         )
 
 
-def with_sanitized_text(docs: DataFrame, risky: DataFrame, everywhere: bool = False) -> DataFrame:
+def with_sanitized_text(docs: DataFrame, risky: DataFrame) -> DataFrame:
     """Add the ``spans`` of identifiers and of ``risky`` terms, and the ``sanitized_text`` in which they are replaced.
 
     A span has a ``kind``, a ``start`` and exclusive ``end`` in code points, and its ``replacement``. Spans are ordered
     by kind, with terms last, and then by start. A word that starts within an identifier gets no span of its own.
-    Terms are replaced so that they don't undo a mask. A text without identifiers keeps them, unless ``everywhere``.
+    Every text is searched for the terms, since they give a person away even where no identifier is quoted.
 
     Each row is treated by its whole text alone, whatever its ``doc_id`` is and however often it repeats. A text without
     spans, a null one included, stays as it is, and an empty table gives no rows.
@@ -91,8 +91,7 @@ def with_sanitized_text(docs: DataFrame, risky: DataFrame, everywhere: bool = Fa
     row_key, key, terms = F.xxhash64("doc_id", "text"), unused_name(docs, "key"), unused_name(docs, "terms")
     with steps() as store:
         listed = store(risky.select("term"))
-        exposed = docs if everywhere else docs.where(F.size(_entities()) > 0)
-        suspects = exposed.select(row_key.alias(key), "text").select(key, F.explode(_terms()).alias("term"))
+        suspects = docs.select(row_key.alias(key), "text").select(key, F.explode(_terms()).alias("term"))
         found = join_spread(store(suspects.where(possibly_among(listed, "term"))).rows, listed.rows, "term", key)
         per_row = found.groupBy(key).agg(F.array_sort(F.collect_set("term")).alias(terms))
         joined = look_up(docs.withColumn(key, row_key), Step(per_row), key, "doc_id", "left")

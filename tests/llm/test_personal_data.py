@@ -101,8 +101,8 @@ def test_revealing_words_are_generalised_or_removed_and_clean_texts_stay(spark):
     docs = corpus.with_clashing_columns(corpus.documents(spark, rows), "spans", "term")
     risky = risky_terms(docs)
     by_default = with_sanitized_text(docs.where("doc_id IN (0, 9)"), risky).select("sanitized_text")
-    assert rows_of(by_default) == [("ask Quorvax",), ("the baker [removed] of mar* wrote 0 [email]",)]
-    result = with_sanitized_text(docs, risky, everywhere=True)
+    assert rows_of(by_default) == [("ask [removed]",), ("the baker [removed] of mar* wrote 0 [email]",)]
+    result = with_sanitized_text(docs, risky)
     texts = {row.doc_id: row.sanitized_text for row in result.collect()}
     assert texts.pop(0) == "the baker [removed] of mar* wrote 0 [email]"
     assert (texts.pop(9), texts.pop(10), texts.pop(None)) == ("ask [removed]", "copied page of Xenobia, [email]", None)
@@ -111,6 +111,18 @@ def test_revealing_words_are_generalised_or_removed_and_clean_texts_stay(spark):
     corpus.assert_clashing_columns_survive(result, "term")
 
 
+def test_the_query_finds_revealing_words_in_texts_without_an_identifier(spark, tmp_path):
+    # The person, the street and the address are made up for the test.
+    rows = [(number, f"Quorvax of Marlinweg wrote {number} zq@mail.example") for number in range(9)]
+    rows += [(9, "ask Quorvax"), (None, "the baker of Marlinweg"), (10, None)]
+    rows += [(number, f"the baker of the market wrote a mail, for example {number}") for number in range(20, 900)]
+    corpus.documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    result = personal_data(spark, str(tmp_path)).collect()
+    expected = dict.fromkeys(range(9), "email:29:44,term:0:7,term:11:20") | {9: "term:4:11", None: "term:13:22"}
+    assert len(result) == len(rows)
+    assert {row.doc_id: row.spans for row in result if row.spans} == expected
+
+
 @pytest.mark.parametrize("rows", [[], [(number, f"all name a@b.example {number}") for number in range(4)]])
 def test_nothing_is_risky_without_an_informative_entity(spark, rows):
     docs = corpus.documents(spark, rows)
