@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Sequence
 from functools import reduce
+from itertools import accumulate
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -9,7 +10,14 @@ from pyspark.sql import functions as F
 
 from airside.functions.numbers import read_number
 from airside.functions.text import has_text
+from airside.operators.skew import possibly_in
 from airside.schema import FLIGHT_COLUMNS, FLIGHT_DETAILS, FLIGHT_KEY, NUMERIC_COLUMNS
+from airside.sources import files
+
+# Up to this much Parquet, about a million reports, sorting them all takes no more than 400 MB even in one task.
+MAX_SORTED_BYTES = 16 << 20
+
+_KEY_HASH = f"xxhash64({', '.join(FLIGHT_KEY)})"
 
 
 def convert(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -45,24 +53,48 @@ def group_by_flight(reports: DataFrame) -> GroupedData:
     return reports.groupBy(F.xxhash64(*FLIGHT_KEY).alias("key_hash"), *FLIGHT_KEY)
 
 
+def is_contested(rows: DataFrame, rivals: DataFrame | None = None) -> Column:
+    """A test on the flight key for the rows that must be compared with others. The rest need no sort or shuffle.
+
+    It passes every flight that is among the ``rivals``, or without those every flight with several ``rows``. They are
+    found in a pass over the keys alone and kept in a Bloom filter, so some other flights pass too. All pass unless the
+    rows come from a large Parquet table, since only there the further scans pay.
+    """
+    if not _is_large(rows):
+        return F.lit(True)
+    if rivals is not None:
+        return possibly_in(rivals, _KEY_HASH, _KEY_HASH)
+    repeated = rows.groupBy(F.expr(_KEY_HASH).alias("key_hash")).count().where("count > 1")
+    return possibly_in(repeated, "key_hash", _KEY_HASH)
+
+
 def deduplicate(valid: DataFrame, needed: Collection[str] = FLIGHT_COLUMNS) -> DataFrame:
     """The flight key and the ``needed`` columns of each flight's smallest report, and its number of ``reports``.
 
     Reports compare column by column in table order, so the survivor doesn't depend on the order of the input,
     and columns after the last needed one can't matter: they are neither read nor shuffled. Copies collapse
-    within each task before the shuffle, so a flight reported a billion times is no burden.
+    within each task before the shuffle, so a flight reported a billion times is no burden. In a large table, a
+    flight's only report stays in the task that read it.
     """
     deciding = max((FLIGHT_DETAILS.index(name) + 1 for name in needed if name not in FLIGHT_KEY), default=0)
     reports = F.count("*").alias("reports")
     if not deciding:
         return valid.groupBy(*FLIGHT_KEY).agg(reports)
-    packed = valid.select(*FLIGHT_KEY, F.struct(*FLIGHT_DETAILS[:deciding]).alias("details"))
+    contested = is_contested(valid)
+    packed = valid.where(contested).select(*FLIGHT_KEY, F.struct(*FLIGHT_DETAILS[:deciding]).alias("details"))
     survivors = group_by_flight(packed).agg(F.min("details").alias("details"), reports)
     kept = [name for name in FLIGHT_COLUMNS if name in FLIGHT_KEY or name in needed]
-    return survivors.select("*", "details.*").selectExpr(*kept, "reports")
+    only_reports = valid.where(~contested).selectExpr(*kept, "1L AS reports")
+    return only_reports.union(survivors.select("*", "details.*").selectExpr(*kept, "reports"))
 
 
 def clean(raw: DataFrame, needed: Collection[str] = FLIGHT_COLUMNS) -> DataFrame:
     """Convert, validate and deduplicate raw reports."""
     valid, _ = split_valid(convert(raw))
     return deduplicate(valid, needed).drop("reports")
+
+
+def _is_large(rows: DataFrame) -> bool:
+    paths = [] if rows.isStreaming else [files.path_of(uri) for uri in rows.inputFiles() if uri.endswith(".parquet")]
+    sizes = (files.size_in_bytes(rows.sparkSession, path) for path in paths)
+    return any(size > MAX_SORTED_BYTES for size in accumulate(sizes))

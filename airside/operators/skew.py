@@ -12,6 +12,8 @@ from airside.sources.scratch import Step
 
 MAX_BROADCAST_BYTES = 4 << 20
 
+_MAX_FILTER_WORDS = MAX_BROADCAST_BYTES // 8
+
 
 def unused_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that none of the caller's columns has."""
@@ -69,15 +71,23 @@ def possibly_among(table: Step, column: str) -> Column:
     This is a Bloom filter with three bits per value, all in one 64-bit word. It never exceeds `MAX_BROADCAST_BYTES`,
     so a very long table only lets more values through.
     """
-    words = min(table.count + 1, MAX_BROADCAST_BYTES // 8)
-    word = F.pmod(F.shiftright(F.xxhash64(column), 18), F.lit(words)).cast("int")
-    mask = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64({column}), {at}) & 63))" for at in (0, 6, 12)))
+    return possibly_in(table.rows, column, column, min(table.count + 1, _MAX_FILTER_WORDS))
+
+
+def possibly_in(rows: DataFrame, column: str, tested: str, words: int = _MAX_FILTER_WORDS) -> Column:
+    """Like `possibly_among`, for a column of rows that aren't stored. ``tested`` is the SQL expression to look for."""
+
+    def word(value: str) -> Column:
+        return F.pmod(F.shiftright(F.xxhash64(F.expr(value)), 18), F.lit(words)).cast("int")
+
+    def mask(value: str) -> Column:
+        return F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64({value}), {at}) & 63))" for at in (0, 6, 12)))
 
-    blank = table.rows.sparkSession.range(words).select(F.col("id").cast("int"), F.lit(0).cast("long"))
-    marks = table.rows.select(word.alias("word"), mask.alias("bits")).union(blank)
+    blank = rows.sparkSession.range(words).select(F.col("id").cast("int"), F.lit(0).cast("long"))
+    marks = rows.select(word(column).alias("word"), mask(column).alias("bits")).union(blank)
     filled = marks.groupBy("word").agg(F.bit_or("bits").alias("bits"))
     bitmap = filled.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]).scalar()
-    return F.get(bitmap, word).bitwiseAND(mask).eqNullSafe(mask)
+    return F.get(bitmap, word(tested)).bitwiseAND(mask(tested)).eqNullSafe(mask(tested))
 
 
 def _salted(rows: DataFrame, spread_by: Column | str) -> tuple[DataFrame, str]:

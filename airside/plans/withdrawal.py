@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airside.operators.cleaning import convert, group_by_flight, split_valid
+from airside.operators.cleaning import convert, group_by_flight, is_contested, split_valid
 from airside.operators.enrichment import with_calendar
 from airside.operators.revisions import PRECEDENCE, unrevised
 from airside.plans.batch import store_rejected
@@ -15,11 +15,11 @@ from airside.schema import FLIGHT_DETAILS, FLIGHT_KEY
 from airside.sources.database import Database
 
 
-def withdraw_file(raw: DataFrame, source_file: str, warehouse: Warehouse, database: Database | None = None) -> None:
+def withdraw_file(raw: DataFrame, source_file: str, warehouse: Warehouse, database: Database | None = None) -> set[str]:
     """Make all tables what they would be if one ``source_file`` of the loaded ``raw`` reports had never come.
 
     Reports that it had displaced come back, unless their own file was withdrawn since the last full load. Revised
-    flights stay as they are. Only the file's months are rewritten, and repeating the call changes no row.
+    flights stay as they are. Only the file's months, which are returned, are rewritten. A second call changes no row.
     """
     spark, cleaned = raw.sparkSession, warehouse.cleaned
     withdrawn = sorted({source_file, *cleaned.notes(spark).get("withdrawn_files", [])})
@@ -27,12 +27,14 @@ def withdraw_file(raw: DataFrame, source_file: str, warehouse: Warehouse, databa
     faulty = reports.where(F.col("source_file") == source_file)
     months = set(cleaned.partitions(spark)) & set(cleaned.partitions_of(faulty))
 
-    flights = _reselected(
-        cleaned.read_partitions(spark, months), reports.where(cleaned.partition_name().isin(months)), withdrawn
-    )
+    stored, reports = cleaned.read_partitions(spark, months), reports.where(cleaned.partition_name().isin(months))
+    contested = is_contested(reports, rivals=reports.where(_is_from(withdrawn)))
+    reselected = _reselected(stored.where(contested), reports.where(contested), withdrawn)
+    flights = reselected.unionByName(stored.where(~contested), allowMissingColumns=True)
     store_rejected(raw.where(~_is_from(withdrawn)), warehouse)
     cleaned.draft(cleaned.clustered(with_calendar(flights)), dropping=months).commit(withdrawn_files=withdrawn)
     refresh_summaries(spark, warehouse, database)
+    return months
 
 
 def most_rejected_file(raw: DataFrame) -> str | None:
@@ -42,13 +44,18 @@ def most_rejected_file(raw: DataFrame) -> str | None:
     return (counts.first() or valid.agg(F.min("source_file")).first())[0]
 
 
-def outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The key of each flight ``before``, its ``outcome`` (removed, replaced or unchanged) and its row ``after``."""
+def outcomes(before: DataFrame, after: DataFrame, rewritten: Column | None = None) -> DataFrame:
+    """The key of each flight ``before``, its ``outcome`` (removed, replaced or unchanged) and its row ``after``.
+
+    Given the condition for the partitions that were ``rewritten`` in between, only their flights are joined.
+    """
+    rewritten = F.lit(True) if rewritten is None else rewritten
     flight, details = F.struct(*FLIGHT_KEY).alias("flight"), F.struct(*FLIGHT_DETAILS)
-    now = after.select(flight, details.alias("now"), "*").drop(*FLIGHT_KEY)
+    now = after.where(rewritten).select(flight, details.alias("now"), "*").drop(*FLIGHT_KEY)
     outcome = F.when(F.isnull("now"), "removed").when(F.col("now") == F.col("was"), "unchanged").otherwise("replaced")
-    compared = before.select(flight, details.alias("was")).join(now, "flight", "left")
-    return compared.select("flight.*", outcome.alias("outcome"), *now.columns[2:])
+    compared = before.where(rewritten).select(flight, details.alias("was")).join(now, "flight", "left")
+    untouched = after.where(~rewritten).withColumn("outcome", F.lit("unchanged"))
+    return compared.select("flight.*", outcome.alias("outcome"), *now.columns[2:]).unionByName(untouched)
 
 
 def _is_from(source_files: Collection[str]) -> Column:

@@ -9,11 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airside.schema import INT, columns
-from airside.session import cached
+from airside.session import cached, side_session
 from airside.sources.manifest import Manifest, UnfinishedTableError, is_replay
 from airside.sources.tables import NULL_FOLDER, Table
 
 
+def writing_session(spark: SparkSession) -> SparkSession:
+    """A session for rows that come partition by partition. Its tasks keep a file open for each, instead of sorting."""
+    return side_session(spark, {"spark.sql.maxConcurrentOutputFileWriters": "32"})
+
+
 @dataclass(frozen=True)
 class Draft:
     """A write whose files are in place but don't count yet.
@@ -110,7 +115,7 @@ class VersionedTable:
         if own == wanted:
             return 0
         stale = {partition for partition, _ in wanted.items() ^ (own or {}).items()}
-        draft = self.draft(derive(source.read_partitions(spark, stale)), stale, wanted)
+        draft = self.draft(derive(source.read_partitions(writing_session(spark), stale)), stale, wanted)
         draft.commit()
         return draft.metrics["rows"]
 
