@@ -14,8 +14,8 @@ from airside.sources.scratch import materialize
 _PIECE_BITS = 18
 
 
-def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add a unique ``position`` that grows, with gaps, along ``order``, which must tell all rows apart.
+def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add a unique ``position`` that grows, with gaps, along ``order``, which must tell all unequal rows apart.
 
     Range partitioning spreads the rows evenly whatever their values are. Each use of the result draws ranges of
     its own, so cache or store it before reading it twice.

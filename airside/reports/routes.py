@@ -7,8 +7,9 @@ from airside.functions.calendar import instant_of_minute
 from airside.functions.flights import is_delayed
 from airside.functions.numbers import or_zero
 from airside.operators.enrichment import dated
-from airside.operators.ordered import numbered, piece_of_position, with_preceding
+from airside.operators.ordered import piece_of_position, with_position, with_preceding
 from airside.operators.quantiles import exact_quantiles, value_counts
+from airside.operators.skew import salt_of
 from airside.reports.punctuality import DELAY_QUANTILES
 from airside.schema import FLIGHT_KEY, ROUTE
 from airside.sources.scratch import materialize
@@ -133,16 +134,16 @@ def rebooking_waits(timed: DataFrame) -> DataFrame:
 
     The schedule is read backwards in time, so the next departure is a running minimum and no flights are paired.
     """
-    cancelled = timed.where("is_cancelled").select(*FLIGHT_KEY, "sched_dep", "is_cancelled")
-    operated = timed.where("NOT is_cancelled").select(*ROUTE, "sched_dep", "is_cancelled").distinct()
-    schedule = cancelled.unionByName(operated, allowMissingColumns=True).withColumn("countdown", -F.col("sched_dep"))
-    latest_first = numbered(schedule, [*ROUTE, "countdown", "is_cancelled", *FLIGHT_KEY])
-    departure = F.when(~F.col("is_cancelled"), F.col("sched_dep"))
+    # A flight that operated needs no key. Its salt spreads a crowded minute over many tasks.
+    flight = F.when(F.col("is_cancelled"), F.struct(*FLIGHT_KEY)).alias("flight")
+    schedule = timed.select(*ROUTE, "sched_dep", flight, salt_of(timed.sparkSession, *FLIGHT_KEY).alias("salt"))
+    latest_first = materialize(with_position(schedule, [*ROUTE, F.desc("sched_dep"), "flight", "salt"]).drop("salt"))
+    departure = F.when(F.isnull("flight"), F.col("sched_dep"))
     return (
         with_preceding(latest_first, ROUTE, ["position"], piece_of_position(), F.min, next_dep=departure)
-        .where("is_cancelled")
+        .dropna(subset="flight")
         .select(
-            *FLIGHT_KEY,
+            "flight.*",
             *[instant_of_minute(F.col(name)).alias(name) for name in ("sched_dep", "next_dep")],
             (F.col("next_dep") - F.col("sched_dep")).alias("wait_minutes"),
         )

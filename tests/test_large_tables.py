@@ -3,8 +3,10 @@
 import pytest
 
 from airside.catalog import QUERIES
+from airside.dataset import Dataset
 from airside.operators import cleaning
 from airside.plans import withdrawal
+from airside.reports import routes
 from airside.session import side_session, temporary_settings
 from airside.sources.tables import Table
 from airside.specifications import specification
@@ -92,3 +94,17 @@ def test_a_side_session_takes_over_the_settings_that_a_session_may_have(spark):
     with temporary_settings(session, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         session.conf.set("spark.executor.memory", "3g")
     assert side_session(session, {}).conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+
+
+def test_rebooking_waits_read_the_flights_once(spark, folder, tmp_path, monkeypatch, capsys):
+    Dataset(spark, folder).timed_flights().write.parquet(stored := str(tmp_path / "timed"))
+    position = routes.with_position
+
+    def explaining(rows, order):
+        rows.explain()
+        return position(rows, order)
+
+    monkeypatch.setattr(routes, "with_position", explaining)
+    waits = routes.rebooking_waits(spark.read.parquet(stored))
+    assert capsys.readouterr().out.count("FileScan") == 1
+    assert_matches_sql(waits, specification("reports", "cancellation_rebooking_waits"), folder)
