@@ -5,7 +5,7 @@ import pytest
 from airside.catalog import QUERIES
 from airside.dataset import Dataset
 from airside.operators import cleaning
-from airside.plans import withdrawal
+from airside.plans import revisions, withdrawal
 from airside.reports import routes
 from airside.session import side_session, temporary_settings
 from airside.sources.tables import Table
@@ -96,6 +96,24 @@ def test_a_side_session_takes_over_the_settings_that_a_session_may_have(spark):
     assert side_session(session, {}).conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "reload_changed_months",
+    ],
+)
+def test_only_revised_flights_meet_the_revisions(spark, folder, monkeypatch, name):
+    compared, apply = [], revisions.apply_revisions
+
+    def counting(flights, valid):
+        compared.append(flights.count())
+        return apply(flights, valid)
+
+    monkeypatch.setattr(revisions, "apply_revisions", counting)
+    assert_matches_sql(QUERIES[name](spark, folder), specification("plans", name), folder)
+    assert compared == [2]
+
+
 def test_rebooking_waits_read_the_flights_once(spark, folder, tmp_path, monkeypatch, capsys):
     Dataset(spark, folder).timed_flights().write.parquet(stored := str(tmp_path / "timed"))
     position = routes.with_position
