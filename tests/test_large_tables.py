@@ -74,6 +74,7 @@ def test_a_withdrawal_compares_only_the_flights_and_months_of_its_file(spark, fo
     ("package", "name"),
     [
         ("streaming", "refresh_monthly_trends"),
+        ("plans", "enrich_flights"),
     ],
 )
 def test_months_are_written_unsorted_without_changing_the_session(spark, folder, monkeypatch, package, name):
