@@ -1,7 +1,7 @@
 """Airport operations over time.
 
-Flights are first added up per day or per minute. So every window here is bounded by the calendar, and a hub
-puts no more rows into one task than any other airport.
+Flights are first added up per day or per minute, or else dealt out by airline and day. So the calendar cuts up
+every window here, and a hub's history never lands in one task.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +14,7 @@ from airside.functions.numbers import or_zero
 from airside.functions.text import has_text
 from airside.operators.enrichment import dated
 from airside.schema import INT, LONG, MONTH, TEXT, columns
+from airside.session import shuffle_partitions
 from airside.sources.tables import Table
 
 # A connection leaves this many minutes after the scheduled arrival, both ends included.
@@ -117,44 +118,51 @@ def missed_connections(timed: DataFrame) -> DataFrame:
 
     Connections are counted without ever pairing two flights. The departures open to an arrival are the
     difference of a running count of departures, read at the two ends of its connection window. Flights back to
-    where the arrival came from are counted the same way, in a scope of their own, and subtracted.
+    where the arrival came from are counted the same way, in a scope of their own, and subtracted. Both counts share
+    one shuffle, which brings together what one airline does at one airport on one day.
     """
     flights, sched_arr = timed.dropna(subset="reporting_airline"), F.col("sched_arr")
-    opens, closes = sched_arr + MIN_CONNECTION_MINUTES - 1, sched_arr + MAX_CONNECTION_MINUTES
-    # Without an actual arrival `least` gives the end of the window, so every connection is missed.
-    last_missed = F.greatest(opens, F.least(closes, F.col("actual_arr") + TRANSFER_MINUTES - 1))
+    width = MAX_CONNECTION_MINUTES - MIN_CONNECTION_MINUTES + 1
+    opens = sched_arr + MIN_CONNECTION_MINUTES - 1
+    # The minutes of the window that the arrival is too late for. Without an actual arrival `least` gives all of them.
+    lost = F.greatest(F.lit(0), F.least(F.lit(width), F.col("actual_arr") + TRANSFER_MINUTES - 1 - opens))
 
-    def mark(at: str, other: str, day: Column, minute: Column, departures: int, offered: int, missed: int) -> Column:
-        places = {"airport_code": F.col(at), "other": F.col(other), "day": day, "minute": minute}
-        weights = {"departures": F.lit(departures), "offered": F.lit(offered), "missed": F.lit(missed)}
-        return F.struct(*[value.alias(name) for name, value in (places | weights).items()])
+    def movement(at: str, other: str, day: Column, minute: Column, lost_minutes: Column) -> Column:
+        times = {"day": day, "minute": minute - day * MINUTES_PER_DAY, "lost": lost_minutes}
+        places = F.col(at).alias("airport_code"), F.col(other).alias("other")
+        return F.struct(*places, *[value.alias(name) for name, value in times.items()])
 
     sched_dep = F.col("sched_dep")
     evening_before = F.nullif(_day(sched_dep - MAX_CONNECTION_MINUTES), _day(sched_dep))
-    marks = F.array(
-        mark("origin", "dest", _day(sched_dep), sched_dep, 1, 0, 0),
-        mark("origin", "dest", evening_before, sched_dep, 1, 0, 0),
-        mark("dest", "origin", _day(sched_arr), opens, 0, -1, -1),
-        mark("dest", "origin", _day(sched_arr), last_missed, 0, 0, 1),
-        mark("dest", "origin", _day(sched_arr), closes, 0, 1, 0),
+    movements = F.array(
+        movement("origin", "dest", _day(sched_dep), sched_dep, F.lit(None)),
+        movement("origin", "dest", evening_before, sched_dep, F.lit(None)),
+        movement("dest", "origin", _day(sched_arr), opens, lost),
     )
-    scope = ("airport_code", "reporting_airline", "other", "day")
-    per_minute = (
-        flights.select("reporting_airline", F.inline(marks))
+    scope, late = ("airport_code", "reporting_airline", "day"), F.col("lost") > 0
+    # A late arrival reads the count a second time, at the last minute that it is too late for.
+    marks = (
+        flights.select("reporting_airline", F.inline(movements))
         .dropna(subset="day")
-        .withColumn("other", F.explode(F.array("other", F.lit(None))))
-        .groupBy(*scope, "minute")
-        .agg(*[F.sum(name).alias(name) for name in ("departures", "offered", "missed")])
+        .repartition(shuffle_partitions(timed.sparkSession), *scope)
+        .withColumn("later", F.explode(F.when(late, F.array(F.lit(0), "lost")).otherwise(F.array(F.lit(0)))))
+        .withColumn("minute", F.col("minute") + F.col("later"))
     )
-    so_far = Window.partitionBy(*scope).orderBy("minute").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    departed = F.sum("departures").over(so_far) * F.when(F.col("other").isNull(), 1).otherwise(-1)
+
+    def departed(minutes_ahead: int, *within: str) -> Column:
+        window = Window.partitionBy(*scope, *within).orderBy("minute")
+        so_far = window.rangeBetween(Window.unboundedPreceding, minutes_ahead)
+        return F.count("*").over(so_far) - F.count("lost").over(so_far)
+
+    onward = {name: departed(ahead) - departed(ahead, "other") for name, ahead in (("by_now", 0), ("by_close", width))}
+    at_opening, by_now = F.isnotnull("lost") & (F.col("later") == 0), F.col("by_now")
     date = date_of_minute(F.col("day") * MINUTES_PER_DAY)
     return (
-        per_minute.withColumn("departed", departed)
+        marks.withColumns(onward)
         .groupBy("airport_code", "reporting_airline", F.year(date).alias("year"), F.month(date).alias("month"))
         .agg(
-            F.sum(F.col("offered") * F.col("departed")).alias("connections"),
-            F.sum(F.col("missed") * F.col("departed")).alias("missed"),
+            F.sum(F.when(at_opening, F.col("by_close") - by_now)).alias("connections"),
+            F.sum(F.when(late & at_opening, -by_now).when(late, by_now).otherwise(0)).alias("missed"),
         )
         .where(F.col("connections") > 0)
         .withColumn("missed_rate", F.col("missed") / F.col("connections"))

@@ -1,16 +1,19 @@
 """Large tables give the same rows as small ones, while few of them are sorted or shuffled. All flights are made up."""
 
+from pathlib import Path
+
 import pytest
 
 from airside.catalog import QUERIES
 from airside.dataset import Dataset
 from airside.operators import cleaning
-from airside.plans import revisions, withdrawal
+from airside.plans import batch, revisions, withdrawal
+from airside.plans.warehouse import Warehouse
 from airside.reports import routes
 from airside.session import side_session, temporary_settings
 from airside.sources.tables import Table
 from airside.specifications import specification
-from tests.builders import report, revision, write_dataset
+from tests.builders import frame, report, revision, write_dataset
 from tests.comparison import assert_matches_sql, rows_of
 
 
@@ -127,3 +130,15 @@ def test_rebooking_waits_read_the_flights_once(spark, folder, tmp_path, monkeypa
     waits = routes.rebooking_waits(spark.read.parquet(stored))
     assert capsys.readouterr().out.count("FileScan") == 1
     assert_matches_sql(waits, specification("reports", "cancellation_rebooking_waits"), folder)
+
+
+def test_connections_take_one_shuffle_of_the_flights_and_one_of_their_totals(spark, folder, tmp_path, capsys):
+    warehouse = Warehouse(write_dataset(tmp_path, base=Path(folder)))
+    late = report(crsdeptime="2200", crselapsedtime="60", arrdelay="100")
+    onward = [("CCC", "0005"), ("AAA", "0005"), ("CCC", "0109"), ("CCC", "0110"), ("CCC", "0200"), ("CCC", "0201")]
+    onward = [report(flightdate="2024-03-05", origin="BBB", dest=dest, crsdeptime=clock) for dest, clock in onward]
+    batch.store_enriched(cleaning.clean(frame(spark, "flights_raw", [late, *onward])), warehouse)
+    connections = QUERIES["missed_connections"](spark, warehouse.base)
+    connections.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+    assert rows_of(connections) == [("BBB", "Z1", 2024, 3, 4, 2, 0.5)]
