@@ -7,13 +7,15 @@ import pytest
 from airside.catalog import QUERIES
 from airside.dataset import Dataset
 from airside.operators import cleaning
-from airside.plans import batch, revisions, withdrawal
+from airside.operators.events import live_events
+from airside.plans import batch, compaction, revisions, withdrawal
 from airside.plans.warehouse import Warehouse
 from airside.reports import routes
 from airside.session import side_session, temporary_settings
 from airside.sources.tables import Table
 from airside.specifications import specification
-from tests.builders import frame, report, revision, write_dataset
+from airside.streaming.live_tables import FileLiveTable
+from tests.builders import event, frame, report, revision, write_dataset
 from tests.comparison import assert_matches_sql, rows_of
 
 
@@ -142,3 +144,12 @@ def test_connections_take_one_shuffle_of_the_flights_and_one_of_their_totals(spa
     connections.explain()
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
     assert rows_of(connections) == [("BBB", "Z1", 2024, 3, 4, 2, 0.5)]
+
+
+def test_compaction_sorts_a_bounded_number_of_rows_per_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(compaction, "ROWS_PER_TASK", 10, raising=False)
+    live = FileLiveTable(str(tmp_path / "live"))
+    live.store_batch(live_events(frame(spark, "flight_events", [event(offset, 0) for offset in range(40)])), 0)
+    archive = compaction.compact_live_table(spark, live.path, str(tmp_path / "archive")).read(spark)
+    assert rows_of(archive.selectExpr("input_file_name() AS file").groupBy("file").count().drop("file")) == [(10,)] * 4
+    assert rows_of(archive.select("topic_offset")) == [(offset,) for offset in range(40)]
