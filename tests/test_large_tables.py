@@ -106,6 +106,7 @@ def test_a_side_session_takes_over_the_settings_that_a_session_may_have(spark):
     "name",
     [
         "reload_changed_months",
+        "merge_flight_revisions",
     ],
 )
 def test_only_revised_flights_meet_the_revisions(spark, folder, monkeypatch, name):
