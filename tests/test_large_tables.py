@@ -63,6 +63,7 @@ def given_to(spark, folder, monkeypatch):
     [
         "withdraw_flight_file",
         "aircraft_rotation_repair",
+        "aircraft_turnarounds",
     ],
 )
 def test_only_the_reports_of_a_repeated_flight_are_sorted(given_to, name):
