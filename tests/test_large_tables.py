@@ -64,6 +64,7 @@ def given_to(spark, folder, monkeypatch):
         "withdraw_flight_file",
         "aircraft_rotation_repair",
         "aircraft_turnarounds",
+        "clean_flights",
     ],
 )
 def test_only_the_reports_of_a_repeated_flight_are_sorted(given_to, name):
@@ -156,3 +157,8 @@ def test_compaction_sorts_a_bounded_number_of_rows_per_task(spark, tmp_path, mon
     archive = compaction.compact_live_table(spark, live.path, str(tmp_path / "archive")).read(spark)
     assert rows_of(archive.selectExpr("input_file_name() AS file").groupBy("file").count().drop("file")) == [(10,)] * 4
     assert rows_of(archive.select("topic_offset")) == [(offset,) for offset in range(40)]
+
+
+def test_awkward_reports_are_cleaned_alike_in_a_large_table(spark, awkward_dir):
+    cleaned = QUERIES["clean_flights"](spark, awkward_dir)
+    assert_matches_sql(cleaned, specification("plans", "clean_flights"), awkward_dir)
