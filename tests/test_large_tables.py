@@ -65,6 +65,7 @@ def given_to(spark, folder, monkeypatch):
         "aircraft_rotation_repair",
         "aircraft_turnarounds",
         "clean_flights",
+        "cleaning_run_metrics",
     ],
 )
 def test_only_the_reports_of_a_repeated_flight_are_sorted(given_to, name):
