@@ -158,7 +158,7 @@ def _loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 def _enriched_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """Holds the enriched table alone, which spares writing every flight twice."""
     warehouse = _new_warehouse(spark)
-    flights = Dataset(spark, data_dir).flights(*FLIGHT_COLUMNS)
+    flights = Dataset(writing_session(spark), data_dir).flights(*FLIGHT_COLUMNS)
     batch.store_enriched(warehouse.enriched.clustered(flights), warehouse)
     return warehouse
 

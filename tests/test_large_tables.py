@@ -66,6 +66,7 @@ def given_to(spark, folder, monkeypatch):
         "aircraft_turnarounds",
         "clean_flights",
         "cleaning_run_metrics",
+        "latest_year_airline_report",
     ],
 )
 def test_only_the_reports_of_a_repeated_flight_are_sorted(given_to, name):
