@@ -69,6 +69,7 @@ def given_to(spark, folder, monkeypatch):
         "latest_year_airline_report",
         "arrival_delay_model",
         "airport_delay_clusters",
+        "build_summary_tables",
     ],
 )
 def test_only_the_reports_of_a_repeated_flight_are_sorted(given_to, name):
