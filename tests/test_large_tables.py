@@ -70,6 +70,7 @@ def given_to(spark, folder, monkeypatch):
         "arrival_delay_model",
         "airport_delay_clusters",
         "build_summary_tables",
+        "delay_propagation_chains",
     ],
 )
 def test_only_the_reports_of_a_repeated_flight_are_sorted(given_to, name):
