@@ -72,6 +72,7 @@ def given_to(spark, folder, monkeypatch):
         "build_summary_tables",
         "delay_propagation_chains",
         "delay_root_causes",
+        "aircraft_utilization",
     ],
 )
 def test_only_the_reports_of_a_repeated_flight_are_sorted(given_to, name):
