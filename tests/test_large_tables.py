@@ -73,6 +73,7 @@ def given_to(spark, folder, monkeypatch):
         "delay_propagation_chains",
         "delay_root_causes",
         "aircraft_utilization",
+        "chronically_delayed_flights",
     ],
 )
 def test_only_the_reports_of_a_repeated_flight_are_sorted(given_to, name):
