@@ -92,6 +92,7 @@ def test_a_withdrawal_compares_only_the_flights_and_months_of_its_file(spark, fo
     [
         ("streaming", "refresh_monthly_trends"),
         ("plans", "enrich_flights"),
+        ("plans", "reload_changed_months"),
     ],
 )
 def test_months_are_written_unsorted_without_changing_the_session(spark, folder, monkeypatch, package, name):
