@@ -13,6 +13,7 @@ from airside.plans.warehouse import Warehouse
 from airside.reports import routes
 from airside.session import side_session, temporary_settings
 from airside.sources.tables import Table
+from airside.sources.versioned import VersionedTable
 from airside.specifications import specification
 from airside.streaming.live_tables import FileLiveTable
 from tests.builders import event, frame, report, revision, write_dataset
@@ -134,6 +135,19 @@ def test_only_revised_flights_meet_the_revisions(spark, folder, monkeypatch, nam
     assert compared == [2]
 
 
+def test_unrevised_flights_are_written_again_without_a_shuffle(spark, folder, monkeypatch, capsys):
+    name, write = "merge_flight_revisions", VersionedTable.replace_partitions
+
+    def explaining(table, rows, **metrics):
+        rows.explain()
+        return write(table, rows, **metrics)
+
+    monkeypatch.setattr(VersionedTable, "replace_partitions", explaining)
+    assert_matches_sql(QUERIES[name](spark, folder), specification("plans", name), folder)
+    after_uniting, _ = capsys.readouterr().out.split("Union", 1)
+    assert "Exchange" not in after_uniting
+
+
 def test_rebooking_waits_read_the_flights_once(spark, folder, tmp_path, monkeypatch, capsys):
     Dataset(spark, folder).timed_flights().write.parquet(stored := str(tmp_path / "timed"))
     position = routes.with_position
