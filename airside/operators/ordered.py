@@ -66,5 +66,23 @@ def with_preceding(
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], piece: Column, carry: Sequence[str]
 ) -> DataFrame:
-    """Add ``previous``: the ``order`` and ``carry`` columns of the row before in the group, null for the first."""
-    return with_preceding(rows, keys, order, piece, F.max, previous=F.struct(*order, *carry))
+    """Add ``previous``: the ``order`` and ``carry`` columns of the row before in the group, null for the first.
+
+    ``piece`` and the rows are as for `with_preceding`. ``previous`` is put together after the shuffle and the sort, so
+    no column goes through them twice.
+    """
+    names = [*order, *carry]
+    own = rows.withColumns({"_piece": piece, "_own": F.lit(True)})
+    last = F.max(F.struct(*[name for name in dict.fromkeys(names) if name not in keys]))
+    summaries = own.groupBy(*keys, "_piece").agg(last.alias("_last"))
+    handed_on = summaries.withColumn("_last", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_piece")))
+    handed_on = handed_on.where("_last IS NOT NULL").select(*keys, "_piece", "_last.*", F.lit(False).alias("_own"))
+
+    in_piece = Window.partitionBy(*keys, "_piece").orderBy("_own", *order)
+    before = F.struct(*[F.lag(name).over(in_piece).alias(name) for name in names])
+    return (
+        own.unionByName(handed_on, allowMissingColumns=True)
+        .withColumn("previous", F.when(F.lag("_own").over(in_piece).isNotNull(), before))
+        .where("_own")
+        .drop("_piece", "_own")
+    )

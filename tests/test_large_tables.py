@@ -1,12 +1,13 @@
 """Large tables give the same rows as small ones, while few of them are sorted or shuffled. All flights are made up."""
 
+import re
 from pathlib import Path
 
 import pytest
 
 from airside.catalog import QUERIES
 from airside.dataset import Dataset
-from airside.operators import cleaning
+from airside.operators import cleaning, ordered, rotations
 from airside.operators.events import live_events
 from airside.plans import batch, compaction, revisions, withdrawal
 from airside.plans.warehouse import Warehouse
@@ -43,6 +44,18 @@ def folder(tmp_path_factory):
     )
 
 
+@pytest.fixture
+def shuttle(tmp_path, monkeypatch):
+    """An aircraft's thirteen late legs to and fro, in pieces of two. The middle one has no tail number."""
+    monkeypatch.setattr(ordered, "_PIECE_BITS", 1)
+    late = {"crselapsedtime": "30", "arrdelayminutes": "20", "carrierdelay": "5", "lateaircraftdelay": "15"}
+    ways = [{"origin": "AAA", "dest": "BBB", "arrdelay": "20"}, {"origin": "BBB", "dest": "AAA", "depdelay": "15"}]
+    legs = [report(hour, crsdeptime=f"{hour:02d}00", tail_number="N1", **ways[hour % 2], **late) for hour in range(13)]
+    legs[6]["tail_number"] = None
+    airports = [{"airport_code": code, "utc_offset_minutes": 0} for code in ("AAA", "BBB")]
+    return write_dataset(tmp_path, flights_raw=legs, airports=airports)
+
+
 @pytest.fixture
 def given_to(spark, folder, monkeypatch):
     """The rows that a query hands to a function of a module."""
@@ -186,3 +199,20 @@ def test_compaction_sorts_a_bounded_number_of_rows_per_task(spark, tmp_path, mon
 def test_awkward_reports_are_cleaned_alike_in_a_large_table(spark, awkward_dir):
     cleaned = QUERIES["clean_flights"](spark, awkward_dir)
     assert_matches_sql(cleaned, specification("plans", "clean_flights"), awkward_dir)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "aircraft_turnarounds",
+    ],
+)
+def test_the_previous_leg_is_put_together_after_the_shuffle(spark, shuttle, monkeypatch, capsys, name):
+    def explaining(*arguments):
+        (paired := ordered.with_previous(*arguments)).explain("formatted")
+        return paired
+
+    monkeypatch.setattr(rotations, "with_previous", explaining)
+    assert_matches_sql(QUERIES[name](spark, shuttle), specification("reports", name), shuttle)
+    shuffled = re.findall(r"Exchange\s+Input (.*)", capsys.readouterr().out)
+    assert shuffled and not any("previous" in names for names in shuffled)
