@@ -6,7 +6,7 @@ tail number, or a short stretch that fits nowhere in its own aircraft's rotation
 gap it closes at both ends.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airside.functions.calendar import instant_of_minute
@@ -26,7 +26,7 @@ def repair_rotations(timed: DataFrame, max_stray_legs: int = 3) -> DataFrame:
     """
     order = ("tail_number", "sched_dep", *FLIGHT_KEY)
     scheduled = timed.select(*order, F.coalesce("sched_arr", "sched_dep").alias("sched_arr"))
-    legs = _with_stretch(Step(with_position(scheduled, order))).rows
+    legs = _with_stretch(Step(with_position(scheduled, order)))
     stretches = legs.groupBy(F.col("stretch").alias("position"), "tail_number").agg(
         *[F.min_by(name, "position").alias(name) for name in ("reporting_airline", "origin", "sched_dep")],
         *[F.max_by(name, "position").alias(name) for name in ("dest", "sched_arr")],
@@ -49,14 +49,27 @@ def repair_rotations(timed: DataFrame, max_stray_legs: int = 3) -> DataFrame:
     )
 
 
-def _with_stretch(legs: Step) -> Step:
-    """Add ``stretch``, the position of its first leg. A leg without a tail number is a stretch of its own."""
+def _with_stretch(legs: Step) -> DataFrame:
+    """Add ``stretch``, the position of its first leg. A leg without a tail number is a stretch of its own.
+
+    Stretches are found within each piece of positions, in the shuffle that pairs the legs. At most one reaches into a
+    piece from an earlier one, so a table with a row per piece completes them.
+    """
     meets = (F.col("previous.dest") == F.col("origin")) & (planned_ground_minutes() >= 0)
-    follows_on, start = has_text(F.col("tail_number")) & meets, F.col("start")
-    marked = with_previous_leg(legs.rows).withColumn("start", F.when(follows_on, None).otherwise(F.col("position")))
-    stored = legs.followed_by(marked.drop("previous"))
-    marked = with_preceding(stored.rows, ["tail_number"], ["position"], piece_of_position(), F.max, last_start=start)
-    return stored.followed_by(marked.select(*legs.rows.columns, F.coalesce(start, "last_start").alias("stretch")))
+    start = F.when(has_text(F.col("tail_number")) & meets, None).otherwise(F.col("position"))
+    stored = legs.followed_by(with_previous_leg(legs.rows, stretch=start).drop("previous"))
+    marked = stored.rows.withColumn("piece", piece_of_position())
+
+    earlier = Window.partitionBy("tail_number").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    reaching_in = Step(
+        marked.groupBy("tail_number", "piece")
+        .agg(F.max("stretch").alias("last_start"), F.bool_or(F.isnull("stretch")).alias("continues"))
+        .withColumn("begun_at", F.max("last_start").over(earlier))
+        .where("continues")
+        .select("piece", "begun_at")
+    )
+    completed = marked.join(F.broadcast(reaching_in.rows), "piece", "left")
+    return completed.select(*legs.rows.columns, F.coalesce("stretch", "begun_at").alias("stretch"))
 
 
 def _moves(stored: Step, max_stray_legs: int) -> Step:

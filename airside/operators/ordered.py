@@ -64,12 +64,13 @@ def with_preceding(
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], piece: Column, carry: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], piece: Column, carry: Sequence[str], **highest: Column
 ) -> DataFrame:
     """Add ``previous``: the ``order`` and ``carry`` columns of the row before in the group, null for the first.
 
     ``piece`` and the rows are as for `with_preceding`. ``previous`` is put together after the shuffle and the sort, so
-    no column goes through them twice.
+    no column goes through them twice. Each value named in ``highest`` may use it, and is added as its maximum over the
+    group's piece up to and including the row, which takes no further shuffle.
     """
     names = [*order, *carry]
     own = rows.withColumns({"_piece": piece, "_own": F.lit(True)})
@@ -79,10 +80,12 @@ def with_previous(
     handed_on = handed_on.where("_last IS NOT NULL").select(*keys, "_piece", "_last.*", F.lit(False).alias("_own"))
 
     in_piece = Window.partitionBy(*keys, "_piece").orderBy("_own", *order)
+    so_far = in_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = F.struct(*[F.lag(name).over(in_piece).alias(name) for name in names])
     return (
         own.unionByName(handed_on, allowMissingColumns=True)
         .withColumn("previous", F.when(F.lag("_own").over(in_piece).isNotNull(), before))
         .where("_own")
+        .withColumns({name: F.max(value).over(so_far) for name, value in highest.items()})
         .drop("_piece", "_own")
     )

@@ -21,12 +21,14 @@ def aircraft_legs(timed: DataFrame, needed: Sequence[str]) -> DataFrame:
     return numbered(legs.select(*order, "sched_arr", *needed), order)
 
 
-def with_previous_leg(legs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def with_previous_leg(legs: DataFrame, carry: Sequence[str] = (), **highest: Column) -> DataFrame:
     """Add ``previous``: position, dest, sched_arr and the ``carry`` columns of the same aircraft's leg before.
 
     A placeholder tail number that stands on a third of all legs is spread over many tasks like any other rows.
+    ``highest`` is as for `with_previous`.
     """
-    return with_previous(legs, ["tail_number"], ["position"], piece_of_position(), ["dest", "sched_arr", *carry])
+    carried = ["dest", "sched_arr", *carry]
+    return with_previous(legs, ["tail_number"], ["position"], piece_of_position(), carried, **highest)
 
 
 def planned_ground_minutes() -> Column:

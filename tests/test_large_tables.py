@@ -13,6 +13,7 @@ from airside.plans import batch, compaction, revisions, withdrawal
 from airside.plans.warehouse import Warehouse
 from airside.reports import routes
 from airside.session import side_session, temporary_settings
+from airside.sources.scratch import Step
 from airside.sources.tables import Table
 from airside.sources.versioned import VersionedTable
 from airside.specifications import specification
@@ -216,3 +217,19 @@ def test_the_previous_leg_is_put_together_after_the_shuffle(spark, shuttle, monk
     assert_matches_sql(QUERIES[name](spark, shuttle), specification("reports", name), shuttle)
     shuffled = re.findall(r"Exchange\s+Input (.*)", capsys.readouterr().out)
     assert shuffled and not any("previous" in names for names in shuffled)
+
+
+def test_stretches_cross_pieces_although_legs_are_stored_only_twice(spark, shuttle, monkeypatch):
+    sizes, lengths, store = [], [], Step.__init__
+
+    def noting(step, rows, **metrics):
+        store(step, rows, **metrics)
+        sizes.append(step.count)
+        if "legs" in rows.columns:
+            lengths.append(sorted(legs for (legs,) in step.rows.select("legs").dropna().collect()))
+
+    monkeypatch.setattr(Step, "__init__", noting)
+    repaired = QUERIES["aircraft_rotation_repair"](spark, shuttle)
+    assert rows_of(repaired.select("tail_number", "repair")) == [("N1", "filled")] + [("N1", "kept")] * 12
+    assert lengths[0] == [1, 6, 6]
+    assert sizes.count(13) == 2
