@@ -7,12 +7,13 @@ import pytest
 
 from airside.catalog import QUERIES
 from airside.dataset import Dataset
-from airside.operators import cleaning, ordered, rotations
+from airside.operators import cleaning, ordered, rotations, skew
 from airside.operators.events import live_events
 from airside.plans import batch, compaction, revisions, withdrawal
 from airside.plans.warehouse import Warehouse
 from airside.reports import routes
 from airside.session import side_session, temporary_settings
+from airside.sources import files
 from airside.sources.scratch import Step
 from airside.sources.tables import Table
 from airside.sources.versioned import VersionedTable
@@ -235,3 +236,24 @@ def test_stretches_cross_pieces_although_legs_are_stored_only_twice(spark, shutt
     assert rows_of(repaired.select("tail_number", "repair")) == [("N1", "filled")] + [("N1", "kept")] * 12
     assert lengths[0] == [1, 6, 6]
     assert sizes.count(13) == 2
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "enrich_flights",
+    ],
+)
+def test_the_filter_of_repeated_flights_grows_with_the_table(given_to, monkeypatch, name):
+    megabytes = []
+
+    def noting(rows, column, tested, words=skew.MAX_BROADCAST_BYTES // 8):
+        megabytes.append(words * 8 >> 20)
+        return skew.possibly_in(rows, column, tested, words)
+
+    monkeypatch.setattr(cleaning, "possibly_in", noting)
+    for table_bytes in (1 << 20, 1 << 40, 6 << 30, 2 << 30):
+        monkeypatch.setattr(files, "size_in_bytes", lambda *_, size=table_bytes: size)
+        compared = given_to(name, cleaning, "group_by_flight")
+    assert megabytes == [4, 32, 24, 8]
+    assert rows_of(compared.select("flight_number_reporting_airline")) == [("0",), ("0",)]
