@@ -31,6 +31,21 @@ def with_previous_leg(legs: DataFrame, carry: Sequence[str] = (), **highest: Col
     return with_previous(legs, ["tail_number"], ["position"], piece_of_position(), carried, **highest)
 
 
+def with_previous_leg_among(legs: DataFrame, chosen: Column, carry: Sequence[str]) -> DataFrame:
+    """The ``chosen`` legs `with_previous_leg`, where ``previous`` is null unless the leg before is chosen too.
+
+    Of the other legs only the last of each piece is shuffled. Positions have no gaps within a piece, so they tell
+    whether a leg was left out in between, and the first leg of a piece always meets the very leg before it.
+    """
+    position = F.col("position")
+    pieces = legs.groupBy(piece_of_position()).agg(F.min(position).alias("first"), F.max(position).alias("last"))
+    bounds = pieces.collect()
+    kept = legs.withColumn("chosen", chosen).where(F.col("chosen") | position.isin([piece.last for piece in bounds]))
+    follows = (F.col("previous.position") == position - 1) | position.isin([piece.first for piece in bounds])
+    previous = F.when(follows & F.col("previous.chosen"), F.col("previous").dropFields("chosen"))
+    return with_previous_leg(kept, [*carry, "chosen"]).where("chosen").withColumn("previous", previous).drop("chosen")
+
+
 def planned_ground_minutes() -> Column:
     """Scheduled minutes between the previous leg's arrival and this leg's departure."""
     return F.col("sched_dep") - F.col("previous.sched_arr")

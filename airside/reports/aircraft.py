@@ -17,6 +17,7 @@ from airside.operators.rotations import (
     planned_ground_minutes,
     resolve_chains,
     with_previous_leg,
+    with_previous_leg_among,
 )
 from airside.schema import CAUSE_COLUMNS, FLIGHT_KEY, MONTH
 from airside.sources.scratch import materialize
@@ -48,7 +49,7 @@ def propagation_chains(timed: DataFrame) -> DataFrame:
     """Runs of delayed legs in which each blames the late arrival of the one before, under the key of the first."""
     legs = aircraft_legs(timed, ["arrdelayminutes", "lateaircraftdelay", "primarydelayreason"])
     inherits = is_turnaround() & is_delayed(F.col("previous.arrdelayminutes")) & (or_zero("lateaircraftdelay") > 0)
-    delayed = with_previous_leg(legs, ["arrdelayminutes"]).where(is_delayed(F.col("arrdelayminutes")))
+    delayed = with_previous_leg_among(legs, is_delayed(F.col("arrdelayminutes")), ["arrdelayminutes"])
     delayed = materialize(delayed.withColumn("starts_chain", ~inherits).drop("previous"))
 
     starts = F.col("starts_chain")

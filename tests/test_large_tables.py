@@ -257,3 +257,29 @@ def test_the_filter_of_repeated_flights_grows_with_the_table(given_to, monkeypat
         compared = given_to(name, cleaning, "group_by_flight")
     assert megabytes == [4, 32, 24, 8]
     assert rows_of(compared.select("flight_number_reporting_airline")) == [("0",), ("0",)]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "delay_propagation_chains",
+    ],
+)
+def test_punctual_legs_end_a_delay_without_being_paired(spark, tmp_path, monkeypatch, name):
+    """Sixteen legs in pieces of four, each fit to follow any of the last few. The punctual ones stand at all places."""
+    monkeypatch.setattr(ordered, "_PIECE_BITS", 2)
+    circuit = {"tail_number": "N1", "origin": "AAA", "dest": "AAA", "crselapsedtime": "30"}
+    outcomes = {"L": {"arrdelayminutes": "20", "carrierdelay": "5", "lateaircraftdelay": "15"}, ".": {}}
+    day = enumerate("L.L.L..LLL.L.LL.")
+    legs = [report(hour, crsdeptime=f"{hour:02d}00", **circuit, **outcomes[outcome]) for hour, outcome in day]
+    data = write_dataset(tmp_path, flights_raw=legs, airports=[{"airport_code": "AAA", "utc_offset_minutes": 0}])
+    paired = []
+
+    def counting(rows, *arguments):
+        paired.append(rows.count())
+        return ordered.with_previous(rows, *arguments)
+
+    monkeypatch.setattr(rotations, "with_previous", counting)
+    assert_matches_sql(QUERIES[name](spark, data), specification("reports", name), data)
+    # The nine late legs, and the two punctual ones that end a piece.
+    assert paired == [11]
