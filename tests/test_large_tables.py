@@ -242,6 +242,7 @@ def test_stretches_cross_pieces_although_legs_are_stored_only_twice(spark, shutt
     "name",
     [
         "enrich_flights",
+        "clean_flights",
         "aircraft_utilization",
     ],
 )
