@@ -114,7 +114,8 @@ def root_causes(timed: DataFrame) -> DataFrame:
     late, before = F.col("lateaircraftdelay"), F.col("previous")
     # The part of the previous leg's minutes that this leg inherits. Null where the trail ends.
     weight = F.when(is_turnaround(), F.try_divide(late, reduce(add, [before[column] for column in minutes])))
-    first_step = with_previous_leg(legs, list(minutes)).where(late > 0).withColumn("weight", weight)
+    with_minutes = with_previous_leg_among(legs, F.greatest(*minutes) > 0, list(minutes))
+    first_step = with_minutes.where(late > 0).withColumn("weight", weight)
     first_step = first_step.select(
         "reporting_airline",
         "position",
