withdraw_flight_file: scan the raw reports less often

Symptom: Loading the reports and withdrawing one file read the whole raw table eight times.
Evidence: On 3 million reports, three full scans each looked for the same 41,733 invalid rows, and a fourth read every report for the keys of one file, because a coalesce kept the file filter from reaching Parquet.
Fix: Store the invalid reports once with their file name, and use them for the load, the choice of file and the withdrawal. Write the file filter so that it is pushed down.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3215 -> 2850 s, shuffle 3.45 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 3.04 GB, longest task 48 -> 44 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 15122 -> 11961 s, shuffle 20.56 -> 20.55 GB, spill 0.00 -> 0.00 GB, read 20.99 -> 17.86 GB, longest task 116 -> 85 s, peak JVM execution memory of a task 573 -> 573 MB; with hot keys, at 1 GB of input CPU 2539 -> 3147 s, shuffle 3.73 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 3.22 GB, longest task 44 -> 47 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -60,9 +60,13 @@ def store_rejected(raw: DataFrame, warehouse: Warehouse) -> dict[str, int]:
     return {"rejected_rows": written.pop("rows"), **written}
 
 
-def store_cleaned(raw: DataFrame, warehouse: Warehouse) -> dict[str, int]:
-    """Write the cleaned and the rejected table, and account for every raw row without reading any to count it."""
-    sides = {"valid": partial(store_valid, raw, warehouse), "rejected": partial(store_rejected, raw, warehouse)}
+def store_cleaned(raw: DataFrame, warehouse: Warehouse, rejected: DataFrame | None = None) -> dict[str, int]:
+    """Write the cleaned and the rejected table, and account for every raw row without reading any to count it.
+
+    A caller that has already stored all ``rejected`` reports of ``raw`` may pass them, which saves a scan.
+    """
+    suspects = raw if rejected is None else rejected
+    sides = {"valid": partial(store_valid, raw, warehouse), "rejected": partial(store_rejected, suspects, warehouse)}
     written = run_together(raw.sparkSession, sides)
     counts = written["valid"] | written["rejected"]
     return {"raw_rows": counts["kept_rows"] + counts["duplicate_rows"] + counts["rejected_rows"], **counts}
@@ -105,11 +109,15 @@ def publish_summaries(spark: SparkSession, warehouse: Warehouse, database: Datab
 
 
 def load_stages(
-    spark: SparkSession, read_raw: Callable[[], DataFrame], warehouse: Warehouse, database: Database | None
+    spark: SparkSession,
+    read_raw: Callable[[], DataFrame],
+    warehouse: Warehouse,
+    database: Database | None,
+    rejected: DataFrame | None = None,
 ) -> dict[str, Stage]:
     """The stages that follow the input check, for raw reports from any source. No database, no publishing."""
     stages = {
-        "clean": lambda: store_cleaned(read_raw(), warehouse),
+        "clean": lambda: store_cleaned(read_raw(), warehouse, rejected),
         "enrich": partial(update_enriched, spark, warehouse),
         "summarize": partial(update_summaries, spark, warehouse),
     }
@@ -118,9 +126,12 @@ def load_stages(
     return stages
 
 
-def load(raw: DataFrame, warehouse: Warehouse, database: Database | None) -> dict[str, dict[str, int]]:
-    """Run the `load_stages` once each, and return their row counts."""
-    return {name: stage() for name, stage in load_stages(raw.sparkSession, lambda: raw, warehouse, database).items()}
+def load(
+    raw: DataFrame, warehouse: Warehouse, database: Database | None, rejected: DataFrame | None = None
+) -> dict[str, dict[str, int]]:
+    """Run the `load_stages` once each, and return their row counts. For ``rejected`` see `store_cleaned`."""
+    stages = load_stages(raw.sparkSession, lambda: raw, warehouse, database, rejected)
+    return {name: stage() for name, stage in stages.items()}
 
 
 def run_batch(

@@ -16,7 +16,7 @@ from airside.plans import audit, batch, revisions, withdrawal
 from airside.plans.warehouse import Warehouse
 from airside.schema import CAUSE_COLUMNS, FLIGHT_COLUMNS, FLIGHT_KEY, MONTH, REVISION_STAMP
 from airside.sources.database import session_database
-from airside.sources.scratch import materialize, scratch_folder
+from airside.sources.scratch import materialize, scratch_folder, steps
 from airside.sources.versioned import writing_session
 
 log = logging.getLogger(__name__)
@@ -133,10 +133,12 @@ def reload_changed_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def withdraw_flight_file(spark: SparkSession, data_dir: str, source_file: str | None = None) -> DataFrame:
     """What becomes of each loaded flight when a file is withdrawn, by default that with the most rejected reports."""
     raw, warehouse = _raw(spark, data_dir), _new_warehouse(spark)
-    batch.load(raw, warehouse, database=None)
-    before, months = warehouse.cleaned.read(spark), set()
-    if (faulty := withdrawal.most_rejected_file(raw) if source_file is None else source_file) is not None:
-        months = withdrawal.withdraw_file(raw, faulty, warehouse)
+    with steps() as store:
+        rejected = store(withdrawal.rejected_reports(raw)).rows
+        batch.load(raw, warehouse, database=None, rejected=rejected)
+        before, months = warehouse.cleaned.read(spark), set()
+        if (faulty := withdrawal.most_rejected_file(raw, rejected) if source_file is None else source_file) is not None:
+            months = withdrawal.withdraw_file(raw, faulty, warehouse, rejected=rejected)
     rewritten = warehouse.cleaned.partition_name().isin(months)
     flights = withdrawal.outcomes(before, warehouse.enriched.read(spark), rewritten)
     return flights.select(*FLIGHT_KEY, "outcome", "tail_number", "arrdelayminutes", "delaycategory")

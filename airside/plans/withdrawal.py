@@ -15,11 +15,18 @@ from airside.schema import FLIGHT_DETAILS, FLIGHT_KEY
 from airside.sources.database import Database
 
 
-def withdraw_file(raw: DataFrame, source_file: str, warehouse: Warehouse, database: Database | None = None) -> set[str]:
+def withdraw_file(
+    raw: DataFrame,
+    source_file: str,
+    warehouse: Warehouse,
+    database: Database | None = None,
+    rejected: DataFrame | None = None,
+) -> set[str]:
     """Make all tables what they would be if one ``source_file`` of the loaded ``raw`` reports had never come.
 
     Reports that it had displaced come back, unless their own file was withdrawn since the last full load. Revised
     flights stay as they are. Only the file's months, which are returned, are rewritten. A second call changes no row.
+    Passing the stored `rejected_reports` of ``raw`` as ``rejected`` saves a scan.
     """
     spark, cleaned = raw.sparkSession, warehouse.cleaned
     withdrawn = sorted({source_file, *cleaned.notes(spark).get("withdrawn_files", [])})
@@ -31,17 +38,27 @@ def withdraw_file(raw: DataFrame, source_file: str, warehouse: Warehouse, databa
     contested = is_contested(reports, rivals=reports.where(_is_from(withdrawn)))
     reselected = _reselected(stored.where(contested), reports.where(contested), withdrawn)
     flights = reselected.unionByName(stored.where(~contested), allowMissingColumns=True)
-    store_rejected(raw.where(~_is_from(withdrawn)), warehouse)
+    suspects = raw if rejected is None else rejected
+    store_rejected(suspects.where(~_is_from(withdrawn)), warehouse)
     cleaned.draft(cleaned.clustered(with_calendar(flights)), dropping=months).commit(withdrawn_files=withdrawn)
     refresh_summaries(spark, warehouse, database)
     return months
 
 
-def most_rejected_file(raw: DataFrame) -> str | None:
-    """The ``source_file`` with the most invalid reports, the first by name among equals. None without any report."""
-    valid, rejected = split_valid(convert(raw, keep=["source_file"]))
+def rejected_reports(raw: DataFrame) -> DataFrame:
+    """The invalid reports, each with its ``source_file``. Converting them again changes no value."""
+    _, rejected = split_valid(convert(raw, keep=["source_file"]))
+    return rejected
+
+
+def most_rejected_file(raw: DataFrame, rejected: DataFrame | None = None) -> str | None:
+    """The ``source_file`` with the most invalid reports, the first by name among equals. None without any report.
+
+    Given the stored `rejected_reports` of ``raw``, it reads ``raw`` only if there are none.
+    """
+    rejected = rejected_reports(raw) if rejected is None else rejected
     counts = rejected.groupBy("source_file").count().orderBy(F.desc("count"), "source_file")
-    return (counts.first() or valid.agg(F.min("source_file")).first())[0]
+    return (counts.first() or raw.agg(F.min("source_file")).first())[0]
 
 
 def outcomes(before: DataFrame, after: DataFrame, rewritten: Column | None = None) -> DataFrame:
@@ -59,7 +76,8 @@ def outcomes(before: DataFrame, after: DataFrame, rewritten: Column | None = Non
 
 
 def _is_from(source_files: Collection[str]) -> Column:
-    return F.coalesce(F.col("source_file").isin(source_files), F.lit(False))
+    """Never null, and in a form that lets a Parquet scan skip the row groups of other files."""
+    return F.col("source_file").isNotNull() & F.col("source_file").isin(source_files)
 
 
 def _reselected(stored: DataFrame, reports: DataFrame, withdrawn: Collection[str]) -> DataFrame:
