@@ -1,16 +1,21 @@
 """Jobs read their input no more often than they must, and keep odd rows. All flights and damaged values are made up."""
 
 from collections.abc import Callable
+from functools import partial
 
 import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 
 from airside.dataset import Dataset
 from airside.operators import cleaning
+from airside.operators.enrichment import enrich
 from airside.plans import batch, queries, withdrawal
 from airside.plans.warehouse import Warehouse
+from airside.sources.tables import Table
 from airside.specifications import specification
-from tests.builders import arrow_table, frame, report, write_dataset
+from airside.streaming.flights import start_cleaning
+from airside.streaming.progress import Progress
+from tests.builders import Feed, arrow_table, frame, report, write_dataset
 from tests.comparison import assert_matches_sql, rows_of
 
 
@@ -66,3 +71,33 @@ def test_without_invalid_reports_the_first_file_is_withdrawn(spark, tmp_path):
     folder = write_dataset(tmp_path, flights_raw=[report(1, source_file="b.csv"), report(2, source_file="a.csv")])
     outcomes = queries.withdraw_flight_file(spark, folder)
     assert_matches_sql(outcomes, specification("plans", "withdraw_flight_file"), folder)
+
+
+def test_a_streamed_batch_is_read_once_and_held_once(spark, tmp_path, monkeypatch):
+    caches, write = spark.sparkContext._jsc.getPersistentRDDs, Table.replace_partitions
+    earlier, held = set(caches()), []
+
+    def noting(table, rows, **metrics):
+        held.append(len(set(caches()) - earlier))
+        return write(table, rows, **metrics)
+
+    monkeypatch.setattr(Table, "replace_partitions", noting)
+    feed = Feed(spark, tmp_path, "flights_raw", partial(start_cleaning, warehouse=Warehouse(str(tmp_path / "tables"))))
+    reports = [report(1), report(2), report(3, dest=None)]
+    pq.write_table(arrow_table("flights_raw", reports), feed.landing / "march.parquet")
+    query = feed.start(feed.stream, progress=Progress(str(feed.checkpoint)))
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == len(reports)
+    assert held == [1] and set(caches()) <= earlier
+
+
+def test_odd_repeated_and_empty_batches_give_the_tables_of_a_load(spark, tmp_path):
+    invalid = [{}, {}, report(origin=""), report(flightdate=None), report(distance="-0", flightdate="2020-01-01")]
+    odd = [report(None, tail_number="N2"), report(flightdate=""), report(flightdate="soon", distance="NaN")] * 2
+    late = [report(None, tail_number="N1"), report(dest=" "), report(dest=None)]
+    warehouse, raw = Warehouse(str(tmp_path / "tables")), frame(spark, "flights_raw", invalid + odd + late)
+    feed = Feed(spark, tmp_path, "flights_raw", partial(start_cleaning, warehouse=warehouse))
+    for reports in (invalid, odd, [], late):
+        feed.deliver(*reports)
+    assert rows_of(warehouse.enriched.read(spark)) == rows_of(enrich(cleaning.clean(raw)))
+    assert rows_of(warehouse.rejected.read(spark)) == rows_of(cleaning.split_valid(cleaning.convert(raw))[1])
